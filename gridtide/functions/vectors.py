@@ -1,0 +1,17 @@
+"""Model parameters inside column expressions."""
+
+import json
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def constant(value: list, schema: str) -> Column:
+    """A nested list as one literal. ``lit`` would make a JVM call for every element."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
+
+
+def index_of_least(values: Column) -> Column:
+    """The index, from 0, of an array's least value; the first of them on ties."""
+    indexed = F.transform(values, lambda value, index: F.struct(value, index.alias("index")))
+    return F.array_min(indexed)["index"]

@@ -1,0 +1,80 @@
+"""Folder operations through Hadoop's file system layer, so that any cluster URI works."""
+
+import tempfile
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a folder; none if the folder does not exist."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    children = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    # Joined in the JVM: fetching thousands of names one by one would take longer than a batch.
+    paths = spark._jvm.scala.Predef.genericWrapArray(children).mkString("\n")
+    return [path.rpartition("/")[2] for path in paths.splitlines()]
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+
+
+@dataclass
+class OwnFolder:
+    """A folder that this process created. Nothing else is ever renamed or removed."""
+
+    spark: SparkSession
+    path: str
+
+    @classmethod
+    def create(cls, spark: SparkSession, parent: str, prefix: str) -> "OwnFolder":
+        """Make a folder with a new, unique name inside ``parent``."""
+        path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        make_folder(spark, path)
+        return cls(spark, path)
+
+    def rename(self, target: str) -> None:
+        """Give the folder its final path, which must be free."""
+        system, source = _locate(self.spark, self.path)
+        _, destination = _locate(self.spark, target)
+        if system.exists(destination) or not system.rename(source, destination):
+            raise OSError(f"Could not rename {self.path} to {target}")
+        self.path = target
+
+    def remove(self) -> None:
+        """Delete the folder with its contents."""
+        system, location = _locate(self.spark, self.path)
+        system.delete(location, True)
+
+    def remove_at_exit(self) -> None:
+        """Delete the folder when the application ends."""
+        system, location = _locate(self.spark, self.path)
+        system.deleteOnExit(location)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    folder = OwnFolder.create(spark, _shared_root(spark), "gridtide")
+    folder.remove_at_exit()
+    return folder.path
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master.partition("[")[0] != "local":
+        raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="gridtide-"))
+    return context.getCheckpointDir()
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,0 +1,29 @@
+"""Intermediate results that are used more than once."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
+
+from gridtide.storage.files import scratch_folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write rows to shared scratch space and read them back.
+
+    The copy outlives any executor, has no lineage, and tells the optimizer its true size.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for one block of code. Lost parts are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
