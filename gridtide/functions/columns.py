@@ -1,4 +1,4 @@
-"""Model parameters inside column expressions."""
+"""Small helpers for building column expressions."""
 
 import json
 
@@ -6,6 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def as_column(value: Column | str) -> Column:
+    """The column itself, or the column of that name."""
+    return F.col(value) if isinstance(value, str) else value
+
+
+def evaluated_once(costly: Column) -> Column:
+    """Emit a value from a generator, so that later filters read it instead of recomputing it."""
+    return F.explode(F.array(costly))
+
+
 def constant(value: list, schema: str) -> Column:
     """A nested list as one literal. ``lit`` would make a JVM call for every element."""
     return F.from_json(F.lit(json.dumps(value)), schema)

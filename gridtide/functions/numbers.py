@@ -6,15 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType
 
+from gridtide.functions.columns import as_column
+
 _WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 _REAL_NUMBER = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 
 
-def as_column(value: Column | str) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def is_finite(value: Column | str) -> Column:
     """False for null, NaN and the infinities. Plain comparisons, so Parquet scans accept it."""
     value = as_column(value)
@@ -32,7 +29,7 @@ def finite_sum(value: Column | str) -> Column:
 
 
 def floor_div(value: Column | str, divisor: int) -> Column:
-    """Integer division towards minus infinity, exact over the whole 64-bit range."""
+    """Integer division towards minus infinity, without a detour through doubles."""
     value = as_column(value)
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 

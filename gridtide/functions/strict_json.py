@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from gridtide.functions.columns import evaluated_once
 from gridtide.functions.numbers import finite_or_null
 from gridtide.schemas import ATTRIBUTE_TYPES, BOOLEAN, DOUBLE, STRING, record
 
@@ -40,7 +41,8 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructTyp
 
 def typed_field(variant: Column, path: str, kind: DataType) -> Column:
     """The value at a JSON path if it has that type, without coercing ``"7"`` or ``true`` to 7 or 1."""
-    found = F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
+    value = variant if path == "$" else F.try_variant_get(variant, path, "variant")
+    found = F.schema_of_variant(value)
     if kind == STRING:
         fits = found == "STRING"
     elif kind == DOUBLE:
@@ -56,8 +58,3 @@ def json_attributes() -> list[Column]:
         finite_or_null(name).alias(name) if kind == DOUBLE else F.col(name)
         for name, kind in ATTRIBUTE_TYPES.items()
     ]
-
-
-def evaluated_once(costly: Column) -> Column:
-    """Emit a value from a generator, so that later filters read it instead of recomputing it."""
-    return F.explode(F.array(costly))

@@ -1,16 +1,16 @@
 """Filling a store from the past: from an earlier run's writes, or from archived readings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.analytics.windows import power_runs
-from gridtide.operators.sliding import POWER_WINDOW, SlidingWindow, each_window
+from gridtide.operators.sliding import POWER_WINDOW, SlidingWindow
 from gridtide.schemas import BY_TIME, WINDOW_KEY
 from gridtide.serving.write_log import stored_rows
 from gridtide.sources.readings import rejected_readings, usable, vet_readings
 from gridtide.storage.scratch import cached
 from gridtide.storage.store import PowerStore
-from gridtide.storage.table import publish
+from gridtide.storage.table import Span, publish
 
 
 def import_writes(writes: DataFrame, store: PowerStore) -> None:
@@ -32,13 +32,23 @@ def backfill(
 
     before = store.by_time.read()
     with cached(power_runs(usable(readings), window).join(cities, "city_id")) as runs:
-        commit = store.write_windows(each_window(runs, window))
-    written = store.by_time.scan([commit] if commit else []).select(BY_TIME.names)
-    return _merge_report(before, written)
+        commit = store.write_runs(runs, window)
+    if commit is None:
+        return before.withColumn("action", F.lit("kept"))
+    written = store.by_time.scan([commit]).select(BY_TIME.names)
+    shared = Span.of(before.where(commit.span.holds("timewindow")), "timewindow")
+    return _merge_report(before, written, shared.holds("timewindow") if shared else F.lit(False))
 
 
-def _merge_report(before: DataFrame, written: DataFrame) -> DataFrame:
+def _merge_report(before: DataFrame, written: DataFrame, contested: Column) -> DataFrame:
+    """Only the ``contested`` time, in which both sides have rows, needs to be joined."""
     key = list(WINDOW_KEY)
-    replaced = before.select(*key, F.lit("replaced").alias("action"))
-    kept = before.join(written, key, "left_anti").withColumn("action", F.lit("kept"))
-    return written.join(replaced, key, "left").fillna({"action": "inserted"}).unionByName(kept)
+    stored_keys = before.where(contested).select(*key, F.lit("replaced").alias("action"))
+    kept = before.join(written.where(contested), key, "left_anti")
+    return (
+        written.where(contested)
+        .join(stored_keys, key, "left")
+        .unionByName(written.where(~contested), allowMissingColumns=True)
+        .fillna({"action": "inserted"})
+        .unionByName(kept.withColumn("action", F.lit("kept")))
+    )

@@ -36,7 +36,7 @@ def build_by_city(writes: DataFrame, path: str) -> DataFrame:
     Returns the table with each row's ``position`` in its city, newest first.
     """
     table = by_city_table(writes.sparkSession, path)
-    table.replace(with_city_attributes(stored_rows(writes), writes, "write_id"))
+    table.replace(with_city_attributes(stored_rows(writes), writes, "write_id", "timewindow"))
     rows = table.read()
     newest_first = Ordering.of(rows, ["city_id"], [-F.unix_micros("timewindow")])
     return newest_first.numbered(rows, "position").select(

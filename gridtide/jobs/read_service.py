@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.operators.joins import join_lookup
-from gridtide.serving.answers import answer_totals, history_answers, snapshot_answers
+from gridtide.serving.answers import answer_totals, history_answers, history_rows, snapshot_answers
 from gridtide.serving.documents import history_documents, snapshot_documents
 from gridtide.serving.write_log import WriteLog
 from gridtide.sources import requests as routes
 from gridtide.storage.scratch import materialize
 from gridtide.storage.table import publish
 
+_QUESTION = ("kind", "number", "row_limit")
+
 
 @dataclass(frozen=True)
 class ReadService:
@@ -60,7 +62,7 @@ class ReadService:
                 "row_limit": F.coalesce("row_limit", F.lit(0)),
             }
         )
-        answered = join_lookup(questions, self._totals(questions), ["kind", "number", "row_limit"])
+        answered = join_lookup(questions, self._totals(questions), _QUESTION)
         valid = route != routes.REJECTED
         return answered.select(
             "request_id",
@@ -71,17 +73,16 @@ class ReadService:
         )
 
     def _totals(self, questions: DataFrame) -> DataFrame:
-        distinct = materialize(
-            questions.select(F.col("kind").alias("route"), "number", "row_limit").distinct()
-        )
-        snapshots = self._snapshots(routes.snapshot_requests(distinct)).withColumns(
-            {"kind": F.lit(routes.BY_TIMESTAMP), "number": F.col("timestamp_ms"), "row_limit": F.lit(0)}
+        asked = questions.withColumn("route", F.col("kind"))
+        snapshots = self._snapshots(routes.snapshot_requests(asked))
+        histories = self._histories(routes.history_requests(asked))
+        by_time = answer_totals(snapshots, ["timestamp_ms"], entry="city_id").select(
+            F.lit(routes.BY_TIMESTAMP), "timestamp_ms", F.lit(0), "entries", "total_power"
         )
-        histories = self._histories(routes.history_requests(distinct)).withColumns(
-            {"kind": F.lit(routes.BY_CITY), "number": F.col("city_id")}
+        by_city = answer_totals(histories, ["city_id", "row_limit"], entry="timestamp_ms").select(
+            F.lit(routes.BY_CITY), "city_id", "row_limit", "entries", "total_power"
         )
-        answers = snapshots.unionByName(histories)
-        return materialize(answer_totals(answers, "kind", "number", "row_limit"))
+        return materialize(by_time.union(by_city).toDF(*_QUESTION, "entries", "total_power"))
 
     def _snapshots(self, asked: DataFrame) -> DataFrame:
         answers = snapshot_answers(self.log.live_rows(), asked)
@@ -91,7 +92,7 @@ class ReadService:
     def _histories(self, asked: DataFrame) -> DataFrame:
         answers = history_answers(self.log.live_rows(), asked)
         self._write(history_documents(answers), "histories")
-        return answers
+        return history_rows(answers)
 
     def _pointer(self) -> DataFrame:
         one_row = self.log.writes.sparkSession.range(1, numPartitions=1)

@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.functions.clock import period_number
-from gridtide.functions.vectors import constant, index_of_least
+from gridtide.functions.columns import constant, index_of_least
 from gridtide.operators.joins import join_lookup
 from gridtide.storage.scratch import materialize
 

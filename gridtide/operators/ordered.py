@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, TimestampType
 
-from gridtide.functions.numbers import as_column
+from gridtide.functions.columns import as_column
 from gridtide.operators.sizing import SAMPLED_ROWS_PER_SHARE, share_sample
 
 # An aggregate that can be applied to its own results (sum, min, max, bit_xor), and its input.
@@ -40,15 +40,13 @@ class Ordering:
             for column, field in zip(order, rows.select(*order).schema, strict=True)
         ]
         places = rows.select(_place(keys, order).alias("place"))
-        rank = F.row_number().over(Window.partitionBy("place.group").orderBy("place"))
+        sample = share_sample(places).agg(F.sort_array(F.collect_list("place")).alias("sample"))
         found = (
-            share_sample(places)
-            .withColumn("rank", rank)
-            .where(F.pmod("rank", F.lit(SAMPLED_ROWS_PER_SHARE)) == 0)
-            .agg(
-                F.collect_set("place.group").alias("hot_groups"),
-                F.to_json(F.sort_array(F.collect_list("place"))).alias("cuts"),
-                F.count("*").alias("cut_count"),
+            sample.select(F.filter("sample", _ends_a_share).alias("cuts"))
+            .select(
+                F.array_distinct("cuts.group").alias("hot_groups"),
+                F.to_json("cuts").alias("cuts"),
+                F.size("cuts").alias("cut_count"),
             )
             .first()
         )
@@ -108,16 +106,27 @@ class Ordering:
 
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    limit: int,
+    name: str = "position",
 ) -> DataFrame:
-    """The first ``limit`` rows of each group, with their ``position`` counted from 1.
+    """The first ``limit`` rows of each group, with their position from 1 in the column ``name``.
 
     Spark applies the limit inside every input partition too, so only candidates are shuffled.
     """
     if limit < 1:
         raise ValueError(f"The limit must be at least 1, not {limit}")
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= limit)
+    return rows.withColumn(name, position).where(F.col(name) <= limit)
+
+
+def _ends_a_share(place: Column, index: Column) -> Column:
+    """Whether a sorted sample has, up to ``place``, one more whole share of that group alone."""
+    share_start = F.get("sample", index + 1 - SAMPLED_ROWS_PER_SHARE)
+    at_stride = F.pmod(index + 1, F.lit(SAMPLED_ROWS_PER_SHARE)) == 0
+    return at_stride & (share_start["group"] == place["group"])
 
 
 def _group(keys: Sequence[str]) -> Column:

@@ -79,6 +79,11 @@ def _cell(level: Column, depth: int) -> Column:
     return F.array(level, F.lit(depth).cast("long"), *indices)
 
 
+def _alone(level: Column) -> Column:
+    """The group that holds nothing but the circle itself."""
+    return F.array(level, "id")
+
+
 def _place(circles: DataFrame) -> DataFrame:
     """Put each circle into the grid of its own size, and every coarser grid that is searched."""
     levels = circles.agg(F.collect_set("level")).first()[0]
@@ -102,7 +107,7 @@ def _grouped(placed: DataFrame, depth: int, crowd: int) -> DataFrame:
     level = F.col("cell")[0]
     divisible = level + depth * _LEVELS_PER_STEP <= _FINEST_LEVEL
     crowded = placed.groupBy("cell").count().where((F.col("count") > crowd) & divisible)
-    group = F.when(F.col("count").isNull(), F.array("id")).otherwise(_cell(level, depth))
+    group = F.when(F.col("count").isNull(), _alone(level)).otherwise(_cell(level, depth))
     return join_lookup(placed, crowded, ["cell"]).withColumn("group", group).drop("count")
 
 
@@ -116,12 +121,12 @@ def _compare(probes: DataFrame, placed: DataFrame, depth: int) -> DataFrame:
     sides = [(F.col(f"min_{a}") - F.col(a), F.col(a) - F.col(f"max_{a}")) for a in AXES]
     nearest = _arc([F.greatest(below, above, F.lit(0.0)) for below, above in sides])
     farthest = _arc([F.least(below, above) for below, above in sides])
-    own_groups = (F.array("id"), _cell(F.col("cell")[0], depth))
+    level = F.col("cell")[0]
     return (
         join_lookup(probes, boxes, ["cell"], "inner")
         .where(nearest <= F.col("r") + F.col("max_r"))
         .withColumn("settled", farthest <= F.col("r") + F.col("min_r"))
-        .withColumn("holds_self", F.col("group").isin(*own_groups))
+        .withColumn("holds_self", F.col("group").isin(_alone(level), _cell(level, depth)))
         .select("id", *_COORDINATES, "group", "leader", "holds_self", "settled")
     )
 

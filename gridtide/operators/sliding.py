@@ -85,29 +85,6 @@ def each_window(runs: DataFrame, window: SlidingWindow) -> DataFrame:
     return numbered.select(window.end(F.col("number")).alias("timewindow"), *others)
 
 
-def combine_runs(
-    runs: DataFrame, keys: Sequence[str], window: SlidingWindow, **aggregates: Column
-) -> DataFrame:
-    """Aggregate runs that may overlap into one row per key and ``timewindow``.
-
-    The runs are shuffled by key and block, and unrolled and aggregated where they land.
-    """
-    block_size = window.panes * _LENGTHS_PER_BLOCK
-    block_start = F.col("block") * block_size
-    clipped = (
-        in_blocks(runs, F.col("first_window"), F.col("last_window"), block_size)
-        .repartition(*keys, "block")
-        .withColumn("first_window", F.greatest("first_window", block_start))
-        .withColumn("last_window", F.least("last_window", block_start + block_size - 1))
-    )
-    return (
-        each_window(clipped, window)
-        .groupBy("timewindow", *keys, "block")
-        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-        .drop("block")
-    )
-
-
 def in_blocks(rows: DataFrame, first: Column, last: Column, size: int) -> DataFrame:
     """Copy each row into every ``block`` of ``size`` steps that its range of steps reaches."""
     return rows.withColumn(

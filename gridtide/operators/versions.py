@@ -2,24 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.operators.joins import join_lookup
+from gridtide.operators.ordered import top_per_group
 from gridtide.schemas import ATTRIBUTES
+from gridtide.storage.scratch import materialize
 
 
-def latest_by_key(rows: DataFrame, keys: Sequence[str], version: Column | str) -> DataFrame:
+def latest_by_key(rows: DataFrame, keys: Sequence[str], *version: str) -> DataFrame:
     """Each key's row with the highest version, whole and with its nulls.
 
-    Rows of a key that tie in version must be copies. This is an aggregate, so a hot key shrinks
-    before the shuffle, and columns that the caller does not use are never read.
+    Every input partition keeps only its own latest row of a key, so a hot key shrinks before the
+    shuffle.
     """
-    values = [F.max_by(name, version).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*values).select(rows.columns)
+    newest_first = [F.desc(name) for name in version]
+    return top_per_group(rows, keys, newest_first, 1, name="_age").drop("_age")
 
 
-def with_city_attributes(rows: DataFrame, source: DataFrame, version: str) -> DataFrame:
+def with_city_attributes(rows: DataFrame, source: DataFrame, *version: str) -> DataFrame:
     """Show on every row of a city the attributes of its highest version in ``source``."""
-    current = latest_by_key(source, ["city_id"], version).select("city_id", *ATTRIBUTES)
-    return join_lookup(rows.drop(*ATTRIBUTES), current, ["city_id"])
+    current = latest_by_key(source, ["city_id"], *version).select("city_id", *ATTRIBUTES)
+    return join_lookup(rows.drop(*ATTRIBUTES), materialize(current), ["city_id"])

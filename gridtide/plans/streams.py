@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.jobs.end_to_end import run_system
+from gridtide.serving.lookups import StoreReader
 from gridtide.sources.tables import read_table, stream_table, table_path
 from gridtide.storage.files import scratch_folder
 from gridtide.storage.store import PowerStore
@@ -12,7 +13,7 @@ from gridtide.streaming.commits import CommittedWindows
 from gridtide.streaming.drill import restart_drill
 from gridtide.streaming.event_time import EventTimeWindows
 from gridtide.streaming.leaders import MinuteLeaders
-from gridtide.streaming.live import LiveStream
+from gridtide.streaming.live import ClosedWindowStream, LiveStream
 from gridtide.streaming.power import PowerStream
 from gridtide.streaming.readings import CityTotals, EnrichedReadings, FirstDeliveries
 
@@ -38,6 +39,22 @@ def power_stream_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.store.by_time.read(job.retained())
 
 
+def stream_sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's windows that a 30 s watermark has closed, each written once and for good."""
+    job = ClosedWindowStream(PowerStore(spark, scratch_folder(spark)), lateness_seconds=30)
+    return job.catch_up(stream_table(spark, data_dir, "topic_messages")).store.by_time.read()
+
+
+def topic_to_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main job, then follow the pointer of the store it wrote, as a dashboard poll does."""
+    store = PowerStore(spark, scratch_folder(spark))
+    PowerStream(store).catch_up(stream_table(spark, data_dir, "topic_messages"))
+    entries = StoreReader(store).latest_snapshot().select("timestamp", F.inline("power"))
+    return entries.select("timestamp", "city.*", "power").withColumnsRenamed(
+        {"timestamp": "timestamp_ms", "cityId": "city_id"}
+    )
+
+
 def master_file_to_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage, from the master file and raw readings to each city's newest 60 windows."""
     lines = read_table(spark, data_dir, "city_file_lines")

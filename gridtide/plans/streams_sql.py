@@ -32,6 +32,17 @@ SELECT city_id, timewindow, newest.* EXCLUDE (city_id), power
 FROM windows JOIN newest USING (city_id)
 """
 
+STREAM_SLIDING_WINDOW = f"""
+WITH {_MESSAGE_WINDOWS}
+SELECT * FROM windows WHERE timewindow <= (SELECT max(msg_time) - INTERVAL 30 SECOND FROM messages)
+"""
+
+TOPIC_TO_LATEST_SNAPSHOT = f"""
+WITH {_MESSAGE_WINDOWS}
+SELECT epoch_ms(timewindow) AS timestamp_ms, city_id, {ATTRIBUTES}, power
+FROM windows QUALIFY timewindow = max(timewindow) OVER ()
+"""
+
 MASTER_FILE_TO_HISTORIES = f"""
 WITH {FILE_CITIES}, {DELIVERIES},
 windows AS (

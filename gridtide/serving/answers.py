@@ -1,15 +1,18 @@
-"""Answers to many snapshot and history questions at once, as numbered rows.
+"""Answers to many snapshot and history questions at once.
 
-A question that matches nothing is echoed in one row with ``position`` 0, because the client
-still receives a document.
+A question that matches nothing still has an answer, because the client still receives a document.
+Among numbered rows it is echoed with ``position`` 0.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtide.functions.numbers import finite_sum
 from gridtide.operators.joins import join_lookup
 from gridtide.operators.ordered import Ordering
+from gridtide.operators.sizing import spread
 from gridtide.schemas import ATTRIBUTES
 from gridtide.storage.scratch import materialize
 
@@ -24,49 +27,48 @@ def snapshot_answers(rows: DataFrame, asked: DataFrame) -> DataFrame:
     missed = asked.join(found.select("timestamp_ms").distinct(), "timestamp_ms", "left_anti")
     numbered = Ordering.of(found, ["timestamp_ms"], ["city_id"]).numbered(found, "position")
     return numbered.unionByName(missed, allowMissingColumns=True).select(
-        "timestamp_ms", _position(), "city_id", *ATTRIBUTES, "power"
+        "timestamp_ms", _position(F.col("position")), "city_id", *ATTRIBUTES, "power"
     )
 
 
 def history_answers(rows: DataFrame, asked: DataFrame) -> DataFrame:
-    """For each distinct ``city_id`` and ``row_limit``, the city's newest rows, newest first.
+    """For each distinct ``city_id`` and ``row_limit``: its newest ``points``, newest first.
 
-    ``rows`` are live rows, so a city has about one per second of the time to live, however busy
-    it is. Every row of an answer shows the attributes of the city's last write.
+    ``city`` has the attributes of the city's last write. ``rows`` are live rows, so a city has
+    about one per second of the time to live, however busy it is. Its list is built once, no longer
+    than the longest answer needs, and cut to each limit.
     """
-    asked = asked.select("city_id", "row_limit").distinct()
+    asked = materialize(asked.select("city_id", "row_limit").distinct())
+    longest = asked.groupBy("city_id").agg(F.max("row_limit").alias("longest"))
     newest_first = Window.partitionBy("city_id").orderBy(F.desc("timewindow"))
-    ranked = materialize(
-        rows.join(asked, "city_id", "left_semi").withColumn(
-            "position", F.row_number().over(newest_first)
+    point = F.struct(F.unix_millis("timewindow").alias("timestamp_ms"), "power")
+    histories = materialize(
+        rows.join(longest, "city_id")
+        .withColumn("point", F.when(F.row_number().over(newest_first) <= F.col("longest"), point))
+        .groupBy("city_id")
+        .agg(
+            F.max_by(F.struct(*ATTRIBUTES), F.struct("write_id", "timewindow")).alias("city"),
+            F.sort_array(F.collect_list("point"), asc=False).alias("points"),
         )
     )
-    cities = ranked.groupBy("city_id").agg(
-        F.count("*").alias("available"),
-        F.max_by(F.struct(*ATTRIBUTES), F.struct("write_id", "timewindow")).alias("city"),
-    )
-    points = ranked.select(
-        "city_id", "position", F.unix_millis("timewindow").alias("timestamp_ms"), "power"
-    )
-    positions = F.when(
-        F.col("available").isNotNull(),
-        F.sequence(F.lit(1), F.least("row_limit", "available").cast("int")),
-    )
-    wanted = join_lookup(asked, cities, ["city_id"]).withColumn(
-        "position", F.explode_outer(positions)
-    )
-    return wanted.join(points, ["city_id", "position"], "left").select(
-        "city_id", "row_limit", _position(), "timestamp_ms", "power", "city.*"
+    points = F.coalesce("points", F.array())
+    return join_lookup(spread(asked, "city_id"), histories, ["city_id"]).withColumn(
+        "points", F.slice(points, 1, F.least("row_limit", F.size(points)))
     )
 
 
-def answer_totals(answers: DataFrame, *question: str) -> DataFrame:
+def history_rows(answers: DataFrame) -> DataFrame:
+    """Histories as one numbered row per point."""
+    points = answers.select("*", F.posexplode_outer("points").alias("index", "point"))
+    return points.select("city_id", "row_limit", _position(F.col("index") + 1), "point.*", "city.*")
+
+
+def answer_totals(rows: DataFrame, question: Sequence[str], entry: str) -> DataFrame:
     """Per question, the number of ``entries`` in its answer and their finite ``total_power``."""
-    return answers.groupBy(*question).agg(
-        F.count_if(F.col("position") > 0).alias("entries"),
-        finite_sum("power").alias("total_power"),
+    return rows.groupBy(*question).agg(
+        F.count(entry).alias("entries"), finite_sum("power").alias("total_power")
     )
 
 
-def _position() -> Column:
-    return F.coalesce(F.col("position").cast("int"), F.lit(0)).alias("position")
+def _position(number: Column) -> Column:
+    return F.coalesce(number.cast("int"), F.lit(0)).alias("position")

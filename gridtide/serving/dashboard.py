@@ -11,6 +11,7 @@ from gridtide.operators.versions import latest_by_key
 from gridtide.schemas import BY_CITY
 from gridtide.serving.write_log import WriteLog
 from gridtide.sources.requests import HISTORY_LENGTH
+from gridtide.storage.scratch import materialize
 
 
 def markers(rows: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def final_maps(entries: DataFrame) -> DataFrame:
     sessions = entries.groupBy("session_id").agg(
         F.max_by(F.struct("response_id", "timestamp_ms"), response).alias("final")
     )
-    return join_lookup(cities, sessions, ["session_id"]).select(
+    return join_lookup(cities, materialize(sessions), ["session_id"]).select(
         "session_id",
         "city_id",
         "first.lat",

@@ -31,10 +31,9 @@ def snapshot_list() -> Column:
     return F.sort_array(F.collect_list(F.when(F.col("city_id").isNotNull(), entry))).alias("power")
 
 
-def history_list(timestamp_ms: Column) -> Column:
-    """Aggregate: the ``power`` list of a history, from the rows that have a time."""
-    entry = F.struct(timestamp_ms.alias("timestamp"), finite_or_null("power").alias("power"))
-    entries = F.collect_list(F.when(timestamp_ms.isNotNull(), entry))
+def history_list() -> Column:
+    """Aggregate: the ``power`` list of a history, from window rows."""
+    entries = F.collect_list(_history_entry(F.unix_millis("timewindow"), F.col("power")))
     return F.sort_array(entries, asc=False).alias("power")
 
 
@@ -54,12 +53,12 @@ def history_documents(answers: DataFrame) -> DataFrame:
 
     An empty history has no ``city``, even for a city in the master table.
     """
-    nested = answers.groupBy("city_id", "row_limit").agg(
-        F.max(F.when(F.col("position") == 1, city_record())).alias("city"),
-        history_list(F.col("timestamp_ms")),
+    entries = F.transform("points", lambda at: _history_entry(at["timestamp_ms"], at["power"]))
+    return answers.select("*", "city.*").select(
+        F.format_string(f"/api/{BY_CITY}/%d?limit=%d", "city_id", "row_limit").alias("url"),
+        F.when(F.col("city").isNotNull(), city_record()).alias("city"),
+        entries.alias("power"),
     )
-    url = F.format_string(f"/api/{BY_CITY}/%d?limit=%d", "city_id", "row_limit")
-    return nested.select(url.alias("url"), "city", "power")
 
 
 def all_snapshots(writes: DataFrame) -> DataFrame:
@@ -71,8 +70,10 @@ def all_snapshots(writes: DataFrame) -> DataFrame:
 def all_histories(writes: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
     """One document per city: its newest stored windows, and the attributes of its last write."""
     newest = top_per_group(stored_rows(writes), ["city_id"], [F.desc("timewindow")], length)
-    lists = newest.groupBy("city_id").agg(history_list(F.unix_millis("timewindow")))
-    cities = latest_by_key(writes, ["city_id"], "write_id").select(
-        "city_id", city_record().alias("city")
-    )
-    return cities.join(lists, "city_id").select("city", "power")
+    lists = newest.groupBy("city_id").agg(history_list())
+    cities = latest_by_key(writes, ["city_id"], "write_id", "timewindow").drop("power")
+    return cities.join(lists, "city_id").select(city_record().alias("city"), "power")
+
+
+def _history_entry(timestamp_ms: Column, power: Column) -> Column:
+    return F.struct(timestamp_ms.alias("timestamp"), finite_or_null(power).alias("power"))

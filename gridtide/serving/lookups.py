@@ -47,10 +47,8 @@ class StoreReader:
         if limit < 1:
             raise ValueError(f"The limit must be at least 1, not {limit}")
         newest = self._store.series(city_id, self._visible).orderBy(F.desc("timewindow"))
-        return newest.limit(limit).agg(
-            F.max_by(city_record(), "timewindow").alias("city"),
-            history_list(F.unix_millis("timewindow")),
-        )
+        city = F.max_by(city_record(), "timewindow").alias("city")
+        return newest.limit(limit).agg(city, history_list())
 
     def city_panel(self, city_id: int) -> DataFrame:
         """A city's info panel; no row unless the city is in the latest snapshot."""

@@ -44,9 +44,11 @@ class WriteLog:
     @classmethod
     def from_store(cls, store: PowerStore, **expiry) -> "WriteLog":
         """The log of a store, in which a window counts as written when it ends."""
-        pointers = _logged(store.pointer, "pointer_id").select(POINTER_WRITES.names)
-        writes = _logged(store.by_time, "write_id").select(WINDOW_WRITES.names)
-        return cls(writes, pointers, **expiry)
+        pointers = _logged(store.pointer).withColumn("pointer_id", F.unix_micros("timewindow"))
+        writes = _logged(store.by_time).withColumn("write_id", F.col("commit"))
+        return cls(
+            writes.select(WINDOW_WRITES.names), pointers.select(POINTER_WRITES.names), **expiry
+        )
 
     @cached_property
     def unexpired(self) -> Column:
@@ -87,7 +89,6 @@ class WriteLog:
         return self.writes.agg(F.unix_micros(F.max("written_at"))).first()[0]
 
 
-def _logged(table: Table, id_name: str) -> DataFrame:
-    commit = F.col("commit")
-    stamps = {id_name: commit, "batch_id": commit, "written_at": F.col("timewindow")}
+def _logged(table: Table) -> DataFrame:
+    stamps = {"batch_id": F.col("commit"), "written_at": F.col("timewindow")}
     return table.scan(table.commits()).withColumns(stamps)

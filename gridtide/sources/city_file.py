@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtide.functions.columns import evaluated_once
 from gridtide.functions.numbers import parse_number
-from gridtide.functions.strict_json import evaluated_once
 from gridtide.operators.ordered import Ordering
 from gridtide.schemas import DOUBLE, INT, LONG, STRING, record
 from gridtide.storage.scratch import materialize

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtide.functions.columns import evaluated_once
+
 # The four routes under /api/, and the length of a history when the request gives no limit.
 RECENT = "recent"
 MOST_RECENT_TIMESTAMP = "most-recent-timestamp"
@@ -10,6 +12,7 @@ BY_TIMESTAMP = "by-timestamp"
 BY_CITY = "by-city"
 HISTORY_LENGTH = 60
 
+ROUTES = (RECENT, MOST_RECENT_TIMESTAMP, BY_TIMESTAMP, BY_CITY)
 REJECTED = "rejected"
 
 
@@ -18,22 +21,24 @@ def route_requests(requests: DataFrame) -> DataFrame:
 
     An invalid request has the route ``rejected`` and a ``reason``.
     """
-    path = F.col("url_path")
-    digits = F.regexp_extract(path, rf"\A/api/(?:{BY_TIMESTAMP}|{BY_CITY})/([0-9]+)\z", 1)
-    named = F.when(is_poll() | (digits != ""), F.split_part(path, F.lit("/"), F.lit(3)))
-    limit_text = F.coalesce("limit_text", F.lit(str(HISTORY_LENGTH)))
-    limit = F.when(limit_text.rlike(r"\A[0-9]+\z"), limit_text.try_cast("int"))
-
+    path, limit_text = F.col("url_path"), F.col("limit_text")
     route = F.col("route")
+    has_number = route.isin(BY_TIMESTAMP, BY_CITY)
+    known_path = is_poll() | path.rlike(rf"\A/api/({BY_TIMESTAMP}|{BY_CITY})/[0-9]+\z")
+    named = F.substring_index(F.substring_index(path, "/", 3), "/", -1)
+    limit = F.when(limit_text.isNull(), HISTORY_LENGTH).when(
+        limit_text.rlike(r"\A0*+[1-9][0-9]*\z"), limit_text.try_cast("int")
+    )
     reason = (
         F.when(route.isNull(), "unknown_path")
-        .when(route.isin(BY_TIMESTAMP, BY_CITY) & F.col("number").isNull(), "number_too_large")
+        .when(has_number & F.col("number").isNull(), "number_too_large")
         .when((route == BY_CITY) & F.col("row_limit").isNull(), "bad_limit")
     )
     return (
-        requests.withColumns({"route": named, "number": digits.try_cast("long")})
-        .withColumn("row_limit", F.when((route == BY_CITY) & (limit > 0), limit))
-        .withColumn("reason", reason)
+        requests.withColumn("route", evaluated_once(F.when(known_path, named)))
+        .withColumn("number", F.when(has_number, F.substring_index(path, "/", -1).try_cast("long")))
+        .withColumn("row_limit", F.when(route == BY_CITY, limit))
+        .withColumn("reason", evaluated_once(reason))
         .withColumn("route", F.when(F.col("reason").isNull(), route).otherwise(REJECTED))
     )
 

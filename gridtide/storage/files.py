@@ -1,10 +1,28 @@
-"""Folder operations through Hadoop's file system layer, so that any cluster URI works."""
+"""Files and folders, through Hadoop's file system layer, so that any cluster URI works."""
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from gridtide.session import overridden
+
+_WRITE_SETTINGS = {
+    # The default timestamp encoding has no statistics, so time filters could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # With only one file open per task, Spark would sort the rows again by partition.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
+}
+
+
+def write_files(
+    rows: DataFrame, folder: str, file_format: str = "parquet", partitions: Sequence[str] = ()
+) -> None:
+    """Add rows to a folder, keeping the order that they have within each task."""
+    with overridden(rows.sparkSession, _WRITE_SETTINGS):
+        rows.write.save(folder, file_format, "append", list(partitions))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

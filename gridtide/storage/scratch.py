@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from gridtide.storage.files import scratch_folder
+from gridtide.storage.files import scratch_folder, write_files
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.mode("append").parquet(folder)
+    write_files(rows, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,5 +1,6 @@
 """The power store: master data, window sums in two layouts, and a pointer to the newest window."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from gridtide import schemas
 from gridtide.functions.clock import HOUR, MICROS_PER_SECOND, epoch_micros, period_number
+from gridtide.operators.sliding import SlidingWindow, each_window
 from gridtide.operators.versions import with_city_attributes
 from gridtide.storage.table import Commit, Span, Table
 
@@ -47,11 +49,16 @@ class PowerStore:
         Without rows nothing is written. Repeating an interrupted call with the same ``label`` does
         only the writes that are missing.
         """
-        commit = self.by_time.append(rows, label)
-        if commit:
-            self.by_city.append(rows, label)
-            self.move_pointer(label)
-        return commit
+        return self._write(lambda table: table.append(rows, label), label)
+
+    def write_runs(self, runs: DataFrame, window: SlidingWindow, label: str = "") -> Commit | None:
+        """Like :meth:`write_windows` for runs of equal windows, unrolled after the shuffle."""
+        placed = runs.withColumn("timewindow", window.end(F.col("first_window")))
+
+        def unroll(rows: DataFrame) -> DataFrame:
+            return each_window(rows.drop("timewindow"), window)
+
+        return self._write(lambda table: table.append_expanded(placed, unroll, label), label)
 
     def move_pointer(self, label: str = "") -> None:
         """Point to the newest window of ``by_city``, the layout that is written second."""
@@ -83,23 +90,39 @@ class PowerStore:
 
     def all_series(self) -> DataFrame:
         """The by-city rows, all rows of a city showing the attributes of its newest window."""
-        rows = self.by_city.read()
-        return with_city_attributes(rows, rows, "timewindow").select(schemas.BY_CITY.names)
+        written = self.by_city.scan(self.by_city.commits())
+        rows = with_city_attributes(self.by_city.read(), written, "timewindow", "commit")
+        return rows.select(schemas.BY_CITY.names)
 
-    def expire(self, ttl_seconds: int = RETENTION_SECONDS, as_of: datetime | None = None) -> None:
-        """Compact each window table into one commit that holds only the retained windows."""
+    def expire(
+        self, ttl_seconds: int = RETENTION_SECONDS, as_of: datetime | None = None
+    ) -> list[str]:
+        """Compact each window table into one commit that holds only the retained windows.
+
+        Returns the folders that are no longer read. Run it while no other job writes to the store.
+        """
         retained = self.retained(ttl_seconds, as_of)
+        replaced = []
         for table in (self.pointer, self.by_time, self.by_city):
             table.replace(table.read(retained))
+            replaced += table.replaced_folders()
+        return replaced
 
     def purge(self, retained: Span) -> None:
         """Free the space of wholly expired commits that were written through this object."""
         for table in (self.pointer, self.by_time, self.by_city):
             table.purge(retained)
 
+    def _write(self, upsert: Callable[[Table], Commit | None], label: str) -> Commit | None:
+        commit = upsert(self.by_time)
+        if commit:
+            upsert(self.by_city)
+            self.move_pointer(label)
+        return commit
+
 
 def by_time_table(spark: SparkSession, path: str, schema: StructType = schemas.BY_TIME) -> Table:
-    """Window rows partitioned by hour and sorted by window and city."""
+    """Window rows partitioned by hour and sorted by window."""
     return Table(
         spark,
         path,
@@ -107,7 +130,7 @@ def by_time_table(spark: SparkSession, path: str, schema: StructType = schemas.B
         keys=schemas.WINDOW_KEY,
         time="timewindow",
         partitions={"window_hour": period_number("timewindow", HOUR)},
-        order=["timewindow", "city_id"],
+        order=["timewindow"],
     )
 
 

@@ -6,7 +6,7 @@ key. Like a streaming checkpoint, a table needs atomic renames and one writer at
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -17,15 +17,11 @@ from pyspark.sql.types import StructType
 from gridtide.functions.clock import MICROS_PER_SECOND
 from gridtide.operators.versions import latest_by_key
 from gridtide.schemas import BOOLEAN, LONG, STRING, record
-from gridtide.session import overridden
-from gridtide.storage.files import OwnFolder, list_names, make_folder
+from gridtide.storage.files import OwnFolder, list_names, make_folder, write_files
 
 _LABEL = "[a-z0-9-]*"
 _COMMIT_FOLDER = re.compile(rf"commit=(\d+)_(append|replace)_({_LABEL})(?:_(-?\d+)_(-?\d+))?")
 
-# Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
-_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-
 
 class Span(NamedTuple):
     """A stretch of time in epoch microseconds, both ends included."""
@@ -103,12 +99,23 @@ class Table:
         rows = rows.select(self.schema.names)
         if removing is not None:
             gone = removing.select(self.schema.names).join(rows, list(self.keys), "left_anti")
-            rows = rows.unionByName(gone.withColumn("deleted", F.lit(True)), True)
+            gone = gone.withColumn("deleted", F.lit(True))
+            rows = rows.unionByName(gone, allowMissingColumns=True)
+        return self._commit(self._clustered(rows), "append", label)
+
+    def append_expanded(
+        self, compact: DataFrame, expand: Callable[[DataFrame], DataFrame], label: str = ""
+    ) -> Commit | None:
+        """Upsert ``expand(compact)``, shuffling only the compact rows.
+
+        Each compact row has the keys of one of the neighbouring rows that it stands for.
+        """
+        rows = expand(self._clustered(compact)).select(self.schema.names)
         return self._commit(rows, "append", label)
 
     def replace(self, rows: DataFrame, label: str = "") -> Commit:
         """Make ``rows`` the whole content. Earlier commits stay on disk but are no longer read."""
-        return self._commit(rows.select(self.schema.names), "replace", label)
+        return self._commit(self._clustered(rows.select(self.schema.names)), "replace", label)
 
     def commits(self, span: Span | None = None) -> list[Commit]:
         """The commits that make up the table, oldest first; with a span, those that reach into it."""
@@ -145,6 +152,11 @@ class Table:
             rows = self.spark.range(1).select(nulls).limit(0)
         return rows.withColumn("commit", F.substring_index("commit", "_", 1).cast("long"))
 
+    def replaced_folders(self) -> list[str]:
+        """The folders that are no longer read, which an administrator may delete."""
+        current = set(self.commits())
+        return [f"{self.path}/{c.folder}" for c in self._all_commits() if c not in current]
+
     def purge(self, retained: Span) -> None:
         """Free the space of commits that this object wrote and that lie outside ``retained``."""
         for commit in list(self._written):
@@ -188,11 +200,13 @@ class Table:
         self._written[commit] = staging
         return commit
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Give each task one range of the table's order. The keys split ranges that are too full."""
+        if not self.order:
+            return rows
+        return rows.repartitionByRange(*self.partitions.values(), *self.order, *self.keys)
+
     def _write_files(self, rows: DataFrame, folder: str) -> tuple[int, Span | None]:
-        rows = rows.withColumns(dict(self.partitions))
-        order = [*self.partitions, *self.order]
-        if order:
-            rows = rows.repartitionByRange(*order)
         seen = Observation()
         micros = F.unix_micros(self.time) if self.time else F.lit(None).cast("long")
         rows = rows.observe(
@@ -201,10 +215,10 @@ class Table:
             F.min(micros).alias("first"),
             F.max(micros).alias("last"),
         )
-        if order:
-            rows = rows.sortWithinPartitions(*order)
-        with overridden(rows.sparkSession, _WRITE_SETTINGS):
-            rows.write.save(folder, self.file_format, "append", list(self.partitions))
+        if self.order:
+            rows = rows.sortWithinPartitions(*self.order)
+        partitions = dict(self.partitions)
+        write_files(rows.withColumns(partitions), folder, self.file_format, list(partitions))
         found = seen.get
         span = None if found["first"] is None else Span(found["first"], found["last"])
         return found["count"], span

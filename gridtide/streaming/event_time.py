@@ -1,11 +1,13 @@
 """Sliding windows by time of measurement, each closed a grace period after its end."""
 
+import operator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridtide.functions.clock import period_start, shifted
-from gridtide.operators.sliding import POWER_WINDOW, SlidingWindow, combine_runs
+from gridtide.operators.sliding import POWER_WINDOW, SlidingWindow, each_window, window_runs
 from gridtide.schemas import DOUBLE, LONG, METER_READINGS, TIMESTAMP, WINDOW_KEY, record
 from gridtide.sources.readings import usable
 from gridtide.streaming.job import StreamJob
@@ -15,6 +17,7 @@ _WINDOWS = record(timewindow=TIMESTAMP, city_id=LONG, power=DOUBLE, readings=LON
 _PANES = record(
     city_id=LONG, pane_start=TIMESTAMP, missed_windows=LONG, power=DOUBLE, readings=LONG
 )
+_SUMS = ("power", "readings", "fresh")
 _LATE_READINGS = StructType([*METER_READINGS, *record(missed_windows=LONG)])
 
 
@@ -50,21 +53,37 @@ class EventTimeWindows(StreamJob):
         """Set late readings aside, then rewrite every window in which the batch counts."""
         window, missed = self.window, F.col("missed_windows")
         self.late_readings.append(batch.where(missed > 0), label)
+        pane_start = period_start("ts", window.slide_seconds).alias("pane_start")
         fresh = (
             batch.where(missed < window.panes)
-            .groupBy("city_id", period_start("ts", window.slide_seconds).alias("pane_start"), missed)
+            .groupBy("city_id", pane_start, missed)
             .agg(F.sum("power_diff").alias("power"), F.count("*").alias("readings"))
         )
         panes = add_panes(self.panes, fresh, label, window)
-        if panes is None:
-            return
-        pane = window.pane("pane_start")
-        sums = combine_runs(
-            panes.withColumns({"first_window": pane + missed, "last_window": pane + window.panes - 1}),
+        if panes is not None:
+            self.windows.append(each_window(self._changed_runs(panes), window), label)
+
+    def _changed_runs(self, panes: DataFrame) -> DataFrame:
+        """Punctual panes are summed; late ones are listed, and count from the window they made."""
+        window, late = self.window, F.col("missed_windows") > 0
+        panes = panes.withColumns(
+            {"pane": window.pane("pane_start"), "fresh": F.col("fresh").cast("long")}
+        )
+        counts_from = (F.col("pane") + F.col("missed_windows")).alias("pane")
+        # An empty pane starts a new run at the window in which a late one begins to count.
+        breaks = panes.where(late).select("city_id", counts_from)
+        runs = window_runs(
+            panes.unionByName(breaks, allowMissingColumns=True).select(
+                "city_id",
+                "pane",
+                F.when(late, F.struct(counts_from, *_SUMS)).alias("late"),
+                *(F.when(~late, F.col(name)).otherwise(0).alias(name) for name in _SUMS),
+            ),
             ["city_id"],
             window,
-            power=F.sum("power"),
-            readings=F.sum("readings"),
-            fresh=F.max("fresh"),
+            late=F.collect_list("late"),
+            **{name: F.sum(name) for name in _SUMS},
         )
-        self.windows.append(sums.where("fresh"), label)
+        counted = F.filter("late", lambda pane: pane["pane"] <= F.col("first_window"))
+        totals = {name: F.aggregate(counted[name], name, operator.add) for name in _SUMS}
+        return runs.withColumns(totals).where(F.col("fresh") > 0).drop("late")

@@ -1,6 +1,9 @@
 """What all streaming jobs share: a checkpoint, a trigger, and batches that are safe to replay."""
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +39,8 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._between_batches = threading.Event()
+        self._between_batches.set()
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -47,9 +52,9 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every_seconds: int | None = None) -> StreamingQuery:
         """Run a batch at that interval or, without one, until the input present now is used up."""
-        trigger = (
-            {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
-        )
+        trigger = {"availableNow": True}
+        if every_seconds:
+            trigger = {"processingTime": f"{every_seconds} seconds"}
         writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
@@ -66,17 +71,28 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
         return self
 
+    def stop(self, query: StreamingQuery) -> None:
+        """Stop the job's query once the batch being written is done."""
+        self._between_batches.wait()
+        query.stop()
+
     def table(self, name: str, schema: StructType, **layout) -> Table:
         """A table inside the job's folder."""
         return Table(self.spark, f"{self.folder}/{name}", schema, **layout)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
-        if not self.keeps_state:
-            self.write_batch(batch, label)
-            return
-        # Coalescing to no fewer partitions only forgets a sort order that Spark fails to cache.
-        with cached(batch.coalesce(_ANY_NUMBER)) as rows:
-            # State is saved only when a batch is read to its end, even if all writes are skipped.
-            rows.count()
-            self.write_batch(rows, label)
+        self._between_batches.clear()
+        try:
+            with _read_through(batch) if self.keeps_state else nullcontext(batch) as rows:
+                self.write_batch(rows, f"batch-{batch_id}")
+        finally:
+            self._between_batches.set()
+
+
+@contextmanager
+def _read_through(batch: DataFrame) -> Iterator[DataFrame]:
+    """Run a stateful batch exactly once and to its end, which is when Spark saves its state."""
+    # Coalescing to no fewer partitions only forgets a sort order that Spark fails to cache.
+    with cached(batch.coalesce(_ANY_NUMBER)) as rows:
+        rows.count()
+        yield rows

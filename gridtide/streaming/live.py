@@ -105,29 +105,27 @@ class LiveStream(ClosedWindowStream):
     @contextmanager
     def running(self, messages: DataFrame) -> Iterator[StreamingQuery]:
         """Run a batch every slide, with a second query quarantining bad messages, inside a block."""
-        with ExitStack() as queries:
-            quarantine = _Quarantine(self).start(messages, every_seconds=self.window.length_seconds)
-            queries.callback(quarantine.stop)
-            query = self.start(messages, every_seconds=self.window.slide_seconds)
-            queries.callback(query.stop)
+        quarantine, window = _Quarantine(self), self.window
+        with ExitStack() as at_exit:
+            side_query = quarantine.start(messages, every_seconds=window.length_seconds)
+            at_exit.callback(quarantine.stop, side_query)
+            query = self.start(messages, every_seconds=window.slide_seconds)
+            at_exit.callback(self.stop, query)
             yield query
-        _Quarantine(self).catch_up(messages)
+        quarantine.catch_up(messages)
 
     def run_until_idle(self, messages: DataFrame) -> None:
         """Run until the topic has been quiet for so long that its last window is written."""
+        length = timedelta(seconds=self.window.length_seconds)
+        last_receipt = datetime.now(UTC)
         with self.running(messages) as query:
-            while not self._drained(query):
-                if query.awaitTermination(self.window.slide_seconds / 4):
-                    return
-
-    def _drained(self, query: StreamingQuery) -> bool:
-        batches = query.recentProgress
-        if not batches:
-            return False
-        busy = [batch for batch in batches if batch.sources[0].numInputRows] or batches[:1]
-        last_receipt = datetime.fromisoformat(busy[-1].eventTime.get("max", busy[-1].timestamp))
-        closed_until = datetime.fromisoformat(batches[-1].eventTime["watermark"])
-        return closed_until >= last_receipt + timedelta(seconds=self.window.length_seconds)
+            while not query.awaitTermination(self.window.slide_seconds / 4):
+                for batch in query.recentProgress:
+                    times = {key: datetime.fromisoformat(at) for key, at in batch.eventTime.items()}
+                    if batch.sources[0].numInputRows and "max" in times:
+                        last_receipt = max(last_receipt, times["max"])
+                    elif times.get("watermark", last_receipt) >= last_receipt + length:
+                        return
 
 
 class _Quarantine(StreamJob):

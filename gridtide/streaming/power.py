@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.functions.clock import period_start
-from gridtide.operators.sliding import POWER_WINDOW, SlidingWindow, each_window, window_runs
+from gridtide.operators.sliding import POWER_WINDOW, SlidingWindow, window_runs
 from gridtide.schemas import ATTRIBUTE_TYPES, DOUBLE, LONG, TIMESTAMP, record
 from gridtide.sources.messages import REJECTED_MESSAGES, split_messages
 from gridtide.storage.scratch import cached
@@ -61,7 +61,7 @@ class PowerStream(StreamJob):
             *(f"earliest.{name}" for name in ATTRIBUTE_TYPES),
         )
         with cached(changed):
-            self.store.write_windows(each_window(changed, window), label)
+            self.store.write_runs(changed, window, label)
 
     def _to_panes(self, readings: DataFrame) -> DataFrame:
         pane_start = period_start("msg_time", self.window.slide_seconds).alias("pane_start")

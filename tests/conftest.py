@@ -15,6 +15,10 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Many tiny jobs finish sooner without the optimising compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.sql.codegen.cache.maxEntries": "4000",

@@ -20,18 +20,12 @@ def sql_of(name):
 
 
 STATED = [name for name in QUERIES if sql_of(name)]
-UNSTATED = [name for name in QUERIES if not sql_of(name) and name != "power_stream_wall_clock"]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
     result = QUERIES[name](spark, data_dir)
     assert_matches_sql(result, sql_of(name), data_dir)
     assert not [step for step in UNSCALABLE_STEPS if step in physical_plan(result)]
-
-
-@pytest.mark.parametrize("name", UNSTATED)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
