@@ -1 +1 @@
-"""Reports over readings, messages and stored windows, as functions from DataFrames to DataFrames."""
+"""Reports over readings, messages and stored windows, as functions of DataFrames."""

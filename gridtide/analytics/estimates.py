@@ -57,7 +57,7 @@ def delay_quantiles(deliveries: DataFrame) -> DataFrame:
 
 
 def heavy_cities(deliveries: DataFrame, share: float = 0.01) -> DataFrame:
-    """Per hour of arrival, every city with at least ``share`` of the traffic, and none under half."""
+    """Per hour of arrival, every city with ``share`` of the traffic; none with under half that."""
     threshold, allowed_error = share * 0.75, share * 0.1
     candidates = F.call_function(
         "approx_top_k",

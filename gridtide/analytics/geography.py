@@ -37,7 +37,7 @@ def heat_cells(
 def neighbourhoods(
     readings: DataFrame, cities: DataFrame, distance_m: float = 25_000.0
 ) -> DataFrame:
-    """For each city on the map, the other cities within a distance: count, power and the largest."""
+    """For each city on the map, the others within a distance: count, power and the largest."""
     sites = materialize(
         cities.where(on_the_map())
         .join(city_power(readings), "city_id", "left")

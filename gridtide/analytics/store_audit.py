@@ -1,4 +1,4 @@
-"""Checks on what the streaming job wrote: unfinished batches, holes, and changes between windows."""
+"""Checks on what the streaming job wrote: unfinished batches, holes and changes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -13,7 +13,7 @@ from gridtide.jobs.documents import export_histories, export_snapshots
 from gridtide.jobs.end_to_end import run_system
 from gridtide.jobs.maintenance import archive_minutes, compact_log
 from gridtide.jobs.master import load_cities
-from gridtide.jobs.producer import publish_readings
+from gridtide.jobs.producer import ReadingsProducer
 from gridtide.jobs.read_service import ReadService
 from gridtide.operators.sliding import POWER_WINDOW, SlidingWindow
 from gridtide.plans import catalog
@@ -22,7 +22,7 @@ from gridtide.serving.write_log import WriteLog, stored_rows
 from gridtide.session import build_session
 from gridtide.sources import requests as routes
 from gridtide.sources.city_file import read_city_file
-from gridtide.sources.tables import read_table, stream_table
+from gridtide.sources.tables import read_table, stream_files, stream_table
 from gridtide.sources.topics import open_topic
 from gridtide.storage.store import RETENTION_SECONDS, PowerStore
 from gridtide.storage.table import publish
@@ -60,10 +60,11 @@ def _load_cities(spark: SparkSession, options: Namespace) -> None:
 
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
-    """Attach the store's master data to readings and send them to the topic."""
-    store = PowerStore(spark, options.store)
-    quarantine = store.quarantine_path("readings")
-    publish_readings(_readings(spark, options), store.cities.read(), options.topic, quarantine)
+    """Send the readings that were not sent before to the topic, with the store's master data."""
+    cities = PowerStore(spark, options.store).cities.read()
+    job = ReadingsProducer(cities, options.topic, f"{options.store}/producer")
+    readings = stream_files(spark, options.readings, schemas.METER_READINGS)
+    job.start(readings, every_seconds=options.every).awaitTermination()
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -201,7 +202,7 @@ def _parser() -> argparse.ArgumentParser:
 
     commands = {
         "load-cities": (_load_cities, [file, store]),
-        "publish": (_publish, [readings, store, topic]),
+        "publish": (_publish, [readings, store, topic, every]),
         "stream": (_stream, [topic, store, length, slide, every]),
         "live": (_live, [topic, store, length, slide, ttl]),
         "follow": (_follow, [job, data, output, every]),

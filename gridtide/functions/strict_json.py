@@ -40,7 +40,7 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructTyp
 
 
 def typed_field(variant: Column, path: str, kind: DataType) -> Column:
-    """The value at a JSON path if it has that type, without coercing ``"7"`` or ``true`` to 7 or 1."""
+    """The value at a JSON path if it has that type; ``"7"`` and ``true`` are not numbers."""
     value = variant if path == "$" else F.try_variant_get(variant, path, "variant")
     found = F.schema_of_variant(value)
     if kind == STRING:

@@ -9,7 +9,7 @@ from gridtide.storage.table import publish
 
 
 def decode_topic(messages: DataFrame, folder: str) -> DataFrame:
-    """Write the typed ``readings`` and the ``rejected`` messages; returns both with their status."""
+    """Write typed ``readings`` and ``rejected`` messages; returns both with their status."""
     with split_messages(messages) as (accepted, rejected):
         accepted = publish(accepted, f"{folder}/readings").withColumn("status", F.lit("ok"))
         rejected = publish(rejected, f"{folder}/rejected")

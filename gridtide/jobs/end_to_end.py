@@ -27,10 +27,11 @@ def run_system(
     store, topic = PowerStore(spark, f"{folder}/store"), FolderTopic(f"{folder}/topic")
 
     load_cities(lines, store)
-    if topic.read(spark).isEmpty():
-        publish_readings(readings, store.cities.read(), topic, store.quarantine_path("readings"))
+    quarantine = store.quarantine_path("readings")
+    publish_readings(readings, store.cities.read(), topic, quarantine, label="all-readings")
     PowerStream(store).catch_up(topic.subscribe(spark))
     store.expire(ttl_seconds)
 
-    newest = top_per_group(store.by_city.read(), ["city_id"], [F.desc("timewindow")], history_length)
+    series = store.by_city.read()
+    newest = top_per_group(series, ["city_id"], [F.desc("timewindow")], history_length)
     return newest.select("city_id", "position", "timewindow", "name", "power")

@@ -6,17 +6,32 @@ from pyspark.sql import functions as F
 from gridtide.sources.messages import encode_readings
 from gridtide.sources.readings import rejected_readings, vet_readings
 from gridtide.sources.topics import Topic
-from gridtide.storage.table import publish
+from gridtide.storage.table import Table
+from gridtide.streaming.job import StreamJob
 
 
 def publish_readings(
-    readings: DataFrame, cities: DataFrame, topic: Topic, quarantine_path: str
+    readings: DataFrame, cities: DataFrame, topic: Topic, quarantine_path: str, label: str = ""
 ) -> None:
     """Send each reading with a known city and a finite value as one message with its attributes.
 
-    The others go to ``quarantine_path`` with a reason. A topic has no keys, so publishing the same
-    readings twice sends them twice.
+    The others go to ``quarantine_path`` with a reason. Messages have no keys, so a second call
+    sends them again, unless it has the same ``label`` and the topic is a folder.
     """
     vetted = vet_readings(readings, cities, clock="arrived_at")
-    publish(rejected_readings(vetted), quarantine_path)
-    topic.publish(encode_readings(vetted.where(F.col("reason").isNull())))
+    rejected = rejected_readings(vetted)
+    Table(readings.sparkSession, quarantine_path, rejected.schema).append(rejected, label)
+    topic.publish(encode_readings(vetted.where(F.col("reason").isNull())), label)
+
+
+class ReadingsProducer(StreamJob):
+    """Publishes a stream of readings, and after a restart only those that it has not yet sent."""
+
+    def __init__(self, cities: DataFrame, topic: Topic, folder: str):
+        super().__init__(cities.sparkSession, folder)
+        self.cities = cities
+        self.topic = topic
+
+    def write_batch(self, batch: DataFrame, label: str) -> None:
+        """Publish one batch."""
+        publish_readings(batch, self.cities, self.topic, f"{self.folder}/quarantine", label)

@@ -42,7 +42,7 @@ class ReadService:
         return self._snapshots(routes.snapshot_requests(routes.route_requests(requests)))
 
     def by_city(self, requests: DataFrame) -> DataFrame:
-        """The history of every requested city and limit. Requests with a bad limit are set aside."""
+        """The history of every requested city and limit. Bad limits are set aside."""
         routed = routes.route_requests(requests)
         self._set_aside(routed.where(F.col("reason") == "bad_limit"))
         return self._histories(routes.history_requests(routed))

@@ -9,12 +9,13 @@ from gridtide.functions.columns import constant, index_of_least
 from gridtide.operators.joins import join_lookup
 from gridtide.storage.scratch import materialize
 
-_SEEDING_CITIES = 4096
+_SEEDING_CITIES = 1024
 _SEEDING_VALUES = 2_000_000
 _SEEDING_RESTARTS = 32
 _SEEDING_ITERATIONS = 30
 _MAX_ITERATIONS = 50
 _CONVERGED_GAIN = 1e-5
+_CENTRES = "array<struct<at: array<double>, norm: double>>"
 
 
 def shape_clusters(
@@ -28,7 +29,7 @@ def shape_clusters(
     """
     shapes, dimensions = _shapes(readings, period_seconds, min_readings)
     centres, anchors = _starting_centres(shapes, dimensions, clusters)
-    assigned, cost = _assign(shapes, centres, anchors), np.inf
+    cost = np.inf
     for _ in range(_MAX_ITERATIONS):
         assigned, cost_before = _assign(shapes, centres, anchors), cost
         centres, cost = _cluster_means(assigned, centres.shape)
@@ -71,8 +72,7 @@ def _starting_centres(
 ) -> tuple[np.ndarray, list[int]]:
     """The best centres found on a sample, and for each the id of a distinct city close to it."""
     wanted = max(min(_SEEDING_CITIES, _SEEDING_VALUES // max(dimensions, 1)), 16 * clusters)
-    one_in = -(-shapes.count() // wanted) or 1
-    sample = sorted(shapes.where(F.pmod(F.xxhash64("city_id"), F.lit(one_in)) == 0).collect())
+    sample = sorted(shapes.sample(fraction=wanted / max(shapes.count(), wanted), seed=0).collect())
     points = np.zeros((len(sample), dimensions))
     for point, city in zip(points, sample, strict=True):
         point[[entry.axis for entry in city.shape]] = [entry.share for entry in city.shape]
@@ -126,7 +126,7 @@ def _distances(centres: np.ndarray) -> Column:
 
         return F.aggregate("shape", centre["norm"], add_axis)
 
-    return F.transform(constant(described, "array<struct<at: array<double>, norm: double>>"), distance)
+    return F.transform(constant(described, _CENTRES), distance)
 
 
 def _cluster_means(assigned: DataFrame, shape: tuple[int, int]) -> tuple[np.ndarray, float]:

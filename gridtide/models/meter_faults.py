@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from gridtide.functions.clock import MINUTE, period_start, shifted
 from gridtide.functions.numbers import finite_or_null, is_finite
-from gridtide.operators.joins import join_lookup
 from gridtide.operators.ordered import Ordering
+from gridtide.operators.sizing import spread
 from gridtide.operators.sliding import POWER_WINDOW
 from gridtide.storage.scratch import materialize
 
@@ -100,7 +100,7 @@ def _with_expectations(observed: DataFrame, cities: DataFrame) -> DataFrame:
         )
     )
     every_minute = F.explode(F.sequence(F.lit(1), F.lit(feed.count()).cast("long")))
-    shares = _traffic_shares(observed, cities).withColumn("minute", every_minute)
+    shares = spread(_traffic_shares(observed, cities), "city_id").withColumn("minute", every_minute)
     grid = shares.join(feed, "minute").join(observed, ["city_id", "minute_start"], "left").fillna(0)
 
     heard = F.when(F.col("deliveries") > 0, F.col("traffic_so_far")).otherwise(0)
@@ -121,7 +121,8 @@ def _traffic_shares(observed: DataFrame, cities: DataFrame) -> DataFrame:
         F.col("deliveries") / observed.agg(F.sum("deliveries")).scalar(),
         F.col("population") / inhabited.agg(F.sum("population")).scalar(),
     )
-    return traffic.join(inhabited, "city_id", "full").select("city_id", share.alias("share"))
+    everyone = traffic.join(inhabited, "city_id", "full")
+    return materialize(everyone.select("city_id", share.alias("share")))
 
 
 def _excess_surprise(hits: Column, trials: Column, rate: Column) -> Column:

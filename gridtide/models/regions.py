@@ -11,11 +11,14 @@ from gridtide.storage.scratch import materialize
 
 _CENTRES = "array<struct<centre: int, lat: double, lon: double, members: bigint, power: double>>"
 
+# Lengths on the unit sphere below this are floating-point noise, and count as zero.
+_NOISE = 1e-14
+
 
 def power_centres(
     readings: DataFrame, cities: DataFrame, count: int = 8, iterations: int = 10
 ) -> DataFrame:
-    """Move ``count`` centres from the heaviest cities to the power-weighted middles of their regions.
+    """Move centres from the heaviest cities to the power-weighted middles of their regions.
 
     ``members`` and ``power`` describe each centre's cities in the last assignment.
     """
@@ -32,7 +35,8 @@ def power_centres(
     for _ in range(iterations):
         regions = {row.centre: row for row in _regions(sites, centres).collect()}
         for index, region in regions.items():
-            if length := np.linalg.norm(region.pull):
+            length = np.linalg.norm(region.pull)
+            if length > _NOISE * region.power:
                 centres[index] = np.array(region.pull) / length
 
     described = [
@@ -51,7 +55,7 @@ def power_centres(
 def _regions(sites: DataFrame, centres: np.ndarray) -> DataFrame:
     def squared_chord(centre: Column) -> Column:
         offsets = [centre[index] - F.col(axis) for index, axis in enumerate(AXES)]
-        return sum(offset * offset for offset in offsets)
+        return F.greatest(sum(offset * offset for offset in offsets), F.lit(_NOISE**2))
 
     distances = F.transform(constant(centres.tolist(), "array<array<double>>"), squared_chord)
     return sites.groupBy(index_of_least(distances).alias("centre")).agg(

@@ -17,7 +17,7 @@ from gridtide.operators.sizing import (
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join ``facts`` to a ``lookup`` with few rows per key; ``how`` is ``left`` or ``inner``.
+    """Join ``facts`` to a ``lookup`` with few rows per key, as a left, inner or semi join.
 
     A lookup within the session's broadcast limit is broadcast. Beyond it both sides are shuffled,
     with the facts of hot keys dealt out over all tasks and only those keys' lookup rows copied.

@@ -73,7 +73,7 @@ def _on_unit_sphere(circles: DataFrame) -> DataFrame:
 
 
 def _cell(level: Column, depth: int) -> Column:
-    """The cell that holds a circle ``depth`` steps below a starting level; radius is an axis too."""
+    """A circle's cell ``depth`` steps below a starting level. The radius is a fourth axis."""
     per_unit = F.pow(F.lit(2.0), level + depth * _LEVELS_PER_STEP)
     indices = (F.floor(F.col(name) * per_unit) for name in _COORDINATES)
     return F.array(level, F.lit(depth).cast("long"), *indices)

@@ -20,7 +20,7 @@ _LENGTHS_PER_BLOCK = 64
 
 @dataclass(frozen=True)
 class SlidingWindow:
-    """Windows that include their start, exclude their end, and end at every multiple of the slide."""
+    """Windows that end at every multiple of the slide, start included and end excluded."""
 
     length_seconds: int = 15
     slide_seconds: int = 1

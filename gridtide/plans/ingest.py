@@ -74,7 +74,7 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_traffic_vs_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silent, unknown and reporting cities, with their readings against their population's share."""
+    """Silent, unknown and reporting cities, with their readings against their population."""
     readings = usable(read_table(spark, data_dir, "meter_readings"))
     return feed.traffic_against_population(readings, read_table(spark, data_dir, "cities"))
 

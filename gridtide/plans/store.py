@@ -34,7 +34,7 @@ def retention_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert windows of the archived readings into a copy of the store, and say what each row is."""
+    """Upsert windows of the archived readings into a copy of the store, with each row's fate."""
     store = PowerStore(spark, scratch_folder(spark))
     import_writes(_writes(spark, data_dir), store)
     readings = read_table(spark, data_dir, "meter_readings")

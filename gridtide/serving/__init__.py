@@ -1 +1 @@
-"""The read side: what the store holds, the answers to the four routes, and the dashboard's views."""
+"""The read side: what the store holds, the four routes, and the dashboard's views."""

@@ -23,7 +23,7 @@ def snapshot_answers(rows: DataFrame, asked: DataFrame) -> DataFrame:
     rows = rows.select(
         F.unix_millis("timewindow").alias("timestamp_ms"), "city_id", *ATTRIBUTES, "power"
     )
-    found = materialize(join_lookup(rows, asked, ["timestamp_ms"], "inner"))
+    found = materialize(join_lookup(rows, asked, ["timestamp_ms"], "left_semi"))
     missed = asked.join(found.select("timestamp_ms").distinct(), "timestamp_ms", "left_anti")
     numbered = Ordering.of(found, ["timestamp_ms"], ["city_id"]).numbered(found, "position")
     return numbered.unionByName(missed, allowMissingColumns=True).select(
@@ -52,7 +52,7 @@ def history_answers(rows: DataFrame, asked: DataFrame) -> DataFrame:
         )
     )
     points = F.coalesce("points", F.array())
-    return join_lookup(spread(asked, "city_id"), histories, ["city_id"]).withColumn(
+    return join_lookup(spread(asked, *asked.columns), histories, ["city_id"]).withColumn(
         "points", F.slice(points, 1, F.least("row_limit", F.size(points)))
     )
 

@@ -105,7 +105,7 @@ def final_maps(entries: DataFrame) -> DataFrame:
 
 
 def chart_series(entries: DataFrame) -> DataFrame:
-    """Overlapping histories stitched into one series per city; the last sighting of a point wins."""
+    """Overlapping histories stitched into one series per city; a point's last sighting wins."""
     last_seen = F.struct("received_at", "response_id", "position")
     return (
         entries.where(F.col("timewindow").isNotNull())

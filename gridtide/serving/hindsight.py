@@ -69,7 +69,8 @@ def _visibility_changes(writes: DataFrame, ttl_seconds: int) -> DataFrame:
     """When each write came into view (``sign`` 1), and when it expired or was overwritten (-1)."""
     last_write_first = Ordering.of(writes, ["city_id", "timewindow"], [F.bitwise_not("write_id")])
     versions = last_write_first.preceding(writes, overwritten_at=(F.min, "written_at"))
-    shown, hidden = F.col("written_at"), F.least("overwritten_at", shifted("written_at", ttl_seconds))
+    shown = F.col("written_at")
+    hidden = F.least("overwritten_at", shifted(shown, ttl_seconds))
     second = F.unix_seconds("timewindow")
     return versions.where(shown < hidden).select(
         "city_id",
@@ -81,7 +82,7 @@ def _visibility_changes(writes: DataFrame, ttl_seconds: int) -> DataFrame:
 
 
 def _minutes_shown(requests: DataFrame, changes: DataFrame, ttl_seconds: int) -> DataFrame:
-    """Per request and minute: the windows in view, one bit each in ``shown``, and their ``power``."""
+    """Per request and minute: the windows ``shown``, one bit each, and their ``power``."""
     # A write is in view for at most the time to live, so only in its own such period and the next.
     period = period_number("at", ttl_seconds)
     lifetimes = (
@@ -90,8 +91,9 @@ def _minutes_shown(requests: DataFrame, changes: DataFrame, ttl_seconds: int) ->
         .groupBy("city_id", "period", "minute")
         .agg(F.min("at").alias("opens"), shifted(F.max("at"), ttl_seconds).alias("closes"))
     )
+    in_periods = requests.withColumn("period", period)
     probes = (
-        join_lookup(requests.withColumn("period", period), lifetimes, ["city_id", "period"], "inner")
+        join_lookup(in_periods, materialize(lifetimes), ["city_id", "period"], "inner")
         .where(F.col("at").between(F.col("opens"), F.col("closes")))
         .select(*requests.columns, "minute")
     )

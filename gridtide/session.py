@@ -10,6 +10,9 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Capturing a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Together these let every batch of a stream reuse the code generated for the one before.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -12,12 +12,12 @@ from gridtide.storage.scratch import materialize
 # The fields in the order of the file, which is not the order of the cities table.
 CITY_FILE = record(city_id=LONG, area=DOUBLE, lat=DOUBLE, lon=DOUBLE, name=STRING, population=INT)
 
-# One field of RFC 4180: enclosed in quotes, with inner quotes doubled, or free of quotes and commas.
+# A field of RFC 4180: in quotes, with inner quotes doubled, or free of quotes and commas.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 
 
 def read_city_file(spark: SparkSession, path: str) -> DataFrame:
-    """The ``line_no`` and ``line`` of a UTF-8 text file, or of several in the order of their names."""
+    """The ``line_no`` and ``line`` of a UTF-8 text file, or of several in order of name."""
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),

@@ -17,8 +17,8 @@ _OFFSET_BITS = 47
 class Topic(Protocol):
     """Somewhere to send messages and to stream them from."""
 
-    def publish(self, messages: DataFrame) -> None:
-        """Send rows of ``msg_time``, ``msg_key`` and ``msg_value``."""
+    def publish(self, messages: DataFrame, label: str = "") -> None:
+        """Send rows of ``msg_time``, ``msg_key`` and ``msg_value``; ``label`` marks a repeat."""
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """Stream the messages from the beginning, each with a unique ``msg_offset``."""
@@ -30,12 +30,13 @@ class FolderTopic:
 
     path: str
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, label: str = "") -> None:
         """Append messages under offsets that are higher than all before, with gaps."""
         table = self._table(messages.sparkSession)
-        last_offset = table.read().agg(F.coalesce(F.max("msg_offset"), F.lit(-1))).first()[0]
+        newest = table.scan(table.commits()[-1:])
+        last_offset = newest.agg(F.coalesce(F.max("msg_offset"), F.lit(-1))).first()[0]
         offsets = F.monotonically_increasing_id() + last_offset + 1
-        table.append(messages.withColumn("msg_offset", offsets))
+        table.append(messages.withColumn("msg_offset", offsets), label)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """Stream the folder's files."""
@@ -57,8 +58,8 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def publish(self, messages: DataFrame) -> None:
-        """Send messages, at least once."""
+    def publish(self, messages: DataFrame, label: str = "") -> None:
+        """Send messages at least once: Spark's Kafka sink cannot recognise a repeated label."""
         as_kafka_records(messages).write.save(format="kafka", topic=self.name, **self._options())
 
     def subscribe(self, spark: SparkSession) -> DataFrame:

@@ -118,12 +118,13 @@ class Table:
         return self._commit(self._clustered(rows.select(self.schema.names)), "replace", label)
 
     def commits(self, span: Span | None = None) -> list[Commit]:
-        """The commits that make up the table, oldest first; with a span, those that reach into it."""
+        """The commits that make up the table, oldest first; with a span, those that meet it."""
         commits = self._all_commits()
-        start = max((at for at, commit in enumerate(commits) if commit.mode == "replace"), default=0)
+        start = max((commit.number for commit in commits if commit.mode == "replace"), default=0)
+        current = [commit for commit in commits if commit.number >= start]
         if span is None:
-            return commits[start:]
-        return [commit for commit in commits[start:] if commit.span and commit.span.meets(span)]
+            return current
+        return [commit for commit in current if commit.span and commit.span.meets(span)]
 
     def read(self, span: Span | None = None, where: Column | None = None) -> DataFrame:
         """The current rows, each key once. Later writes do not change the returned frame.
@@ -157,11 +158,10 @@ class Table:
         current = set(self.commits())
         return [f"{self.path}/{c.folder}" for c in self._all_commits() if c not in current]
 
-    def purge(self, retained: Span) -> None:
-        """Free the space of commits that this object wrote and that lie outside ``retained``."""
-        for commit in list(self._written):
-            if commit.mode == "append" and not commit.span.meets(retained):
-                self._written.pop(commit).remove()
+    def purge(self, retained: Span | None = None) -> None:
+        """Delete the commits that this object wrote, if replaced or wholly outside ``retained``."""
+        for commit in set(self._written) - set(self.commits(retained)):
+            self._written.pop(commit).remove()
 
     def _all_commits(self) -> list[Commit]:
         matches = map(_COMMIT_FOLDER.fullmatch, list_names(self.spark, self.path))
@@ -201,7 +201,7 @@ class Table:
         return commit
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Give each task one range of the table's order. The keys split ranges that are too full."""
+        """Give each task one range of the table's order. The keys split overfull ranges."""
         if not self.order:
             return rows
         return rows.repartitionByRange(*self.partitions.values(), *self.order, *self.keys)

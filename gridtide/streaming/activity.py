@@ -29,7 +29,9 @@ class ActivitySessions(StreamJob):
     ):
         super().__init__(spark, folder)
         self.gap_seconds = gap_seconds
-        self.sessions = self.table("sessions", _SESSIONS, keys=["city_id", "last_ts"], time="last_ts")
+        self.sessions = self.table(
+            "sessions", _SESSIONS, keys=["city_id", "last_ts"], time="last_ts"
+        )
 
     def transform(self, readings: DataFrame) -> DataFrame:
         """Usable readings, under the names of the sums that they go into."""
@@ -92,6 +94,7 @@ class SilenceAlerts(StreamJob):
             # Alerts go first: once the spells are replaced, a replay could not tell what changed.
             self.alerts.append(new.subtract(old), label, removing=old.subtract(new))
             self.spells.replace(after, label)
+        self.spells.purge()
 
     def _silences(self, spells: DataFrame) -> DataFrame:
         span = Span.of(spells, "last_ts")

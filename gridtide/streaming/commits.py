@@ -76,6 +76,8 @@ class CommittedWindows(StreamJob):
             .groupBy("batch_id", "period")
             .agg(F.collect_set(written_at).alias("times"))
         )
-        in_time = F.filter("times", lambda at: at.between(written_at, shifted(written_at, deadline)))
-        joined = join_lookup(writes.withColumn("period", period), pointer_times, ["batch_id", "period"])
+        latest = shifted(written_at, deadline)
+        in_time = F.filter("times", lambda at: at.between(written_at, latest))
+        writes = writes.withColumn("period", period)
+        joined = join_lookup(writes, pointer_times, ["batch_id", "period"])
         return joined.select(*_WRITES.names, F.array_min(in_time).alias("committed_at"))

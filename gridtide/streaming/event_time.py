@@ -25,7 +25,7 @@ class EventTimeWindows(StreamJob):
     """Counts a reading in each of its windows that was still open at its ``arrived_at``.
 
     Spark's watermark would judge lateness by the order of batches, and one meter clock running
-    ahead would close windows for all. Judging by ``arrived_at`` gives the same result on any replay.
+    ahead would close windows for all. Judging by ``arrived_at`` makes every replay alike.
     """
 
     def __init__(

@@ -42,9 +42,10 @@ class StreamJob(ABC):
         self._between_batches = threading.Event()
         self._between_batches.set()
 
-    @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
-        """The streaming plan, from the job's inputs to the rows of its batches."""
+        """The plan from the job's inputs to the rows of its batches; by default one input as is."""
+        (stream,) = streams
+        return stream
 
     @abstractmethod
     def write_batch(self, batch: DataFrame, label: str) -> None:

@@ -24,11 +24,9 @@ class MinuteLeaders(StreamJob):
         super().__init__(spark, folder)
         self.places = places
         self.partial_sums = self.table("partial_sums", _PARTIAL_SUMS, time="minute_start")
-        self.board = self.table("board", _BOARD, keys=["minute_start", "position"], time="minute_start")
-
-    def transform(self, messages: DataFrame) -> DataFrame:
-        """Keys mean nothing and are not read."""
-        return messages.drop("msg_key")
+        self.board = self.table(
+            "board", _BOARD, keys=["minute_start", "position"], time="minute_start"
+        )
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         """Add the batch's sums, and replace the board of each minute that it touches."""

@@ -71,7 +71,7 @@ class ClosedWindowStream(StreamJob):
 
 
 class LiveStream(ClosedWindowStream):
-    """Stamps messages on receipt, and closes windows by the wall clock even when the topic is idle."""
+    """Stamps messages on receipt, and closes windows by the wall clock even on an idle topic."""
 
     name = "live"
 
@@ -104,7 +104,7 @@ class LiveStream(ClosedWindowStream):
 
     @contextmanager
     def running(self, messages: DataFrame) -> Iterator[StreamingQuery]:
-        """Run a batch every slide, with a second query quarantining bad messages, inside a block."""
+        """Inside the block, run a batch every slide while a second query quarantines messages."""
         quarantine, window = _Quarantine(self), self.window
         with ExitStack() as at_exit:
             side_query = quarantine.start(messages, every_seconds=window.length_seconds)

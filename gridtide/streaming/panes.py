@@ -8,7 +8,9 @@ from gridtide.operators.sliding import SlidingWindow
 from gridtide.storage.table import Table
 
 
-def add_panes(table: Table, panes: DataFrame, label: str, window: SlidingWindow) -> DataFrame | None:
+def add_panes(
+    table: Table, panes: DataFrame, label: str, window: SlidingWindow
+) -> DataFrame | None:
     """Store a batch's panes, and return all panes of the windows that they fall into.
 
     The batch's own are marked ``fresh``; None if it has none. Of the earlier commits only those
@@ -25,12 +27,13 @@ def add_panes(table: Table, panes: DataFrame, label: str, window: SlidingWindow)
 
     # One very late row widens the span for all cities. The join narrows it to its own again.
     stretch = period_number(table.time, window.length_seconds)
-    touched = fresh.select("city_id", F.explode(F.sequence(stretch - 1, stretch + 1)).alias("stretch"))
+    nearby = F.explode(F.sequence(stretch - 1, stretch + 1))
+    touched = fresh.select("city_id", nearby.alias("stretch")).distinct()
     earlier = (
         table.scan(neighbours)
         .where(reach.holds(table.time))
         .withColumn("stretch", stretch)
-        .join(touched.distinct(), ["city_id", "stretch"], "left_semi")
+        .join(touched, ["city_id", "stretch"], "left_semi")
         .select(*table.schema.names, F.lit(False).alias("fresh"))
     )
     return fresh.unionByName(earlier)

@@ -33,10 +33,6 @@ class PowerStream(StreamJob):
         self.panes = self.table("panes", _PANES, time="pane_start")
         self.rejected = Table(self.spark, store.quarantine_path("messages"), REJECTED_MESSAGES)
 
-    def transform(self, messages: DataFrame) -> DataFrame:
-        """Keys mean nothing and are not read."""
-        return messages.drop("msg_key")
-
     def write_batch(self, batch: DataFrame, label: str) -> None:
         """Quarantine bad messages, then rewrite every window that a good one falls into."""
         window = self.window

@@ -23,6 +23,7 @@ _ENRICHED = record(
 _TOTALS = record(
     city_id=LONG, readings=LONG, total_power=DOUBLE, last_ts=TIMESTAMP, last_power=DOUBLE
 )
+_VERSIONS_BEFORE_COMPACTION = 32
 
 
 class FirstDeliveries(StreamJob):
@@ -59,12 +60,8 @@ class EnrichedReadings(StreamJob):
         self.cities = cities
         self.readings = self.table("readings", _ENRICHED)
 
-    def transform(self, readings: DataFrame) -> DataFrame:
-        """The join waits for the batch, where hot cities can be found and spread out."""
-        return readings.drop("arrived_at")
-
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        """Append the batch with its master data."""
+        """Join batch by batch, where hot cities can be found and spread out, and append."""
         self.readings.append(with_master_data(batch, self.cities), label)
 
 
@@ -93,8 +90,10 @@ class CityTotals(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        """Upsert the cities that changed."""
+        """Upsert the cities that changed, now and then folding their old versions away."""
         self.totals.append(batch, label)
+        if len(self.totals.commits()) > _VERSIONS_BEFORE_COMPACTION:
+            self.totals.replace(self.totals.read())
 
     def with_activity(self, within_seconds: int = POWER_WINDOW.length_seconds) -> DataFrame:
         """The totals, ``active`` for cities that reported shortly before the newest reading of all.

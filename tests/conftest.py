@@ -3,7 +3,6 @@ import os
 import pytest
 
 from gridtide.session import build_session
-from gridtide.sources.tables import TABLE_SCHEMAS
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
@@ -21,7 +20,7 @@ def spark():
             ),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",
-            "spark.sql.codegen.cache.maxEntries": "4000",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
         }
     )
@@ -37,8 +36,3 @@ def sample_dir():
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
-
-
-@pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in TABLE_SCHEMAS})

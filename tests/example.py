@@ -4,22 +4,41 @@ import json
 
 from tests.support import at
 
-CITY_FILE = '1,12.5,50.5,8.25,Altheim,125\n2,40,51,7.5,"Süd, Ost",375\n3,80,48.25,11.75,Leerdorf,500\n'
+CITY_FILE = """\
+1,12.5,50.5,8.25,Altheim,125
+2,40,51,7.5,"Süd, Ost",375
+3,80,48.25,11.75,Leerdorf,500
+"""
 CITIES = [
     (1, "Altheim", 50.5, 8.25, 125, 12.5),
     (2, "Süd, Ost", 51.0, 7.5, 375, 40.0),
     (3, "Leerdorf", 48.25, 11.75, 500, 80.0),
 ]
-ALTHEIM = {"cityId": 1, "name": "Altheim", "lat": 50.5, "lon": 8.25, "population": 125, "area": 12.5}
-
-_MEASURED = [(0.2, 1, 10.0), (0.7, 1, 5.0), (1.5, 2, 20.0), (14.9, 1, 1.0), (15, 1, 2.0), (40, 2, 4.0)]
+ALTHEIM = dict(zip(("cityId", "name", "lat", "lon", "population", "area"), CITIES[0], strict=True))
+
+# Second, city and power of each reading.
+_MEASURED = [
+    (0.2, 1, 10.0),
+    (0.7, 1, 5.0),
+    (1.5, 2, 20.0),
+    (14.9, 1, 1.0),
+    (15.0, 1, 2.0),
+    (40.0, 2, 4.0),
+]
 READINGS = [
     (seq, at(second), city_id, power, at(second))
     for seq, (second, city_id, power) in enumerate(_MEASURED, start=1)
 ]
 
 # City, first and last window end, and the power in each of those windows.
-_RUNS = [(1, 1, 14, 15), (1, 15, 15, 16), (1, 16, 29, 3), (1, 30, 30, 2), (2, 2, 16, 20), (2, 41, 55, 4)]
+_RUNS = [
+    (1, 1, 14, 15),
+    (1, 15, 15, 16),
+    (1, 16, 29, 3),
+    (1, 30, 30, 2),
+    (2, 2, 16, 20),
+    (2, 41, 55, 4),
+]
 WINDOWS = sorted(
     (at(end), city_id, float(power))
     for city_id, first, last, power in _RUNS

@@ -1,4 +1,4 @@
-"""Small tables full of edge cases. All content, the corrupted text included, is made up for the tests.
+"""Small tables full of edge cases. All of it, corrupted text included, is made up for the tests.
 
 One city holds a third of the rows, times fall on a coarse grid so that ties and exact limits are
 common, and ids are in no relation to time.
@@ -80,8 +80,10 @@ ODD_BODIES = [
     '{"power":[]}',
     '{"timestamp":-5,"power":[{"city":{"cityId":1},"power":1e999}]}',
     '{"timestamp":253402300800000,"power":[{"city":{"cityId":2,"name":3},"power":"4"}]}',
-    '{"power":[7,null,[],{"city":"x"},{"city":{"cityId":"1"}},{"city":{"cityId":1}}],"timestamp":9}',
-    '{"city":{"cityId":1},"power":[{"timestamp":-1},{"timestamp":1.5},3,{"timestamp":0,"power":2}]}',
+    '{"power":[7,null,[],{"city":"x"},'
+    '{"city":{"cityId":"1"}},{"city":{"cityId":1}}],"timestamp":9}',
+    '{"city":{"cityId":1},"power":[{"timestamp":-1},{"timestamp":1.5},3,'
+    '{"timestamp":0,"power":2}]}',
     '{"city":{"cityId":1},"power":[{"timestamp":0,"power":true},{"timestamp":253402300799999}]}',
     '{"city":[1],"power":[{"timestamp":5,"power":2}]}',
 ]
@@ -239,7 +241,8 @@ def _dashboard_responses(rng, cities):
     def power():
         return rng.choice([None, -1.5, 0, 16, _power(rng, odd=0)])
 
-    replies = [(path, body) for body in ODD_BODIES for path in ("/api/recent", "/api/by-city/1")] * 2
+    paths = ["/api/recent", "/api/by-city/1"] * 2
+    replies = [(path, body) for body in ODD_BODIES for path in paths]
     for _ in range(60):
         entries = [{"city": city(), "power": power()} for _ in range(rng.randrange(6))]
         snapshot = {"timestamp": millis(rng.randrange(10**7)), "power": entries}

@@ -66,9 +66,11 @@ def sql_tuples(sql, data_dir):
 
 
 def assert_matches_sql(rows, sql, data_dir):
+    """Compares columns and rows, and returns how many rows there are."""
     expected = run_sql(sql, data_dir)
     assert rows.columns == expected.column_names
     assert_same_rows(tuples(rows), _sorted_rows(expected))
+    return expected.num_rows
 
 
 def assert_same_rows(found, expected):

@@ -25,9 +25,11 @@ def run(spark, home):
 
 @pytest.fixture(scope="module", autouse=True)
 def filled_store(run):
+    """Publishing and consuming run twice, which must count nothing twice."""
     run("load-cities --file ~/cities.csv --store ~/store")
-    run("publish --readings ~/meter_readings.parquet --store ~/store --topic ~/topic")
-    run("stream --topic ~/topic --store ~/store")
+    for _ in range(2):
+        run("publish --readings ~/meter_readings.parquet --store ~/store --topic ~/topic")
+        run("stream --topic ~/topic --store ~/store")
 
 
 @pytest.mark.parametrize(

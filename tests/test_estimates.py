@@ -55,7 +55,8 @@ def test_window_power_quantiles(spark, data_dir):
 def test_delay_quantiles(spark, data_dir):
     values = f"""
         WITH {DELIVERIES}
-        SELECT date_trunc('minute', arrived_at), list_sort(list(epoch_us(arrived_at) - epoch_us(ts)))
+        SELECT date_trunc('minute', arrived_at),
+               list_sort(list(epoch_us(arrived_at) - epoch_us(ts)))
         FROM deliveries WHERE ts IS NOT NULL GROUP BY 1"""
     rows = tuples(ingest.approx_arrival_delay(spark, data_dir))
     assert_quantiles(rows, sql_tuples(values, data_dir))
@@ -106,7 +107,8 @@ def test_readings_are_drawn_in_proportion_to_power(spark, data_dir):
 
 
 def test_a_sample_depends_on_the_seed_but_not_on_the_row_order(spark, odd_dir):
-    readings = read_usable_readings(spark, odd_dir).withColumn("power_diff", F.col("power_diff") / 7)
+    inexact = F.col("power_diff") / 7
+    readings = read_usable_readings(spark, odd_dir).withColumn("power_diff", inexact)
     first, shuffled, reseeded = (
         tuples(samples.sample_readings(rows, seed=seed).drop("draw_weight"))
         for rows, seed in [(readings, 1), (readings.repartition(5), 1), (readings, 2)]

@@ -35,7 +35,7 @@ def written(spark, path, *columns):
 
 
 def documents(path):
-    lines = (line for file in Path(path).glob("*/*.json") for line in file.read_bytes().splitlines())
+    lines = b"".join(file.read_bytes() for file in Path(path).glob("*/*.json")).splitlines()
     return [json.loads(line) for line in sorted(lines)]
 
 
@@ -89,7 +89,8 @@ def test_unreadable_responses_are_set_aside_but_empty_ones_are_not(spark, tmp_pa
     # The bodies are made up for the test.
     bodies = ['{"timestamp":0,"power":[]}', '{"timestamp":0,"pow', None]
     rows = [(number, 1, at(0), "/api/recent", body) for number, body in enumerate(bodies)]
-    assert unnest_snapshots(frame(spark, rows, schemas.DASHBOARD_RESPONSES), str(tmp_path)).isEmpty()
+    responses = frame(spark, rows, schemas.DASHBOARD_RESPONSES)
+    assert unnest_snapshots(responses, str(tmp_path)).isEmpty()
     assert written(spark, tmp_path, "response_id", "body") == [(1, bodies[1]), (2, None)]
 
 

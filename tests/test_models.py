@@ -21,7 +21,8 @@ from tests.support import assert_same_rows, at, frame, sql_tuples, tuples
 CITY_POWER = f"""{READINGS},
 city_power AS (
     SELECT * FROM cities
-    LEFT JOIN (SELECT city_id, sum(power_diff) AS power FROM readings GROUP BY 1) USING (city_id))"""
+    LEFT JOIN (SELECT city_id, sum(power_diff) AS power FROM readings GROUP BY 1)
+    USING (city_id))"""
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir"])
@@ -179,7 +180,8 @@ def test_planted_faults_are_flagged_and_changes_in_demand_are_not(spark):
             second, power = 60 * (minute + rng.random()), rng.uniform(1, 100) * demand
             power = {"unreadable": None, "negative": -power, "stuck": 42.0}.get(fault, power)
             ts = at(second + (90 if fault == "clock_ahead" else -1))
-            rows.append((len(rows), ts, city_id, None if rng.random() < 0.01 else power, at(second)))
+            power = None if rng.random() < 0.01 else power
+            rows.append((len(rows), ts, city_id, power, at(second)))
     cities = frame(spark, [(n, "Town", 0.0, 0.0, 1000, 1.0) for n in range(21)], schemas.CITIES)
 
     scores = fault_scores(frame(spark, rows, schemas.METER_READINGS), cities)

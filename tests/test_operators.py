@@ -158,13 +158,13 @@ def touch(one, other):
     return 2 * 6_371_000 * math.asin(min(1, math.sqrt(haversine))) <= one[3] + other[3]
 
 
-@pytest.mark.parametrize("radii", [[12_500.0], [0.0, 40.0, 3000.0, 12_500.0, 60_000.0] * 30 + [3e7]])
+@pytest.mark.parametrize("radii", [[12_500], [0, 40, 3000, 12_500, 60_000] * 30 + [3e7]])
 def test_contacts_equal_brute_force_without_listing_a_crowds_pairs(spark, radii):
     rng = random.Random(1)
     places = [(50.0, 8.0)] * 150
     places += [(rng.gauss(50, 0.01), rng.gauss(8.2, 0.01)) for _ in range(150)]
     places += [(rng.gauss(50, 0.3), rng.gauss(8, 0.3)) for _ in range(100)]
-    places += [(rng.gauss(0, 0.1), rng.choice([-1, 1]) * rng.uniform(179.8, 180)) for _ in range(30)]
+    places += [(rng.gauss(0, 0.1), rng.gauss(0, 0.1) % 360 - 180) for _ in range(30)]
     places += [(rng.uniform(89.7, 90), rng.uniform(-180, 180)) for _ in range(30)]
     circles = [(index, *place, rng.choice(radii)) for index, place in enumerate(places)]
     schema = record(id=LONG, lat=DOUBLE, lon=DOUBLE, radius_m=DOUBLE)

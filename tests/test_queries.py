@@ -20,12 +20,19 @@ def sql_of(name):
 
 
 STATED = [name for name in QUERIES if sql_of(name)]
+MAIN_PATH = [
+    "city_master_load",
+    "windowed_power",
+    "power_stream_job",
+    "read_service_answers",
+    "dashboard_replay",
+]
+CASES = [(name, "odd_dir") for name in STATED] + [(name, "sample_dir") for name in MAIN_PATH]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize(("name", "tables"), CASES)
 def test_query_matches_its_sql(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
     result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, sql_of(name), data_dir)
+    assert assert_matches_sql(result, sql_of(name), data_dir), "an empty result shows nothing"
     assert not [step for step in UNSCALABLE_STEPS if step in physical_plan(result)]

@@ -136,7 +136,7 @@ def test_a_city_without_windows_has_an_empty_history_and_no_panel(store):
 def test_windows_and_the_pointer_expire_after_exactly_an_hour(store):
     assert len(document(StoreReader(store, as_of=at(3629)).city_history(1))["power"]) == 1
     assert document(StoreReader(store, as_of=at(3630)).city_history(1)) == {"power": []}
-    assert document(StoreReader(store, as_of=at(3654)).latest_timestamp())["timestamp"] == millis(55)
+    assert tuples(StoreReader(store, as_of=at(3654)).latest_timestamp()) == [(millis(55),)]
     expired = StoreReader(store, as_of=at(3655))
     assert document(expired.latest_snapshot()) == {"timestamp": 0, "power": []}
 
