@@ -9,7 +9,7 @@ from gridtide.functions.clock import DAY, HOUR, MINUTE, period_number, period_st
 from gridtide.functions.numbers import finite_or_null, floor_div
 from gridtide.operators.ordered import Ordering
 from gridtide.operators.sliding import in_blocks
-from gridtide.storage.scratch import materialize
+from gridtide.scratch import materialize
 
 GRAINS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 

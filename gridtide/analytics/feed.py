@@ -9,8 +9,8 @@ from gridtide.operators.joins import join_lookup
 from gridtide.operators.ordered import Ordering
 from gridtide.operators.sliding import POWER_WINDOW
 from gridtide.schemas import ATTRIBUTES
+from gridtide.scratch import materialize
 from gridtide.sources.readings import with_master_data
-from gridtide.storage.scratch import materialize
 
 
 def defects_per_minute(

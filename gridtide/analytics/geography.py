@@ -12,7 +12,7 @@ from gridtide.operators.components import connected_components
 from gridtide.operators.joins import join_lookup
 from gridtide.operators.ordered import top_per_group
 from gridtide.operators.proximity import find_contacts
-from gridtide.storage.scratch import materialize
+from gridtide.scratch import materialize
 
 
 def heat_cells(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.operators.sampling import pick_by_weight, seeded_uniform, weight_intervals
-from gridtide.storage.scratch import materialize
+from gridtide.scratch import materialize
 
 DEFAULT_SEED = 42
 

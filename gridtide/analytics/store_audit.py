@@ -8,8 +8,8 @@ from gridtide.operators.joins import join_lookup
 from gridtide.operators.ordered import Ordering
 from gridtide.operators.versions import latest_by_key
 from gridtide.schemas import ATTRIBUTES, WINDOW_KEY
+from gridtide.scratch import materialize
 from gridtide.serving.write_log import stored_rows
-from gridtide.storage.scratch import materialize
 
 
 def commit_audit(writes: DataFrame, pointers: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtide.session import overridden
+from gridtide.session import is_local, overridden
 
 _WRITE_SETTINGS = {
     # The default timestamp encoding has no statistics, so time filters could skip nothing.
@@ -87,7 +87,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="gridtide-"))
     return context.getCheckpointDir()

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from gridtide.analytics.windows import power_runs
 from gridtide.operators.sliding import POWER_WINDOW, SlidingWindow
 from gridtide.schemas import BY_TIME, WINDOW_KEY
+from gridtide.scratch import cached
 from gridtide.serving.write_log import stored_rows
 from gridtide.sources.readings import rejected_readings, usable, vet_readings
-from gridtide.storage.scratch import cached
 from gridtide.storage.store import PowerStore
 from gridtide.storage.table import Span, publish
 

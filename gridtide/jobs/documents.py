@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.schemas import ATTRIBUTES
+from gridtide.scratch import materialize
 from gridtide.serving.dashboard import chart_series, final_maps
 from gridtide.serving.documents import all_histories, all_snapshots
 from gridtide.sources.responses import history_entries, snapshot_entries, unreadable_responses
-from gridtide.storage.scratch import materialize
 from gridtide.storage.table import publish
 
 

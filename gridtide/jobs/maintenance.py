@@ -7,11 +7,10 @@ from gridtide.functions.clock import MINUTE, period_start
 from gridtide.functions.numbers import finite_or_null, finite_sum
 from gridtide.operators.ordered import Ordering
 from gridtide.operators.sliding import POWER_WINDOW
-from gridtide.operators.versions import with_city_attributes
 from gridtide.schemas import ATTRIBUTES, WINDOW_KEY, WINDOW_WRITES
+from gridtide.scratch import cached
 from gridtide.serving.write_log import WriteLog, stored_rows
-from gridtide.storage.scratch import cached
-from gridtide.storage.store import by_city_table, by_time_table
+from gridtide.storage.store import by_city_table, by_time_table, with_city_attributes
 from gridtide.storage.table import Table
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from gridtide.operators.versions import latest_by_key
 from gridtide.schemas import ATTRIBUTES
+from gridtide.scratch import cached
 from gridtide.sources.city_file import parse_city_lines
-from gridtide.storage.scratch import cached
 from gridtide.storage.store import PowerStore
 from gridtide.storage.table import publish
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.operators.joins import join_lookup
+from gridtide.scratch import materialize
 from gridtide.serving.answers import answer_totals, history_answers, history_rows, snapshot_answers
 from gridtide.serving.documents import history_documents, snapshot_documents
 from gridtide.serving.write_log import WriteLog
 from gridtide.sources import requests as routes
-from gridtide.storage.scratch import materialize
 from gridtide.storage.table import publish
 
 _QUESTION = ("kind", "number", "row_limit")

@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.functions.clock import period_number
-from gridtide.storage.scratch import materialize
+from gridtide.scratch import materialize
 
 # The model sees a city's mean power and mean number of readings over these spans of past periods.
 _LAG_SPANS = ((1, 1), (2, 3), (4, 6))
@@ -93,4 +93,5 @@ def _fit(examples: DataFrame) -> np.ndarray:
 
 def _forecast(coefficients: np.ndarray) -> Column:
     terms = (F.col("features")[index] * value for index, value in enumerate(coefficients.tolist()))
-    return F.col("previous") + sum(terms)
+    # A falling trend ends at zero, unless the city is already feeding power back.
+    return F.greatest(F.col("previous") + sum(terms), F.least("previous", F.lit(0.0)))

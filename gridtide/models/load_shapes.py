@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from gridtide.functions.clock import period_number
 from gridtide.functions.columns import constant, index_of_least
 from gridtide.operators.joins import join_lookup
-from gridtide.storage.scratch import materialize
+from gridtide.scratch import materialize
 
 _SEEDING_CITIES = 1024
 _SEEDING_VALUES = 2_000_000

@@ -14,7 +14,7 @@ from gridtide.functions.numbers import finite_or_null, is_finite
 from gridtide.operators.ordered import Ordering
 from gridtide.operators.sizing import spread
 from gridtide.operators.sliding import POWER_WINDOW
-from gridtide.storage.scratch import materialize
+from gridtide.scratch import materialize
 
 ALERT_SCORE = 12.0
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from gridtide.analytics.consumption import city_power
 from gridtide.functions.columns import constant, index_of_least
 from gridtide.functions.geo import AXES, on_the_map, unit_vector
-from gridtide.storage.scratch import materialize
+from gridtide.scratch import materialize
 
 _CENTRES = "array<struct<centre: int, lat: double, lon: double, members: bigint, power: double>>"
 

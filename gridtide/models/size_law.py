@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from gridtide.analytics.consumption import city_power
 from gridtide.functions.numbers import finite_or_null
-from gridtide.storage.scratch import materialize
+from gridtide.scratch import materialize
 
 # Below this share of unexplained variance, the two predictors are one and the same.
 _COLLINEAR = 1e-12

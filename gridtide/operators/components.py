@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.operators.joins import join_lookup
-from gridtide.storage.scratch import materialize
+from gridtide.scratch import materialize
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

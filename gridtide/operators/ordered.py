@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, TimestampType
+from pyspark.sql.types import TimestampType
 
 from gridtide.functions.columns import as_column
 from gridtide.operators.sizing import SAMPLED_ROWS_PER_SHARE, share_sample
@@ -20,10 +20,17 @@ Fold = tuple[Callable[[Column], Column], Column | str]
 
 @dataclass(frozen=True)
 class Ordering:
-    """An ascending order within groups, and the places where hot groups are cut."""
+    """An ascending order within groups, and where hot groups are cut. Made by :meth:`of`.
+
+    Attributes:
+        place: A row's position among all rows: the hash of its keys, then its ``order`` values.
+        hot_groups: The hashes of the groups that are cut.
+        cuts: A sorted array of ``cut_count`` places, each of which begins a new slice.
+    """
 
     keys: Sequence[str]
     order: Sequence[Column]
+    place: Column
     hot_groups: Sequence[int]
     cuts: Column
     cut_count: int
@@ -39,7 +46,9 @@ class Ordering:
             F.unix_micros(column) if field.dataType == TimestampType() else as_column(column)
             for column, field in zip(order, rows.select(*order).schema, strict=True)
         ]
-        places = rows.select(_place(keys, order).alias("place"))
+        steps = (column.alias(f"order_{index}") for index, column in enumerate(order))
+        place = F.struct(_group(keys).alias("group"), *steps)
+        places = rows.select(place.alias("place"))
         sample = share_sample(places).agg(F.sort_array(F.collect_list("place")).alias("sample"))
         found = (
             sample.select(F.filter("sample", _ends_a_share).alias("cuts"))
@@ -50,8 +59,9 @@ class Ordering:
             )
             .first()
         )
-        cuts = F.from_json(F.lit(found.cuts), ArrayType(places.schema["place"].dataType))
-        return cls(keys, order, found.hot_groups, cuts, found.cut_count)
+        kind = places.schema["place"].dataType.simpleString()
+        cuts = F.from_json(F.lit(found.cuts), f"array<{kind}>")
+        return cls(keys, order, place.cast(kind), found.hot_groups, cuts, found.cut_count)
 
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's position in its group, counted from 1."""
@@ -84,13 +94,12 @@ class Ordering:
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``, the number of cuts at or before the row, by binary search."""
-        place = _place(self.keys, self.order)
-        rows = rows.withColumn("_slice", F.lit(0))
+        rows = rows.withColumns({"_place": self.place, "_slice": F.lit(0)})
         for bit in reversed(range(self.cut_count.bit_length())):
             further = F.col("_slice") + 2**bit
-            passed = F.try_element_at(self.cuts, further) <= place
+            passed = F.try_element_at(self.cuts, further) <= F.col("_place")
             rows = rows.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
-        return rows
+        return rows.drop("_place")
 
     def _carried(self, sliced: DataFrame, totals: dict[str, Column]) -> DataFrame:
         """The totals of each hot slice, as a leading row of its group's later slices."""
@@ -131,8 +140,3 @@ def _ends_a_share(place: Column, index: Column) -> Column:
 
 def _group(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
-
-
-def _place(keys: Sequence[str], order: Sequence[Column]) -> Column:
-    steps = (column.alias(f"order_{index}") for index, column in enumerate(order))
-    return F.struct(_group(keys).alias("group"), *steps)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gridtide.functions.geo import AXES, EARTH_RADIUS_M, arc_of_chord, unit_vector
 from gridtide.operators.joins import join_lookup
-from gridtide.storage.scratch import materialize
+from gridtide.scratch import materialize
 
 _CROWD = 128
 _COORDINATES = (*AXES, "r")

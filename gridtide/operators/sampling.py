@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridtide.operators.joins import join_as_of
 from gridtide.operators.ordered import Ordering
-from gridtide.storage.scratch import materialize
+from gridtide.scratch import materialize
 
 
 def weight_intervals(rows: DataFrame, weight: str, order: Sequence[str]) -> DataFrame:

@@ -22,8 +22,8 @@ _LENGTHS_PER_BLOCK = 64
 class SlidingWindow:
     """Windows that end at every multiple of the slide, start included and end excluded."""
 
-    length_seconds: int = 15
-    slide_seconds: int = 1
+    length_seconds: int
+    slide_seconds: int
 
     def __post_init__(self) -> None:
         length, slide = self.length_seconds, self.slide_seconds
@@ -44,7 +44,8 @@ class SlidingWindow:
         return F.timestamp_seconds(number * self.slide_seconds)
 
 
-POWER_WINDOW = SlidingWindow()
+# The window over which a city's power is summed, unless a job is given another.
+POWER_WINDOW = SlidingWindow(length_seconds=15, slide_seconds=1)
 
 
 def window_runs(

@@ -5,10 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.operators.joins import join_lookup
 from gridtide.operators.ordered import top_per_group
-from gridtide.schemas import ATTRIBUTES
-from gridtide.storage.scratch import materialize
 
 
 def latest_by_key(rows: DataFrame, keys: Sequence[str], *version: str) -> DataFrame:
@@ -19,9 +16,3 @@ def latest_by_key(rows: DataFrame, keys: Sequence[str], *version: str) -> DataFr
     """
     newest_first = [F.desc(name) for name in version]
     return top_per_group(rows, keys, newest_first, 1, name="_age").drop("_age")
-
-
-def with_city_attributes(rows: DataFrame, source: DataFrame, *version: str) -> DataFrame:
-    """Show on every row of a city the attributes of its highest version in ``source``."""
-    current = latest_by_key(source, ["city_id"], *version).select("city_id", *ATTRIBUTES)
-    return join_lookup(rows.drop(*ATTRIBUTES), materialize(current), ["city_id"])

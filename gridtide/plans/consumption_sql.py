@@ -1,4 +1,4 @@
-"""What the exact queries of :mod:`gridtide.plans.consumption` return, in DuckDB's SQL."""
+"""What the queries of :mod:`gridtide.plans.consumption` return, in DuckDB's SQL."""
 
 from gridtide.plans.common_sql import READINGS, WINDOWS, metres_between, on_the_map, window_ends
 
@@ -111,3 +111,21 @@ SELECT a.city_id, a.power, count(b.city_id) AS neighbours,
 FROM sites a LEFT JOIN sites b ON a.city_id <> b.city_id AND {metres_between("a", "b")} <= 25000
 GROUP BY 1, 2
 """
+
+# What the estimates and the sample are checked against.
+
+EXACT_ACTIVE_CITIES = f"""
+WITH {READINGS}
+SELECT timewindow, count(*) AS readings, count(DISTINCT city_id) AS active_cities
+FROM (SELECT *, date_trunc('minute', ts) + to_minutes(unnest(range(1, 61))) AS timewindow
+      FROM readings)
+GROUP BY 1
+"""
+
+SORTED_WINDOW_POWERS = f"""
+WITH {WINDOWS} SELECT city_id, list(power ORDER BY power) FROM windows GROUP BY 1
+"""
+
+POSITIVE_READINGS = f"""
+WITH {READINGS} SELECT seq, ts, city_id, power_diff FROM readings WHERE power_diff > 0
+"""

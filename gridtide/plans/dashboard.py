@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.analytics.geography import touching_markers
+from gridtide.files import scratch_folder
 from gridtide.jobs.documents import replay_sessions, stitch_histories, unnest_snapshots
 from gridtide.serving import dashboard
 from gridtide.serving.write_log import WriteLog
 from gridtide.sources.tables import read_table
-from gridtide.storage.files import scratch_folder
 
 
 def dashboard_replay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.analytics import estimates, feed, samples
+from gridtide.files import scratch_folder
 from gridtide.jobs.decoder import decode_topic
 from gridtide.jobs.master import load_cities
 from gridtide.jobs.producer import publish_readings
@@ -12,7 +13,6 @@ from gridtide.sources.messages import accepted_messages, decode_messages
 from gridtide.sources.readings import usable, with_master_data
 from gridtide.sources.tables import read_table
 from gridtide.sources.topics import FolderTopic
-from gridtide.storage.files import scratch_folder
 from gridtide.storage.store import PowerStore
 
 

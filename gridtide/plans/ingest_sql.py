@@ -1,6 +1,13 @@
 """What the queries of :mod:`gridtide.plans.ingest` return, in DuckDB's SQL."""
 
-from gridtide.plans.common_sql import ATTRIBUTES, DELIVERIES, FILE_CITIES, MESSAGES, READINGS
+from gridtide.plans.common_sql import (
+    ATTRIBUTES,
+    DELIVERIES,
+    FILE_CITIES,
+    MESSAGES,
+    READINGS,
+    finite,
+)
 
 CITY_MASTER_LOAD = f"WITH {FILE_CITIES} SELECT * FROM file_cities"
 
@@ -103,3 +110,25 @@ MESSAGE_MASTER_DRIFT = f"WITH {MESSAGES}" + "UNION ALL".join(
     """
     for name in ATTRIBUTES.split(", ")
 )
+
+# What the other queries are checked against.
+
+PUBLISHED_READINGS = f"""
+WITH {DELIVERIES}
+SELECT arrived_at AS msg_time, false AS has_key, city_id, name, {finite("lat")} AS lat,
+       {finite("lon")} AS lon, population, {finite("area")} AS area, power_diff
+FROM deliveries JOIN cities USING (city_id) WHERE isfinite(power_diff)
+"""
+
+SORTED_DELAYS_PER_MINUTE = f"""
+WITH {DELIVERIES}
+SELECT date_trunc('minute', arrived_at), list_sort(list(epoch_us(arrived_at) - epoch_us(ts)))
+FROM deliveries WHERE ts IS NOT NULL GROUP BY 1
+"""
+
+HOURLY_CITY_TRAFFIC = f"""
+WITH {DELIVERIES}
+SELECT *, (sum(readings) OVER (PARTITION BY hour_start))::BIGINT AS hour_readings
+FROM (SELECT date_trunc('hour', arrived_at) AS hour_start, city_id, count(*) AS readings
+      FROM deliveries WHERE city_id IS NOT NULL GROUP BY ALL)
+"""

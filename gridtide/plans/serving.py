@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridtide.files import scratch_folder
 from gridtide.jobs.documents import export_histories, export_snapshots
 from gridtide.jobs.read_service import ReadService
 from gridtide.serving.hindsight import histories_seen, pointers_seen
 from gridtide.serving.write_log import WriteLog
 from gridtide.sources.requests import history_requests, is_poll, route_requests
 from gridtide.sources.tables import read_table
-from gridtide.storage.files import scratch_folder
 
 
 def api_most_recent_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.analytics import store_audit
+from gridtide.files import scratch_folder
 from gridtide.jobs import maintenance
 from gridtide.jobs.backfill import backfill, import_writes
 from gridtide.schemas import BY_TIME
 from gridtide.serving.write_log import WriteLog, stored_rows
 from gridtide.sources.tables import read_table
-from gridtide.storage.files import scratch_folder
 from gridtide.storage.store import PowerStore
 
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtide.files import scratch_folder
 from gridtide.jobs.end_to_end import run_system
 from gridtide.serving.lookups import StoreReader
 from gridtide.sources.tables import read_table, stream_table, table_path
-from gridtide.storage.files import scratch_folder
 from gridtide.storage.store import PowerStore
 from gridtide.streaming.activity import ActivitySessions, SilenceAlerts
 from gridtide.streaming.commits import CommittedWindows

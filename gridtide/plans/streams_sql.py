@@ -124,3 +124,14 @@ FROM writes w JOIN pointers p USING (batch_id)
 WHERE p.written_at BETWEEN w.written_at AND w.written_at + INTERVAL 60 SECOND
 GROUP BY ALL
 """
+
+# What the jobs write to their side tables.
+
+LATE_READINGS = f"""
+WITH {READINGS}
+SELECT * FROM readings WHERE arrived_at >= date_trunc('second', ts) + INTERVAL 11 SECOND
+"""
+
+UNCOMMITTED_WRITES = f"""
+SELECT write_id FROM window_writes EXCEPT SELECT write_id FROM ({STREAM_COMMITTED_WINDOWS})
+"""

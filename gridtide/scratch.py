@@ -5,7 +5,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from gridtide.storage.files import scratch_folder, write_files
+from gridtide.files import scratch_folder, write_files
+from gridtide.session import overridden
+
+# Otherwise a small cached frame keeps all its shuffle partitions, and is written as one file each.
+_CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -22,7 +26,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for one block of code. Lost parts are recomputed."""
-    rows.persist()
+    with overridden(rows.sparkSession, _CACHE_SETTINGS):
+        rows.persist()
     try:
         yield rows
     finally:

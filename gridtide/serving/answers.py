@@ -14,7 +14,7 @@ from gridtide.operators.joins import join_lookup
 from gridtide.operators.ordered import Ordering
 from gridtide.operators.sizing import spread
 from gridtide.schemas import ATTRIBUTES
-from gridtide.storage.scratch import materialize
+from gridtide.scratch import materialize
 
 
 def snapshot_answers(rows: DataFrame, asked: DataFrame) -> DataFrame:

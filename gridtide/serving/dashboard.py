@@ -9,9 +9,9 @@ from gridtide.functions.labels import count_label, measure_label, time_label
 from gridtide.operators.joins import join_lookup
 from gridtide.operators.versions import latest_by_key
 from gridtide.schemas import BY_CITY
+from gridtide.scratch import materialize
 from gridtide.serving.write_log import WriteLog
 from gridtide.sources.requests import HISTORY_LENGTH
-from gridtide.storage.scratch import materialize
 
 
 def markers(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from gridtide.functions.clock import MINUTE, period_number, shifted
 from gridtide.functions.numbers import finite_or_null, floor_div
 from gridtide.operators.joins import join_as_of, join_lookup
 from gridtide.operators.ordered import Ordering
-from gridtide.storage.scratch import materialize
+from gridtide.scratch import materialize
 from gridtide.storage.store import RETENTION_SECONDS
 
 

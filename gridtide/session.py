@@ -22,7 +22,21 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     No result depends on these settings, so the library also runs on a session of your own.
     """
     builder = SparkSession.builder.appName("gridtide")
-    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in local_defaults(spark).items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def local_defaults(spark: SparkSession) -> dict[str, str]:
+    """On a single machine, one shuffle partition per core suits better than Spark's 200."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {"spark.sql.shuffle.partitions": cores} if is_local(spark) else {}
 
 
 @contextmanager

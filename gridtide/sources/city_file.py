@@ -7,7 +7,7 @@ from gridtide.functions.columns import evaluated_once
 from gridtide.functions.numbers import parse_number
 from gridtide.operators.ordered import Ordering
 from gridtide.schemas import DOUBLE, INT, LONG, STRING, record
-from gridtide.storage.scratch import materialize
+from gridtide.scratch import materialize
 
 # The fields in the order of the file, which is not the order of the cities table.
 CITY_FILE = record(city_id=LONG, area=DOUBLE, lat=DOUBLE, lon=DOUBLE, name=STRING, population=INT)

@@ -20,7 +20,7 @@ from gridtide.schemas import (
     VARIANT,
     record,
 )
-from gridtide.storage.scratch import cached
+from gridtide.scratch import cached
 
 # The field names of a message on the wire.
 PAYLOAD = record(

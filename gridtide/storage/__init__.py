@@ -1 +1 @@
-"""Where jobs write: repeatable Parquet outputs, the power store and shared scratch space."""
+"""Where jobs write: outputs that are safe to write again, and the power store."""

@@ -9,10 +9,13 @@ from pyspark.sql.types import StructType
 
 from gridtide import schemas
 from gridtide.functions.clock import HOUR, MICROS_PER_SECOND, epoch_micros, period_number
+from gridtide.operators.joins import join_lookup
 from gridtide.operators.sliding import SlidingWindow, each_window
-from gridtide.operators.versions import with_city_attributes
+from gridtide.operators.versions import latest_by_key
+from gridtide.scratch import materialize
 from gridtide.storage.table import Commit, Span, Table
 
+# How long window rows and the pointer live.
 RETENTION_SECONDS = 3600
 
 # Part of the layout on disk: lookups in an existing store fail if this changes.
@@ -147,6 +150,12 @@ def by_city_table(spark: SparkSession, path: str) -> Table:
     )
 
 
+def with_city_attributes(rows: DataFrame, source: DataFrame, *version: str) -> DataFrame:
+    """Show on every row of a city the attributes of its highest version in ``source``."""
+    current = latest_by_key(source, ["city_id"], *version).select(schemas.CITIES.names)
+    return join_lookup(rows.drop(*schemas.ATTRIBUTES), materialize(current), ["city_id"])
+
+
 def retained_span(as_of_micros: int, ttl_seconds: int = RETENTION_SECONDS) -> Span:
     """The windows still alive at a moment: those that ended less than the time to live before."""
     return Span(first=as_of_micros + 1).widened(before=ttl_seconds)

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridtide.files import OwnFolder, list_names, make_folder, write_files
 from gridtide.functions.clock import MICROS_PER_SECOND
 from gridtide.operators.versions import latest_by_key
 from gridtide.schemas import BOOLEAN, LONG, STRING, record
-from gridtide.storage.files import OwnFolder, list_names, make_folder, write_files
 
 _LABEL = "[a-z0-9-]*"
 _COMMIT_FOLDER = re.compile(rf"commit=(\d+)_(append|replace)_({_LABEL})(?:_(-?\d+)_(-?\d+))?")

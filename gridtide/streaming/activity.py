@@ -7,8 +7,8 @@ from gridtide.functions.clock import shifted
 from gridtide.operators.sliding import POWER_WINDOW
 from gridtide.operators.spells import merge_spells, spell_fragments
 from gridtide.schemas import DOUBLE, LONG, TIMESTAMP, record
+from gridtide.scratch import cached
 from gridtide.sources.readings import usable
-from gridtide.storage.scratch import cached
 from gridtide.storage.table import Span
 from gridtide.streaming.job import StreamJob
 

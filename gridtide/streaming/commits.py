@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from gridtide.functions.clock import period_number, shifted
 from gridtide.operators.joins import join_lookup
 from gridtide.schemas import DOUBLE, LONG, TIMESTAMP, record
-from gridtide.storage.scratch import cached
+from gridtide.scratch import cached
 from gridtide.storage.table import Commit, Span, Table
 from gridtide.streaming.job import StreamJob
 

@@ -3,9 +3,9 @@
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from gridtide.files import scratch_folder
 from gridtide.schemas import TOPIC_MESSAGES
 from gridtide.sources.tables import stream_files
-from gridtide.storage.files import scratch_folder
 from gridtide.storage.store import PowerStore
 from gridtide.streaming.power import PowerStream
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from gridtide.session import overridden
-from gridtide.storage.scratch import cached
+from gridtide.scratch import cached
+from gridtide.session import local_defaults, overridden
 from gridtide.storage.table import Table
 
 # State lives on the executors' disks, not in their heaps, unless the session chooses otherwise.
@@ -63,7 +63,8 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._on_batch)
         )
-        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        defaults = _STATE_DEFAULTS | local_defaults(self.spark)
+        settings = {key: self.spark.conf.get(key, value) for key, value in defaults.items()}
         with overridden(self.spark, settings):
             return writer.start()
 

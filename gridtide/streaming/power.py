@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from gridtide.functions.clock import period_start
 from gridtide.operators.sliding import POWER_WINDOW, SlidingWindow, window_runs
 from gridtide.schemas import ATTRIBUTE_TYPES, DOUBLE, LONG, TIMESTAMP, record
+from gridtide.scratch import cached
 from gridtide.sources.messages import REJECTED_MESSAGES, split_messages
-from gridtide.storage.scratch import cached
 from gridtide.storage.store import PowerStore
 from gridtide.storage.table import Table
 from gridtide.streaming.job import StreamJob

@@ -7,15 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridtide.analytics import estimates, samples
-from gridtide.plans import consumption, ingest
-from gridtide.plans.common_sql import DELIVERIES, READINGS, WINDOWS
+from gridtide.plans import consumption, consumption_sql, ingest, ingest_sql
 from gridtide.sources.tables import read_usable_readings
-from tests.support import sql_tuples, tuples
-
-
-@pytest.fixture(params=["sample_dir", "odd_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+from tests.support import assert_matches_sql, sql_tuples, tuples
 
 
 def assert_quantiles(rows, sorted_values):
@@ -28,14 +22,9 @@ def assert_quantiles(rows, sorted_values):
             assert value in values[lowest - 1 : math.floor(count * (quantile + 0.005)) + 1]
 
 
-def test_active_cities(spark, data_dir):
-    exact = f"""
-        WITH {READINGS}
-        SELECT timewindow, count(*), count(DISTINCT city_id)
-        FROM (SELECT *, date_trunc('minute', ts) + to_minutes(unnest(range(1, 61))) AS timewindow
-              FROM readings)
-        GROUP BY 1"""
-    assert tuples(consumption.approx_active_cities(spark, data_dir)) == sql_tuples(exact, data_dir)
+def test_a_few_active_cities_are_counted_exactly(spark, data_dir):
+    estimated = consumption.approx_active_cities(spark, data_dir)
+    assert_matches_sql(estimated, consumption_sql.EXACT_ACTIVE_CITIES, data_dir)
 
 
 def test_many_cities_are_estimated_alike_with_repeats_and_in_any_order(spark):
@@ -47,29 +36,18 @@ def test_many_cities_are_estimated_alike_with_repeats_and_in_any_order(spark):
 
 
 def test_window_power_quantiles(spark, data_dir):
-    values = f"WITH {WINDOWS} SELECT city_id, list(power ORDER BY power) FROM windows GROUP BY 1"
     rows = tuples(consumption.approx_city_power_quantiles(spark, data_dir))
-    assert_quantiles(rows, sql_tuples(values, data_dir))
+    assert_quantiles(rows, sql_tuples(consumption_sql.SORTED_WINDOW_POWERS, data_dir))
 
 
 def test_delay_quantiles(spark, data_dir):
-    values = f"""
-        WITH {DELIVERIES}
-        SELECT date_trunc('minute', arrived_at),
-               list_sort(list(epoch_us(arrived_at) - epoch_us(ts)))
-        FROM deliveries WHERE ts IS NOT NULL GROUP BY 1"""
     rows = tuples(ingest.approx_arrival_delay(spark, data_dir))
-    assert_quantiles(rows, sql_tuples(values, data_dir))
+    assert_quantiles(rows, sql_tuples(ingest_sql.SORTED_DELAYS_PER_MINUTE, data_dir))
 
 
 def test_heavy_cities(spark, data_dir):
-    exact = f"""
-        WITH {DELIVERIES}
-        SELECT *, (sum(n) OVER (PARTITION BY hour_start))::BIGINT
-        FROM (SELECT date_trunc('hour', arrived_at) AS hour_start, city_id, count(*) AS n
-              FROM deliveries WHERE city_id IS NOT NULL GROUP BY ALL)"""
     reported = {row[:2]: row[2:] for row in tuples(ingest.approx_heavy_cities(spark, data_dir))}
-    for hour, city_id, count, total in sql_tuples(exact, data_dir):
+    for hour, city_id, count, total in sql_tuples(ingest_sql.HOURLY_CITY_TRAFFIC, data_dir):
         if found := reported.pop((hour, city_id), None):
             assert count >= 0.005 * total
             assert found == (pytest.approx(count, abs=0.005 * total), total)
@@ -88,10 +66,7 @@ def test_a_heavy_city_is_found_among_more_cities_than_the_sketch_holds(spark):
 
 
 def test_readings_are_drawn_in_proportion_to_power(spark, data_dir):
-    eligible = sql_tuples(
-        f"WITH {READINGS} SELECT seq, ts, city_id, power_diff FROM readings WHERE power_diff > 0",
-        data_dir,
-    )
+    eligible = sql_tuples(consumption_sql.POSITIVE_READINGS, data_dir)
     sample = tuples(consumption.weighted_reading_sample(spark, data_dir))
     picks = [row[1:5] for row in sample]
     (weight,) = {row[5] for row in sample}

@@ -13,21 +13,9 @@ from gridtide.models.load_shapes import shape_clusters
 from gridtide.models.meter_faults import fault_scores
 from gridtide.models.regions import power_centres
 from gridtide.models.size_law import expected_power
-from gridtide.plans import models
-from gridtide.plans.common_sql import READINGS, on_the_map
+from gridtide.plans import models, models_sql
 from gridtide.sources.tables import read_usable_readings
-from tests.support import assert_same_rows, at, frame, sql_tuples, tuples
-
-CITY_POWER = f"""{READINGS},
-city_power AS (
-    SELECT * FROM cities
-    LEFT JOIN (SELECT city_id, sum(power_diff) AS power FROM readings GROUP BY 1)
-    USING (city_id))"""
-
-
-@pytest.fixture(params=["sample_dir", "odd_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+from tests.support import assert_matches_sql, assert_same_rows, at, frame, sql_tuples, tuples
 
 
 def readings_of(spark, measured):
@@ -39,23 +27,20 @@ def readings_of(spark, measured):
 
 
 def test_centres_equal_a_direct_computation(spark, data_dir):
-    sites = f"""
-        WITH {CITY_POWER} SELECT -power, city_id, radians(lat), radians(lon)
-        FROM city_power WHERE power > 0 AND {on_the_map("city_power")}"""
-    weakness, _, lat, lon = np.array(sql_tuples(sites, data_dir)).T
+    city_ids, power, lat, lon = np.array(sql_tuples(models_sql.WEIGHTED_POSITIONS, data_dir)).T
     points = np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=1)
-    centres = points[:8].copy()
+    centres = points[np.lexsort([city_ids, -power])[:8]]
     for _ in range(10):
         nearest = np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1)
         for centre in set(nearest):
-            pull = -weakness[nearest == centre] @ points[nearest == centre]
+            pull = power[nearest == centre] @ points[nearest == centre]
             centres[centre] = pull / np.linalg.norm(pull)
     expected = [
         (
             centre + 1,
             *np.degrees([np.arcsin(z), np.arctan2(y, x)]).tolist(),
             (nearest == centre).sum(),
-            float(-weakness[nearest == centre].sum()),
+            float(power[nearest == centre].sum()),
         )
         for centre, (x, y, z) in enumerate(centres)
     ]
@@ -69,11 +54,7 @@ def test_of_two_centres_in_one_place_the_first_takes_all_cities(spark):
 
 
 def test_the_size_law_equals_a_direct_fit(spark, data_dir):
-    sized = sql_tuples(
-        f"""WITH {CITY_POWER} SELECT city_id, power, power > 0 IS TRUE, ln(population), ln(area)
-        FROM city_power WHERE population > 0 AND isfinite(area) AND area > 0""",
-        data_dir,
-    )
+    sized = sql_tuples(models_sql.CITY_SIZES, data_dir)
     design = np.array([(1, *row[3:]) for row in sized])
     trained = [row[2] for row in sized]
     fit = np.linalg.lstsq(design[trained], np.log([row[1] for row in sized if row[2]]))[0]
@@ -93,18 +74,9 @@ def test_too_few_or_collinear_cities_give_no_estimate(spark, areas):
 
 
 def test_the_forecast_is_reported_beside_the_true_powers(spark, data_dir):
-    truth = f"""
-        WITH {READINGS},
-        placed AS (
-            SELECT *, time_bucket(INTERVAL 5 MINUTE, ts) AS start,
-                   max(start) OVER () - INTERVAL 5 MINUTE AS target
-            FROM readings)
-        SELECT city_id, target, coalesce(sum(power_diff) FILTER (start = target), 0),
-               coalesce(sum(power_diff) FILTER (start = target - INTERVAL 5 MINUTE), 0)
-        FROM placed GROUP BY 1, 2 HAVING min(start) < target"""
-    rows = tuples(models.city_power_forecast(spark, data_dir))
-    assert_same_rows([row[:4] for row in rows], sql_tuples(truth, data_dir))
-    assert np.isfinite([row[4] for row in rows]).all()
+    result = models.city_power_forecast(spark, data_dir)
+    assert_matches_sql(result.drop("forecast"), models_sql.LAST_FULL_PERIODS, data_dir)
+    assert np.isfinite(tuples(result.select("forecast"))).all()
 
 
 def test_the_forecast_beats_the_previous_period_without_seeing_its_own(spark, sample_dir):
@@ -118,27 +90,20 @@ def test_the_forecast_beats_the_previous_period_without_seeing_its_own(spark, sa
     assert [row[4] for row in tuples(doubled)] == pytest.approx(forecast.tolist())
 
 
-def test_shapes_sit_closest_to_the_mean_of_their_own_cluster(spark, sample_dir):
-    shares = f"""
-        WITH {READINGS}
-        SELECT city_id, dense_rank() OVER (ORDER BY start) - 1,
-               power / sum(power) OVER (PARTITION BY city_id)
-        FROM (SELECT city_id, time_bucket(INTERVAL 10 MINUTE, ts) AS start,
-                     sum(power_diff) AS power, count(*) AS n
-              FROM readings WHERE power_diff > 0 GROUP BY ALL)
-        QUALIFY sum(n) OVER (PARTITION BY city_id) >= 50"""
-    entries = sql_tuples(shares, sample_dir)
+def test_shapes_sit_closest_to_the_mean_of_their_own_cluster(spark, data_dir):
+    entries = sql_tuples(models_sql.LOAD_SHAPES, data_dir)
     by_city = defaultdict(lambda: np.zeros(max(axis for _, axis, _ in entries) + 1))
     for city_id, axis, share in entries:
         by_city[city_id][axis] = share
 
     city_ids, _, clusters, found = map(
-        np.array, zip(*tuples(models.load_shape_clusters(spark, sample_dir)), strict=True)
+        np.array, zip(*tuples(models.load_shape_clusters(spark, data_dir)), strict=True)
     )
     assert city_ids.tolist() == list(by_city)
-    assert set(clusters) == {0, 1, 2, 3}
+    used = range(min(len(by_city), 4))
+    assert set(clusters) == set(used)
     shapes = np.array(list(by_city.values()))
-    means = np.array([shapes[clusters == cluster].mean(axis=0) for cluster in range(4)])
+    means = np.array([shapes[clusters == cluster].mean(axis=0) for cluster in used])
     distances = ((shapes[:, None] - means) ** 2).sum(axis=2)
     assert found == pytest.approx(distances[np.arange(len(shapes)), clusters], abs=1e-12)
     assert (distances.argmin(axis=1) == clusters).mean() >= 0.95

@@ -1,7 +1,6 @@
 """Every query that SQL can state returns what its SQL returns."""
 
 import importlib
-import importlib.util
 
 import pytest
 
@@ -13,10 +12,8 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
 def sql_of(name):
-    module = f"{QUERIES[name].__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), name.upper(), None)
+    statements = importlib.import_module(f"{QUERIES[name].__module__}_sql")
+    return getattr(statements, name.upper(), None)
 
 
 STATED = [name for name in QUERIES if sql_of(name)]

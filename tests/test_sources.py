@@ -6,8 +6,7 @@ import math
 import pytest
 
 from gridtide import schemas
-from gridtide.plans import ingest
-from gridtide.plans.common_sql import finite
+from gridtide.plans import ingest, ingest_sql
 from gridtide.schemas import BINARY, INT, LONG, TIMESTAMP, record
 from gridtide.session import overridden
 from gridtide.sources.city_file import parse_city_lines, read_city_file
@@ -82,15 +81,9 @@ def test_requests_are_routed_or_rejected_with_a_reason(spark):
     assert [row[2:] for row in tuples(routed)] == cases
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
-def test_published_readings_decode_to_what_was_encoded(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_published_readings_decode_to_what_was_encoded(spark, data_dir):
     published = ingest.readings_publish(spark, data_dir)
-    publishable = f"""
-        SELECT arrived_at AS msg_time, false AS has_key, city_id, name, {finite("lat")} AS lat,
-               {finite("lon")} AS lon, population, {finite("area")} AS area, power_diff
-        FROM meter_readings JOIN cities USING (city_id) WHERE isfinite(power_diff)"""
-    assert_matches_sql(published.drop("payload"), publishable, data_dir)
+    assert_matches_sql(published.drop("payload"), ingest_sql.PUBLISHED_READINGS, data_dir)
 
     fields = ("id", *schemas.ATTRIBUTES, "powerConsumptionDiff")
     for _, _, payload, *values in tuples(published):

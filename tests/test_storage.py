@@ -9,11 +9,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from gridtide import schemas
+from gridtide.files import scratch_folder
 from gridtide.functions.clock import epoch_micros
 from gridtide.schemas import LONG, STRING, TIMESTAMP, record
 from gridtide.serving.lookups import StoreReader
 from gridtide.serving.write_log import WriteLog
-from gridtide.storage.files import scratch_folder
 from gridtide.storage.store import PowerStore
 from gridtide.storage.table import Span, Table
 from tests.example import ALTHEIM, WINDOWS, window_row

@@ -7,11 +7,11 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gridtide.files import OwnFolder
 from gridtide.operators.sliding import SlidingWindow
 from gridtide.plans import streams_sql
 from gridtide.serving.lookups import StoreReader
 from gridtide.sources.tables import read_table, stream_table
-from gridtide.storage.files import OwnFolder
 from gridtide.storage.store import PowerStore
 from gridtide.streaming.activity import ActivitySessions, SilenceAlerts
 from gridtide.streaming.commits import CommittedWindows
@@ -23,7 +23,7 @@ from gridtide.streaming.power import PowerStream
 from gridtide.streaming.readings import CityTotals, EnrichedReadings, FirstDeliveries
 from tests.example import MESSAGES, WINDOWS, message
 from tests.odd_tables import odd_tables
-from tests.support import add_file, assert_matches_sql, at, millis, sql_tuples, tuples
+from tests.support import add_file, assert_matches_sql, at, millis, tuples
 
 BATCHES = 3
 
@@ -93,10 +93,8 @@ def test_main_job(spark, rough_ride, output, odd_dir):
 def test_event_time_windows(spark, rough_ride, output, odd_dir):
     job = rough_ride(lambda: EventTimeWindows(spark, output), "meter_readings")
     assert_matches_sql(job.windows.read(), streams_sql.STREAM_EVENT_TIME_WINDOWS, odd_dir)
-    late = """
-        SELECT * FROM meter_readings WHERE city_id IS NOT NULL AND isfinite(power_diff)
-        AND arrived_at >= date_trunc('second', ts) + INTERVAL 11 SECOND"""
-    assert_matches_sql(job.late_readings.read().drop("missed_windows"), late, odd_dir)
+    late = job.late_readings.read().drop("missed_windows")
+    assert_matches_sql(late, streams_sql.LATE_READINGS, odd_dir)
 
 
 def test_first_deliveries(spark, rough_ride, output, odd_dir):
@@ -134,10 +132,9 @@ def test_minute_leaders(spark, rough_ride, output, odd_dir):
 
 def test_committed_windows(spark, rough_ride, output, odd_dir):
     job = rough_ride(lambda: CommittedWindows(spark, output), "window_writes", "pointer_writes")
-    committed = streams_sql.STREAM_COMMITTED_WINDOWS
-    assert_matches_sql(job.committed.read().drop("written_at"), committed, odd_dir)
-    rest = f"SELECT write_id FROM window_writes EXCEPT SELECT write_id FROM ({committed})"
-    assert tuples(job.uncommitted.read().select("write_id")) == sql_tuples(rest, odd_dir)
+    committed, uncommitted = job.committed.read(), job.uncommitted.read()
+    assert_matches_sql(committed.drop("written_at"), streams_sql.STREAM_COMMITTED_WINDOWS, odd_dir)
+    assert_matches_sql(uncommitted.select("write_id"), streams_sql.UNCOMMITTED_WRITES, odd_dir)
 
 
 def test_an_alert_opens_after_the_limit_and_closes_when_the_city_resumes(spark, feed, output):
