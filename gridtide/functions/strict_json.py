@@ -18,8 +18,9 @@ _STANDARD_JSON = {
 def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
     """Add the column ``name``: ``text`` parsed, or null unless it is one whole UTF-8 JSON object.
 
-    Missing and mistyped fields are null. Declare text fields and array elements as VARIANT and
-    read them with :func:`typed_field`, since a STRING field would accept any JSON value.
+    Missing and mistyped fields are null, with two exceptions. A STRING field accepts any value, so
+    pass it through :func:`only_text`. One mistyped element spoils its array, so declare elements
+    as VARIANT and read them with :func:`number_field`.
     """
     # Spark stops at the end of the first value. Inside an envelope, trailing text is an error.
     envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
@@ -39,17 +40,21 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructTyp
     return rows.withColumn(name, evaluated_once(F.when(whole, F.get(parsed["values"], 0))))
 
 
-def typed_field(variant: Column, path: str, kind: DataType) -> Column:
-    """The value at a JSON path if it has that type; ``"7"`` and ``true`` are not numbers."""
-    value = variant if path == "$" else F.try_variant_get(variant, path, "variant")
-    found = F.schema_of_variant(value)
-    if kind == STRING:
-        fits = found == "STRING"
-    elif kind == DOUBLE:
-        fits = F.substring_index(found, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
-    else:
-        fits = found == "BIGINT"
-    return F.when(fits, F.try_variant_get(variant, path, kind.simpleString()))
+def number_field(variant: Column, path: str, kind: DataType) -> Column:
+    """The number at a JSON path if it fits ``kind``; ``"7"`` and ``true`` are not numbers."""
+    accepted = ["BIGINT", "DECIMAL", "DOUBLE"] if kind == DOUBLE else ["BIGINT"]
+    number = F.try_variant_get(variant, path, kind.simpleString())
+    return F.when(_type_at(variant, path).isin(accepted), number)
+
+
+def only_text(parsed: Column, variant: Column, path: str) -> Column:
+    """A parsed STRING field, or null if the JSON has a value of another type at that path.
+
+    The variant is consulted only for text that could spell such a value. It is never the source of
+    the text, because Spark decodes a variant's strings in the JVM's default character set.
+    """
+    unmistakable = ~parsed.rlike(r'\A(?:[-0-9\[{"]|true|false)')
+    return F.when(unmistakable | (_type_at(variant, path) == "STRING"), parsed)
 
 
 def json_attributes() -> list[Column]:
@@ -58,3 +63,8 @@ def json_attributes() -> list[Column]:
         finite_or_null(name).alias(name) if kind == DOUBLE else F.col(name)
         for name, kind in ATTRIBUTE_TYPES.items()
     ]
+
+
+def _type_at(variant: Column, path: str) -> Column:
+    found = F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
+    return F.substring_index(found, "(", 1)

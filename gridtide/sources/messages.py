@@ -7,31 +7,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.functions.numbers import is_finite
-from gridtide.functions.strict_json import json_attributes, typed_field, with_json_object
+from gridtide.functions.strict_json import json_attributes, only_text, with_json_object
 from gridtide.operators.sizing import spread
 from gridtide.schemas import (
+    ATTRIBUTE_TYPES,
     ATTRIBUTES,
     BINARY,
     DOUBLE,
-    INT,
     LONG,
     STRING,
     TIMESTAMP,
-    VARIANT,
     record,
 )
 from gridtide.scratch import cached
 
 # The field names of a message on the wire.
-PAYLOAD = record(
-    id=LONG,
-    name=VARIANT,
-    lat=DOUBLE,
-    lon=DOUBLE,
-    population=INT,
-    area=DOUBLE,
-    powerConsumptionDiff=DOUBLE,
-)
+PAYLOAD = record(id=LONG, **ATTRIBUTE_TYPES, powerConsumptionDiff=DOUBLE)
 REJECTED_MESSAGES = record(msg_offset=LONG, msg_time=TIMESTAMP, status=STRING, msg_value=BINARY)
 
 
@@ -66,7 +57,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     reading = {
         "city_id": payload["id"],
         **{name: payload[name] for name in ATTRIBUTES},
-        "name": typed_field(payload["name"], "$", STRING),
+        "name": only_text(payload["name"], F.try_parse_json(text), "$.name"),
         "power_diff": payload["powerConsumptionDiff"],
     }
     accepted = F.col("status") == "ok"

@@ -9,36 +9,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from gridtide.functions.clock import calendar_time
-from gridtide.functions.strict_json import typed_field, with_json_object
+from gridtide.functions.strict_json import number_field, only_text, with_json_object
 from gridtide.operators.sizing import spread
-from gridtide.schemas import ATTRIBUTE_TYPES, DOUBLE, LONG, VARIANT, record
+from gridtide.schemas import ATTRIBUTE_TYPES, DOUBLE, LONG, STRING, VARIANT, record
 from gridtide.sources.requests import BY_CITY, RECENT
 
 SNAPSHOT_BODY = record(timestamp=LONG, power=ArrayType(VARIANT))
 HISTORY_BODY = record(city=record(cityId=LONG), power=ArrayType(VARIANT))
+_NAMED_ENTRY = record(city=record(name=STRING))
 
 
 def snapshot_entries(responses: DataFrame) -> DataFrame:
     """The city entries of the snapshots, each with its document's ``timestamp_ms``."""
     snapshots = responses.where(F.col("url_path") == f"/api/{RECENT}")
+    # Names are parsed from each entry's own text, since variants cannot be trusted with them.
+    texts = F.from_json("body", record(power=ArrayType(STRING)))["power"]
+    names = F.transform(texts, lambda text: F.from_json(text, _NAMED_ENTRY)["city"]["name"])
     fields = {
-        "city_id": _entry("city.cityId", LONG),
-        **{name: _entry(f"city.{name}", kind) for name, kind in ATTRIBUTE_TYPES.items()},
-        "power": _entry("power", DOUBLE),
+        "city_id": _number("city.cityId", LONG),
+        **{name: _number(f"city.{name}", kind) for name, kind in ATTRIBUTE_TYPES.items()},
+        "name": only_text(F.col("entry.name"), F.col("entry.value"), "$.city.name"),
+        "power": _number("power", DOUBLE),
     }
-    entries = _unnest(snapshots, SNAPSHOT_BODY, required="timestamp", name="timestamp_ms")
-    return entries.withColumns(fields).drop("entry")
+    documents = _parse(snapshots, SNAPSHOT_BODY, required="timestamp", name="timestamp_ms")
+    return _unnest(documents, names.alias("name")).withColumns(fields).drop("entry")
 
 
 def history_entries(responses: DataFrame) -> DataFrame:
     """The points of the histories, each with its document's ``city_id``."""
     histories = responses.where(F.col("url_path").startswith(f"/api/{BY_CITY}/"))
     fields = {
-        "timewindow": calendar_time(_entry("timestamp", LONG)),
-        "power": _entry("power", DOUBLE),
+        "timewindow": calendar_time(_number("timestamp", LONG)),
+        "power": _number("power", DOUBLE),
     }
-    entries = _unnest(histories, HISTORY_BODY, required="city.cityId", name="city_id")
-    return entries.withColumns(fields).drop("entry")
+    documents = _parse(histories, HISTORY_BODY, required="city.cityId", name="city_id")
+    return _unnest(documents).withColumns(fields).drop("entry")
 
 
 def unreadable_responses(entries: DataFrame) -> DataFrame:
@@ -48,20 +53,26 @@ def unreadable_responses(entries: DataFrame) -> DataFrame:
     )
 
 
-def _unnest(responses: DataFrame, schema: StructType, required: str, name: str) -> DataFrame:
-    subject, entries = F.col(f"document.{required}"), F.col("document.power")
-    readable = subject.isNotNull() & entries.isNotNull()
+def _parse(responses: DataFrame, schema: StructType, required: str, name: str) -> DataFrame:
+    """Add the ``document``, its ``required`` field as ``name``, and whether it is ``readable``."""
+    subject = F.col(f"document.{required}")
+    readable = subject.isNotNull() & F.col("document.power").isNotNull()
     parsed = with_json_object(spread(responses, "response_id"), "document", F.col("body"), schema)
-    return parsed.select(
-        "response_id",
-        "session_id",
-        "received_at",
-        readable.alias("readable"),
-        F.when(~readable, F.col("body")).alias("body"),
-        subject.alias(name),
-        F.posexplode_outer(F.when(readable, entries)).alias("position", "entry"),
-    ).withColumn("position", F.col("position") + 1)
-
-
-def _entry(path: str, kind: DataType) -> Column:
-    return typed_field(F.col("entry"), f"$.{path}", kind)
+    return parsed.withColumns({name: subject, "readable": readable}).drop("url_path")
+
+
+def _unnest(documents: DataFrame, *beside: Column) -> DataFrame:
+    """One ``entry`` per array element: its ``value``, and the elements of the arrays ``beside``."""
+    readable = F.col("readable")
+    entries = F.arrays_zip(F.col("document.power").alias("value"), *beside)
+    return (
+        documents.withColumn("entries", F.when(readable, entries))
+        .withColumn("body", F.when(~readable, F.col("body")))
+        .select("*", F.posexplode_outer("entries").alias("position", "entry"))
+        .withColumn("position", F.col("position") + 1)
+        .drop("document", "entries")
+    )
+
+
+def _number(path: str, kind: DataType) -> Column:
+    return number_field(F.col("entry.value"), f"$.{path}", kind)

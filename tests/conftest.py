@@ -6,6 +6,15 @@ from gridtide.session import build_session
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
+JVM_OPTIONS = [
+    # What a JVM gets on a machine without a locale, so that any reliance on the charset shows.
+    "-Dfile.encoding=US-ASCII",
+    # Many tiny jobs finish sooner without the optimising compiler.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+]
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -14,10 +23,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Many tiny jobs finish sooner without the optimising compiler.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-            ),
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.sql.ui.explainMode": "simple",

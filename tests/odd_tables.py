@@ -12,6 +12,7 @@ from tests.support import at, millis
 
 HOT_CITY = 7
 NAMES = ["Altheim", "", " padded ", 'Süd, "Ost"', "a\\b", "Süd", "町😀", "two\nlines", None]
+NAMES += ["29 Palms", "true", '{"a":1}']
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -3.5]
 
 ODD_LINES = [
@@ -66,6 +67,8 @@ ODD_PAYLOADS = [
     b'{"id":1,"powerConsumptionDiff":[1]}',
     b'{"extra":{"id":2},"name":5,"lat":"NaN","lon":[1],"area":{},"id":1,"powerConsumptionDiff":2}',
     b'{"id":1,"name":{"a":1},"population":2147483648,"lat":true,"powerConsumptionDiff":25E-1}',
+    b'{"id":1,"name":1e999,"powerConsumptionDiff":1}',
+    b'{"id":1,"name":false,"powerConsumptionDiff":1}',
     b'\n{ "powerConsumptionDiff" : -1 , "name" : "S\\u00fcd" , "\\u0069d" : 2 , "lat" : 5e1 }\n',
 ]
 
