@@ -31,9 +31,9 @@ def join_lookup(
     if not hot_keys:
         return facts.join(lookup, list(keys), how)
 
-    # Dealing by position also splits exact copies. Spark redoes the whole stage if part is lost.
+    # A row's input partition is a salt that splits exact copies too, and is the same on a retry.
     hot, salts = key.isin(hot_keys), share_count(facts)
-    dealt = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(salts))
+    dealt = F.pmod(F.spark_partition_id(), F.lit(salts))
     copies = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
     return (
         facts.withColumn("_salt", F.when(hot, dealt).otherwise(0))

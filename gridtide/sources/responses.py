@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from gridtide.functions.clock import calendar_time
 from gridtide.functions.strict_json import number_field, only_text, with_json_object
 from gridtide.operators.sizing import spread
-from gridtide.schemas import ATTRIBUTE_TYPES, DOUBLE, LONG, STRING, VARIANT, record
+from gridtide.schemas import DOUBLE, INT, LONG, STRING, VARIANT, record
 from gridtide.sources.requests import BY_CITY, RECENT
 
 SNAPSHOT_BODY = record(timestamp=LONG, power=ArrayType(VARIANT))
@@ -27,8 +27,11 @@ def snapshot_entries(responses: DataFrame) -> DataFrame:
     names = F.transform(texts, lambda text: F.from_json(text, _NAMED_ENTRY)["city"]["name"])
     fields = {
         "city_id": _number("city.cityId", LONG),
-        **{name: _number(f"city.{name}", kind) for name, kind in ATTRIBUTE_TYPES.items()},
         "name": only_text(F.col("entry.name"), F.col("entry.value"), "$.city.name"),
+        "lat": _number("city.lat", DOUBLE),
+        "lon": _number("city.lon", DOUBLE),
+        "population": _number("city.population", INT),
+        "area": _number("city.area", DOUBLE),
         "power": _number("power", DOUBLE),
     }
     documents = _parse(snapshots, SNAPSHOT_BODY, required="timestamp", name="timestamp_ms")

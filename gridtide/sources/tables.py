@@ -19,6 +19,9 @@ TABLE_SCHEMAS = {
 
 _BATCH_BYTES_PER_CORE = 128 * 2**20
 
+# By default Spark skips files that are a week older than the newest, such as a restored backup.
+_STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """The location of a table, which may be one file or a folder of files."""
@@ -47,7 +50,7 @@ def stream_files(
 
     A backlog is taken in batches sized to the cluster, unless ``files_per_batch`` says otherwise.
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).options(**_STREAM_OPTIONS)
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

@@ -3,6 +3,7 @@
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
+from concurrent.futures import Future
 from contextlib import contextmanager, nullcontext
 from typing import Self
 
@@ -28,9 +29,13 @@ _ANY_NUMBER = 2**31 - 1
 class StreamJob(ABC):
     """A streaming query together with the folder that holds its tables and its checkpoint.
 
-    Every write is labelled with its batch, so a batch that Spark replays after a failure only does
-    the writes that are missing. Batch numbers belong to a checkpoint, which is why the checkpoint
-    lives beside the tables and must stay with them.
+    Every write is labelled with its query and batch, so a batch that Spark replays after a failure
+    only does the writes that are missing. Without its checkpoint a job would read all input again,
+    which is why the checkpoint lives beside the tables.
+
+    Attributes:
+        output_mode: The streaming output mode of :meth:`transform`.
+        keeps_state: Whether :meth:`transform` uses Spark's state store.
     """
 
     output_mode = "append"
@@ -56,17 +61,20 @@ class StreamJob(ABC):
         trigger = {"availableNow": True}
         if every_seconds:
             trigger = {"processingTime": f"{every_seconds} seconds"}
+        query_id = Future()
         writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self._on_batch)
+            .foreachBatch(lambda rows, number: self._on_batch(rows, query_id.result(), number))
         )
         defaults = _STATE_DEFAULTS | local_defaults(self.spark)
         settings = {key: self.spark.conf.get(key, value) for key, value in defaults.items()}
         with overridden(self.spark, settings):
-            return writer.start()
+            query = writer.start()
+        query_id.set_result(query.id)
+        return query
 
     def catch_up(self, *streams: DataFrame) -> Self:
         """Process all input that is present now, and wait for it."""
@@ -82,11 +90,11 @@ class StreamJob(ABC):
         """A table inside the job's folder."""
         return Table(self.spark, f"{self.folder}/{name}", schema, **layout)
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def _on_batch(self, batch: DataFrame, query_id: str, number: int) -> None:
         self._between_batches.clear()
         try:
             with _read_through(batch) if self.keeps_state else nullcontext(batch) as rows:
-                self.write_batch(rows, f"batch-{batch_id}")
+                self.write_batch(rows, f"{query_id[:8]}-{number}")
         finally:
             self._between_batches.set()
 

@@ -67,7 +67,7 @@ class ClosedWindowStream(StreamJob):
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         """Write the windows that have just closed."""
-        self.store.write_windows(batch, f"{self.name}-{label}")
+        self.store.write_windows(batch, label)
 
 
 class LiveStream(ClosedWindowStream):

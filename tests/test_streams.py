@@ -7,11 +7,14 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gridtide import schemas
 from gridtide.files import OwnFolder
+from gridtide.jobs.producer import ReadingsProducer
 from gridtide.operators.sliding import SlidingWindow
 from gridtide.plans import streams_sql
 from gridtide.serving.lookups import StoreReader
 from gridtide.sources.tables import read_table, stream_table
+from gridtide.sources.topics import FolderTopic
 from gridtide.storage.store import PowerStore
 from gridtide.streaming.activity import ActivitySessions, SilenceAlerts
 from gridtide.streaming.commits import CommittedWindows
@@ -21,9 +24,9 @@ from gridtide.streaming.leaders import MinuteLeaders
 from gridtide.streaming.live import ClosedWindowStream, LiveStream
 from gridtide.streaming.power import PowerStream
 from gridtide.streaming.readings import CityTotals, EnrichedReadings, FirstDeliveries
-from tests.example import MESSAGES, WINDOWS, message
+from tests.example import CITIES, MESSAGES, READINGS, WINDOWS, message
 from tests.odd_tables import odd_tables
-from tests.support import add_file, assert_matches_sql, at, millis, tuples
+from tests.support import add_file, assert_matches_sql, at, frame, millis, tuples
 
 BATCHES = 3
 
@@ -160,6 +163,14 @@ def test_the_pointer_waits_for_both_layouts_and_for_valid_input(spark, feed, out
     assert tuples(store.pointer.read()) == [(at(16),), (at(55),)]
 
 
+def test_two_producers_do_not_mistake_each_others_batches_for_replays(spark, feed, output):
+    topic, cities = FolderTopic(f"{output}/topic"), frame(spark, CITIES, schemas.CITIES)
+    readings = feed("meter_readings", READINGS)
+    for producer in ("one", "other", "one"):
+        ReadingsProducer(cities, topic, f"{output}/{producer}").catch_up(readings)
+    assert topic.read(spark).count() == 2 * len(READINGS)
+
+
 def test_length_and_slide_are_parameters(spark, feed, output):
     job = PowerStream(PowerStore(spark, output), SlidingWindow(20, 10))
     job.catch_up(feed("topic_messages", [message(1, 9.9, 1, 1.0), message(2, 10, 1, 2.0)]))
