@@ -100,7 +100,7 @@ def _with_expectations(observed: DataFrame, cities: DataFrame) -> DataFrame:
         )
     )
     every_minute = F.explode(F.sequence(F.lit(1), F.lit(feed.count()).cast("long")))
-    shares = spread(_traffic_shares(observed, cities), "city_id").withColumn("minute", every_minute)
+    shares = spread(_traffic_shares(observed, cities)).withColumn("minute", every_minute)
     grid = shares.join(feed, "minute").join(observed, ["city_id", "minute_start"], "left").fillna(0)
 
     heard = F.when(F.col("deliveries") > 0, F.col("traffic_so_far")).otherwise(0)

@@ -35,9 +35,9 @@ def share_sample(rows: DataFrame) -> DataFrame:
     return rows.sample(fraction=wanted / max(rows.count(), wanted), seed=0)
 
 
-def spread(rows: DataFrame, *unique: str) -> DataFrame:
-    """Give every core part of a small input ahead of costly work. Large inputs pass as is."""
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core part of a small input ahead of costly work. Large inputs pass as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or estimated_bytes(rows) > cores * _SMALL_INPUT_BYTES_PER_CORE:
         return rows
-    return rows.repartition(cores, *unique)
+    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows

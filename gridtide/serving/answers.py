@@ -52,7 +52,7 @@ def history_answers(rows: DataFrame, asked: DataFrame) -> DataFrame:
         )
     )
     points = F.coalesce("points", F.array())
-    return join_lookup(spread(asked, *asked.columns), histories, ["city_id"]).withColumn(
+    return join_lookup(spread(asked), histories, ["city_id"]).withColumn(
         "points", F.slice(points, 1, F.least("row_limit", F.size(points)))
     )
 

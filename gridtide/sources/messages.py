@@ -62,7 +62,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     }
     accepted = F.col("status") == "ok"
     return (
-        with_json_object(spread(messages, "msg_offset"), "payload", text, PAYLOAD)
+        with_json_object(spread(messages), "payload", text, PAYLOAD)
         .withColumn("status", status)
         .withColumns({name: F.when(accepted, value) for name, value in reading.items()})
         .drop("payload")

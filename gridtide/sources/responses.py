@@ -60,7 +60,7 @@ def _parse(responses: DataFrame, schema: StructType, required: str, name: str) -
     """Add the ``document``, its ``required`` field as ``name``, and whether it is ``readable``."""
     subject = F.col(f"document.{required}")
     readable = subject.isNotNull() & F.col("document.power").isNotNull()
-    parsed = with_json_object(spread(responses, "response_id"), "document", F.col("body"), schema)
+    parsed = with_json_object(spread(responses), "document", F.col("body"), schema)
     return parsed.withColumns({name: subject, "readable": readable}).drop("url_path")
 
 

@@ -18,10 +18,14 @@ from gridtide.files import OwnFolder, list_names, make_folder, write_files
 from gridtide.functions.clock import MICROS_PER_SECOND
 from gridtide.operators.versions import latest_by_key
 from gridtide.schemas import BOOLEAN, LONG, STRING, record
+from gridtide.session import overridden
 
 _LABEL = "[a-z0-9-]*"
 _COMMIT_FOLDER = re.compile(rf"commit=(\d+)_(append|replace)_({_LABEL})(?:_(-?\d+)_(-?\d+))?")
 
+# Spark sizes tasks by their shuffled bytes, which understate the work of rows yet to be expanded.
+_EXPANSION_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
+
 
 class Span(NamedTuple):
     """A stretch of time in epoch microseconds, both ends included."""
@@ -111,7 +115,8 @@ class Table:
         Each compact row has the keys of one of the neighbouring rows that it stands for.
         """
         rows = expand(self._clustered(compact)).select(self.schema.names)
-        return self._commit(rows, "append", label)
+        with overridden(rows.sparkSession, _EXPANSION_SETTINGS):
+            return self._commit(rows, "append", label)
 
     def replace(self, rows: DataFrame, label: str = "") -> Commit:
         """Make ``rows`` the whole content. Earlier commits stay on disk but are no longer read."""
