@@ -81,15 +81,15 @@ class PowerStore:
         return Span() if moment is None else retained_span(moment, ttl_seconds)
 
     def snapshot(self, window_micros: int) -> DataFrame:
-        """All cities of exactly one window, read from the one partition that can hold it."""
+        """All cities of exactly one window, without opening other hours."""
         hour = window_micros // (HOUR * MICROS_PER_SECOND)
-        return self.by_time.read(Span(window_micros, window_micros), F.col("window_hour") == hour)
+        return self.by_time.read(Span(window_micros, window_micros), window_hour=hour)
 
     def series(self, city_id: int, span: Span | None = None) -> DataFrame:
-        """The windows of one city, read from the one bucket that can hold it."""
+        """The windows of one city, without opening other buckets."""
         city = F.lit(city_id).cast("long")
-        in_bucket = F.col("city_bucket") == _city_bucket(city)
-        return self.by_city.read(span, in_bucket & (F.col("city_id") == city))
+        bucket = self.by_city.read(span, city_bucket=_city_bucket(city))
+        return bucket.where(F.col("city_id") == city)
 
     def all_series(self) -> DataFrame:
         """The by-city rows, all rows of a city showing the attributes of its newest window."""

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from gridtide.files import OwnFolder, list_names, make_folder, write_files
 from gridtide.functions.clock import MICROS_PER_SECOND
+from gridtide.operators.sizing import estimated_bytes
 from gridtide.operators.versions import latest_by_key
 from gridtide.schemas import BOOLEAN, LONG, STRING, record
 from gridtide.session import overridden
@@ -26,6 +27,12 @@ _COMMIT_FOLDER = re.compile(rf"commit=(\d+)_(append|replace)_({_LABEL})(?:_(-?\d
 # Spark sizes tasks by their shuffled bytes, which understate the work of rows yet to be expanded.
 _EXPANSION_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
 
+# A commit this small is one file in a catch-all partition, not one tiny file per partition.
+_SMALL_COMMIT_BYTES = 256 * 2**10
+_ANY_PARTITION = -1
+
+Expansion = Callable[[DataFrame], DataFrame]
+
 
 class Span(NamedTuple):
     """A stretch of time in epoch microseconds, both ends included."""
@@ -105,22 +112,23 @@ class Table:
             gone = removing.select(self.schema.names).join(rows, list(self.keys), "left_anti")
             gone = gone.withColumn("deleted", F.lit(True))
             rows = rows.unionByName(gone, allowMissingColumns=True)
-        return self._commit(self._clustered(rows), "append", label)
+        return self._commit(rows, "append", label)
 
     def append_expanded(
-        self, compact: DataFrame, expand: Callable[[DataFrame], DataFrame], label: str = ""
+        self, compact: DataFrame, expand: Expansion, label: str = ""
     ) -> Commit | None:
         """Upsert ``expand(compact)``, shuffling only the compact rows.
 
         Each compact row has the keys of one of the neighbouring rows that it stands for.
         """
-        rows = expand(self._clustered(compact)).select(self.schema.names)
-        with overridden(rows.sparkSession, _EXPANSION_SETTINGS):
-            return self._commit(rows, "append", label)
+        with overridden(compact.sparkSession, _EXPANSION_SETTINGS):
+            return self._commit(
+                compact, "append", label, lambda rows: expand(rows).select(self.schema.names)
+            )
 
     def replace(self, rows: DataFrame, label: str = "") -> Commit:
         """Make ``rows`` the whole content. Earlier commits stay on disk but are no longer read."""
-        return self._commit(self._clustered(rows.select(self.schema.names)), "replace", label)
+        return self._commit(rows.select(self.schema.names), "replace", label)
 
     def commits(self, span: Span | None = None) -> list[Commit]:
         """The commits that make up the table, oldest first; with a span, those that meet it."""
@@ -131,17 +139,17 @@ class Table:
             return current
         return [commit for commit in current if commit.span and commit.span.meets(span)]
 
-    def read(self, span: Span | None = None, where: Column | None = None) -> DataFrame:
+    def read(self, span: Span | None = None, **partition: Column | int) -> DataFrame:
         """The current rows, each key once. Later writes do not change the returned frame.
 
-        ``where`` may test keys and partitions, and is applied while the files are read.
+        Naming a ``partition`` skips the folders of all others, though not all of their rows.
         """
         commits = self.commits(span)
         rows = self.scan(commits)
         if span is not None:
             rows = rows.where(span.holds(self.time))
-        if where is not None:
-            rows = rows.where(where)
+        for name, value in partition.items():
+            rows = rows.where(F.col(name).isin(value, _ANY_PARTITION))
         if self.keys:
             rows = self._newest_versions(rows, commits).where(F.col("deleted").isNull())
         return rows.select(self.schema.names)
@@ -188,7 +196,9 @@ class Table:
         newest = latest_by_key(rows.where(contested), self.keys, "commit")
         return rows.where(~contested).unionByName(newest)
 
-    def _commit(self, rows: DataFrame, mode: str, label: str) -> Commit | None:
+    def _commit(
+        self, rows: DataFrame, mode: str, label: str, expand: Expansion | None = None
+    ) -> Commit | None:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"A label has only lower-case letters, digits and dashes: {label!r}")
         earlier = self._all_commits()
@@ -196,7 +206,7 @@ class Table:
             if label and commit.label == label:
                 return commit
         staging = OwnFolder.create(self.spark, self.path, "_staging")
-        count, span = self._write_files(rows, staging.path)
+        count, span = self._write_files(self._arranged(rows, expand), staging.path)
         if count == 0 and mode == "append":
             staging.remove()
             return None
@@ -205,11 +215,19 @@ class Table:
         self._written[commit] = staging
         return commit
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Give each task one range of the table's order. The keys split overfull ranges."""
-        if not self.order:
-            return rows
-        return rows.repartitionByRange(*self.partitions.values(), *self.order, *self.keys)
+    def _arranged(self, rows: DataFrame, expand: Expansion | None) -> DataFrame:
+        """Give each task one sorted range of the table's order. The keys split overfull ranges."""
+        partitions = dict(self.partitions)
+        if self.order and estimated_bytes(rows) <= _SMALL_COMMIT_BYTES:
+            partitions = dict.fromkeys(partitions, F.lit(_ANY_PARTITION))
+            rows = rows.coalesce(1)
+        elif self.order:
+            rows = rows.repartitionByRange(*partitions.values(), *self.order, *self.keys)
+        if expand:
+            rows = expand(rows)
+        if self.order:
+            rows = rows.sortWithinPartitions(*self.order)
+        return rows.withColumns(partitions)
 
     def _write_files(self, rows: DataFrame, folder: str) -> tuple[int, Span | None]:
         seen = Observation()
@@ -220,10 +238,7 @@ class Table:
             F.min(micros).alias("first"),
             F.max(micros).alias("last"),
         )
-        if self.order:
-            rows = rows.sortWithinPartitions(*self.order)
-        partitions = dict(self.partitions)
-        write_files(rows.withColumns(partitions), folder, self.file_format, list(partitions))
+        write_files(rows, folder, self.file_format, list(self.partitions))
         found = seen.get
         span = None if found["first"] is None else Span(found["first"], found["last"])
         return found["count"], span

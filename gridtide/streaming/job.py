@@ -23,6 +23,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _ANY_NUMBER = 2**31 - 1
 
 
@@ -93,16 +94,17 @@ class StreamJob(ABC):
     def _on_batch(self, batch: DataFrame, query_id: str, number: int) -> None:
         self._between_batches.clear()
         try:
-            with _read_through(batch) if self.keeps_state else nullcontext(batch) as rows:
+            with self._read_through(batch) if self.keeps_state else nullcontext(batch) as rows:
                 self.write_batch(rows, f"{query_id[:8]}-{number}")
         finally:
             self._between_batches.set()
 
-
-@contextmanager
-def _read_through(batch: DataFrame) -> Iterator[DataFrame]:
-    """Run a stateful batch exactly once and to its end, which is when Spark saves its state."""
-    # Coalescing to no fewer partitions only forgets a sort order that Spark fails to cache.
-    with cached(batch.coalesce(_ANY_NUMBER)) as rows:
-        rows.count()
-        yield rows
+    @contextmanager
+    def _read_through(self, batch: DataFrame) -> Iterator[DataFrame]:
+        """Run a stateful batch once and to its end, which is when Spark saves its state."""
+        # Coalescing to no fewer partitions only forgets a sort order that Spark fails to cache.
+        with cached(batch.coalesce(_ANY_NUMBER)) as rows:
+            rows.write.format("noop").mode("append").save()
+            # State rules out adaptive execution, but the writes that follow need it to size files.
+            with overridden(rows.sparkSession, {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)}):
+                yield rows

@@ -4,6 +4,7 @@ import json
 import os
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -147,13 +148,30 @@ def test_an_empty_store_has_the_timestamp_zero(spark, tmp_path):
     assert document(StoreReader(store).latest_timestamp()) == {"timestamp": 0}
 
 
-def test_lookups_skip_other_commits_partitions_and_row_groups(store):
-    snapshot = store.snapshot(epoch_micros(at(50)))
-    assert all("commit=00000002" in path for path in snapshot.inputFiles())
-    assert "PartitionFilters: [isnotnull(window_hour" in physical_plan(snapshot)
-    series = physical_plan(store.series(2))
-    assert "PartitionFilters: [isnotnull(city_bucket" in series
-    assert "EqualTo(city_id,2)" in series
+def test_a_small_commit_is_one_file_and_lookups_skip_the_other_commits(store):
+    assert len(store.by_city.read().inputFiles()) == len(store.by_city.commits()) == 2
+    (file,) = store.snapshot(epoch_micros(at(50))).inputFiles()
+    assert "commit=00000002" in file
+
+
+def test_a_large_commit_is_partitioned_and_sorted_for_its_lookups(spark, tmp_path):
+    store = PowerStore(spark, str(tmp_path))
+    windows = spark.range(60_000).selectExpr(
+        "timestamp_seconds(id div 10) AS timewindow", "id % 10 AS city_id", "double(id) AS power"
+    )
+    store.write_windows(windows.to(schemas.BY_TIME))
+
+    snapshot, series = store.snapshot(4000 * 10**6), store.series(2)
+    assert (snapshot.count(), series.count()) == (10, 6000)
+    assert "PartitionFilters: [window_hour" in physical_plan(snapshot)
+    assert "PartitionFilters: [city_bucket" in physical_plan(series)
+    assert "EqualTo(city_id,2)" in physical_plan(series)
+    assert len(list(tmp_path.glob("by_time/*/window_hour=*"))) == 2
+    files = list(tmp_path.glob("by_city/*/*/*.parquet"))
+    assert len({file.parent for file in files}) > 2
+    for file in files:
+        rows = pq.ParquetFile(file).read()
+        assert rows == rows.sort_by([("city_id", "ascending"), ("timewindow", "descending")])
 
 
 def test_expiring_compacts_both_layouts_and_keeps_the_pointer(spark, tmp_path):

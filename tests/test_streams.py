@@ -35,6 +35,13 @@ def sums(table):
     return tuples(table.read().select("timewindow", "city_id", "power"))
 
 
+def wait_until(condition):
+    deadline = time.monotonic() + 120
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.05)
+
+
 @pytest.fixture
 def output(tmp_path):
     return f"{tmp_path}/output"
@@ -200,13 +207,16 @@ def test_the_live_job_stamps_on_receipt_and_drains_an_idle_topic(spark, feed, ou
     assert spark.streams.active == []
 
 
-def test_the_live_job_removes_what_has_expired(spark, feed, output):
-    def wait_until(condition):
-        deadline = time.monotonic() + 120
-        while not condition():
-            assert time.monotonic() < deadline
-            time.sleep(0.05)
+def test_the_live_job_finishes_its_open_windows_after_a_restart(spark, feed, output):
+    messages, window = feed("topic_messages", MESSAGES[:1]), SlidingWindow(6, 1)
+    store = PowerStore(spark, output)
+    with LiveStream(store, window).running(messages) as query:
+        wait_until(lambda: query.lastProgress)
+    LiveStream(store, window).run_until_idle(messages)
+    assert [power for _, _, power in sums(store.by_time)] == [10.0] * 6
+
 
+def test_the_live_job_removes_what_has_expired(spark, feed, output):
     store = PowerStore(spark, output)
     tables = (store.by_time, store.by_city, store.pointer)
     job = LiveStream(store, SlidingWindow(1, 1), ttl_seconds=5)
