@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,20 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of one small file, such as a model."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create one small file, which must not exist yet."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
 @dataclass
 class OwnFolder:
     """A folder that this process created. Nothing else is ever renamed or removed."""
