@@ -8,10 +8,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtide.functions.numbers import is_finite
+from gridtide.llm.jaccard_join import similarity_groups
 from gridtide.llm.language_id import fit_language_model, identify_language
+from gridtide.llm.ngram_model import fit_ngram_model, score_texts
+from gridtide.llm.packing import cut_into_pieces, pack_pieces
 from gridtide.llm.piece_codec import PieceCodec
 from gridtide.llm.quality import judge_quality
+from gridtide.llm.substring_dedup import remove_repeats
+from gridtide.llm.toxicity import TOXIC_FROM, fit_toxicity_model, score_toxicity
 from gridtide.llm.url_filter import UrlRule, filter_urls, fit_url_model, labelled_by_rules
+from gridtide.llm.vector_search import build_index, search
 from gridtide.operators.sizing import spread
 from gridtide.sources.tables import table_path
 
@@ -32,6 +39,43 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to be toxic. The labels of a third of them are held out."""
+    held_out = _in_fold(1, of=3)
+    labels = spark.read.parquet(table_path(data_dir, "labels")).where(~held_out)
+    docs = _documents(spark, data_dir)
+    return score_toxicity(docs, fit_toxicity_model(docs, labels)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document lies in sequences of 2,048 tokens, with its checksum."""
+    pieces = cut_into_pieces(_documents(spark, data_dir), vocabulary_path("byte_bpe_50k.json"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, by a Jaccard similarity of 0.9 or more on three-word shingles."""
+    groups = similarity_groups(_documents(spark, data_dir), shingle_words=3, threshold=0.9)
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in 200-byte strings that repeat, and a digest of the rest."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return remove_repeats(_documents(spark, data_dir), window=200).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest language of every document, and whether its margin is too narrow to accept.
 
@@ -64,9 +108,37 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under a trigram model. A seventh of them is held out."""
+    docs = _documents(spark, data_dir).withColumn("held_out", _in_fold(2, of=7))
+    model = fit_ngram_model(docs.where(~F.col("held_out")))
+    return score_texts(docs, model).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_log_prob").alias("base_score"),
+        F.col("log_prob").alias("score"),
+        "perplexity",
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product.
+
+    Components are rounded down to multiples of 1/256 first, so that scores are exact integers.
+    """
+    embeddings = spark.read.parquet(table_path(data_dir, "embeddings"))
+    steps = F.transform("embedding", lambda x: F.when(is_finite(x), F.floor(256 * x.cast("double"))))
+    vectors = embeddings.select("vec_id", steps.alias("vector"))
+    hits = search(build_index(vectors), vectors.where(F.col("vec_id") % 50 == 0), k=5)
+    return hits.drop("vectors_read")
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's SentencePiece ids, and of the text that they decode to."""
-    codec = PieceCodec(spark, _vocabulary("piece_bpe_32k.model"))
+    codec = PieceCodec(spark, vocabulary_path("piece_bpe_32k.model"))
     encoded = _documents(spark, data_dir).select("doc_id", codec.encode("text").alias("ids"))
     return encoded.select(
         "doc_id",
@@ -86,7 +158,7 @@ def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 
 
-def _vocabulary(name: str) -> str:
-    """A folder without a scheme is on this machine, whatever the cluster's default file system."""
+def vocabulary_path(name: str) -> str:
+    """A file in ``TOKENIZER_DIR``. Without a scheme that is a local folder, also on a cluster."""
     folder = os.environ["TOKENIZER_DIR"]
     return f"{folder}/{name}" if "://" in folder else f"file://{os.path.abspath(folder)}/{name}"

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtide.llm.arrays import Ragged, hash_spans, portions
+from gridtide.llm.arrays import Ragged, hash_spans, portions, run_offsets
 from gridtide.llm.workspace import ship_library
 
 PORTION_BYTES = 2 * 2**20
@@ -39,6 +39,21 @@ def portions_of(column: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]
     return portions(length(column).fill_null(0).to_numpy(), limit)
 
 
+def whole_groups(
+    batches: Iterator[pa.RecordBatch], key: str, content: str, limit: int
+) -> Iterator[pa.Table]:
+    """Regroup rows sorted by ``key`` into whole groups, about ``limit`` bytes of ``content`` each."""
+    unfinished = []
+    for batch in filter(len, batches):
+        rows = pa.concat_tables([*unfinished, pa.table(batch)])
+        bounds = run_offsets(rows[key].to_numpy())
+        sizes = np.add.reduceat(pc.binary_length(rows[content]).to_numpy(), bounds[:-1])
+        *finished, last = (rows[bounds[p.start] : bounds[p.stop]] for p in portions(sizes, limit))
+        yield from finished
+        unfinished = [last]
+    yield from unfinished
+
+
 def byte_strings(strings: pa.Array) -> list[bytes]:
     """The values as Python bytes. A null is empty."""
     return strings.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()
