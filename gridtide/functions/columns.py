@@ -1,6 +1,7 @@
 """Small helpers for building column expressions."""
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,11 @@ def evaluated_once(costly: Column) -> Column:
     return F.explode(F.array(costly))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once even where a lambda uses it per element."""
+    return F.transform(F.array(value), body)[0]
+
+
 def constant(value: list, schema: str) -> Column:
     """A nested list as one literal. ``lit`` would make a JVM call for every element."""
     return F.from_json(F.lit(json.dumps(value)), schema)
