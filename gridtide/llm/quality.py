@@ -6,13 +6,14 @@ being good. One failed rule therefore does not lose a document that the others v
 Measuring, voting and judging are built-in expressions, and no text is shuffled.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtide.functions.columns import let
 from gridtide.scratch import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -155,9 +156,9 @@ def measure_texts(docs: DataFrame) -> DataFrame:
             F.transform(words, lambda word: F.xxhash64(word)).alias("hashes"),
             F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)).alias("lines"),
         )
-        return _let(parts, lambda part: measures(words, part["hashes"], part["lines"]))
+        return let(parts, lambda part: measures(words, part["hashes"], part["lines"]))
 
-    record = _let(F.regexp_extract_all(text, F.lit(_WORD), 0), of_words)
+    record = let(F.regexp_extract_all(text, F.lit(_WORD), 0), of_words)
     names = docs.select(record).schema[0].dataType.names
     # A generator evaluates the record once, however many of its fields are used later.
     others = (F.col(f"`{name.replace('`', '``')}`") for name in docs.drop(*names).columns)
@@ -182,18 +183,13 @@ def _words_in_repeats(hashes: Column) -> Column:
 
     def in_repeats(windows: Column) -> Column:
         entries = F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("start")))
-        starts = _let(F.sort_array(entries), with_equal_neighbour)
+        starts = let(F.sort_array(entries), with_equal_neighbour)
         all_distinct = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_distinct, 0).otherwise(_let(starts, covered))
+        return F.when(all_distinct, 0).otherwise(let(starts, covered))
 
     firsts = F.sequence(F.lit(1), F.size(hashes) - _REPEAT_WINDOW + 1)
     windows = F.transform(firsts, lambda first: F.xxhash64(F.slice(hashes, first, _REPEAT_WINDOW)))
-    return F.when(F.size(hashes) <= _REPEAT_WINDOW, 0).otherwise(_let(windows, in_repeats))
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once even where a lambda uses it per element."""
-    return F.transform(F.array(value), body)[0]
+    return F.when(F.size(hashes) <= _REPEAT_WINDOW, 0).otherwise(let(windows, in_repeats))
 
 
 def _logit(probability):

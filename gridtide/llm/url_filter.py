@@ -3,7 +3,6 @@
 Everything that touches the URL table is a built-in expression in its scan; nothing is shuffled.
 """
 
-import json
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,6 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtide.functions.columns import constant, let
+
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _GRAM_LENGTHS = (3, 4, 5)
 _TRAINING_STEPS = 150
@@ -34,16 +35,12 @@ class UrlModel:
     bias: float
 
     def block_probability(self, host: Column, path: Column) -> Column:
-        weights = F.from_json(F.lit(json.dumps(self.weights.round(4).tolist())), "array<double>")
-        evidence = F.aggregate(
-            _buckets(host, path, len(self.weights)),
-            F.struct(F.lit(0.0).alias("sum"), F.lit(0).alias("count")),
-            lambda seen, bucket: F.struct(
-                (seen["sum"] + weights[bucket]).alias("sum"), (seen["count"] + 1).alias("count")
-            ),
-            lambda seen: seen["sum"] / F.sqrt(F.greatest(seen["count"], F.lit(1))),
-        )
-        return 1 / (1 + F.exp(-evidence - self.bias))
+        def evidence(weights: Column) -> Column:
+            found = F.transform(_buckets(host, path, len(self.weights)), lambda at: weights[at])
+            return let(found, _scaled_sum)
+
+        weights = constant(self.weights.round(4).tolist(), "array<double>")
+        return 1 / (1 + F.exp(-let(weights, evidence) - self.bias))
 
 
 def filter_urls(
@@ -114,6 +111,11 @@ def fit_url_model(
     return UrlModel(parameters[:-1], float(parameters[-1]))
 
 
+def _scaled_sum(weights: Column) -> Column:
+    total = F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
+    return total / F.sqrt(F.greatest(F.size(weights), F.lit(1)))
+
+
 def _parts(url: Column) -> dict[str, Column]:
     host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, n) for n in (1, 2))
     return {"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path}
