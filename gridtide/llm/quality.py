@@ -55,10 +55,13 @@ def default_rules() -> dict[str, Column]:
     sentences, stutters = per_word("n_sentence_breaks"), per_word("n_stutters")
     # Vocabulary grows more slowly than a text does (Heaps' law).
     variety = F.try_divide("n_distinct_words", F.pow("n_words", 0.8))
+    # Stuttered prose keeps the proportions of prose, so no rule vouches for it.
+    fluent = stutters < 0.1
+    unbroken = (sentences == 0) & (F.col("n_words") > 80)
     return {
-        "plain_words": vote(good=(plain > 0.8) & (stutters < 0.1), bad=plain < 0.6),
-        "sentences": vote(good=sentences > 0.02, bad=(sentences == 0) & (F.col("n_words") > 80)),
-        "function_words": vote(good=short.between(0.15, 0.7) & (stutters < 0.1), bad=short < 0.08),
+        "plain_words": vote(good=fluent & (plain > 0.8), bad=plain < 0.6),
+        "sentences": vote(good=fluent & (sentences > 0.02), bad=unbroken),
+        "function_words": vote(good=fluent & short.between(0.15, 0.7), bad=short < 0.08),
         "symbols": vote(bad=per_word("n_symbols") > 0.1),
         "shouting": vote(bad=per_word("n_capital_runs") > 0.3),
         "exclamations": vote(bad=per_word("n_exclamations") > 0.3),
