@@ -38,10 +38,12 @@ _SHARD_BYTES = 2**19
 
 
 def remove_repeats(
-    docs: DataFrame, window: int = 200, max_anchor_bytes: int = 8 * 2**20
+    docs: DataFrame, window: int = 200, as_text: bool = False, max_anchor_bytes: int = 8 * 2**20
 ) -> DataFrame:
     """Add ``spans``, the maximal runs of repeated bytes in each ``text``, and the ``kept`` bytes.
 
+    With ``as_text``, ``kept`` is a string, without the remains of characters that a span has cut.
+
     A byte goes if it lies in a string of ``window`` UTF-8 bytes that also starts anywhere else, in
     any document or the same one. All occurrences go, so repeated rows lose their whole text unless
     it is shorter than a window. A span runs from ``start`` to before ``end``. A null text is empty,
@@ -63,21 +65,18 @@ def remove_repeats(
         by_text = spans.groupBy(F.col("key").alias(key))
         spans = work.result(by_text.agg(F.collect_set(F.struct("start", "end")).alias(found)))
 
-    @F.arrow_udf("struct<spans: array<struct<start: long, end: long>>, kept: binary>")
+    kind = "string" if as_text else "binary"
+
+    @F.arrow_udf(f"struct<spans: array<struct<start: long, end: long>>, kept: {kind}>")
     def cut_out(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for contents, lists in batches:
             for rows in portions_of(contents):
-                yield _without_spans(Ragged.of_bytes(contents[rows]), lists[rows])
+                yield _without_spans(Ragged.of_bytes(contents[rows]), lists[rows], as_text)
 
     joined = docs.withColumn(key, _digest(content)).join(spans, key, "left")
     return with_fields(joined, cut_out(content, found)).drop(key, found)
 
 
-def as_text(kept: Column) -> Column:
-    """Kept bytes as text. What is left of a character at the edge of a span becomes U+FFFD."""
-    return F.make_valid_utf8(kept.cast("string"))
-
-
 class _RepeatFinder:
     """Finds repeats in tables of ``key``, ``bytes`` and ``copies``, the times that a row counts."""
 
@@ -228,12 +227,13 @@ def _sort_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
         yield from pa.table({"key": shard["key"].take(owners), **spans}).to_batches()
 
 
-def _without_spans(texts: Ragged, spans: pa.Array) -> pa.StructArray:
+def _without_spans(texts: Ragged, spans: pa.Array, as_text: bool) -> pa.StructArray:
     """Merge the spans of each text where they touch or overlap, and take them out of it."""
     owners = np.repeat(np.arange(len(spans)), pc.list_value_length(spans).fill_null(0))
     # One unused position after each text keeps the spans of neighbouring texts apart.
     origins = texts.offsets + np.arange(len(texts.offsets))
-    starts, ends = (np.sort(origins[owners] + side.to_numpy()) for side in spans.flatten().flatten())
+    sides = spans.flatten().flatten()
+    starts, ends = (np.sort(origins[owners] + side.to_numpy()) for side in sides)
     apart = np.ones(len(starts) + 1, bool)
     apart[1:-1] = starts[1:] > ends[:-1]
     owners = owners[apart[:-1]]
@@ -241,8 +241,21 @@ def _without_spans(texts: Ragged, spans: pa.Array) -> pa.StructArray:
 
     kept = np.ones(len(texts.values), bool)
     kept[ranges(texts.offsets[owners] + starts, ends - starts)] = False
+    if as_text:
+        kept = _whole_characters(texts.values, kept)
+    gone_before = np.searchsorted(np.flatnonzero(~kept), texts.offsets)
+    rest = Ragged(texts.values[kept], texts.offsets - gone_before).to_binary()
     firsts = np.searchsorted(owners, np.arange(len(texts.offsets)))
     return struct_of(
         spans=Ragged(struct_of(start=starts, end=ends), firsts).to_lists(),
-        kept=Ragged(texts.values[kept], texts.offsets - offsets_of(ends - starts)[firsts]).to_binary(),
+        kept=rest.view(pa.string()) if as_text else rest,
     )
+
+
+def _whole_characters(data: np.ndarray, kept: np.ndarray) -> np.ndarray:
+    """Narrow a mask to the UTF-8 characters, of up to four bytes, that it keeps entirely."""
+    continues = data[1:] & 0xC0 == 0x80
+    for _ in range(3):
+        torn = np.flatnonzero(continues & (kept[1:] != kept[:-1]))
+        kept[torn] = kept[torn + 1] = False
+    return kept

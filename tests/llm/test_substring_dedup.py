@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gridtide.llm.substring_dedup import as_text, remove_repeats
+from gridtide.llm.substring_dedup import remove_repeats
 from gridtide.llm.suffix_array import COVER, PERIOD, SuffixSorter
 from tests.llm.corpus import ODD_TEXTS, in_order, prose, table
 
@@ -82,10 +82,10 @@ def test_a_passage_in_most_documents_is_split_by_longer_anchors(spark):
 
 
 def test_other_columns_stay_and_clashing_ones_are_replaced(spark):
-    docs = table(spark, [(1, "é12345678"), (2, "ũ12345678")])
+    docs = table(spark, [(1, "ßé12345678😀"), (2, "ßũ12345678😁")])
     docs = docs.withColumns(dict.fromkeys(["key", "bytes", "spans", "kept"], F.lit("mine")))
-    result = remove_repeats(docs, 8).select("key", "bytes", as_text(F.col("kept")))
-    assert in_order(result.collect()) == [("mine", "mine", "�")] * 2
+    result = remove_repeats(docs, 8, as_text=True).select("key", "bytes", "kept")
+    assert in_order(result.collect()) == [("mine", "mine", "ß")] * 2
 
 
 def test_an_empty_table_and_a_window_too_short(spark):
