@@ -1,12 +1,14 @@
 """Standard JSON, in and out. Parsing tells a broken document from one with a mistyped field."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from gridtide.functions.columns import evaluated_once
 from gridtide.functions.numbers import finite_or_null
-from gridtide.schemas import ATTRIBUTE_TYPES, BOOLEAN, DOUBLE, STRING, record
+from gridtide.schemas import ATTRIBUTE_TYPES, DOUBLE, STRING, record
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -14,47 +16,48 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "flawed",
 }
 
+# How the text of a value that is not a string can begin, plain or escaped. Spark spells a number
+# beyond the range of doubles in quotes.
+_OPENERS = r"[-0-9\[{tf]"
+_ESCAPED_OPENERS = r'\\"|\\u00(?i:22|2d|3[0-9]|5b|7b|74|66)'
+
 
 def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
     """Add the column ``name``: ``text`` parsed, or null unless it is one whole UTF-8 JSON object.
 
     Missing and mistyped fields are null, with two exceptions. A STRING field accepts any value, so
     pass it through :func:`only_text`. One mistyped element spoils its array, so declare elements
-    as VARIANT and read them with :func:`number_field`.
+    as STRING, pass them through :func:`only_objects`, and parse each by itself.
     """
     # Spark stops at the end of the first value. Inside an envelope, trailing text is an error.
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    typed = F.from_json(
-        envelope, record(values=ArrayType(schema), closed=BOOLEAN, flawed=STRING), _STANDARD_JSON
-    )
-    # Bad types and bad syntax are both flagged. Only flagged rows pay for a second, untyped parse.
-    untyped = F.from_json(envelope, record(closed=BOOLEAN, flawed=STRING), _STANDARD_JSON)
+    envelope = F.concat(F.lit('{"values":['), text, F.lit("]}"))
+    typed = parse_json(envelope, record(values=ArrayType(schema), flawed=STRING))
     parsed = F.col(name)
-    whole = (
-        parsed["closed"]
-        & (F.size(parsed["values"]) == 1)
-        & F.is_valid_utf8(text)
-        & (parsed["flawed"].isNull() | untyped["flawed"].isNull())
-    )
+    # Bad types are flagged like bad syntax, and a bracket could have closed the envelope early.
+    # Only such texts pay for a second parse.
+    beyond_doubt = parsed["flawed"].isNull() & ~text.contains("]")
+    whole = (F.size(parsed["values"]) == 1) & F.is_valid_utf8(text)
+    whole &= beyond_doubt | _is_one_value(text)
     rows = rows.withColumn(name, evaluated_once(typed))
     return rows.withColumn(name, evaluated_once(F.when(whole, F.get(parsed["values"], 0))))
 
 
-def number_field(variant: Column, path: str, kind: DataType) -> Column:
-    """The number at a JSON path if it fits ``kind``; ``"7"`` and ``true`` are not numbers."""
-    accepted = ["BIGINT", "DECIMAL", "DOUBLE"] if kind == DOUBLE else ["BIGINT"]
-    number = F.try_variant_get(variant, path, kind.simpleString())
-    return F.when(_type_at(variant, path).isin(accepted), number)
+def parse_json(text: Column, schema: DataType) -> Column:
+    """The first value of a text in standard JSON. Mistyped fields are null."""
+    return F.from_json(text, schema, _STANDARD_JSON)
 
 
-def only_text(parsed: Column, variant: Column, path: str) -> Column:
-    """A parsed STRING field, or null if the JSON has a value of another type at that path.
-
-    The variant is consulted only for text that could spell such a value. It is never the source of
-    the text, because Spark decodes a variant's strings in the JVM's default character set.
-    """
+def only_text(parsed: Column, text: Column, read: Callable[[Column], Column]) -> Column:
+    """``parsed``, the STRING field that ``read`` finds in ``text``, if it is a string there."""
     unmistakable = ~parsed.rlike(r'\A(?:[-0-9\[{"]|true|false)')
-    return F.when(unmistakable | (_type_at(variant, path) == "STRING"), parsed)
+    return F.when(unmistakable | read(_with_marked_strings(text)).startswith("_"), parsed)
+
+
+def only_objects(parsed: Column, text: Column, read: Callable[[Column], Column]) -> Column:
+    """``parsed``, the STRING array that ``read`` finds in ``text``, with null for non-objects."""
+    has_lookalike = text.contains('"{') | text.contains('"\\u007')
+    marked = F.when(has_lookalike, read(_with_marked_strings(text))).otherwise(parsed)
+    return F.zip_with(parsed, marked, lambda value, mark: F.when(mark.startswith("{"), value))
 
 
 def json_attributes() -> list[Column]:
@@ -65,6 +68,13 @@ def json_attributes() -> list[Column]:
     ]
 
 
-def _type_at(variant: Column, path: str) -> Column:
-    found = F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
-    return F.substring_index(found, "(", 1)
+def _is_one_value(text: Column) -> Column:
+    """The text is parsed in an array that ends with its own hash, which it cannot forge."""
+    seal = F.xxhash64(text).cast(STRING)
+    values = parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), ArrayType(STRING))
+    return F.slice(values, 2, 2) == F.array(seal)
+
+
+def _with_marked_strings(text: Column) -> Column:
+    """Put ``_`` before strings that look like other values. No closing quote is followed by one."""
+    return F.regexp_replace(text, f'"(?={_OPENERS}|{_ESCAPED_OPENERS})', '"_')

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.functions.numbers import is_finite
-from gridtide.functions.strict_json import json_attributes, only_text, with_json_object
+from gridtide.functions.strict_json import json_attributes, only_text, parse_json, with_json_object
 from gridtide.operators.sizing import spread
 from gridtide.schemas import (
     ATTRIBUTE_TYPES,
@@ -57,7 +57,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     reading = {
         "city_id": payload["id"],
         **{name: payload[name] for name in ATTRIBUTES},
-        "name": only_text(payload["name"], F.try_parse_json(text), "$.name"),
+        "name": only_text(payload["name"], text, lambda json: parse_json(json, PAYLOAD)["name"]),
         "power_diff": payload["powerConsumptionDiff"],
     }
     accepted = F.col("status") == "ok"

@@ -6,47 +6,44 @@ a ``position``, and an unreadable one keeps its ``body`` for the quarantine.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from gridtide.functions.clock import calendar_time
-from gridtide.functions.strict_json import number_field, only_text, with_json_object
+from gridtide.functions.columns import evaluated_once
+from gridtide.functions.strict_json import only_objects, only_text, parse_json, with_json_object
 from gridtide.operators.sizing import spread
-from gridtide.schemas import DOUBLE, INT, LONG, STRING, VARIANT, record
+from gridtide.schemas import ATTRIBUTE_TYPES, ATTRIBUTES, DOUBLE, LONG, STRING, record
 from gridtide.sources.requests import BY_CITY, RECENT
 
-SNAPSHOT_BODY = record(timestamp=LONG, power=ArrayType(VARIANT))
-HISTORY_BODY = record(city=record(cityId=LONG), power=ArrayType(VARIANT))
-_NAMED_ENTRY = record(city=record(name=STRING))
+SNAPSHOT_BODY = record(timestamp=LONG, power=ArrayType(STRING))
+HISTORY_BODY = record(city=record(cityId=LONG), power=ArrayType(STRING))
+_SNAPSHOT_ENTRY = record(city=record(cityId=LONG, **ATTRIBUTE_TYPES), power=DOUBLE)
+_HISTORY_ENTRY = record(timestamp=LONG, power=DOUBLE)
 
 
 def snapshot_entries(responses: DataFrame) -> DataFrame:
     """The city entries of the snapshots, each with its document's ``timestamp_ms``."""
+
+    def name_in(text: Column) -> Column:
+        return parse_json(text, _SNAPSHOT_ENTRY)["city"]["name"]
+
     snapshots = responses.where(F.col("url_path") == f"/api/{RECENT}")
-    # Names are parsed from each entry's own text, since variants cannot be trusted with them.
-    texts = F.from_json("body", record(power=ArrayType(STRING)))["power"]
-    names = F.transform(texts, lambda text: F.from_json(text, _NAMED_ENTRY)["city"]["name"])
     fields = {
-        "city_id": _number("city.cityId", LONG),
-        "name": only_text(F.col("entry.name"), F.col("entry.value"), "$.city.name"),
-        "lat": _number("city.lat", DOUBLE),
-        "lon": _number("city.lon", DOUBLE),
-        "population": _number("city.population", INT),
-        "area": _number("city.area", DOUBLE),
-        "power": _number("power", DOUBLE),
+        "city_id": F.col("entry.city.cityId"),
+        **{name: F.col(f"entry.city.{name}") for name in ATTRIBUTES},
+        "name": only_text(F.col("entry.city.name"), F.col("text"), name_in),
+        "power": F.col("entry.power"),
     }
     documents = _parse(snapshots, SNAPSHOT_BODY, required="timestamp", name="timestamp_ms")
-    return _unnest(documents, names.alias("name")).withColumns(fields).drop("entry")
+    return _unnest(documents, _SNAPSHOT_ENTRY, fields)
 
 
 def history_entries(responses: DataFrame) -> DataFrame:
     """The points of the histories, each with its document's ``city_id``."""
     histories = responses.where(F.col("url_path").startswith(f"/api/{BY_CITY}/"))
-    fields = {
-        "timewindow": calendar_time(_number("timestamp", LONG)),
-        "power": _number("power", DOUBLE),
-    }
+    fields = {"timewindow": calendar_time(F.col("entry.timestamp")), "power": F.col("entry.power")}
     documents = _parse(histories, HISTORY_BODY, required="city.cityId", name="city_id")
-    return _unnest(documents).withColumns(fields).drop("entry")
+    return _unnest(documents, _HISTORY_ENTRY, fields)
 
 
 def unreadable_responses(entries: DataFrame) -> DataFrame:
@@ -64,18 +61,19 @@ def _parse(responses: DataFrame, schema: StructType, required: str, name: str) -
     return parsed.withColumns({name: subject, "readable": readable}).drop("url_path")
 
 
-def _unnest(documents: DataFrame, *beside: Column) -> DataFrame:
-    """One ``entry`` per array element: its ``value``, and the elements of the arrays ``beside``."""
+def _unnest(documents: DataFrame, schema: StructType, fields: dict[str, Column]) -> DataFrame:
+    """A row per array element, with ``fields`` taken from its ``text`` and its parsed ``entry``."""
+
+    def elements_in(body: Column) -> Column:
+        return parse_json(body, record(power=ArrayType(STRING)))["power"]
+
     readable = F.col("readable")
-    entries = F.arrays_zip(F.col("document.power").alias("value"), *beside)
+    entries = only_objects(F.col("document.power"), F.col("body"), elements_in)
     return (
         documents.withColumn("entries", F.when(readable, entries))
         .withColumn("body", F.when(~readable, F.col("body")))
-        .select("*", F.posexplode_outer("entries").alias("position", "entry"))
-        .withColumn("position", F.col("position") + 1)
-        .drop("document", "entries")
+        .select("*", F.posexplode_outer("entries").alias("position", "text"))
+        .withColumn("entry", evaluated_once(parse_json(F.col("text"), schema)))
+        .withColumns({"position": F.col("position") + 1, **fields})
+        .drop("document", "entries", "text", "entry")
     )
-
-
-def _number(path: str, kind: DataType) -> Column:
-    return number_field(F.col("entry.value"), f"$.{path}", kind)
