@@ -1,15 +1,19 @@
 """What requests saw when they were made, reconstructed from the write log."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtide.functions.clock import MINUTE, period_number, shifted
 from gridtide.functions.numbers import finite_or_null, floor_div
 from gridtide.operators.joins import join_as_of, join_lookup
-from gridtide.operators.ordered import Ordering
+from gridtide.operators.ordered import Fold, Ordering
 from gridtide.scratch import materialize
 from gridtide.storage.store import RETENTION_SECONDS
 
+_SECONDS_PER_BLOCK = 10
+
 
 def pointers_seen(
     polls: DataFrame, pointers: DataFrame, ttl_seconds: int = RETENTION_SECONDS
@@ -98,13 +102,40 @@ def _minutes_shown(requests: DataFrame, changes: DataFrame, ttl_seconds: int) ->
         .select(*requests.columns, "minute")
     )
     # Changes have no request id and nulls sort first, so a request sees those of its own instant.
-    timeline = materialize(probes).unionByName(changes, allowMissingColumns=True)
+    blocks = materialize(_block_totals(changes))
+    timeline = materialize(probes).unionByName(blocks, allowMissingColumns=True)
+    latest = _latest_by_slot("block", MINUTE // _SECONDS_PER_BLOCK, F.struct("step", "power"))
     states = Ordering.of(timeline, ["city_id", "minute"], ["at", "request_id"]).running(
-        timeline,
-        shown=(F.bit_xor, _bit(F.col("second"))),
-        power=(F.sum, F.col("power") * F.col("sign")),
+        timeline, shown=(F.bit_xor, _bit(F.col("second"))), **latest
+    )
+    seen = states.where(F.col("request_id").isNotNull() & (F.col("shown") != 0))
+    return seen.withColumn("power", _total_power(latest))
+
+
+def _block_totals(changes: DataFrame) -> DataFrame:
+    """After each change, the ``power`` in view in its block of seconds; ``step`` orders these."""
+    changes = changes.withColumn("block", floor_div("second", _SECONDS_PER_BLOCK))
+    version = F.struct("at", "sign", F.when(F.col("sign") > 0, F.col("power")).alias("power"))
+    latest = _latest_by_slot("second", _SECONDS_PER_BLOCK, version)
+    states = Ordering.of(changes, ["city_id", "block"], ["at"]).running(
+        changes, step=(F.sum, F.lit(1).cast("long")), **latest
     )
-    return states.where(F.col("request_id").isNotNull() & (F.col("shown") != 0))
+    kept = "city_id", "minute", "block", "second", "at", "step"
+    return states.select(*kept, _total_power(latest).alias("power"))
+
+
+def _latest_by_slot(number: str, slots: int, version: Column) -> dict[str, Fold]:
+    """Running aggregates that hold the latest version for each of some consecutive numbers.
+
+    A total is always added up afresh from these. Taking an overwritten value back out of a running
+    sum would leave its rounding error behind.
+    """
+    slot = F.pmod(number, F.lit(slots))
+    return {f"slot_{n}": (F.max, F.when(slot == n, version)) for n in range(slots)}
+
+
+def _total_power(slots: Iterable[str]) -> Column:
+    return sum(F.coalesce(f"{slot}.power", F.lit(0.0)) for slot in slots)
 
 
 def _minutes_read(shown: DataFrame) -> DataFrame:
