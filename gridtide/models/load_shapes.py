@@ -7,36 +7,43 @@ from pyspark.sql import functions as F
 from gridtide.functions.clock import period_number
 from gridtide.functions.columns import constant, index_of_least
 from gridtide.operators.joins import join_lookup
+from gridtide.operators.sampling import seeded_uniform
 from gridtide.scratch import materialize
 
-_SEEDING_CITIES = 1024
-_SEEDING_VALUES = 2_000_000
-_SEEDING_RESTARTS = 32
-_SEEDING_ITERATIONS = 30
-_MAX_ITERATIONS = 50
 _CONVERGED_GAIN = 1e-5
-_CENTRES = "array<struct<at: array<double>, norm: double>>"
+_CENTRES = "array<array<struct<at: array<double>, norm: double>>>"
 
 
 def shape_clusters(
-    readings: DataFrame, clusters: int = 4, period_seconds: int = 600, min_readings: int = 50
+    readings: DataFrame,
+    clusters: int = 4,
+    period_seconds: int = 600,
+    min_readings: int = 50,
+    starts: int = 32,
 ) -> DataFrame:
     """K-means over the share of each city's positive power that falls in each period.
 
     ``distance`` is the squared distance to the mean shape of the city's cluster. A single k-means
-    run often ends in a poor optimum, so many are tried on a sample of fixed size, and only the
-    best is refined on all cities.
+    run often ends in a poor optimum, so many ``starts`` advance together, in one pass over all
+    cities per step. The worst drop out at each step, and the best runs until it has converged.
+    Only the centres ever leave the executors.
     """
     shapes, dimensions = _shapes(readings, period_seconds, min_readings)
-    centres, anchors = _starting_centres(shapes, dimensions, clusters)
-    cost = np.inf
-    for _ in range(_MAX_ITERATIONS):
-        assigned, cost_before = _assign(shapes, centres, anchors), cost
-        centres, cost = _cluster_means(assigned, centres.shape)
-        if cost_before - cost <= _CONVERGED_GAIN * abs(cost):
-            break
-    distance = F.greatest(_distances(centres)[F.col("cluster")], F.lit(0.0))
-    return assigned.select("city_id", "readings", "cluster", distance.alias("distance"))
+    centres, seeds = _seeds(shapes, (starts, min(clusters, shapes.count()), dimensions))
+    anchors, costs, settled = [], np.full(starts, np.inf), not centres.size
+    while not settled:
+        centres, sizes, lower = _step(shapes, centres, anchors)
+        settled = len(centres) == 1 and costs[0] - lower[0] <= _CONVERGED_GAIN * abs(lower[0])
+        kept = np.argsort(lower, kind="stable")[: max(2 * len(centres) // 3, 1)]
+        centres, seeds, costs = centres[kept], seeds[kept], lower[kept]
+        if settled and not sizes.all():
+            anchors, settled = seeds[0].tolist(), False
+    distance = F.greatest(F.col("distances")[F.col("cluster")], F.lit(0.0))
+    assigned = _assign(shapes, centres[:1], anchors)
+    means = _step(shapes, centres, anchors)[0] if centres.size else centres
+    return assigned.withColumn("distances", _distances(means)).select(
+        "city_id", "readings", "cluster", distance.alias("distance")
+    )
 
 
 def _shapes(readings: DataFrame, period_seconds: int, min_readings: int) -> tuple[DataFrame, int]:
@@ -67,58 +74,64 @@ def _shapes(readings: DataFrame, period_seconds: int, min_readings: int) -> tupl
     return materialize(shapes), len(calendar)
 
 
-def _starting_centres(
-    shapes: DataFrame, dimensions: int, clusters: int
-) -> tuple[np.ndarray, list[int]]:
-    """The best centres found on a sample, and for each the id of a distinct city close to it."""
-    wanted = max(min(_SEEDING_CITIES, _SEEDING_VALUES // max(dimensions, 1)), 16 * clusters)
-    sample = sorted(shapes.sample(fraction=wanted / max(shapes.count(), wanted), seed=0).collect())
-    points = np.zeros((len(sample), dimensions))
-    for point, city in zip(points, sample, strict=True):
-        point[[entry.axis for entry in city.shape]] = [entry.share for entry in city.shape]
-    if len(sample) <= clusters:
-        return points, [city.city_id for city in sample]
-
-    generator = np.random.default_rng(0)
-    attempts = (_k_means(points, clusters, generator) for _ in range(_SEEDING_RESTARTS))
-    centres = min(attempts, key=lambda found: _squared_distances(points, found).min(axis=1).sum())
-    closest = []
-    for distances in _squared_distances(points, centres).T:
-        closest.append(next(index for index in distances.argsort() if index not in closest))
-    return centres, [sample[index].city_id for index in closest]
-
-
-def _k_means(points: np.ndarray, clusters: int, generator: np.random.Generator) -> np.ndarray:
-    """One run of Lloyd's algorithm from k-means++ seeds (Arthur and Vassilvitskii, 2007)."""
-    centres = points[[generator.integers(len(points))]]
-    while len(centres) < clusters:
-        odds = _squared_distances(points, centres).min(axis=1) + np.finfo(float).eps
-        centres = np.vstack([centres, generator.choice(points, p=odds / odds.sum())])
-    for _ in range(_SEEDING_ITERATIONS):
-        nearest = _squared_distances(points, centres).argmin(axis=1)
-        before = centres.copy()
-        for cluster in np.unique(nearest):
-            centres[cluster] = points[nearest == cluster].mean(axis=0)
-        if np.array_equal(before, centres):
-            break
-    return centres
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    lengths = np.einsum("ij,ij->i", points, points)[:, None] + (centres**2).sum(axis=1)
-    return np.maximum(lengths - 2 * points @ centres.T, 0.0)
+def _seeds(shapes: DataFrame, size: tuple[int, int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """For each start, distinct cities drawn by k-means++ (Arthur and Vassilvitskii, 2007).
+
+    Returns their shapes and ids. Each draw is a race of exponential clocks, which a city wins with
+    a chance in proportion to its squared distance from the cities drawn before.
+    """
+    centres, ids = np.zeros(size), np.zeros(size[:2], np.int64)
+    for turn in range(size[1]):
+        drawn = constant(ids[:, :turn].tolist(), "array<array<bigint>>")[F.col("start")]
+        weight = F.greatest(F.array_min(_distances(centres[:, :turn])), F.lit(1e-12))
+        clock = -F.log1p(-seeded_uniform(F.concat_ws(":", "start", "city_id"), turn)) / weight
+        winners = (
+            _for_each_start(shapes, size[0])
+            .where(~F.array_contains(drawn, F.col("city_id")))
+            .groupBy("start")
+            .agg(F.min(F.struct(clock, "city_id", "shape")))
+        )
+        for start, (_, city_id, shape) in winners.collect():
+            ids[start, turn] = city_id
+            centres[start, turn, [point.axis for point in shape]] = [point.share for point in shape]
+    return centres, ids
+
+
+def _step(
+    shapes: DataFrame, centres: np.ndarray, anchors: list[int]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One step of Lloyd's algorithm: each start's means, cluster sizes and total squared distance."""
+    share = F.col("share")
+    totals = (
+        _assign(shapes, centres, anchors)
+        .select("start", "cluster", F.inline("shape"))
+        .groupBy("start", "cluster", "axis")
+        .agg(F.sum(share), F.sum(share * share))
+    )
+    sums, squares = np.zeros(centres.shape), np.zeros(len(centres))
+    for start, cluster, axis, total, squared in totals.collect():
+        sums[start, cluster, axis] = total
+        squares[start] += squared
+    # The shares of one city add up to 1, so those of a cluster add up to its size.
+    sizes = sums.sum(axis=2, keepdims=True).round()
+    means = np.divide(sums, sizes, centres.copy(), where=sizes > 0)
+    return means, sizes, squares - (sums * means).sum(axis=(1, 2))
 
 
 def _assign(shapes: DataFrame, centres: np.ndarray, anchors: list[int]) -> DataFrame:
     """Each city joins the nearest centre, but an anchor keeps its own, so that none runs empty."""
     anchored = F.array_position(constant(anchors, "array<bigint>"), F.col("city_id")) - 1
     cluster = F.when(anchored >= 0, anchored).otherwise(index_of_least(_distances(centres)))
-    return shapes.withColumn("cluster", cluster.cast("int"))
+    return _for_each_start(shapes, len(centres)).withColumn("cluster", cluster.cast("int"))
+
+
+def _for_each_start(shapes: DataFrame, starts: int) -> DataFrame:
+    return shapes.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))))
 
 
 def _distances(centres: np.ndarray) -> Column:
-    """The squared distance from a sparse ``shape`` to each centre."""
-    described = [{"at": centre.tolist(), "norm": centre @ centre} for centre in centres]
+    """The squared distance from a sparse ``shape`` to each centre of the row's ``start``."""
+    described = [[{"at": at.tolist(), "norm": at @ at} for at in start] for start in centres]
 
     def distance(centre: Column) -> Column:
         def add_axis(total: Column, point: Column) -> Column:
@@ -126,21 +139,4 @@ def _distances(centres: np.ndarray) -> Column:
 
         return F.aggregate("shape", centre["norm"], add_axis)
 
-    return F.transform(constant(described, _CENTRES), distance)
-
-
-def _cluster_means(assigned: DataFrame, shape: tuple[int, int]) -> tuple[np.ndarray, float]:
-    """The mean shape of each cluster, and the total squared distance to those means."""
-    share = F.col("share")
-    totals = (
-        assigned.select("cluster", F.inline("shape"))
-        .groupBy("cluster", "axis")
-        .agg(F.sum(share), F.sum(share * share))
-    )
-    sums, squares = np.zeros(shape), 0.0
-    for cluster, axis, total, squared in totals.collect():
-        sums[cluster, axis] = total
-        squares += squared
-    # The shares of one city add up to 1, so those of a cluster add up to its size.
-    sizes = sums.sum(axis=1, keepdims=True).round()
-    return sums / sizes, squares - (sums**2 / sizes).sum()
+    return F.transform(constant(described, _CENTRES)[F.col("start")], distance)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from gridtide.functions.clock import MINUTE, period_start, shifted
 from gridtide.functions.numbers import finite_or_null, is_finite
+from gridtide.operators.joins import join_lookup
 from gridtide.operators.ordered import Ordering
-from gridtide.operators.sizing import spread
 from gridtide.operators.sliding import POWER_WINDOW
 from gridtide.scratch import materialize
 
@@ -28,10 +28,11 @@ _COINCIDENCE = 0.01
 def fault_scores(
     deliveries: DataFrame, cities: DataFrame, alert_score: float = ALERT_SCORE
 ) -> DataFrame:
-    """Score every city in every minute of arrival in which the feed as a whole was running.
+    """Score each minute in which a city was heard, and each silence of a city as one interval.
 
-    ``expected_deliveries`` is the city's usual share of that minute's traffic. ``symptom`` names
-    the strongest evidence, and is null unless ``fault_score`` reaches ``alert_score``.
+    A row runs from ``minute_start`` to before ``ends_at``, by arrival. ``expected_deliveries`` is
+    the city's usual share of the feed's traffic in that time. ``symptom`` names the strongest
+    evidence, and is null unless ``fault_score`` reaches ``alert_score``.
     """
     observed = materialize(_observed_minutes(deliveries))
     defect_rates = observed.agg(
@@ -45,7 +46,7 @@ def fault_scores(
         for name, rate in defect_rates.asDict().items()
     }
     evidence["stuck"] = F.col("repeated_values") * -F.ln(F.lit(_COINCIDENCE))
-    evidence["silent"] = F.col("missed_deliveries") * _QUIETEST_DEMAND
+    evidence["silent"] = F.when(delivered == 0, F.col("expected_deliveries") * _QUIETEST_DEMAND)
     strongest = F.greatest(
         *(
             F.struct(score.alias("score"), F.lit(name).alias("symptom"))
@@ -56,6 +57,7 @@ def fault_scores(
     return minutes.withColumn("strongest", strongest).select(
         "city_id",
         "minute_start",
+        "ends_at",
         "deliveries",
         "expected_deliveries",
         score.alias("fault_score"),
@@ -92,25 +94,38 @@ def _observed_minutes(deliveries: DataFrame) -> DataFrame:
 
 
 def _with_expectations(observed: DataFrame, cities: DataFrame) -> DataFrame:
-    """Add the silent minutes, and the deliveries expected in and missed up to each minute."""
-    feed = observed.groupBy("minute_start").agg(F.sum("deliveries").alias("traffic"))
-    feed = materialize(
-        Ordering.of(feed, [], ["minute_start"]).running(
-            feed, minute=(F.sum, F.lit(1).cast("long")), traffic_so_far=(F.sum, "traffic")
-        )
+    """Add a row for each silence in which the feed went on, and the deliveries expected per row."""
+    feed = materialize(observed.groupBy("minute_start").agg(F.sum("deliveries").alias("traffic")))
+    minutes = materialize(
+        Ordering.of(feed, [], ["minute_start"]).running(feed, traffic_so_far=(F.sum, "traffic"))
     )
-    every_minute = F.explode(F.sequence(F.lit(1), F.lit(feed.count()).cast("long")))
-    shares = spread(_traffic_shares(observed, cities)).withColumn("minute", every_minute)
-    grid = shares.join(feed, "minute").join(observed, ["city_id", "minute_start"], "left").fillna(0)
+    shares, minute_end = _traffic_shares(observed, cities), shifted("minute_start", MINUTE)
+    heard = join_lookup(join_lookup(observed, minutes, ["minute_start"]), shares, ["city_id"])
+    heard = materialize(heard.withColumn("ends_at", minute_end))
 
-    heard = F.when(F.col("deliveries") > 0, F.col("traffic_so_far")).otherwise(0)
-    in_time = Ordering.of(observed, ["city_id"], ["minute_start"])
-    return in_time.running(grid, last_heard=(F.max, heard)).withColumns(
+    # A closing row after the feed's last minute ends every city's last silence.
+    closing = shares.withColumns(
         {
-            "expected_deliveries": F.col("share") * F.col("traffic"),
-            "missed_deliveries": F.col("share") * (F.col("traffic_so_far") - F.col("last_heard")),
+            "minute_start": feed.agg(F.max(minute_end)).scalar(),
+            "traffic_so_far": feed.agg(F.sum("traffic")).scalar(),
+            "traffic": F.lit(0),
         }
     )
+    timeline = Ordering.of(heard, ["city_id"], ["minute_start"]).preceding(
+        heard.unionByName(closing, allowMissingColumns=True),
+        silent_since=(F.max, "ends_at"),
+        traffic_by_then=(F.max, "traffic_so_far"),
+    )
+    missed = F.col("traffic_so_far") - F.col("traffic") - F.coalesce("traffic_by_then", F.lit(0))
+    silences = timeline.select(
+        "city_id",
+        "share",
+        F.coalesce("silent_since", feed.agg(F.min("minute_start")).scalar()).alias("minute_start"),
+        F.col("minute_start").alias("ends_at"),
+        missed.alias("traffic"),
+    ).where(F.col("traffic") > 0)
+    rows = heard.unionByName(silences, allowMissingColumns=True).fillna(0)
+    return rows.withColumn("expected_deliveries", F.col("share") * F.col("traffic"))
 
 
 def _traffic_shares(observed: DataFrame, cities: DataFrame) -> DataFrame:

@@ -33,6 +33,6 @@ def load_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def meter_fault_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly each minute of each city points to a faulty meter, and by which symptom."""
+    """How strongly each minute or silence of a city points to a faulty meter, and by what."""
     deliveries = read_table(spark, data_dir, "meter_readings")
     return fault_scores(deliveries, read_table(spark, data_dir, "cities"))

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -26,6 +27,15 @@ def readings_of(spark, measured):
     return frame(spark, rows, schemas.METER_READINGS)
 
 
+def k_means_cost(points, clusters, seed):
+    centres = np.random.default_rng(seed).choice(points, clusters, replace=False)
+    for _ in range(30):
+        distances = ((points[:, None] - centres) ** 2).sum(axis=2)
+        for cluster in set(distances.argmin(axis=1)):
+            centres[cluster] = points[distances.argmin(axis=1) == cluster].mean(axis=0)
+    return distances.min(axis=1).sum() + 1e-12
+
+
 def test_centres_equal_a_direct_computation(spark, data_dir):
     city_ids, power, lat, lon = np.array(sql_tuples(models_sql.WEIGHTED_POSITIONS, data_dir)).T
     points = np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=1)
@@ -107,6 +117,7 @@ def test_shapes_sit_closest_to_the_mean_of_their_own_cluster(spark, data_dir):
     distances = ((shapes[:, None] - means) ** 2).sum(axis=2)
     assert found == pytest.approx(distances[np.arange(len(shapes)), clusters], abs=1e-12)
     assert (distances.argmin(axis=1) == clusters).mean() >= 0.95
+    assert found.sum() <= 1.1 * min(k_means_cost(shapes, len(used), seed) for seed in range(100))
 
 
 def test_planted_shapes_are_recovered_whatever_the_size_of_the_city(spark):
@@ -121,6 +132,7 @@ def test_planted_shapes_are_recovered_whatever_the_size_of_the_city(spark):
     rows = tuples(shape_clusters(readings_of(spark, measured + too_quiet)))
     pairings = {(peak_of[city_id], cluster) for city_id, _, cluster, _ in rows}
     assert len(pairings) == len({cluster for _, cluster in pairings}) == 4
+    assert [row[:2] for row in rows] == [(city_id, 60) for city_id in peak_of]
 
 
 @pytest.mark.parametrize("count", [2, 9])
@@ -153,10 +165,13 @@ def test_planted_faults_are_flagged_and_changes_in_demand_are_not(spark):
     flagged = tuples(scores.dropna().select("city_id", "symptom", "minute_start"))
     assert {row[:2] for row in flagged} == {*faults.items(), (never_reporting, "silent")}
     assert all(at(1200) <= row[2] < at(1560) for row in flagged if row[0] != never_reporting)
-    assert scores.count() == 21 * 29
+    silences = scores.where("deliveries = 0").select("city_id", "minute_start", "ends_at")
+    assert tuples(silences) == [(5, at(1200), at(1560)), (never_reporting, at(0), at(1800))]
 
 
-def test_fault_scores_are_finite_and_one_per_city_and_minute(spark, data_dir):
+def test_fault_scores_are_finite_and_grow_with_the_minutes_heard(spark, data_dir):
     rows = tuples(models.meter_fault_scores(spark, data_dir))
-    assert len(rows) == len({row[0] for row in rows}) * len({row[1] for row in rows})
-    assert all(0 <= row[4] < np.inf for row in rows)
+    heard, cities = sum(row[3] > 0 for row in rows), len({row[0] for row in rows})
+    assert len(rows) <= 2 * heard + cities
+    assert all(row[0] != after[0] or row[2] <= after[1] for row, after in pairwise(rows))
+    assert all(0 <= row[5] < np.inf for row in rows)
