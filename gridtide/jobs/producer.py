@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.operators.sizing import spread
+from gridtide.scratch import cached
 from gridtide.sources.messages import encode_readings
 from gridtide.sources.readings import rejected_readings, vet_readings
 from gridtide.sources.topics import Topic
@@ -19,10 +20,10 @@ def publish_readings(
     The others go to ``quarantine_path`` with a reason. Messages have no keys, so a second call
     sends them again, unless it has the same ``label`` and the topic is a folder.
     """
-    vetted = vet_readings(spread(readings), cities, clock="arrived_at")
-    rejected = rejected_readings(vetted)
-    Table(readings.sparkSession, quarantine_path, rejected.schema).append(rejected, label)
-    topic.publish(encode_readings(vetted.where(F.col("reason").isNull())), label)
+    with cached(vet_readings(spread(readings), cities, clock="arrived_at")) as vetted:
+        rejected = rejected_readings(vetted)
+        Table(readings.sparkSession, quarantine_path, rejected.schema).append(rejected, label)
+        topic.publish(encode_readings(vetted.where(F.col("reason").isNull())), label)
 
 
 class ReadingsProducer(StreamJob):

@@ -6,12 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.operators.ordered import Ordering
-from gridtide.operators.sizing import (
-    SAMPLED_ROWS_PER_SHARE,
-    fits_broadcast,
-    share_count,
-    share_sample,
-)
+from gridtide.operators.sizing import fits_broadcast, hot_values, share_count
 
 
 def join_lookup(
@@ -26,8 +21,7 @@ def join_lookup(
         return facts.join(F.broadcast(lookup), list(keys), how)
 
     key = F.xxhash64(*keys)
-    counts = share_sample(facts.select(key.alias("key"))).groupBy("key").count()
-    hot_keys = [row.key for row in counts.where(F.col("count") > SAMPLED_ROWS_PER_SHARE).collect()]
+    hot_keys = hot_values(facts, key)
     if not hot_keys:
         return facts.join(lookup, list(keys), how)
 

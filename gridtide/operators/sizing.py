@@ -1,6 +1,7 @@
 """How large a frame is and how widely its work can be spread."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 _MAX_SHARES = 4096
 _SHARES_PER_TASK = 4
@@ -29,6 +30,14 @@ def share_count(rows: DataFrame) -> int:
     return min(partitions * _SHARES_PER_TASK, _MAX_SHARES)
 
 
+def hot_values(rows: DataFrame, key: Column) -> list[int]:
+    """The values of an integer key that have more than one share, from a sketch of one pass."""
+    shares = share_count(rows)
+    most_frequent = F.call_function("approx_top_k", key, F.lit(shares), F.lit(8 * shares))
+    total, counts = rows.agg(F.count("*"), most_frequent).first()
+    return [value for value, count in counts if count > max(total / shares, SAMPLED_ROWS_PER_SHARE)]
+
+
 def share_sample(rows: DataFrame) -> DataFrame:
     """About ``SAMPLED_ROWS_PER_SHARE`` rows per share, to steer partitioning but never results."""
     wanted = share_count(rows) * SAMPLED_ROWS_PER_SHARE
