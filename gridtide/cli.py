@@ -1,6 +1,7 @@
 """The command line: one command per job, with input and output locations as options."""
 
 import argparse
+import sys
 from argparse import Namespace
 from collections.abc import Sequence
 from datetime import datetime
@@ -15,6 +16,7 @@ from gridtide.jobs.maintenance import archive_minutes, compact_log
 from gridtide.jobs.master import load_cities
 from gridtide.jobs.producer import ReadingsProducer
 from gridtide.jobs.read_service import ReadService
+from gridtide.jobs.repair import repair_feed
 from gridtide.operators.sliding import POWER_WINDOW, SlidingWindow
 from gridtide.plans import catalog
 from gridtide.serving.lookups import StoreReader
@@ -23,11 +25,12 @@ from gridtide.session import build_session
 from gridtide.sources import requests as routes
 from gridtide.sources.city_file import read_city_file
 from gridtide.sources.tables import read_table, stream_files, stream_table
-from gridtide.sources.topics import open_topic
+from gridtide.sources.topics import Topic, open_topic
 from gridtide.storage.store import RETENTION_SECONDS, PowerStore
 from gridtide.storage.table import publish
 from gridtide.streaming.activity import ActivitySessions, SilenceAlerts
 from gridtide.streaming.commits import CommittedWindows
+from gridtide.streaming.consumer import BATCH_MESSAGES, ConsumerGroup
 from gridtide.streaming.event_time import EventTimeWindows
 from gridtide.streaming.leaders import MinuteLeaders
 from gridtide.streaming.live import LiveStream
@@ -62,21 +65,22 @@ def _load_cities(spark: SparkSession, options: Namespace) -> None:
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Send the readings that were not sent before to the topic, with the store's master data."""
     cities = PowerStore(spark, options.store).cities.read()
-    job = ReadingsProducer(cities, options.topic, f"{options.store}/producer")
+    job = ReadingsProducer(cities, _topic(options), f"{options.store}/producer")
     readings = stream_files(spark, options.readings, schemas.METER_READINGS)
-    job.start(readings, every_seconds=options.every).awaitTermination()
+    job.run(readings, every_seconds=options.every)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Sum the topic into the store, by the time stamped on each message."""
-    job = PowerStream(PowerStore(spark, options.store), _window(options))
-    job.start(options.topic.subscribe(spark), every_seconds=options.every).awaitTermination()
+    store = PowerStore(spark, options.store)
+    job = PowerStream(store, _window(options), options.grace, options.ttl)
+    job.run(_topic(options).subscribe(spark), every_seconds=options.every)
 
 
 def _live(spark: SparkSession, options: Namespace) -> None:
     """Sum the topic into the store on the wall clock, expiring old windows."""
     job = LiveStream(PowerStore(spark, options.store), _window(options), options.ttl)
-    with job.running(options.topic.subscribe(spark)) as query:
+    with job.running(_topic(options).subscribe(spark)) as query:
         query.awaitTermination()
 
 
@@ -86,7 +90,21 @@ def _follow(spark: SparkSession, options: Namespace) -> None:
     master = [read_table(spark, options.data, "cities")] if job_type is EnrichedReadings else []
     job = job_type(spark, options.output, *master)
     streams = (stream_table(spark, options.data, name) for name in tables)
-    job.start(*streams, every_seconds=options.every).awaitTermination()
+    job.run(*streams, every_seconds=options.every)
+
+
+def _consume(spark: SparkSession, options: Namespace) -> None:
+    """Archive what a consumer group has not yet read of a stored topic, and show its lag."""
+    reader = spark.read.schema(schemas.TOPIC_MESSAGES).options(**dict(options.topic_option))
+    messages = reader.parquet(options.topic, recursiveFileLookup=True)
+    group = ConsumerGroup(spark, options.output, options.group)
+    group.consume(messages, options.batch_limit, options.start_offset)
+    group.progress.read().orderBy("batch_no", ascending=False).show()
+
+
+def _repair(spark: SparkSession, options: Namespace) -> None:
+    """Drop resent readings, estimate lost values, and total each city's quarter hours."""
+    repair_feed(_readings(spark, options), options.output)
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
@@ -115,8 +133,8 @@ def _get(spark: SparkSession, options: Namespace) -> None:
             answer = reader.snapshot_at(options.number)
         case _:
             answer = reader.city_history(options.number, options.limit)
-    for (document,) in answer.selectExpr("to_json(struct(*))").toLocalIterator():
-        print(document)
+    sys.stdout.writelines(answer)
+    print()
 
 
 def _answer(spark: SparkSession, options: Namespace) -> None:
@@ -160,6 +178,15 @@ def _readings(spark: SparkSession, options: Namespace) -> DataFrame:
     return spark.read.schema(schemas.METER_READINGS).parquet(options.readings)
 
 
+def _topic(options: Namespace) -> Topic:
+    return open_topic(options.topic, dict(options.topic_option))
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _window(options: Namespace) -> SlidingWindow:
     return SlidingWindow(options.window, options.slide)
 
@@ -183,7 +210,12 @@ def _parser() -> argparse.ArgumentParser:
     file = _option("--file", required=True, help="city master file")
     readings = _option("--readings", required=True, help="Parquet table of meter readings")
     requests = _option("--requests", required=True, help="Parquet table of requests")
-    topic = _option("--topic", required=True, type=open_topic, help="folder or kafka://host/name")
+    topic = _option("--topic", required=True, help="folder or kafka://host/name")
+    topic.add_argument(
+        "--topic-option", type=_setting, action="append", default=[], metavar="NAME=VALUE"
+    )
+    grace = _option("--grace", type=int, default=0, help="seconds to wait before closing a window")
+    expiry = _option("--ttl", type=int, help="seconds to keep a window; default: for ever")
     length = _option("--window", type=int, default=POWER_WINDOW.length_seconds, help="in seconds")
     slide = _option("--slide", type=int, default=POWER_WINDOW.slide_seconds, help="in seconds")
     every = _option("--every", type=int, help="seconds between batches; default: stop when done")
@@ -195,6 +227,10 @@ def _parser() -> argparse.ArgumentParser:
     job = _option("job", choices=_FOLLOWERS)
     name = _option("name", choices=catalog(), metavar="name", help="one of: %(choices)s")
 
+    consumer = _option("--group", required=True, help="name of the consumer group")
+    consumer.add_argument("--start-offset", type=int, help="for a new group; default: the earliest")
+    consumer.add_argument("--batch-limit", type=int, default=BATCH_MESSAGES, help="in messages")
+
     log = argparse.ArgumentParser(add_help=False)
     either = log.add_mutually_exclusive_group(required=True)
     either.add_argument("--store", help="folder of the power store")
@@ -203,9 +239,11 @@ def _parser() -> argparse.ArgumentParser:
     commands = {
         "load-cities": (_load_cities, [file, store]),
         "publish": (_publish, [readings, store, topic, every]),
-        "stream": (_stream, [topic, store, length, slide, every]),
+        "stream": (_stream, [topic, store, length, slide, grace, expiry, every]),
         "live": (_live, [topic, store, length, slide, ttl]),
         "follow": (_follow, [job, data, output, every]),
+        "consume": (_consume, [topic, consumer, output]),
+        "repair": (_repair, [readings, output]),
         "backfill": (_backfill, [readings, store, length, slide]),
         "expire": (_expire, [store, ttl, as_of]),
         "get": (_get, [route, number, limit, store, ttl, as_of]),

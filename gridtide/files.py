@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.session import is_local, overridden
 
-_WRITE_SETTINGS = {
+FILE_SETTINGS = {
     # The default timestamp encoding has no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # With only one file open per task, Spark would sort the rows again by partition.
@@ -19,11 +19,15 @@ _WRITE_SETTINGS = {
 
 
 def write_files(
-    rows: DataFrame, folder: str, file_format: str = "parquet", partitions: Sequence[str] = ()
+    rows: DataFrame,
+    folder: str,
+    file_format: str = "parquet",
+    partitions: Sequence[str] = (),
+    **options: str,
 ) -> None:
     """Add rows to a folder, keeping the order that they have within each task."""
-    with overridden(rows.sparkSession, _WRITE_SETTINGS):
-        rows.write.save(folder, file_format, "append", list(partitions))
+    with overridden(rows.sparkSession, FILE_SETTINGS):
+        rows.write.save(folder, file_format, "append", list(partitions), **options)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -79,6 +83,14 @@ class OwnFolder:
             raise OSError(f"Could not rename {self.path} to {target}")
         self.path = target
 
+    def change_suffix(self, old: str, new: str) -> None:
+        """Rename the files directly inside the folder whose names end with ``old``."""
+        for name in list_names(self.spark, self.path):
+            if name.endswith(old):
+                system, source = _locate(self.spark, f"{self.path}/{name}")
+                _, target = _locate(self.spark, f"{self.path}/{name.removesuffix(old)}{new}")
+                system.rename(source, target)
+
     def remove(self) -> None:
         """Delete the folder with its contents."""
         system, location = _locate(self.spark, self.path)

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from gridtide.operators.joins import join_lookup
 from gridtide.scratch import materialize
-from gridtide.serving.answers import answer_totals, history_answers, history_rows, snapshot_answers
-from gridtide.serving.documents import history_documents, snapshot_documents
+from gridtide.serving import answers
+from gridtide.serving.documents import history_documents, snapshot_pieces
 from gridtide.serving.write_log import WriteLog
 from gridtide.sources import requests as routes
-from gridtide.storage.table import publish
+from gridtide.storage.table import publish, publish_pieces
 
 _QUESTION = ("kind", "number", "row_limit")
 
@@ -33,9 +33,9 @@ class ReadService:
 
     def recent(self) -> DataFrame:
         """The cities of the window that the pointer names."""
-        answers = snapshot_answers(self.log.latest_snapshot(), self._pointer())
-        self._write(snapshot_documents(answers), "recent")
-        return answers
+        rows = answers.number_snapshots(self.log.latest_snapshot(), self._pointer())
+        publish_pieces(snapshot_pieces(rows), f"{self.folder}/recent")
+        return rows
 
     def by_timestamp(self, requests: DataFrame) -> DataFrame:
         """The cities of every requested window."""
@@ -45,11 +45,11 @@ class ReadService:
         """The history of every requested city and limit. Bad limits are set aside."""
         routed = routes.route_requests(requests)
         self._set_aside(routed.where(F.col("reason") == "bad_limit"))
-        return self._histories(routes.history_requests(routed))
+        return answers.history_rows(self._histories(routes.history_requests(routed)))
 
     def answer_all(self, requests: DataFrame) -> DataFrame:
         """Answer requests of every route; returns the size and total power of each one's answer."""
-        routed = routes.route_requests(requests)
+        routed = materialize(routes.route_requests(requests))
         self._set_aside(routed)
         self.most_recent_timestamp()
 
@@ -76,23 +76,23 @@ class ReadService:
         asked = questions.withColumn("route", F.col("kind"))
         snapshots = self._snapshots(routes.snapshot_requests(asked))
         histories = self._histories(routes.history_requests(asked))
-        by_time = answer_totals(snapshots, ["timestamp_ms"], entry="city_id").select(
+        by_time = answers.snapshot_totals(snapshots).select(
             F.lit(routes.BY_TIMESTAMP), "timestamp_ms", F.lit(0), "entries", "total_power"
         )
-        by_city = answer_totals(histories, ["city_id", "row_limit"], entry="timestamp_ms").select(
+        by_city = answers.history_totals(histories).select(
             F.lit(routes.BY_CITY), "city_id", "row_limit", "entries", "total_power"
         )
         return materialize(by_time.union(by_city).toDF(*_QUESTION, "entries", "total_power"))
 
     def _snapshots(self, asked: DataFrame) -> DataFrame:
-        answers = snapshot_answers(self.log.live_rows(), asked)
-        self._write(snapshot_documents(answers), "snapshots")
-        return answers
+        rows = answers.snapshot_answers(self.log, asked)
+        publish_pieces(snapshot_pieces(rows), f"{self.folder}/snapshots")
+        return rows
 
     def _histories(self, asked: DataFrame) -> DataFrame:
-        answers = history_answers(self.log.live_rows(), asked)
-        self._write(history_documents(answers), "histories")
-        return history_rows(answers)
+        histories = answers.history_answers(self.log, asked)
+        self._write(history_documents(histories), "histories")
+        return histories
 
     def _pointer(self) -> DataFrame:
         one_row = self.log.writes.sparkSession.range(1, numPartitions=1)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtide.functions.clock import period_number
+from gridtide.functions.clock import MICROS_PER_SECOND, period_number
 from gridtide.functions.numbers import floor_div
 
 # Time is cut into blocks of this many window lengths. No task sees more of a key than one block.
@@ -43,6 +43,10 @@ class SlidingWindow:
         """The instant at which a numbered window ends."""
         return F.timestamp_seconds(number * self.slide_seconds)
 
+    def ended_by(self, micros: int) -> int:
+        """The number of the last window that has ended at a time in epoch microseconds."""
+        return micros // (self.slide_seconds * MICROS_PER_SECOND)
+
 
 # The window over which a city's power is summed, unless a job is given another.
 POWER_WINDOW = SlidingWindow(length_seconds=15, slide_seconds=1)

@@ -8,6 +8,7 @@ from gridtide.files import scratch_folder
 from gridtide.jobs.decoder import decode_topic
 from gridtide.jobs.master import load_cities
 from gridtide.jobs.producer import publish_readings
+from gridtide.jobs.repair import repair_feed
 from gridtide.schemas import ATTRIBUTES
 from gridtide.sources.messages import accepted_messages, decode_messages
 from gridtide.sources.readings import usable, with_master_data
@@ -52,6 +53,11 @@ def readings_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def readings_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consumption per city and quarter hour, without resends and with lost values estimated."""
+    return repair_feed(read_table(spark, data_dir, "meter_readings"), scratch_folder(spark))
+
+
 def messages_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as a typed reading, or with the reason why it is not one."""
     return decode_topic(read_table(spark, data_dir, "topic_messages"), scratch_folder(spark))

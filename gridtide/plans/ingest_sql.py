@@ -29,6 +29,24 @@ SELECT d.*, c.city_id IS NOT NULL AS known, {ATTRIBUTES}
 FROM deliveries d LEFT JOIN cities c ON d.city_id = c.city_id
 """
 
+READINGS_REPAIR = f"""
+WITH {DELIVERIES},
+firsts AS (
+    SELECT *, {finite("power_diff")} AS value FROM deliveries
+    QUALIFY row_number() OVER (PARTITION BY seq ORDER BY arrived_at) = 1),
+repaired AS (
+    SELECT *, CASE WHEN value IS NULL THEN
+        list_avg([lag(value IGNORE NULLS) OVER city, lead(value IGNORE NULLS) OVER city])
+    END AS estimate
+    FROM firsts WHERE ts IS NOT NULL AND city_id IS NOT NULL
+    WINDOW city AS (PARTITION BY city_id ORDER BY ts, seq))
+SELECT city_id, time_bucket(INTERVAL 15 MINUTE, ts) AS period_start,
+       count(value) AS measured, count(estimate) AS estimated,
+       count(*) - count(value) - count(estimate) AS unresolved,
+       coalesce(sum(value), 0) AS measured_power, coalesce(sum(estimate), 0) AS estimated_power
+FROM repaired GROUP BY ALL
+"""
+
 MESSAGES_DECODE = f"""
 WITH {MESSAGES}
 SELECT d.msg_offset, d.msg_time, d.status, m.* EXCLUDE (msg_offset, msg_time)

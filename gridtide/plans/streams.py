@@ -5,17 +5,21 @@ from pyspark.sql import functions as F
 
 from gridtide.files import scratch_folder
 from gridtide.jobs.end_to_end import run_system
+from gridtide.schemas import ATTRIBUTES
 from gridtide.serving.lookups import StoreReader
-from gridtide.sources.tables import read_table, stream_table, table_path
-from gridtide.storage.store import PowerStore
+from gridtide.sources.tables import read_table, stream_table
+from gridtide.storage.store import RETENTION_SECONDS, PowerStore
 from gridtide.streaming.activity import ActivitySessions, SilenceAlerts
 from gridtide.streaming.commits import CommittedWindows
+from gridtide.streaming.consumer import ConsumerGroup
 from gridtide.streaming.drill import restart_drill
 from gridtide.streaming.event_time import EventTimeWindows
 from gridtide.streaming.leaders import MinuteLeaders
-from gridtide.streaming.live import ClosedWindowStream, LiveStream
+from gridtide.streaming.live import LiveStream
+from gridtide.streaming.polls import replay_with_polls
 from gridtide.streaming.power import PowerStream
 from gridtide.streaming.readings import CityTotals, EnrichedReadings, FirstDeliveries
+from gridtide.streaming.replay import Replay
 
 
 def power_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,20 +32,46 @@ def power_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def power_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the main job before a pointer write and restart it; returns the by-city table."""
-    topic_path = table_path(data_dir, "topic_messages")
-    return restart_drill(spark, topic_path, scratch_folder(spark)).all_series()
+    messages = read_table(spark, data_dir, "topic_messages")
+    return restart_drill(messages, scratch_folder(spark)).all_series()
+
+
+def power_stream_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a poll every five minutes finds in the store while the main job works through the topic."""
+    return replay_with_polls(read_table(spark, data_dir, "topic_messages"), scratch_folder(spark))
+
+
+def power_stream_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main job with a one-hour store and a restart; accounts for each city's power."""
+    replay = Replay.in_parts(read_table(spark, data_dir, "topic_messages"), 3)
+    store = PowerStore(spark, scratch_folder(spark))
+    with PowerStream(store, ttl_seconds=RETENTION_SECONDS).running(replay.stream) as query:
+        for _ in replay.waiting[:-1]:
+            replay.deliver(query)
+    return PowerStream(store, ttl_seconds=RETENTION_SECONDS).catch_up(replay.release()).accounts()
+
+
+def topic_consumer_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the topic in four batches with a stop after two; gives each message's batch and lag."""
+    messages = read_table(spark, data_dir, "topic_messages")
+    quarter, folder = max(-(-messages.count() // 4), 1), scratch_folder(spark)
+    ConsumerGroup(spark, folder, "archiver").consume(messages, quarter, max_batches=2)
+    archived = ConsumerGroup(spark, folder, "archiver").consume(messages, quarter).archived()
+    return archived.select(
+        "msg_offset", "msg_time", F.md5("msg_value").alias("value_md5"), "batch_no", "run_no", "lag"
+    )
 
 
 def power_stream_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the main job on the wall clock until its windows have drained; returns the live rows."""
+    """Send the topic to the live job in five bursts and let it drain; returns the live rows."""
     job = LiveStream(PowerStore(spark, scratch_folder(spark)))
-    job.run_until_idle(stream_table(spark, data_dir, "topic_messages"))
+    job.play(Replay.in_parts(read_table(spark, data_dir, "topic_messages"), 5))
     return job.store.by_time.read(job.retained())
 
 
 def stream_sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's windows that a 30 s watermark has closed, each written once and for good."""
-    job = ClosedWindowStream(PowerStore(spark, scratch_folder(spark)), lateness_seconds=30)
+    """All windows of the topic, each held back 30 s so that few have to be corrected later."""
+    job = PowerStream(PowerStore(spark, scratch_folder(spark)), grace_seconds=30)
     return job.catch_up(stream_table(spark, data_dir, "topic_messages")).store.by_time.read()
 
 
@@ -49,9 +79,9 @@ def topic_to_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job, then follow the pointer of the store it wrote, as a dashboard poll does."""
     store = PowerStore(spark, scratch_folder(spark))
     PowerStream(store).catch_up(stream_table(spark, data_dir, "topic_messages"))
-    entries = StoreReader(store).latest_snapshot().select("timestamp", F.inline("power"))
-    return entries.select("timestamp", "city.*", "power").withColumnsRenamed(
-        {"timestamp": "timestamp_ms", "cityId": "city_id"}
+    reader = StoreReader(store)
+    return reader.window(reader.pointer_ms).select(
+        F.unix_millis("timewindow").alias("timestamp_ms"), "city_id", *ATTRIBUTES, "power"
     )
 
 

@@ -32,9 +32,44 @@ SELECT city_id, timewindow, newest.* EXCLUDE (city_id), power
 FROM windows JOIN newest USING (city_id)
 """
 
+POWER_STREAM_POLLS = f"""
+WITH {_MESSAGE_WINDOWS},
+polls AS (
+    SELECT DISTINCT time_bucket(INTERVAL 5 MINUTE, msg_time) + INTERVAL 5 MINUTE AS polled_at
+    FROM messages),
+seen AS (
+    SELECT *, max(timewindow) OVER (PARTITION BY polled_at) AS pointer
+    FROM polls JOIN windows ON timewindow <= polled_at
+    QUALIFY row_number() OVER (PARTITION BY polled_at, city_id ORDER BY timewindow DESC) <= 60)
+SELECT polled_at, city_id, pointer AS timewindow, arg_max(power, seen.timewindow) AS power,
+       count(*) AS history_entries, sum(power) AS history_power
+FROM seen GROUP BY polled_at, city_id, pointer HAVING max(seen.timewindow) = pointer
+"""
+
+POWER_STREAM_RETENTION = f"""
+WITH {_MESSAGE_WINDOWS},
+judged AS (SELECT *, timewindow > max(timewindow) OVER () - INTERVAL 1 HOUR AS kept FROM windows)
+SELECT city_id, count(*) FILTER (kept) AS by_time_rows, count(*) FILTER (kept) AS by_city_rows,
+       min(timewindow) FILTER (kept) AS oldest_window,
+       coalesce(sum(power) FILTER (kept), 0) AS retained_power,
+       coalesce(sum(power) FILTER (NOT kept), 0) AS expired_power
+FROM judged GROUP BY ALL
+"""
+
+TOPIC_CONSUMER_CATCH_UP = """
+WITH batched AS (
+    SELECT *, (row_number() OVER (ORDER BY msg_offset) - 1) // ((count(*) OVER () + 3) // 4) + 1
+        AS batch_no
+    FROM topic_messages)
+SELECT msg_offset, make_timestamp(epoch_us(msg_time)) AS msg_time, md5(msg_value) AS value_md5,
+       batch_no, CASE WHEN batch_no <= 2 THEN 1 ELSE 2 END AS run_no,
+       count(*) OVER () - count(*) OVER (ORDER BY batch_no) AS lag
+FROM batched
+"""
+
 STREAM_SLIDING_WINDOW = f"""
 WITH {_MESSAGE_WINDOWS}
-SELECT * FROM windows WHERE timewindow <= (SELECT max(msg_time) - INTERVAL 30 SECOND FROM messages)
+SELECT * FROM windows
 """
 
 TOPIC_TO_LATEST_SNAPSHOT = f"""

@@ -1,49 +1,62 @@
 """Answers to many snapshot and history questions at once.
 
 A question that matches nothing still has an answer, because the client still receives a document.
-Among numbered rows it is echoed with ``position`` 0.
+Among numbered rows it is echoed with ``position`` 0. The log is cut down to what is asked for
+before its overwritten rows are looked for, so the work follows the questions and not the log.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtide.functions.numbers import finite_sum
+from gridtide.functions.numbers import finite_or_null, finite_sum
 from gridtide.operators.joins import join_lookup
 from gridtide.operators.ordered import Ordering
 from gridtide.operators.sizing import spread
 from gridtide.schemas import ATTRIBUTES
-from gridtide.scratch import materialize
+from gridtide.scratch import cached, materialize
+from gridtide.serving.write_log import WriteLog
 
 
-def snapshot_answers(rows: DataFrame, asked: DataFrame) -> DataFrame:
+def snapshot_answers(log: WriteLog, asked: DataFrame) -> DataFrame:
     """For each distinct ``timestamp_ms``, the rows of exactly that window by ascending city id."""
     asked = materialize(asked.select("timestamp_ms").distinct())
-    rows = rows.select(
-        F.unix_millis("timewindow").alias("timestamp_ms"), "city_id", *ATTRIBUTES, "power"
-    )
-    found = materialize(join_lookup(rows, asked, ["timestamp_ms"], "left_semi"))
-    missed = asked.join(found.select("timestamp_ms").distinct(), "timestamp_ms", "left_anti")
-    numbered = Ordering.of(found, ["timestamp_ms"], ["city_id"]).numbered(found, "position")
-    return numbered.unionByName(missed, allowMissingColumns=True).select(
-        "timestamp_ms", _position(F.col("position")), "city_id", *ATTRIBUTES, "power"
-    )
+    return number_snapshots(requested_windows(log, asked), asked)
+
+
+def requested_windows(log: WriteLog, asked: DataFrame) -> DataFrame:
+    """The live rows of the windows that end at any ``timestamp_ms`` of ``asked``."""
+    stamped = log.writes.withColumn("timestamp_ms", F.unix_millis("timewindow"))
+    return log.live_rows(join_lookup(stamped, asked, ["timestamp_ms"], "left_semi"))
+
 
+def requested_cities(log: WriteLog, asked: DataFrame) -> DataFrame:
+    """The live rows of the cities in ``asked``, which has each once, joined to their row there."""
+    return log.live_rows(join_lookup(log.writes, asked, ["city_id"], "inner"))
 
-def history_answers(rows: DataFrame, asked: DataFrame) -> DataFrame:
+
+def number_snapshots(rows: DataFrame, asked: DataFrame) -> DataFrame:
+    """Number the rows of the windows asked for, and echo each ``timestamp_ms`` that has none."""
+    columns = ["city_id", *ATTRIBUTES, "power"]
+    with cached(rows.select(F.unix_millis("timewindow").alias("timestamp_ms"), *columns)) as found:
+        numbered = Ordering.of(found, ["timestamp_ms"], ["city_id"]).numbered(found, "position")
+        missed = asked.join(found.select("timestamp_ms").distinct(), "timestamp_ms", "left_anti")
+        answers = numbered.unionByName(missed, allowMissingColumns=True)
+        return materialize(answers.select("timestamp_ms", _position(F.col("position")), *columns))
+
+
+def history_answers(log: WriteLog, asked: DataFrame) -> DataFrame:
     """For each distinct ``city_id`` and ``row_limit``: its newest ``points``, newest first.
 
-    ``city`` has the attributes of the city's last write. ``rows`` are live rows, so a city has
-    about one per second of the time to live, however busy it is. Its list is built once, no longer
-    than the longest answer needs, and cut to each limit.
+    ``city`` has the attributes of the city's last live write. A city has about one live row per
+    second of the time to live, however busy it is. Its list is built once, no longer than the
+    longest answer needs, and cut to each limit.
     """
     asked = materialize(asked.select("city_id", "row_limit").distinct())
     longest = asked.groupBy("city_id").agg(F.max("row_limit").alias("longest"))
     newest_first = Window.partitionBy("city_id").orderBy(F.desc("timewindow"))
     point = F.struct(F.unix_millis("timewindow").alias("timestamp_ms"), "power")
     histories = materialize(
-        rows.join(longest, "city_id")
+        requested_cities(log, longest)
         .withColumn("point", F.when(F.row_number().over(newest_first) <= F.col("longest"), point))
         .groupBy("city_id")
         .agg(
@@ -63,10 +76,21 @@ def history_rows(answers: DataFrame) -> DataFrame:
     return points.select("city_id", "row_limit", _position(F.col("index") + 1), "point.*", "city.*")
 
 
-def answer_totals(rows: DataFrame, question: Sequence[str], entry: str) -> DataFrame:
-    """Per question, the number of ``entries`` in its answer and their finite ``total_power``."""
-    return rows.groupBy(*question).agg(
-        F.count(entry).alias("entries"), finite_sum("power").alias("total_power")
+def snapshot_totals(answers: DataFrame) -> DataFrame:
+    """Per snapshot, the number of ``entries`` and their finite ``total_power``."""
+    return answers.groupBy("timestamp_ms").agg(
+        F.count("city_id").alias("entries"), finite_sum("power").alias("total_power")
+    )
+
+
+def history_totals(answers: DataFrame) -> DataFrame:
+    """Per history, the number of ``entries`` and their finite ``total_power``."""
+    powers = F.array_compact(F.transform("points.power", finite_or_null))
+    return answers.select(
+        "city_id",
+        "row_limit",
+        F.size("points").cast("long").alias("entries"),
+        F.aggregate(powers, F.lit(0.0), lambda total, power: total + power).alias("total_power"),
     )
 
 

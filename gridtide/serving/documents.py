@@ -6,18 +6,20 @@
 ``CITY`` holds ``cityId`` and the attributes. Null and non-finite values are left out of the JSON.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.functions.numbers import finite_or_null, floor_div
+from gridtide.functions.numbers import finite_or_null
 from gridtide.functions.strict_json import json_attributes
 from gridtide.operators.ordered import top_per_group
 from gridtide.operators.versions import latest_by_key
 from gridtide.serving.write_log import stored_rows
 from gridtide.sources.requests import BY_CITY, HISTORY_LENGTH
 
-# About 15 MB of JSON: more than a browser can draw, and little enough for one task to assemble.
-CITIES_PER_PAGE = 100_000
+# The low bits of a monotonically increasing id count the rows of its task.
+_ROW_IN_TASK = 2**33 - 1
 
 
 def city_record() -> Column:
@@ -27,8 +29,8 @@ def city_record() -> Column:
 
 def snapshot_list() -> Column:
     """Aggregate: the ``power`` list of a snapshot, from the rows that have a city."""
-    entry = F.struct(city_record().alias("city"), finite_or_null("power").alias("power"))
-    return F.sort_array(F.collect_list(F.when(F.col("city_id").isNotNull(), entry))).alias("power")
+    entries = F.collect_list(F.when(F.col("city_id").isNotNull(), _snapshot_entry()))
+    return F.sort_array(entries).alias("power")
 
 
 def history_list() -> Column:
@@ -37,15 +39,36 @@ def history_list() -> Column:
     return F.sort_array(entries, asc=False).alias("power")
 
 
-def snapshot_documents(answers: DataFrame, page_size: int = CITIES_PER_PAGE) -> DataFrame:
-    """One document per answered time.
+def snapshot_pieces(answers: DataFrame) -> DataFrame:
+    """The JSON lines of numbered snapshot rows, as pieces of ``text`` to be written end to end.
 
-    A snapshot of more than ``page_size`` cities goes on in further documents with ``page`` 2, 3, …
+    Entries are rendered wherever their rows are. The task that writes a document only sorts its
+    pieces, on disk if need be, so a document of any size is whole and is never held in memory.
     """
-    page = floor_div(F.col("position") - 1, page_size) + 1
-    return answers.groupBy(
-        F.col("timestamp_ms").alias("timestamp"), F.when(page > 1, page).alias("page")
-    ).agg(snapshot_list())
+    position = F.col("position")
+    head = F.format_string('{"timestamp":%d,"power":[', "timestamp_ms")
+    entry = F.concat(F.when(position == 1, head).otherwise(","), F.to_json(_snapshot_entry()))
+    own = F.when(position == 0, F.concat(head, F.lit("]}"))).otherwise(entry)
+    tail = F.when(position == 1, "]}")
+    pieces = F.stack(F.lit(2), position, own, F.lit(None), tail).alias("place", "text")
+    follows_another = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) > 0
+    line_break = F.when(follows_another & (F.col("place") <= 1), "\n")
+    return (
+        answers.select("timestamp_ms", pieces)
+        .dropna(subset="text")
+        .repartition("timestamp_ms")
+        .sortWithinPartitions("timestamp_ms", F.asc_nulls_last("place"))
+        .select(F.concat_ws("", line_break, "text").alias("text"))
+    )
+
+
+def snapshot_text(timestamp_ms: int, rows: DataFrame) -> Iterator[str]:
+    """One window's rows as a JSON document, piece by piece, for sending to a client."""
+    entries = rows.orderBy("city_id").select(F.to_json(_snapshot_entry()))
+    yield f'{{"timestamp":{timestamp_ms},"power":['
+    for number, (entry,) in enumerate(entries.toLocalIterator()):
+        yield f",{entry}" if number else entry
+    yield "]}"
 
 
 def history_documents(answers: DataFrame) -> DataFrame:
@@ -75,5 +98,9 @@ def all_histories(writes: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
     return cities.join(lists, "city_id").select(city_record().alias("city"), "power")
 
 
+def _snapshot_entry() -> Column:
+    return F.struct(city_record().alias("city"), finite_or_null("power").alias("power"))
+
+
 def _history_entry(timestamp_ms: Column, power: Column) -> Column:
     return F.struct(timestamp_ms.alias("timestamp"), finite_or_null(power).alias("power"))

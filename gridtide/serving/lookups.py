@@ -1,13 +1,13 @@
 """The four routes as single lookups in a store, each reading only the files that can match."""
 
+from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.serving.answers import snapshot_answers
 from gridtide.serving.dashboard import info_panels
-from gridtide.serving.documents import city_record, history_list, snapshot_documents
+from gridtide.serving.documents import city_record, history_list, snapshot_text
 from gridtide.sources.requests import HISTORY_LENGTH
 from gridtide.storage.store import RETENTION_SECONDS, PowerStore
 from gridtide.storage.table import Span
@@ -16,8 +16,8 @@ from gridtide.storage.table import Span
 class StoreReader:
     """A store as it stood when the reader was opened: unexpired windows up to the pointer.
 
-    Expiry counts back from ``as_of``, by default from the pointer. The four routes return their
-    document as a DataFrame; ``toJSON`` or ``write.json`` gives the text.
+    Expiry counts back from ``as_of``, by default from the pointer. The four routes give their JSON
+    document as pieces of text, to be sent on one after another. No lookup writes anything.
     """
 
     def __init__(
@@ -27,39 +27,40 @@ class StoreReader:
         pointer = store.newest_window() or 0
         oldest = store.retained(ttl_seconds, as_of).first
         self._visible = Span(oldest, pointer)
-        self._pointer_ms = pointer // 1000 if pointer >= oldest else 0
+        self.pointer_ms = pointer // 1000 if pointer >= oldest else 0
 
-    def latest_timestamp(self) -> DataFrame:
+    def latest_timestamp(self) -> Iterator[str]:
         """The pointer in epoch milliseconds, or 0."""
-        return self._one_row("timestamp", self._pointer_ms)
+        yield f'{{"timestamp":{self.pointer_ms}}}'
 
-    def snapshot_at(self, timestamp_ms: int) -> DataFrame:
+    def snapshot_at(self, timestamp_ms: int) -> Iterator[str]:
         """All cities of the window that ends at exactly that time; none between windows."""
-        asked = self._one_row("timestamp_ms", timestamp_ms)
-        return snapshot_documents(snapshot_answers(self._window(timestamp_ms), asked))
+        return snapshot_text(timestamp_ms, self.window(timestamp_ms))
 
-    def latest_snapshot(self) -> DataFrame:
+    def latest_snapshot(self) -> Iterator[str]:
         """All cities of the window that the pointer names."""
-        return self.snapshot_at(self._pointer_ms)
+        return self.snapshot_at(self.pointer_ms)
 
-    def city_history(self, city_id: int, limit: int = HISTORY_LENGTH) -> DataFrame:
-        """A city's newest windows. The limit counts windows with a reading, not seconds."""
+    def city_history(self, city_id: int, limit: int = HISTORY_LENGTH) -> Iterator[str]:
+        """A city's newest windows, and the attributes of its last write, to whichever window.
+
+        The limit counts windows with a reading, not seconds.
+        """
         if limit < 1:
             raise ValueError(f"The limit must be at least 1, not {limit}")
-        newest = self._store.series(city_id, self._visible).orderBy(F.desc("timewindow"))
-        city = F.max_by(city_record(), "timewindow").alias("city")
-        return newest.limit(limit).agg(city, history_list())
+        document = F.struct(
+            F.max_by(city_record(), F.struct("commit", "timewindow")).alias("city"),
+            F.slice(history_list(), 1, limit).alias("power"),
+        )
+        return iter(self._store.series(city_id, self._visible).agg(F.to_json(document)).first())
 
     def city_panel(self, city_id: int) -> DataFrame:
         """A city's info panel; no row unless the city is in the latest snapshot."""
-        return info_panels(self._window(self._pointer_ms).where(F.col("city_id") == city_id))
+        return info_panels(self.window(self.pointer_ms).where(F.col("city_id") == city_id))
 
-    def _window(self, timestamp_ms: int) -> DataFrame:
+    def window(self, timestamp_ms: int) -> DataFrame:
+        """The rows of the window that ends at exactly that time."""
         micros = timestamp_ms * 1000
         if self._visible.meets(Span(micros, micros)):
             return self._store.snapshot(micros)
         return self._store.snapshot(0).limit(0)
-
-    def _one_row(self, name: str, value: int) -> DataFrame:
-        one = self._store.spark.range(1, numPartitions=1)
-        return one.select(F.lit(value).cast("long").alias(name))

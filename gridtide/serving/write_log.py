@@ -75,9 +75,12 @@ class WriteLog:
         """The pointer as clients see it: epoch milliseconds, or 0."""
         return F.coalesce(F.unix_millis(self.pointer), F.lit(0).cast("long"))
 
-    def live_rows(self) -> DataFrame:
-        """The stored rows that have not expired. Expiry never brings an overwritten row back."""
-        return stored_rows(self.writes).where(self.unexpired)
+    def live_rows(self, writes: DataFrame | None = None) -> DataFrame:
+        """The stored rows that have not expired. Expiry never brings an overwritten row back.
+
+        ``writes`` may be the log's writes of only some windows or cities, to spare the others.
+        """
+        return stored_rows(self.writes if writes is None else writes).where(self.unexpired)
 
     def latest_snapshot(self) -> DataFrame:
         """The live rows of the window that the pointer names."""

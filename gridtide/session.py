@@ -1,8 +1,10 @@
 """Creating and adjusting Spark sessions."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -43,13 +45,26 @@ def local_defaults(spark: SparkSession) -> dict[str, str]:
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings that Spark reads only from the session, and put the old ones back after."""
     before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    changed = [key for key in settings if settings[key] != before[key]]
+    for key in changed:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
+        for key in changed:
+            if before[key] is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
+                spark.conf.set(key, before[key])
+
+
+def side_by_side[T](
+    spark: SparkSession, settings: Mapping[str, str], *actions: Callable[[], T]
+) -> list[T]:
+    """Run independent actions at once, and return their results when all have ended.
+
+    ``settings`` must include those that the actions override, or one could undo another's.
+    """
+    with overridden(spark, settings), ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

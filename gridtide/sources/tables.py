@@ -43,15 +43,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_files(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
-def stream_files(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_files(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """The Parquet files under a path as a stream.
 
-    A backlog is taken in batches sized to the cluster, unless ``files_per_batch`` says otherwise.
+    A backlog is taken in batches sized to the cluster, unless ``options`` set another limit.
     """
-    reader = spark.readStream.schema(schema).options(**_STREAM_OPTIONS)
-    if files_per_batch:
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    if "maxFilesPerTrigger" not in options:
+        batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        options.setdefault("maxBytesPerTrigger", str(batch_bytes))
+    return spark.readStream.schema(schema).options(**_STREAM_OPTIONS | options).parquet(path)

@@ -12,6 +12,7 @@ from gridtide.sources.tables import stream_files
 from gridtide.storage.table import Table
 
 _OFFSET_BITS = 47
+_BATCH_MESSAGES_PER_CORE = 500_000
 
 
 class Topic(Protocol):
@@ -29,6 +30,7 @@ class FolderTopic:
     """A topic kept as files. Each call of :meth:`publish` becomes visible all at once."""
 
     path: str
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def publish(self, messages: DataFrame, label: str = "") -> None:
         """Append messages under offsets that are higher than all before, with gaps."""
@@ -40,7 +42,7 @@ class FolderTopic:
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """Stream the folder's files."""
-        return stream_files(spark, self.path, TOPIC_MESSAGES)
+        return stream_files(spark, self.path, TOPIC_MESSAGES, **self.options)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything published so far."""
@@ -64,21 +66,33 @@ class KafkaTopic:
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """Stream all partitions of the topic."""
-        options = {"subscribe": self.name, "startingOffsets": "earliest", **self._options()}
+        options = self.consumer_options(spark.sparkContext.defaultParallelism)
         return from_kafka_records(spark.readStream.load(format="kafka", **options))
 
+    def consumer_options(self, cores: int) -> dict[str, str]:
+        """By default, from the earliest offset and in batches sized to the cluster."""
+        defaults = {
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": str(_BATCH_MESSAGES_PER_CORE * cores),
+        }
+        return defaults | self._options()
+
     def _options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
 
-def open_topic(location: str) -> Topic:
-    """``kafka://<servers>/<name>`` is a Kafka topic; any other location is a folder."""
+def open_topic(location: str, options: Mapping[str, str] | None = None) -> Topic:
+    """``kafka://<servers>/<name>`` is a Kafka topic; any other location is a folder.
+
+    ``options`` go to Spark's source, such as ``kafka.group.id`` or ``maxBytesPerTrigger``.
+    """
     if not location.startswith("kafka://"):
-        return FolderTopic(location)
+        return FolderTopic(location, options or {})
     servers, _, name = location.removeprefix("kafka://").partition("/")
     if not servers or not name:
         raise ValueError(f"Expected kafka://<servers>/<name>, not {location}")
-    return KafkaTopic(servers, name)
+    return KafkaTopic(servers, name, options or {})
 
 
 def as_kafka_records(messages: DataFrame) -> DataFrame:

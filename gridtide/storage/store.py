@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridtide import schemas
-from gridtide.functions.clock import HOUR, MICROS_PER_SECOND, epoch_micros, period_number
+from gridtide.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE, epoch_micros, period_number
 from gridtide.operators.joins import join_lookup
 from gridtide.operators.sliding import SlidingWindow, each_window
 from gridtide.operators.versions import latest_by_key
 from gridtide.scratch import materialize
-from gridtide.storage.table import Commit, Span, Table
+from gridtide.session import side_by_side
+from gridtide.storage.table import WRITE_SETTINGS, Commit, Span, Table
 
 # How long window rows and the pointer live.
 RETENTION_SECONDS = 3600
@@ -36,10 +37,11 @@ class PowerStore:
         self.by_time = by_time_table(spark, f"{folder}/by_time")
         self.by_city = by_city_table(spark, f"{folder}/by_city")
         self.pointer = Table(spark, f"{folder}/pointer", schemas.POINTER, time="timewindow")
+        self.window_tables = (self.pointer, self.by_time, self.by_city)
 
     def create(self) -> None:
         """Create whichever of the tables do not exist yet."""
-        for table in (self.cities, self.by_time, self.by_city, self.pointer):
+        for table in (self.cities, *self.window_tables):
             table.create()
 
     def quarantine_path(self, name: str) -> str:
@@ -52,7 +54,7 @@ class PowerStore:
         Without rows nothing is written. Repeating an interrupted call with the same ``label`` does
         only the writes that are missing.
         """
-        return self._write(lambda table: table.append(rows, label), label)
+        return self._write(rows, lambda table: table.append(rows, label), label)
 
     def write_runs(self, runs: DataFrame, window: SlidingWindow, label: str = "") -> Commit | None:
         """Like :meth:`write_windows` for runs of equal windows, unrolled after the shuffle."""
@@ -61,19 +63,18 @@ class PowerStore:
         def unroll(rows: DataFrame) -> DataFrame:
             return each_window(rows.drop("timewindow"), window)
 
-        return self._write(lambda table: table.append_expanded(placed, unroll, label), label)
+        return self._write(runs, lambda table: table.append_expanded(placed, unroll, label), label)
 
     def move_pointer(self, label: str = "") -> None:
-        """Point to the newest window of ``by_city``, the layout that is written second."""
-        ends = [commit.span.last for commit in self.by_city.commits() if commit.span]
-        if ends:
-            newest = F.timestamp_micros(F.lit(max(ends))).alias("timewindow")
+        """Point to the newest window that is stored. Call it when both layouts are written."""
+        if stored := self.by_city.span():
+            newest = F.timestamp_micros(F.lit(stored.last)).alias("timewindow")
             self.pointer.append(self.spark.range(1, numPartitions=1).select(newest), label)
 
     def newest_window(self) -> int | None:
         """The pointer in epoch microseconds, or None before the first write."""
-        commits = self.pointer.commits()
-        return commits[-1].span.last if commits and commits[-1].span else None
+        span = self.pointer.span()
+        return span.last if span else None
 
     def retained(self, ttl_seconds: int = RETENTION_SECONDS, as_of: datetime | None = None) -> Span:
         """The windows that have not expired at ``as_of``, by default at the pointer."""
@@ -86,9 +87,9 @@ class PowerStore:
         return self.by_time.read(Span(window_micros, window_micros), window_hour=hour)
 
     def series(self, city_id: int, span: Span | None = None) -> DataFrame:
-        """The windows of one city, without opening other buckets."""
+        """The windows of one city, each with its ``commit``, without opening other buckets."""
         city = F.lit(city_id).cast("long")
-        bucket = self.by_city.read(span, city_bucket=_city_bucket(city))
+        bucket = self.by_city.versions(span, city_bucket=_city_bucket(city))
         return bucket.where(F.col("city_id") == city)
 
     def all_series(self) -> DataFrame:
@@ -106,20 +107,22 @@ class PowerStore:
         """
         retained = self.retained(ttl_seconds, as_of)
         replaced = []
-        for table in (self.pointer, self.by_time, self.by_city):
-            table.replace(table.read(retained))
+        for table in self.window_tables:
+            table.compact(retained)
             replaced += table.replaced_folders()
         return replaced
 
     def purge(self, retained: Span) -> None:
-        """Free the space of wholly expired commits that were written through this object."""
-        for table in (self.pointer, self.by_time, self.by_city):
+        """Free the space of the wholly expired commits that this application wrote."""
+        for table in self.window_tables:
             table.purge(retained)
 
-    def _write(self, upsert: Callable[[Table], Commit | None], label: str) -> Commit | None:
-        commit = upsert(self.by_time)
+    def _write(
+        self, rows: DataFrame, upsert: Callable[[Table], Commit | None], label: str
+    ) -> Commit | None:
+        layouts = lambda: upsert(self.by_time), lambda: upsert(self.by_city)
+        commit, _ = side_by_side(rows.sparkSession, WRITE_SETTINGS, *layouts)
         if commit:
-            upsert(self.by_city)
             self.move_pointer(label)
         return commit
 
@@ -134,6 +137,7 @@ def by_time_table(spark: SparkSession, path: str, schema: StructType = schemas.B
         time="timewindow",
         partitions={"window_hour": period_number("timewindow", HOUR)},
         order=["timewindow"],
+        together=[period_number("timewindow", MINUTE)],
     )
 
 
@@ -147,6 +151,7 @@ def by_city_table(spark: SparkSession, path: str) -> Table:
         time="timewindow",
         partitions={"city_bucket": _city_bucket(F.col("city_id"))},
         order=["city_id", F.desc("timewindow")],
+        together=[_city_bucket(F.col("city_id"))],
     )
 
 

@@ -14,22 +14,28 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridtide.files import OwnFolder, list_names, make_folder, write_files
+from gridtide.files import FILE_SETTINGS, OwnFolder, list_names, make_folder, write_files
 from gridtide.functions.clock import MICROS_PER_SECOND
-from gridtide.operators.sizing import estimated_bytes
 from gridtide.operators.versions import latest_by_key
 from gridtide.schemas import BOOLEAN, LONG, STRING, record
 from gridtide.session import overridden
 
 _LABEL = "[a-z0-9-]*"
-_COMMIT_FOLDER = re.compile(rf"commit=(\d+)_(append|replace)_({_LABEL})(?:_(-?\d+)_(-?\d+))?")
+_COMMIT_FOLDER = re.compile(
+    rf"commit=(\d+)_(append|replace|merge\d+)_({_LABEL})(?:_(-?\d+)_(-?\d+))?"
+)
 
-# Spark sizes tasks by their shuffled bytes, which understate the work of rows yet to be expanded.
-_EXPANSION_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
+WRITE_SETTINGS = {
+    **FILE_SETTINGS,
+    # Spark sizes tasks by their shuffled bytes, which understate the work of sorting and encoding.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
 
-# A commit this small is one file in a catch-all partition, not one tiny file per partition.
-_SMALL_COMMIT_BYTES = 256 * 2**10
-_ANY_PARTITION = -1
+# This many commits of one generation are merged into one of the next.
+COMMITS_PER_MERGE = 16
+
+# The commit folders that this application made, by table. No others are ever deleted.
+_OWN_COMMITS: dict[str, dict["Commit", OwnFolder]] = {}
 
 Expansion = Callable[[DataFrame], DataFrame]
 
@@ -73,6 +79,19 @@ class Commit(NamedTuple):
         parts = (f"commit={self.number:08d}", self.mode, self.label, *(self.span or ()))
         return "_".join(map(str, parts))
 
+    @property
+    def since(self) -> int:
+        """The number of the oldest commit that this one takes the place of, or else its own."""
+        if self.mode.startswith("merge"):
+            return int(self.mode.removeprefix("merge"))
+        return 1 if self.mode == "replace" else self.number
+
+    @property
+    def generation(self) -> int:
+        """How many rounds of merging it takes to cover as many commits as this one does."""
+        covered = self.number - self.since + 1
+        return next(n for n in range(covered) if covered < COMMITS_PER_MERGE ** (n + 1))
+
 
 @dataclass
 class Table:
@@ -82,7 +101,8 @@ class Table:
         keys: Columns that identify a row. Without keys, appended rows simply add up.
         time: A timestamp that never changes for a key. Reads of a span skip commits outside it.
         partitions: Integer expressions that name the subfolders of a commit.
-        order: How rows are sorted across and within files, for lookups by those columns.
+        order: How rows are sorted within files, for lookups by those columns.
+        together: What rows that share a file should have in common. Large groups are split.
     """
 
     spark: SparkSession
@@ -92,8 +112,8 @@ class Table:
     time: str | None = None
     partitions: Mapping[str, Column] = field(default_factory=dict)
     order: Sequence[Column | str] = ()
+    together: Sequence[Column] = ()
     file_format: str = "parquet"
-    _written: dict[Commit, OwnFolder] = field(default_factory=dict, init=False, repr=False)
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
@@ -121,50 +141,84 @@ class Table:
 
         Each compact row has the keys of one of the neighbouring rows that it stands for.
         """
-        with overridden(compact.sparkSession, _EXPANSION_SETTINGS):
-            return self._commit(
-                compact, "append", label, lambda rows: expand(rows).select(self.schema.names)
-            )
+        return self._commit(
+            compact, "append", label, lambda rows: expand(rows).select(self.schema.names)
+        )
 
     def replace(self, rows: DataFrame, label: str = "") -> Commit:
         """Make ``rows`` the whole content. Earlier commits stay on disk but are no longer read."""
         return self._commit(rows.select(self.schema.names), "replace", label)
 
+    def mark(self, span: Span) -> None:
+        """Replace the content with no rows but a span, which records progress without a job."""
+        self._add("replace", "", lambda staging: (0, span))
+
     def commits(self, span: Span | None = None) -> list[Commit]:
         """The commits that make up the table, oldest first; with a span, those that meet it."""
-        commits = self._all_commits()
-        start = max((commit.number for commit in commits if commit.mode == "replace"), default=0)
-        current = [commit for commit in commits if commit.number >= start]
-        if span is None:
-            return current
-        return [commit for commit in current if commit.span and commit.span.meets(span)]
+        current = []
+        for commit in reversed(self._all_commits()):
+            if not current or commit.number < current[-1].since:
+                current.append(commit)
+        return [c for c in reversed(current) if span is None or c.span and c.span.meets(span)]
+
+    def has(self, label: str) -> bool:
+        """Whether a write with that label has been committed."""
+        return any(commit.label == label for commit in self._all_commits())
+
+    def span(self) -> Span | None:
+        """From the table's first to its last time, without reading a file; None if it is empty."""
+        ends = [end for commit in self.commits() for end in commit.span or ()]
+        return Span(min(ends), max(ends)) if ends else None
 
     def read(self, span: Span | None = None, **partition: Column | int) -> DataFrame:
         """The current rows, each key once. Later writes do not change the returned frame.
 
-        Naming a ``partition`` skips the folders of all others, though not all of their rows.
+        Naming a ``partition`` skips the folders of all others.
         """
+        return self.versions(span, **partition).drop("commit")
+
+    def versions(self, span: Span | None = None, **partition: Column | int) -> DataFrame:
+        """Like :meth:`read`, with the number of the ``commit`` that first wrote each row."""
         commits = self.commits(span)
         rows = self.scan(commits)
         if span is not None:
             rows = rows.where(span.holds(self.time))
         for name, value in partition.items():
-            rows = rows.where(F.col(name).isin(value, _ANY_PARTITION))
+            rows = rows.where(F.col(name) == value)
         if self.keys:
             rows = self._newest_versions(rows, commits).where(F.col("deleted").isNull())
-        return rows.select(self.schema.names)
+        return rows.select(*self.schema.names, "commit")
 
     def scan(self, commits: Sequence[Commit]) -> DataFrame:
-        """Every row that those commits wrote, with its commit's number in ``commit``."""
-        extras = record(deleted=BOOLEAN, commit=STRING, **dict.fromkeys(self.partitions, LONG))
-        schema = StructType([*self.schema, *extras])
+        """Every row that those commits hold, with the number of the ``commit`` that wrote it."""
+        extras = record(deleted=BOOLEAN, origin=LONG, commit=STRING)
+        schema = StructType([*self.schema, *extras, *record(**dict.fromkeys(self.partitions, LONG))])
         if commits:
             reader = self.spark.read.schema(schema).option("basePath", self.path)
             rows = reader.load([f"{self.path}/{c.folder}" for c in commits], self.file_format)
         else:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             rows = self.spark.range(1).select(nulls).limit(0)
-        return rows.withColumn("commit", F.substring_index("commit", "_", 1).cast("long"))
+        number = F.substring_index("commit", "_", 1).cast("long")
+        return rows.withColumn("commit", F.coalesce("origin", number)).drop("origin")
+
+    def compact(self, retained: Span | None = None) -> None:
+        """Rewrite the table as one commit, with only its ``retained`` rows."""
+        self._commit(self.versions(retained).withColumnRenamed("commit", "origin"), "replace", "")
+
+    def merge_recent(self) -> None:
+        """Merge the newest commits once there are enough of one generation.
+
+        Both the number of commits and the times that a row is rewritten then grow only with the
+        logarithm of the number of writes. Merged labels are forgotten once their folders are gone.
+        """
+        recent = self.commits()[-COMMITS_PER_MERGE:]
+        if len(recent) < COMMITS_PER_MERGE or recent[0].generation > recent[-1].generation:
+            return
+        rows = self._newest_versions(self.scan(recent), recent) if self.keys else self.scan(recent)
+        rows = rows.select(*self.schema.names, "deleted", F.col("commit").alias("origin"))
+        self._commit(rows, f"merge{recent[0].since}", "")
+        self.merge_recent()
 
     def replaced_folders(self) -> list[str]:
         """The folders that are no longer read, which an administrator may delete."""
@@ -172,9 +226,10 @@ class Table:
         return [f"{self.path}/{c.folder}" for c in self._all_commits() if c not in current]
 
     def purge(self, retained: Span | None = None) -> None:
-        """Delete the commits that this object wrote, if replaced or wholly outside ``retained``."""
-        for commit in set(self._written) - set(self.commits(retained)):
-            self._written.pop(commit).remove()
+        """Delete the commits of this application that are replaced or wholly outside ``retained``."""
+        if own := _OWN_COMMITS.get(self.path):
+            for commit in set(own) - set(self.commits(retained)):
+                own.pop(commit).remove()
 
     def _all_commits(self) -> list[Commit]:
         matches = map(_COMMIT_FOLDER.fullmatch, list_names(self.spark, self.path))
@@ -189,15 +244,22 @@ class Table:
         if self.time is None:
             return latest_by_key(rows, self.keys, "commit")
         # A key can occur twice only where commits overlap in time. Other rows need no shuffle.
-        overlap = _overlap([commit.span for commit in commits if commit.span])
-        if overlap is None:
+        shared = overlaps([commit.span for commit in commits if commit.span])
+        if not shared:
             return rows
-        contested = overlap.holds(self.time)
+        contested = _in_any(shared, self.time)
         newest = latest_by_key(rows.where(contested), self.keys, "commit")
         return rows.where(~contested).unionByName(newest)
 
     def _commit(
         self, rows: DataFrame, mode: str, label: str, expand: Expansion | None = None
+    ) -> Commit | None:
+        return self._add(
+            mode, label, lambda staging: self._write_files(self._arranged(rows, expand), staging)
+        )
+
+    def _add(
+        self, mode: str, label: str, fill: Callable[[OwnFolder], tuple[int, Span | None]]
     ) -> Commit | None:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"A label has only lower-case letters, digits and dashes: {label!r}")
@@ -206,30 +268,26 @@ class Table:
             if label and commit.label == label:
                 return commit
         staging = OwnFolder.create(self.spark, self.path, "_staging")
-        count, span = self._write_files(self._arranged(rows, expand), staging.path)
+        count, span = fill(staging)
         if count == 0 and mode == "append":
             staging.remove()
             return None
         commit = Commit(earlier[-1].number + 1 if earlier else 1, mode, label, span)
+        _OWN_COMMITS.setdefault(self.path, {})[commit] = staging
         staging.rename(f"{self.path}/{commit.folder}")
-        self._written[commit] = staging
         return commit
 
     def _arranged(self, rows: DataFrame, expand: Expansion | None) -> DataFrame:
-        """Give each task one sorted range of the table's order. The keys split overfull ranges."""
-        partitions = dict(self.partitions)
-        if self.order and estimated_bytes(rows) <= _SMALL_COMMIT_BYTES:
-            partitions = dict.fromkeys(partitions, F.lit(_ANY_PARTITION))
-            rows = rows.coalesce(1)
-        elif self.order:
-            rows = rows.repartitionByRange(*partitions.values(), *self.order, *self.keys)
+        if self.together:
+            grouped = rows.withColumn("_group", F.struct(*self.together))
+            rows = grouped.hint("rebalance", "_group").drop("_group")
         if expand:
             rows = expand(rows)
         if self.order:
             rows = rows.sortWithinPartitions(*self.order)
-        return rows.withColumns(partitions)
+        return rows.withColumns(dict(self.partitions))
 
-    def _write_files(self, rows: DataFrame, folder: str) -> tuple[int, Span | None]:
+    def _write_files(self, rows: DataFrame, folder: OwnFolder) -> tuple[int, Span | None]:
         seen = Observation()
         micros = F.unix_micros(self.time) if self.time else F.lit(None).cast("long")
         rows = rows.observe(
@@ -238,12 +296,24 @@ class Table:
             F.min(micros).alias("first"),
             F.max(micros).alias("last"),
         )
-        write_files(rows, folder, self.file_format, list(self.partitions))
+        with overridden(rows.sparkSession, WRITE_SETTINGS):
+            write_files(rows, folder.path, self.file_format, list(self.partitions))
         found = seen.get
         span = None if found["first"] is None else Span(found["first"], found["last"])
         return found["count"], span
 
 
+class _PiecedDocuments(Table):
+    """JSON lines that are written from rows of text, each of which ends with a closing brace."""
+
+    def _write_files(self, rows: DataFrame, folder: OwnFolder) -> tuple[int, None]:
+        # The text writer must put something after every row, so it is left to write that brace.
+        text = F.col(rows.columns[0])
+        write_files(rows.select(F.left(text, F.length(text) - 1)), folder.path, "text", lineSep="}")
+        folder.change_suffix(".txt", ".json")
+        return 0, None
+
+
 def publish(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Make ``rows`` the whole content of the table at ``path``, and read them back."""
     table = Table(rows.sparkSession, path, rows.schema, file_format=file_format)
@@ -251,12 +321,26 @@ def publish(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFra
     return table.read()
 
 
-def _overlap(spans: Sequence[Span]) -> Span | None:
-    """One span around every instant that two of ``spans`` share."""
+def publish_pieces(pieces: DataFrame, path: str) -> None:
+    """Like :func:`publish` for JSON text in pieces, which each task writes end to end."""
+    _PiecedDocuments(pieces.sparkSession, path, pieces.schema).replace(pieces)
+
+
+def overlaps(spans: Sequence[Span]) -> list[Span]:
+    """Exactly the instants that two of ``spans`` share, as separate spans in order."""
     shared = []
     reach = Span().first
     for span in sorted(spans):
         if span.first <= reach:
-            shared += [span.first, min(span.last, reach)]
+            both = Span(span.first, min(span.last, reach))
+            if shared and both.first <= shared[-1].last:
+                both = Span(shared[-1].first, max(shared.pop().last, both.last))
+            shared.append(both)
         reach = max(reach, span.last)
-    return Span(min(shared), max(shared)) if shared else None
+    return shared
+
+
+def _in_any(spans: Sequence[Span], time: str) -> Column:
+    """Halving keeps the expression shallow, however many spans there are."""
+    half = len(spans) // 2
+    return _in_any(spans[:half], time) | _in_any(spans[half:], time) if half else spans[0].holds(time)

@@ -69,14 +69,15 @@ class SilenceAlerts(StreamJob):
     """Raises an alert when nothing arrives from a city for a while, and closes it when it resumes.
 
     The clock is the newest arrival of the whole feed. The job's state is its table of reporting
-    spells: one row per city, and one more for each silence that has ended.
+    spells: one row per city, and one more for each silence that has ended. A batch rewrites only
+    spells of its own cities, and finds newly silent ones among the spells that ended recently.
     """
 
     def __init__(self, spark: SparkSession, folder: str, silence_seconds: int = 300):
         super().__init__(spark, folder)
         self.silence_seconds = silence_seconds
         self.alerts = self.table("alerts", _ALERTS, keys=["city_id", "last_seen"])
-        self.spells = self.table("spells", _SPELLS)
+        self.spells = self.table("spells", _SPELLS, keys=["city_id", "last_ts"], time="last_ts")
 
     def transform(self, deliveries: DataFrame) -> DataFrame:
         """Any delivery is a sign of life. One without a city still moves the clock."""
@@ -84,26 +85,35 @@ class SilenceAlerts(StreamJob):
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         """Write the alerts that the batch raises or closes, and withdraw those it disproves."""
-        before = self.spells.read()
-        fragments = spell_fragments(batch, "city_id", "arrived_at", self.silence_seconds)
-        with (
-            cached(fragments.unionByName(before.drop("previous_ts"))) as pieces,
-            cached(merge_spells(pieces, "city_id", self.silence_seconds)) as after,
-        ):
-            old, new = self._silences(before), self._silences(after)
-            # Alerts go first: once the spells are replaced, a replay could not tell what changed.
-            self.alerts.append(new.subtract(old), label, removing=old.subtract(new))
-            self.spells.replace(after, label)
-        self.spells.purge()
-
-    def _silences(self, spells: DataFrame) -> DataFrame:
-        span = Span.of(spells, "last_ts")
-        clock = F.timestamp_micros(F.lit(span.last if span else 0))
+        gap = self.silence_seconds
+        with cached(spell_fragments(batch, "city_id", "arrived_at", gap)) as fragments:
+            arrivals, stored = Span.of(fragments, "last_ts"), self.spells.span()
+            if arrivals is None or self.spells.has(label):
+                return
+            then = stored.last if stored else Span().first
+            clock = Span(then, max(then, arrivals.last))
+            heard = fragments.select("city_id").distinct()
+            overdue = self.spells.read(Span(clock.first, clock.last - 1).widened(gap, -gap))
+            with (
+                cached(self.spells.read().join(heard, "city_id", "left_semi")) as before,
+                cached(fragments.unionByName(before.drop("previous_ts"))) as pieces,
+                cached(merge_spells(pieces, "city_id", gap).select(_SPELLS.names)) as after,
+            ):
+                old, new = self._silences(before, clock.first), self._silences(after, clock.last)
+                unheard = overdue.join(heard, "city_id", "left_anti").dropna(subset="city_id")
+                raised = new.subtract(old).unionByName(
+                    unheard.select("city_id", F.col("last_ts").alias("last_seen")), True
+                )
+                # Alerts go first: once the spells are written, a replay could not tell what changed.
+                self.alerts.append(raised, label, removing=old.subtract(new))
+                self.spells.append(after.subtract(before), label, removing=before.subtract(after))
+
+    def _silences(self, spells: DataFrame, clock: int) -> DataFrame:
         ends = F.stack(F.lit(2), "last_ts", F.lit(None), "previous_ts", "first_ts")
         return (
             spells.select("city_id", ends.alias("last_seen", "resumed_at"))
             .dropna(subset=["city_id", "last_seen"])
             .groupBy("city_id", "last_seen")
             .agg(F.max("resumed_at").alias("resumed_at"))
-            .where(shifted("last_seen", self.silence_seconds) < clock)
+            .where(shifted("last_seen", self.silence_seconds) < F.timestamp_micros(F.lit(clock)))
         )

@@ -1,13 +1,13 @@
 """A recovery drill: stop the main job at its worst moment, and start it again."""
 
+from contextlib import suppress
+
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from gridtide.files import scratch_folder
-from gridtide.schemas import TOPIC_MESSAGES
-from gridtide.sources.tables import stream_files
 from gridtide.storage.store import PowerStore
 from gridtide.streaming.power import PowerStream
+from gridtide.streaming.replay import Replay
 
 
 class PlannedStop(Exception):
@@ -15,46 +15,36 @@ class PlannedStop(Exception):
 
 
 class StoppingStore(PowerStore):
-    """A store that fails in place of its n-th pointer write, after both layouts are written."""
+    """A store that fails in place of its pointer write, after both layouts are written."""
 
-    def __init__(self, spark: SparkSession, folder: str, stop_at: int):
-        super().__init__(spark, folder)
-        self.stop_at = stop_at
-        self.stopped = False
+    stopped = False
 
     def move_pointer(self, label: str = "") -> None:
-        """Move the pointer, unless this is the write to fail."""
-        if len(self.pointer.commits()) + 1 == self.stop_at:
-            self.stopped = True
-            raise PlannedStop(f"Recovery drill: stopping before the pointer write of {label}")
-        super().move_pointer(label)
+        """Fail."""
+        self.stopped = True
+        raise PlannedStop(f"Recovery drill: stopping before the pointer write of {label}")
 
 
-def run_until_stopped(messages: DataFrame, folder: str, stop_at: int) -> bool:
-    """Run the main job up to its ``stop_at``-th pointer write; False if the input ended first."""
-    store = StoppingStore(messages.sparkSession, folder, stop_at)
+def run_until_stopped(messages: DataFrame, folder: str) -> bool:
+    """Run the main job up to its next pointer write; False if there is no window left to write."""
+    store = StoppingStore(messages.sparkSession, folder)
     try:
-        PowerStream(store).catch_up(messages)
+        with suppress(PlannedStop):
+            PowerStream(store).catch_up(messages)
     except StreamingQueryException:
         if not store.stopped:
             raise
     return store.stopped
 
 
-def restart_drill(
-    spark: SparkSession, topic_path: str, folder: str, batches: int = 3, stop_at: int = 2
-) -> PowerStore:
-    """Replay a stored topic into a new store, with a stop in the middle and a restart."""
-    messages = _in_batches(spark, topic_path, batches)
-    run_until_stopped(messages, folder, stop_at)
-    return PowerStream(PowerStore(spark, folder)).catch_up(messages).store
-
+def restart_drill(messages: DataFrame, folder: str) -> PowerStore:
+    """Replay a stored topic into a new store: a third, a third that ends in a stop, and the rest.
 
-def _in_batches(spark: SparkSession, path: str, batches: int) -> DataFrame:
-    """Stream a stored topic in that many batches or more. One with too few files is split first."""
-    stored = spark.read.schema(TOPIC_MESSAGES).parquet(path, recursiveFileLookup=True)
-    files = len(stored.inputFiles())
-    if files < batches:
-        path, files = scratch_folder(spark), batches
-        stored.repartitionByRange(batches, "msg_offset").write.mode("append").parquet(path)
-    return stream_files(spark, path, TOPIC_MESSAGES, files_per_batch=files // batches)
+    The drill fails if the stop does not happen although a valid message has been read by then.
+    """
+    replay, store = Replay.in_parts(messages, 3), PowerStore(messages.sparkSession, folder)
+    job = PowerStream(store)
+    job.start(replay.release()).awaitTermination()
+    if not run_until_stopped(replay.release(), folder) and job.panes.commits():
+        raise RuntimeError("The drill did not stop the job, so it proves nothing")
+    return PowerStream(store).catch_up(replay.release()).store

@@ -37,6 +37,7 @@ class StreamJob(ABC):
     Attributes:
         output_mode: The streaming output mode of :meth:`transform`.
         keeps_state: Whether :meth:`transform` uses Spark's state store.
+        tables: The tables that the job keeps tidy as it runs.
     """
 
     output_mode = "append"
@@ -45,6 +46,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.tables: list[Table] = []
         self._between_batches = threading.Event()
         self._between_batches.set()
 
@@ -60,7 +62,7 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every_seconds: int | None = None) -> StreamingQuery:
         """Run a batch at that interval or, without one, until the input present now is used up."""
         trigger = {"availableNow": True}
-        if every_seconds:
+        if every_seconds is not None:
             trigger = {"processingTime": f"{every_seconds} seconds"}
         query_id = Future()
         writer = (
@@ -82,6 +84,22 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
         return self
 
+    def run(self, *streams: DataFrame, every_seconds: int | None = None) -> None:
+        """Keep running a batch at that interval or, without one, catch up."""
+        if every_seconds:
+            self.start(*streams, every_seconds=every_seconds).awaitTermination()
+        else:
+            self.catch_up(*streams)
+
+    @contextmanager
+    def running(self, *streams: DataFrame, every_seconds: int = 0) -> Iterator[StreamingQuery]:
+        """Inside the block, run a batch at that interval, or as soon as there is input."""
+        query = self.start(*streams, every_seconds=every_seconds)
+        try:
+            yield query
+        finally:
+            self.stop(query)
+
     def stop(self, query: StreamingQuery) -> None:
         """Stop the job's query once the batch being written is done."""
         self._between_batches.wait()
@@ -89,13 +107,24 @@ class StreamJob(ABC):
 
     def table(self, name: str, schema: StructType, **layout) -> Table:
         """A table inside the job's folder."""
-        return Table(self.spark, f"{self.folder}/{name}", schema, **layout)
+        self.tables.append(Table(self.spark, f"{self.folder}/{name}", schema, **layout))
+        return self.tables[-1]
+
+    def tidy(self) -> None:
+        """Free what was merged or replaced before, so readers have had a batch to finish; merge."""
+        for table in self.tables:
+            table.purge()
+            table.merge_recent()
 
     def _on_batch(self, batch: DataFrame, query_id: str, number: int) -> None:
+        label = f"{query_id[:8]}-{number}"
         self._between_batches.clear()
         try:
+            # A batch that is being replayed must still find its own commits.
+            if not any(table.has(label) for table in self.tables):
+                self.tidy()
             with self._read_through(batch) if self.keeps_state else nullcontext(batch) as rows:
-                self.write_batch(rows, f"{query_id[:8]}-{number}")
+                self.write_batch(rows, label)
         finally:
             self._between_batches.set()
 

@@ -1,7 +1,6 @@
 """The main job on a live clock: every window is written once, when it has closed."""
 
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -10,134 +9,107 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridtide.operators.sliding import POWER_WINDOW, SlidingWindow
 from gridtide.schemas import ATTRIBUTES
-from gridtide.sources.messages import (
-    REJECTED_MESSAGES,
-    accepted_messages,
-    decode_messages,
-    rejected_messages,
-)
+from gridtide.sources.messages import REJECTED_MESSAGES, decode_messages
 from gridtide.storage.store import RETENTION_SECONDS, PowerStore
 from gridtide.storage.table import Span, Table
 from gridtide.streaming.job import StreamJob
 from gridtide.streaming.power import EARLIEST
+from gridtide.streaming.replay import Replay
 
 
-class ClosedWindowStream(StreamJob):
-    """Sums the topic by broker time behind a watermark, so that stored windows never change.
+class LiveStream(StreamJob):
+    """Stamps messages on receipt, and closes windows by the wall clock even on an idle topic.
 
-    A window closes when a message ``lateness_seconds`` past its end has been seen. A message that
-    trails the newest by more than that is dropped.
+    Stamps never run backwards, so no message is late and the watermark drops nothing.
     """
 
     keeps_state = True
-    name = "closed"
 
     def __init__(
-        self, store: PowerStore, window: SlidingWindow = POWER_WINDOW, lateness_seconds: int = 0
+        self,
+        store: PowerStore,
+        window: SlidingWindow = POWER_WINDOW,
+        ttl_seconds: int = RETENTION_SECONDS,
     ):
-        super().__init__(store.spark, f"{store.folder}/{self.name}")
+        super().__init__(store.spark, f"{store.folder}/live")
         self.store = store
         self.window = window
-        self.lateness_seconds = lateness_seconds
-
-    def readings(self, messages: DataFrame) -> DataFrame:
-        """The rows to sum, timed by ``msg_time``."""
-        return accepted_messages(decode_messages(messages))
+        self.ttl_seconds = ttl_seconds
+        self.rejected = Table(self.spark, store.quarantine_path("live_messages"), REJECTED_MESSAGES)
+        self.tables += [self.rejected, *store.window_tables]
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        """Sum per slide first, so that windows multiply panes rather than messages."""
-        length = f"{self.window.length_seconds} seconds"
-        slide = f"{self.window.slide_seconds} seconds"
+        """Sum per slide first, so that windows multiply panes rather than messages.
+
+        A bad message passes through as a group of its own, so the topic is read and decoded once.
+        A heartbeat without a city moves the watermark.
+        """
+        window = self.window
+        length, slide = f"{window.length_seconds} seconds", f"{window.slide_seconds} seconds"
+        heartbeat = self.spark.readStream.load(format="rate", numPartitions=1).select()
+        bad = F.when(F.col("status") != "ok", F.struct(*REJECTED_MESSAGES.names))
         sums = F.sum("power").alias("power"), F.min("earliest").alias("earliest")
+        is_first_window = F.col("window.end") == window.end(window.pane("earliest.msg_time"))
         return (
-            self.readings(messages)
+            decode_messages(messages)
+            .withColumn("rejected", bad)
+            .unionByName(heartbeat, allowMissingColumns=True)
+            .withColumn("msg_time", F.current_timestamp())
             .withColumns({"power": F.col("power_diff"), "earliest": F.struct(*EARLIEST.names)})
-            .withWatermark("msg_time", f"{self.lateness_seconds} seconds")
-            .groupBy("city_id", F.window("msg_time", slide))
+            .withWatermark("msg_time", "0 seconds")
+            .groupBy("city_id", "rejected", F.window("msg_time", slide))
             .agg(*sums)
-            .groupBy("city_id", F.window("window", length, slide))
+            .groupBy("city_id", "rejected", F.window("window", length, slide))
             .agg(*sums)
             .select(
                 F.col("window.end").alias("timewindow"),
                 "city_id",
                 "power",
                 *(f"earliest.{name}" for name in ATTRIBUTES),
+                F.when(is_first_window, F.col("rejected")).alias("rejected"),
             )
         )
 
-    def write_batch(self, batch: DataFrame, label: str) -> None:
-        """Write the windows that have just closed."""
-        self.store.write_windows(batch, label)
-
-
-class LiveStream(ClosedWindowStream):
-    """Stamps messages on receipt, and closes windows by the wall clock even on an idle topic."""
-
-    name = "live"
-
-    def __init__(
-        self,
-        store: PowerStore,
-        window: SlidingWindow = POWER_WINDOW,
-        ttl_seconds: int = RETENTION_SECONDS,
-    ):
-        super().__init__(store, window)
-        self.ttl_seconds = ttl_seconds
-
-    def readings(self, messages: DataFrame) -> DataFrame:
-        """Add a heartbeat without a city, whose only purpose is to move the watermark."""
-        heartbeat = self.spark.readStream.load(format="rate", numPartitions=1).select()
-        received = super().readings(messages).unionByName(heartbeat, allowMissingColumns=True)
-        return received.withColumn("msg_time", F.current_timestamp())
-
     def write_batch(self, batch: DataFrame, label: str) -> None:
         """Write the windows that have just closed, and drop the ones that have expired."""
         # Filtered here: in the streaming plan, Spark would drop the heartbeat before the watermark.
-        windows = batch.where(F.col("city_id").isNotNull())
-        if not windows.isEmpty():
-            super().write_batch(windows, label)
+        windows, rejected = batch.agg(F.count("city_id"), F.count("rejected")).first()
+        if rejected:
+            self.rejected.append(batch.dropna(subset="rejected").select("rejected.*"), label)
+        if windows:
+            self.store.write_windows(batch.dropna(subset="city_id"), label)
         self.store.purge(self.retained())
 
     def retained(self) -> Span:
         """The windows that have not expired by now."""
         return self.store.retained(self.ttl_seconds, datetime.now(UTC))
 
-    @contextmanager
-    def running(self, messages: DataFrame) -> Iterator[StreamingQuery]:
-        """Inside the block, run a batch every slide while a second query quarantines messages."""
-        quarantine, window = _Quarantine(self), self.window
-        with ExitStack() as at_exit:
-            side_query = quarantine.start(messages, every_seconds=window.length_seconds)
-            at_exit.callback(quarantine.stop, side_query)
-            query = self.start(messages, every_seconds=window.slide_seconds)
-            at_exit.callback(self.stop, query)
-            yield query
-        quarantine.catch_up(messages)
+    def running(self, messages: DataFrame) -> AbstractContextManager[StreamingQuery]:
+        """Inside the block, run a batch every slide."""
+        return super().running(messages, every_seconds=self.window.slide_seconds)
 
     def run_until_idle(self, messages: DataFrame) -> None:
         """Run until the topic has been quiet for so long that its last window is written."""
+        with self.running(messages) as query:
+            self._await_idle(query)
+
+    def play(self, replay: Replay) -> None:
+        """Receive a replay's instalments in different batches, and then run until idle."""
+        with self.running(replay.release()) as query:
+            released_after = None
+            while replay.waiting and not query.awaitTermination(self.window.slide_seconds / 4):
+                if (batch := query.lastProgress) and batch.batchId != released_after:
+                    released_after = batch.batchId
+                    replay.release()
+            self._await_idle(query)
+
+    def _await_idle(self, query: StreamingQuery) -> None:
         length = timedelta(seconds=self.window.length_seconds)
         last_receipt = datetime.now(UTC)
-        with self.running(messages) as query:
-            while not query.awaitTermination(self.window.slide_seconds / 4):
-                for batch in query.recentProgress:
-                    times = {key: datetime.fromisoformat(at) for key, at in batch.eventTime.items()}
-                    if batch.sources[0].numInputRows and "max" in times:
-                        last_receipt = max(last_receipt, times["max"])
-                    elif times.get("watermark", last_receipt) >= last_receipt + length:
-                        return
-
-
-class _Quarantine(StreamJob):
-    """Sets bad messages aside, which the windowed query cannot do after its aggregation."""
-
-    def __init__(self, job: ClosedWindowStream):
-        super().__init__(job.spark, f"{job.folder}/quarantine")
-        path = job.store.quarantine_path(f"{job.name}_messages")
-        self.rejected = Table(self.spark, path, REJECTED_MESSAGES)
-
-    def transform(self, messages: DataFrame) -> DataFrame:
-        return rejected_messages(decode_messages(messages))
-
-    def write_batch(self, batch: DataFrame, label: str) -> None:
-        self.rejected.append(batch, label)
+        while not query.awaitTermination(self.window.slide_seconds / 4):
+            for batch in query.recentProgress:
+                times = {key: datetime.fromisoformat(at) for key, at in batch.eventTime.items()}
+                if batch.sources[0].numInputRows and "max" in times:
+                    last_receipt = max(last_receipt, times["max"])
+                elif times.get("watermark", last_receipt) >= last_receipt + length:
+                    return

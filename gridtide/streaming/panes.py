@@ -5,35 +5,46 @@ from pyspark.sql import functions as F
 
 from gridtide.functions.clock import period_number
 from gridtide.operators.sliding import SlidingWindow
-from gridtide.storage.table import Table
+from gridtide.storage.table import Commit, Span, Table
 
 
 def add_panes(
     table: Table, panes: DataFrame, label: str, window: SlidingWindow
 ) -> DataFrame | None:
-    """Store a batch's panes, and return all panes of the windows that they fall into.
+    """Store a batch's panes, and return :func:`panes_around` them; None if it has none."""
+    commit = table.append(panes, label)
+    return panes_around(table, commit, window) if commit else None
+
 
-    The batch's own are marked ``fresh``; None if it has none. Of the earlier commits only those
-    within a window length are opened, so the work follows the batch and not the table.
+def panes_around(
+    table: Table, commit: Commit | None, window: SlidingWindow, wanted: Span | None = None
+) -> DataFrame:
+    """The panes of ``commit``, marked ``fresh``, the others of their windows, and all ``wanted``.
+
+    Of the other commits only those within reach are opened, so the work follows the batch and not
+    the table.
     """
-    commit = table.append(panes, label)
+
+    def marked(rows: DataFrame, fresh: bool) -> DataFrame:
+        return rows.select(*table.schema.names, F.lit(fresh).alias("fresh"))
+
+    def others(span: Span | None) -> DataFrame | None:
+        commits = [other for other in table.commits(span) if span and other != commit]
+        return table.scan(commits).where(span.holds(table.time)) if commits else None
+
     if commit is None:
-        return None
-    fresh = table.scan([commit]).select(*table.schema.names, F.lit(True).alias("fresh"))
+        return marked(table.read(wanted), False)
+    panes = fresh = marked(table.scan([commit]), True)
+    if (within := others(wanted)) is not None:
+        panes = panes.unionByName(marked(within, False))
+
     reach = commit.span.widened(window.length_seconds, window.length_seconds)
-    neighbours = [other for other in table.commits(reach) if other != commit]
-    if not neighbours:
-        return fresh
-
-    # One very late row widens the span for all cities. The join narrows it to its own again.
-    stretch = period_number(table.time, window.length_seconds)
-    nearby = F.explode(F.sequence(stretch - 1, stretch + 1))
-    touched = fresh.select("city_id", nearby.alias("stretch")).distinct()
-    earlier = (
-        table.scan(neighbours)
-        .where(reach.holds(table.time))
-        .withColumn("stretch", stretch)
-        .join(touched, ["city_id", "stretch"], "left_semi")
-        .select(*table.schema.names, F.lit(False).alias("fresh"))
-    )
-    return fresh.unionByName(earlier)
+    if (near := others(reach)) is not None:
+        # One very late row widens the span for all cities. The join narrows it to its own again.
+        stretch = period_number(table.time, window.length_seconds)
+        nearby = F.explode(F.sequence(stretch - 1, stretch + 1))
+        touched = fresh.select("city_id", nearby.alias("stretch")).distinct()
+        near = near.where(~wanted.holds(table.time)) if wanted else near
+        near = near.withColumn("stretch", stretch).join(touched, ["city_id", "stretch"], "left_semi")
+        panes = panes.unionByName(marked(near, False))
+    return panes

@@ -1,46 +1,119 @@
 """The main job: messages in, sliding-window power per city out."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.functions.clock import period_start
+from gridtide.functions.clock import MICROS_PER_SECOND, period_start
 from gridtide.operators.sliding import POWER_WINDOW, SlidingWindow, window_runs
-from gridtide.schemas import ATTRIBUTE_TYPES, DOUBLE, LONG, TIMESTAMP, record
+from gridtide.schemas import ATTRIBUTE_TYPES, DOUBLE, LONG, POINTER, TIMESTAMP, record
 from gridtide.scratch import cached
+from gridtide.session import side_by_side
 from gridtide.sources.messages import REJECTED_MESSAGES, split_messages
-from gridtide.storage.store import PowerStore
-from gridtide.storage.table import Table
+from gridtide.storage.store import PowerStore, retained_span
+from gridtide.storage.table import WRITE_SETTINGS, Commit, Span, Table
 from gridtide.streaming.job import StreamJob
-from gridtide.streaming.panes import add_panes
+from gridtide.streaming.panes import panes_around
 
 # Structs compare field by field, so the least of these is the earliest message, whole.
 EARLIEST = record(msg_time=TIMESTAMP, msg_offset=LONG, **ATTRIBUTE_TYPES)
 _PANES = record(city_id=LONG, pane_start=TIMESTAMP, power=DOUBLE, earliest=EARLIEST)
+_TOTALS = record(city_id=LONG, expired_power=DOUBLE)
+
+# Expiry rewrites the retained rows, so it waits until this share of the time to live is overdue.
+_EXPIRY_SLACK = 0.25
 
 
 class PowerStream(StreamJob):
     """Sums the topic into a store by the time that the broker stamped on each message.
 
-    A window shows the attributes of its earliest message. The sums of open windows are kept as a
-    table of panes instead of behind a watermark, so a message counts however late it comes, the
-    last windows need no further input to appear, and executors hold no state.
+    A window is written when it closes: once a message ``grace_seconds`` past its end has been
+    seen, or when a finite input ends. The pointer therefore names a window with its full sums. The
+    sums per second are kept in a table instead of behind a watermark, so a message still counts
+    however late it comes, by a rewrite of its windows. A window shows the attributes of its
+    earliest message.
+
+    With ``ttl_seconds``, windows that end so long before the newest one leave the store while the
+    job runs, and only each city's total of them is kept.
     """
 
-    def __init__(self, store: PowerStore, window: SlidingWindow = POWER_WINDOW):
+    def __init__(
+        self,
+        store: PowerStore,
+        window: SlidingWindow = POWER_WINDOW,
+        grace_seconds: int = 0,
+        ttl_seconds: int | None = None,
+    ):
         super().__init__(store.spark, f"{store.folder}/stream")
         self.store = store
         self.window = window
+        self.grace_seconds = grace_seconds
+        self.ttl_seconds = ttl_seconds
         self.panes = self.table("panes", _PANES, time="pane_start")
+        self.closed = self.table("closed", POINTER, time="timewindow")
+        self.dropped = self.table("dropped", _TOTALS)
         self.rejected = Table(self.spark, store.quarantine_path("messages"), REJECTED_MESSAGES)
+        self.tables += [self.rejected, *store.window_tables]
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        """Quarantine bad messages, then rewrite every window that a good one falls into."""
-        window = self.window
+        """Quarantine bad messages, and write the windows that the good ones close or correct."""
         with split_messages(batch) as (accepted, rejected):
-            self.rejected.append(rejected, label)
-            panes = add_panes(self.panes, self._to_panes(accepted), label, window)
-        if panes is None:
+            fresh, _ = side_by_side(
+                batch.sparkSession,
+                WRITE_SETTINGS,
+                lambda: self.panes.append(self._to_panes(accepted), label),
+                lambda: self.rejected.append(rejected, label),
+            )
+        if fresh:
+            self._write(self.panes.span().widened(after=-self.grace_seconds).last, label, fresh)
+
+    def catch_up(self, *streams: DataFrame) -> Self:
+        """Process all input that is present now, and close its last windows too."""
+        super().catch_up(*streams)
+        self.close_windows()
+        self._expire(slack=0)
+        self.tidy()
+        return self
+
+    def tidy(self) -> None:
+        """Expire what is overdue, and then tidy as every job does."""
+        self._expire(_EXPIRY_SLACK)
+        super().tidy()
+
+    def close_windows(self, until: int | None = None) -> None:
+        """Between batches, close the windows up to a time in epoch microseconds, or all of them."""
+        if span := self.panes.span():
+            last = span.widened(after=self.window.length_seconds).last
+            until = last if until is None else min(until, last)
+            self._write(until, f"closing-{self.panes.commits()[-1].number}-{until}")
+
+    def accounts(self) -> DataFrame:
+        """Per city with any message: what each layout still holds, and the power that has expired."""
+        by_time = self.store.by_time.read().groupBy("city_id")
+        retained = by_time.agg(
+            F.count("*").alias("by_time_rows"),
+            F.min("timewindow").alias("oldest_window"),
+            F.sum("power").alias("retained_power"),
+        )
+        by_city = self.store.by_city.read().groupBy("city_id").agg(F.count("*").alias("by_city_rows"))
+        return (
+            self._plus_expired(self.panes.read())
+            .join(retained, "city_id", "left")
+            .join(by_city, "city_id", "left")
+            .select("city_id", "by_time_rows", "by_city_rows", *retained.columns[2:], "expired_power")
+            .fillna(0)
+        )
+
+    def _write(self, until: int, label: str, fresh: Commit | None = None) -> None:
+        """Write the open windows up to ``until``, and the closed ones with a ``fresh`` pane."""
+        window, closed = self.window, self.closed.span()
+        was_closed = closed.last if closed else Span().first
+        if fresh is None and until <= was_closed:
             return
+        until = max(until, was_closed)
+        opening = Span(was_closed + 1, until).widened(before=window.length_seconds)
+        panes = panes_around(self.panes, fresh, window, opening)
         runs = window_runs(
             panes.withColumn("pane", window.pane("pane_start")),
             ["city_id"],
@@ -49,15 +122,55 @@ class PowerStream(StreamJob):
             earliest=F.min("earliest"),
             fresh=F.max("fresh"),
         )
-        changed = runs.where("fresh").select(
+        unwritten = F.when(~F.col("fresh"), window.ended_by(was_closed) + 1)
+        unexpired = F.lit(self._last_expired() + 1)
+        due = runs.select(
             "city_id",
-            "first_window",
-            "last_window",
+            F.greatest("first_window", unwritten, unexpired).alias("first_window"),
+            F.least("last_window", F.lit(window.ended_by(until))).alias("last_window"),
             "power",
             *(f"earliest.{name}" for name in ATTRIBUTE_TYPES),
         )
-        with cached(changed):
+        with cached(due.where(F.col("first_window") <= F.col("last_window"))) as changed:
             self.store.write_runs(changed, window, label)
+        if until > was_closed:
+            self.closed.mark(Span(until, until))
+
+    def _retained(self) -> Span:
+        """The windows that have not expired, counting back from the last that any message is in."""
+        span = self.panes.span()
+        if self.ttl_seconds is None or span is None:
+            return Span()
+        return retained_span(span.widened(after=self.window.length_seconds).last, self.ttl_seconds)
+
+    def _last_expired(self) -> int:
+        return self.window.ended_by(self._retained().first - 1)
+
+    def _expire(self, slack: float) -> None:
+        """Drop what has expired. The label lets an interrupted expiry count no pane twice."""
+        retained, stored = self._retained(), self.store.by_city.span()
+        if retained == Span():
+            return
+        label = f"expiry-{self.panes.commits()[-1].number}"
+        overdue = retained.first - slack * self.ttl_seconds * MICROS_PER_SECOND
+        if slack and not self.dropped.has(label) and (stored is None or stored.first >= overdue):
+            return
+        needed = retained.widened(before=self.window.length_seconds)
+        if self.panes.span().first < needed.first:
+            spent = self.panes.read(Span(last=needed.first - 1))
+            self.dropped.replace(self._plus_expired(spent), label)
+            self.panes.compact(needed)
+        for table in self.store.window_tables:
+            if (span := table.span()) and span.first < retained.first:
+                table.compact(retained)
+
+    def _plus_expired(self, panes: DataFrame) -> DataFrame:
+        """The totals of the dropped panes, plus these panes once for each window that has expired."""
+        behind = self._last_expired() + 1 - self.window.pane("pane_start")
+        times = F.least(F.greatest(behind, F.lit(0)), F.lit(self.window.panes))
+        more = panes.select("city_id", (F.col("power") * times).alias("expired_power"))
+        by_city = self.dropped.read().unionByName(more).groupBy("city_id")
+        return by_city.agg(F.sum("expired_power").alias("expired_power"))
 
     def _to_panes(self, readings: DataFrame) -> DataFrame:
         pane_start = period_start("msg_time", self.window.slide_seconds).alias("pane_start")

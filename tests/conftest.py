@@ -1,10 +1,11 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gridtide.session import build_session
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import physical_plan, write_tables
 
 JVM_OPTIONS = [
     # What a JVM gets on a machine without a locale, so that any reliance on the charset shows.
@@ -36,6 +37,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -44,6 +47,19 @@ def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """Fills with the plan of everything that the library writes, scratch tables included."""
+    plans, save = [], DataFrameWriter.save
+
+    def noted(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        save(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", noted)
+    return plans
+
+
 @pytest.fixture(params=["sample_dir", "odd_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)

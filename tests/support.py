@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import json
 import math
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -51,6 +52,10 @@ def tuples(rows):
     return _sorted_rows(rows.toArrow())
 
 
+def document(pieces):
+    return json.loads("".join(pieces))
+
+
 def run_sql(sql, data_dir):
     with duckdb.connect() as database:
         for name in TABLE_SCHEMAS:

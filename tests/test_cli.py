@@ -77,6 +77,14 @@ def test_backfill_and_expire(run, capsys):
     assert capsys.readouterr().out.splitlines()[-1] == '{"power":[]}'
 
 
+def test_consume_and_repair(spark, run, home):
+    run("consume --topic ~/topic --group backup --batch-limit 4 --output ~/groups")
+    run("stream --topic ~/groups/backup/archive --topic-option maxFilesPerTrigger=9 --store ~/copy")
+    run("repair --readings ~/meter_readings.parquet --output ~/repaired")
+    assert spark.read.parquet(f"{home}/copy/by_time").count() == len(WINDOWS)
+    assert tuples(spark.read.parquet(f"{home}/repaired/periods").select("measured")) == [(2,), (4,)]
+
+
 def test_running_all_stages_again_counts_nothing_twice(spark, run, home):
     for _ in range(2):
         run("run-all --file ~/cities.csv --readings ~/meter_readings.parquet --output ~/all")

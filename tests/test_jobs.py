@@ -14,9 +14,10 @@ from gridtide.jobs.maintenance import archive_minutes, compact_log, merge_writes
 from gridtide.jobs.master import load_cities
 from gridtide.jobs.producer import publish_readings
 from gridtide.jobs.read_service import ReadService
-from gridtide.serving.answers import snapshot_answers
-from gridtide.serving.documents import snapshot_documents
+from gridtide.jobs.repair import repair_feed
+from gridtide.serving.answers import requested_cities, requested_windows
 from gridtide.serving.write_log import WriteLog
+from gridtide.session import overridden
 from gridtide.sources.topics import FolderTopic
 from gridtide.storage.store import PowerStore
 from tests.example import ALTHEIM, CITIES, CITY_FILE, MESSAGES, READINGS, WINDOWS, window_row
@@ -35,7 +36,7 @@ def written(spark, path, *columns):
 
 
 def documents(path):
-    lines = b"".join(file.read_bytes() for file in Path(path).glob("*/*.json")).splitlines()
+    lines = [line for file in Path(path).glob("*/*.json") for line in file.read_bytes().splitlines()]
     return [json.loads(line) for line in sorted(lines)]
 
 
@@ -77,6 +78,13 @@ def test_publishing_needs_a_known_city_and_a_value_but_no_time(spark, tmp_path,
     assert reasons == [(11, "no_city"), (12, "bad_power"), (13, "unknown_city")]
 
 
+def test_publishing_joins_once_for_both_outputs(spark, tmp_path, readings, cities, written_plans):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        publish_readings(readings, cities, FolderTopic(f"{tmp_path}/topic"), f"{tmp_path}/aside")
+    above_the_cache = [plan.partition("InMemoryRelation")[0] for plan in written_plans]
+    assert len(above_the_cache) == 2 and "Join" not in "".join(above_the_cache)
+
+
 def test_rejected_messages_keep_their_bytes(spark, tmp_path):
     # The broken payload is made up for the test.
     messages = frame(spark, [*MESSAGES, (9, at(0), None, b"\xff{")], schemas.TOPIC_MESSAGES)
@@ -88,10 +96,20 @@ def test_rejected_messages_keep_their_bytes(spark, tmp_path):
 def test_unreadable_responses_are_set_aside_but_empty_ones_are_not(spark, tmp_path):
     # The bodies are made up for the test.
     bodies = ['{"timestamp":0,"power":[]}', '{"timestamp":0,"pow', None]
+    bodies += [bodies[0] + ending for ending in ('],"x":[1', '],"values":[{}', "]} junk")]
     rows = [(number, 1, at(0), "/api/recent", body) for number, body in enumerate(bodies)]
     responses = frame(spark, rows, schemas.DASHBOARD_RESPONSES)
     assert unnest_snapshots(responses, str(tmp_path)).isEmpty()
-    assert written(spark, tmp_path, "response_id", "body") == [(1, bodies[1]), (2, None)]
+    assert written(spark, tmp_path, "response_id", "body") == list(enumerate(bodies))[1:]
+
+
+def test_repeated_extra_fields_and_quoted_objects_do_not_confuse_entries(spark, tmp_path):
+    # The body is made up for the test.
+    entry = '{"x":1,"x":2,"city":{"cityId":1,"name":"7 Oaks"},"power":2}'
+    body = f'{{"timestamp":9,"power":[{entry},{json.dumps(entry)}]}}'
+    responses = frame(spark, [(0, 1, at(0), "/api/recent", body)], schemas.DASHBOARD_RESPONSES)
+    entries = unnest_snapshots(responses, str(tmp_path)).select("position", "name", "power")
+    assert tuples(entries) == [(1, "7 Oaks", 2.0), (2, None, None)]
 
 
 def test_a_second_backfill_leaves_the_same_rows_and_pointer(spark, tmp_path, readings, cities):
@@ -106,6 +124,17 @@ def test_a_second_backfill_leaves_the_same_rows_and_pointer(spark, tmp_path, rea
     assert reasons == {"no_time", "no_city", "bad_power", "unknown_city"}
 
 
+def test_a_lost_value_is_the_mean_of_its_measured_neighbours(spark, tmp_path):
+    values = [(1, None), (1, 2.0), (1, float("nan")), (1, None), (1, 6.0), (2, None)]
+    rows = [(seq, at(seq), *value, at(seq)) for seq, value in enumerate(values)]
+    rows += [rows[1], (4, at(4), 1, 99.0, at(50)), *FLAWED_READINGS[:2]]
+    for _ in range(2):
+        periods = repair_feed(frame(spark, rows, schemas.METER_READINGS), str(tmp_path))
+        assert tuples(periods) == [(1, at(0), 2, 3, 0, 8.0, 10.0), (2, at(0), 0, 0, 1, 0.0, 0.0)]
+    reasons = set(written(spark, tmp_path / "quarantine", "seq", "reason"))
+    assert reasons == {(1, "resent"), (4, "resent"), (10, "no_time"), (11, "no_city")}
+
+
 def test_merging_older_or_repeated_writes_adds_nothing(spark, tmp_path, log):
     table = merged_log(spark, str(tmp_path))
     older = log.writes.withColumns({"write_id": F.col("write_id") - 100, "power": F.lit(0.0)})
@@ -166,7 +195,31 @@ def test_an_expired_pointer_gives_the_empty_snapshot_of_time_zero(tmp_path, log)
     assert documents(tmp_path / "recent") == [{"timestamp": 0, "power": []}]
 
 
-def test_an_oversized_snapshot_continues_on_further_pages(spark, log):
-    asked = spark.range(1).select(F.lit(millis(15)).alias("timestamp_ms"))
-    pages = snapshot_documents(snapshot_answers(log.live_rows(), asked), page_size=1)
-    assert tuples(pages.select("page", "power.city.cityId")) == [(None, [1]), (2, [2])]
+def test_a_snapshot_of_any_size_is_one_document(spark, tmp_path):
+    writes = spark.range(100_001).selectExpr(
+        "id AS write_id",
+        "id * 7919 % 100001 AS city_id",
+        "timestamp_seconds(9) AS written_at",
+        "timestamp_seconds(9) AS timewindow",
+    )
+    pointers = writes.limit(1).withColumnRenamed("write_id", "pointer_id")
+    ReadService(WriteLog(writes.to(schemas.WINDOW_WRITES), pointers), str(tmp_path)).recent()
+    entries = [{"city": {"cityId": city_id}} for city_id in range(100_001)]
+    assert documents(tmp_path / "recent") == [{"timestamp": 9000, "power": entries}]
+
+
+def test_documents_that_share_a_file_each_have_a_line(spark, tmp_path, log):
+    asked = [(n, at(0), f"/api/by-timestamp/{millis(n)}", None) for n in range(60)]
+    ReadService(log, str(tmp_path)).by_timestamp(frame(spark, asked, schemas.API_REQUESTS))
+    found = documents(tmp_path / "snapshots")
+    assert [snapshot["timestamp"] for snapshot in found] == [millis(n) for n in range(60)]
+    assert sum(len(snapshot["power"]) for snapshot in found) == len(WINDOWS)
+
+
+@pytest.mark.parametrize(
+    ("requested", "key"), [(requested_windows, "timestamp_ms"), (requested_cities, "city_id")]
+)
+def test_the_log_is_cut_to_the_requests_before_last_writes_are_sought(spark, log, requested, key):
+    rows = requested(log, spark.range(3).toDF(key))
+    from_the_top = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert from_the_top.rindex("Window") < from_the_top.index("Join")

@@ -28,8 +28,9 @@ CASES = [(name, "odd_dir") for name in STATED] + [(name, "sample_dir") for name
 
 
 @pytest.mark.parametrize(("name", "tables"), CASES)
-def test_query_matches_its_sql(spark, request, name, tables):
+def test_query_matches_its_sql(spark, request, written_plans, name, tables):
     data_dir = request.getfixturevalue(tables)
     result = QUERIES[name](spark, data_dir)
     assert assert_matches_sql(result, sql_of(name), data_dir), "an empty result shows nothing"
-    assert not [step for step in UNSCALABLE_STEPS if step in physical_plan(result)]
+    plans = "".join([*written_plans, physical_plan(result)])
+    assert not [step for step in UNSCALABLE_STEPS if step in plans]

@@ -56,6 +56,10 @@ def test_a_message_gets_the_first_status_that_applies(spark):
         b'{"id":1,"powerConsumptionDiff":2,}': "malformed",
         b'{"id":1,"powerConsumptionDiff":NaN}': "malformed",
         b'{"id":1,"powerConsumptionDiff":2}{}': "malformed",
+        b'{"id":1,"powerConsumptionDiff":2}],"x":[1': "malformed",
+        b'{"id":1,"powerConsumptionDiff":2}],"closed":true} junk': "malformed",
+        b'{}],"values":[{"id":1,"powerConsumptionDiff":2}': "malformed",
+        b'{"id":1,"powerConsumptionDiff":2,"x":[{}],"name":"]"}': "ok",
         '{"id":1,"powerConsumptionDiff":2}'.encode("utf-16"): "malformed",
         b"{}": "bad_id",
         b'{"id":"1","powerConsumptionDiff":"2"}': "bad_id",
@@ -66,6 +70,15 @@ def test_a_message_gets_the_first_status_that_applies(spark):
     assert dict(tuples(decoded.select("msg_value", "status"))) == statuses
 
 
+def test_a_name_is_text_whatever_it_spells_and_whatever_else_is_repeated(spark):
+    names = {'"7 Oaks"': "7 Oaks", '"7"': "7", r'"\u0037"': "7", '"true"': "true", '"{}"': "{}"}
+    names |= dict.fromkeys(["7", "-1e3", "true", '["7"]', '{"7":"7"}'])
+    payloads = [f'{{"x":1,"x":2,"id":1,"name":{name},"powerConsumptionDiff":2}}' for name in names]
+    rows = [(offset, at(0), None, payload.encode()) for offset, payload in enumerate(payloads)]
+    decoded = decode_messages(frame(spark, rows, schemas.TOPIC_MESSAGES))
+    assert tuples(decoded.select("msg_offset", "name")) == list(enumerate(names.values()))
+
+
 def test_requests_are_routed_or_rejected_with_a_reason(spark):
     cases = [
         ("/api/recent", "all", "recent", None, None, None),
@@ -108,6 +121,13 @@ def test_kafka_records_of_different_partitions_get_different_offsets(spark):
     assert tuples(as_kafka_records(messages)) == [(None, b"a")] * 2
 
 
+def test_a_kafka_batch_is_bounded_unless_the_options_say_otherwise():
+    assert int(open_topic("kafka://one/power").consumer_options(8)["maxOffsetsPerTrigger"]) > 0
+    mine = {"startingOffsets": "latest", "maxOffsetsPerTrigger": "10", "kafka.group.id": "map"}
+    options = open_topic("kafka://one/power", mine).consumer_options(8)
+    assert options == {"kafka.bootstrap.servers": "one", "subscribe": "power", **mine}
+
+
 def test_a_topic_location_names_kafka_or_a_folder():
     assert open_topic("kafka://one:9092,two:9092/power") == KafkaTopic("one:9092,two:9092", "power")
     assert open_topic("hdfs:///topics/power") == FolderTopic("hdfs:///topics/power")

@@ -1,7 +1,7 @@
 """Tables survive replays and failures, and the store answers lookups from the right files."""
 
-import json
 import os
+import re
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -13,12 +13,14 @@ from gridtide import schemas
 from gridtide.files import scratch_folder
 from gridtide.functions.clock import epoch_micros
 from gridtide.schemas import LONG, STRING, TIMESTAMP, record
+from gridtide.serving.answers import history_answers
 from gridtide.serving.lookups import StoreReader
 from gridtide.serving.write_log import WriteLog
+from gridtide.storage import table as tables
 from gridtide.storage.store import PowerStore
-from gridtide.storage.table import Span, Table
+from gridtide.storage.table import Span, Table, overlaps
 from tests.example import ALTHEIM, WINDOWS, window_row
-from tests.support import at, frame, millis, physical_plan, tuples
+from tests.support import at, document, frame, millis, physical_plan, tuples
 
 NOTES = record(time=TIMESTAMP, id=LONG, text=STRING)
 
@@ -39,11 +41,6 @@ def since(second):
     return Span(first=epoch_micros(at(second)))
 
 
-def document(answer):
-    (text,) = answer.select(F.to_json(F.struct("*"))).first()
-    return json.loads(text)
-
-
 def write(store, rows):
     store.write_windows(frame(store.spark, [window_row(*row) for row in rows], schemas.BY_TIME))
 
@@ -96,8 +93,29 @@ def test_replacing_hides_earlier_commits_without_deleting_them(spark, tmp_path):
     assert [os.path.isdir(folder) for folder in table.replaced_folders()] == [True]
 
 
-def test_purging_removes_only_expired_commits_of_the_same_run(spark, tmp_path):
+def test_merging_keeps_the_rows_their_deletions_and_their_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMMITS_PER_MERGE", 2)
+    table, sizes = notes_table(spark, tmp_path), []
+    for second in range(7):
+        gone = notes(spark, (0, None)) if second == 5 else None
+        table.append(notes(spark, (second, "once"), (99, f"take {second}")), removing=gone)
+        table.merge_recent()
+        table.purge()
+        sizes.append(len(os.listdir(tmp_path)))
+    assert texts(table.read()) == ["once"] * 6 + ["take 6"]
+    commits = [row[-1] for row in tuples(table.versions())]
+    assert commits[:-1] == sorted(set(commits))
+    assert max(sizes) <= 3
+
+
+def test_only_the_instants_that_commits_share_are_contested():
+    spans = [Span(0, 20), Span(15, 40), Span(18, 25), Span(38, 60), Span(70, 80)]
+    assert overlaps(spans) == [Span(15, 25), Span(38, 40)]
+
+
+def test_purging_removes_only_expired_commits_of_the_same_run(spark, tmp_path, monkeypatch):
     notes_table(spark, tmp_path).append(notes(spark, (1, "earlier run")))
+    monkeypatch.setattr(tables, "_OWN_COMMITS", {})
     table = notes_table(spark, tmp_path)
     table.append(notes(spark, (2, "expired")))
     table.append(notes(spark, (3, "partly expired"), (9, "retained")))
@@ -127,6 +145,23 @@ def test_a_history_counts_rows_across_gaps_and_shows_the_newest_name(store):
     assert [point["timestamp"] for point in history["power"]] == [millis(end) for end in ends]
 
 
+def test_a_history_shows_the_name_last_written_even_to_an_old_window(spark, tmp_path):
+    store = PowerStore(spark, str(tmp_path))
+    write(store, [(at(1), 1, 1.0, "Old"), (at(2), 1, 1.0, "Old")])
+    write(store, [(at(1), 1, 2.0, "New")])
+    asked = spark.sql("SELECT 1L AS city_id, 1 AS row_limit")
+    for _ in range(2):
+        assert document(StoreReader(store).city_history(1, limit=1))["city"]["name"] == "New"
+        assert history_answers(WriteLog.from_store(store), asked).first().city.name == "New"
+        store.expire()
+
+
+def test_lookups_write_nothing(store, written_plans):
+    reader = StoreReader(store)
+    assert document(reader.latest_snapshot())["power"] and document(reader.city_history(1))["power"]
+    assert written_plans == []
+
+
 def test_a_city_without_windows_has_an_empty_history_and_no_panel(store):
     reader = StoreReader(store)
     assert document(reader.city_history(3)) == {"power": []}
@@ -137,7 +172,7 @@ def test_a_city_without_windows_has_an_empty_history_and_no_panel(store):
 def test_windows_and_the_pointer_expire_after_exactly_an_hour(store):
     assert len(document(StoreReader(store, as_of=at(3629)).city_history(1))["power"]) == 1
     assert document(StoreReader(store, as_of=at(3630)).city_history(1)) == {"power": []}
-    assert tuples(StoreReader(store, as_of=at(3654)).latest_timestamp()) == [(millis(55),)]
+    assert StoreReader(store, as_of=at(3654)).pointer_ms == millis(55)
     expired = StoreReader(store, as_of=at(3655))
     assert document(expired.latest_snapshot()) == {"timestamp": 0, "power": []}
 
@@ -148,8 +183,14 @@ def test_an_empty_store_has_the_timestamp_zero(spark, tmp_path):
     assert document(StoreReader(store).latest_timestamp()) == {"timestamp": 0}
 
 
-def test_a_small_commit_is_one_file_and_lookups_skip_the_other_commits(store):
-    assert len(store.by_city.read().inputFiles()) == len(store.by_city.commits()) == 2
+def test_even_one_row_is_written_under_its_true_partition(spark, tmp_path):
+    write(PowerStore(spark, str(tmp_path)), [(at(7200), 1, 1.0)])
+    by_time, by_city = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("by_time", "by_city"))
+    assert by_time.first().window_hour == millis(7200) // 3_600_000
+    assert by_city.where("city_bucket = pmod(xxhash64(city_id), 16)").count() == 1
+
+
+def test_a_lookup_skips_the_other_commits(store):
     (file,) = store.snapshot(epoch_micros(at(50))).inputFiles()
     assert "commit=00000002" in file
 
@@ -163,8 +204,8 @@ def test_a_large_commit_is_partitioned_and_sorted_for_its_lookups(spark, tmp_pat
 
     snapshot, series = store.snapshot(4000 * 10**6), store.series(2)
     assert (snapshot.count(), series.count()) == (10, 6000)
-    assert "PartitionFilters: [window_hour" in physical_plan(snapshot)
-    assert "PartitionFilters: [city_bucket" in physical_plan(series)
+    assert re.search(r"PartitionFilters: .*\(window_hour\S+ = 1\)", physical_plan(snapshot))
+    assert re.search(r"PartitionFilters: .*\(city_bucket\S+ = \d+\)", physical_plan(series))
     assert "EqualTo(city_id,2)" in physical_plan(series)
     assert len(list(tmp_path.glob("by_time/*/window_hour=*"))) == 2
     files = list(tmp_path.glob("by_city/*/*/*.parquet"))

@@ -16,17 +16,20 @@ from gridtide.serving.lookups import StoreReader
 from gridtide.sources.tables import read_table, stream_table
 from gridtide.sources.topics import FolderTopic
 from gridtide.storage.store import PowerStore
+from gridtide.streaming import drill
 from gridtide.streaming.activity import ActivitySessions, SilenceAlerts
 from gridtide.streaming.commits import CommittedWindows
-from gridtide.streaming.drill import run_until_stopped
+from gridtide.streaming.consumer import ConsumerGroup
+from gridtide.streaming.drill import restart_drill, run_until_stopped
 from gridtide.streaming.event_time import EventTimeWindows
 from gridtide.streaming.leaders import MinuteLeaders
-from gridtide.streaming.live import ClosedWindowStream, LiveStream
+from gridtide.streaming.live import LiveStream
 from gridtide.streaming.power import PowerStream
 from gridtide.streaming.readings import CityTotals, EnrichedReadings, FirstDeliveries
+from gridtide.streaming.replay import Replay
 from tests.example import CITIES, MESSAGES, READINGS, WINDOWS, message
 from tests.odd_tables import odd_tables
-from tests.support import add_file, assert_matches_sql, at, frame, millis, tuples
+from tests.support import add_file, assert_matches_sql, at, document, frame, millis, tuples
 
 BATCHES = 3
 
@@ -82,9 +85,9 @@ def rough_ride(feed, monkeypatch):
                 try:
                     job = new_job().catch_up(*streams)
                     break
-                except StreamingQueryException as error:
+                except (StreamingQueryException, OSError) as error:
                     failures += 1
-                    assert "Made to fail" in str(error) and failures < 10
+                    assert "Made to fail" in str(error) and failures < 20
         assert failures
         return job
 
@@ -100,6 +103,44 @@ def test_main_job(spark, rough_ride, output, odd_dir):
     assert len(offsets) == len(set(offsets)) == 46
 
 
+def test_the_main_job_keeps_its_store_to_the_time_to_live(spark, rough_ride, output, odd_dir):
+    job = rough_ride(
+        lambda: PowerStream(PowerStore(spark, output), ttl_seconds=3600), "topic_messages"
+    )
+    assert_matches_sql(job.accounts(), streams_sql.POWER_STREAM_RETENTION, odd_dir)
+    assert job.accounts().where("expired_power > 0").count()
+    for table in (job.panes, job.closed, job.dropped, *job.store.window_tables):
+        assert not table.replaced_folders()
+
+
+def test_windows_expire_while_the_job_runs(spark, output):
+    messages = frame(spark, [message(n, 100 * n, 1, 1.0) for n in range(4)], schemas.TOPIC_MESSAGES)
+    job, replay = PowerStream(PowerStore(spark, output), ttl_seconds=150), Replay.by_offset(messages, 1)
+    with job.running(replay.stream) as query:
+        while replay.waiting:
+            replay.deliver(query)
+        assert sums(job.store.by_time)[0] == sums(job.store.by_city)[0] == (at(101), 1, 1.0)
+
+
+def test_a_consumer_group_resumes_after_any_stop_and_keeps_its_own_position(spark, output):
+    def fail(*_):
+        raise OSError("Made to fail")
+
+    messages = frame(spark, MESSAGES, schemas.TOPIC_MESSAGES)
+    failing = ConsumerGroup(spark, output, "one")
+    failing.progress.append = fail
+    with pytest.raises(StreamingQueryException, match="Made to fail"):
+        failing.consume(messages, batch_limit=4)
+    for _ in range(2):
+        group = ConsumerGroup(spark, output, "one").consume(messages, batch_limit=4)
+    assert tuples(group.topic.read(spark)) == MESSAGES
+    assert tuples(group.progress.read().drop("run_no")) == [(1, 0, 3, 4, 2), (2, 4, 5, 2, 0)]
+    other = ConsumerGroup(spark, output, "other").consume(messages, start_offset=5)
+    assert tuples(other.topic.read(spark)) == MESSAGES[5:]
+    job = PowerStream(PowerStore(spark, f"{output}/store")).catch_up(group.topic.subscribe(spark))
+    assert sums(job.store.by_time) == WINDOWS
+
+
 def test_event_time_windows(spark, rough_ride, output, odd_dir):
     job = rough_ride(lambda: EventTimeWindows(spark, output), "meter_readings")
     assert_matches_sql(job.windows.read(), streams_sql.STREAM_EVENT_TIME_WINDOWS, odd_dir)
@@ -156,18 +197,40 @@ def test_an_alert_opens_after_the_limit_and_closes_when_the_city_resumes(spark,
     assert deliver((0, 1), (300, 2)) == []
     assert deliver((301, None)) == [(1, at(0), None)]
     assert deliver((400, 1)) == [(1, at(0), at(400))]
+    spells = SilenceAlerts(spark, output).spells
+    assert tuples(spells.scan(spells.commits()[-1:]).select("city_id")) == [(1,)]
+    assert deliver((600, 1)) == [(1, at(0), at(400))]
+    assert deliver((601, 1)) == [(1, at(0), at(400)), (2, at(300), None)]
 
 
 def test_the_pointer_waits_for_both_layouts_and_for_valid_input(spark, feed, output):
     store = PowerStore(spark, output)
-    assert not run_until_stopped(feed("topic_messages", MESSAGES[:3]), output, stop_at=2)
-    assert run_until_stopped(feed("topic_messages", MESSAGES[3:]), output, stop_at=2)
-    assert sums(store.by_time) == sums(store.by_city) == WINDOWS
-    assert tuples(StoreReader(store).latest_timestamp()) == [(millis(16),)]
+    PowerStream(store).catch_up(feed("topic_messages", MESSAGES[:3]))
+    assert not run_until_stopped(feed("topic_messages", [(8, at(99), None, None)]), output)
+    assert run_until_stopped(feed("topic_messages", MESSAGES[3:]), output)
+    assert sums(store.by_time) == sums(store.by_city) == WINDOWS[:45]
+    assert StoreReader(store).pointer_ms == millis(16)
 
     PowerStream(store).catch_up(feed("topic_messages", [(9, at(99), None, None)]))
     assert sums(store.by_time) == sums(store.by_city) == WINDOWS
-    assert tuples(store.pointer.read()) == [(at(16),), (at(55),)]
+    assert tuples(store.pointer.read()) == [(at(end),) for end in (1, 16, 30, 55)]
+
+
+def test_a_drill_that_never_stops_the_job_fails(spark, output, monkeypatch):
+    monkeypatch.setattr(drill, "run_until_stopped", lambda *_: False)
+    with pytest.raises(RuntimeError, match="did not stop"):
+        restart_drill(frame(spark, MESSAGES, schemas.TOPIC_MESSAGES), output)
+
+
+def test_a_running_job_shows_full_sums_and_writes_each_window_once(spark, feed, output):
+    job = PowerStream(PowerStore(spark, output))
+    for seconds in ([0.5, 1.5], [2.5, 3.5, 4.5, 5.0]):
+        messages = feed("topic_messages", [message(int(10 * s), s, 1, 1.0) for s in seconds])
+        job.start(messages).awaitTermination()
+    poll = document(StoreReader(job.store).latest_snapshot())
+    assert poll == {"timestamp": millis(5), "power": [{"city": {"cityId": 1}, "power": 5.0}]}
+    by_time = job.catch_up(messages).store.by_time
+    assert by_time.scan(by_time.commits()).count() == by_time.read().count() == 20
 
 
 def test_two_producers_do_not_mistake_each_others_batches_for_replays(spark, feed, output):
@@ -184,13 +247,25 @@ def test_length_and_slide_are_parameters(spark, feed, output):
     assert sums(job.store.by_time) == [(at(10), 1, 1.0), (at(20), 1, 3.0), (at(30), 1, 2.0)]
 
 
-def test_behind_a_watermark_windows_wait_and_then_never_change(spark, feed, output):
-    def deliver(messages):
-        job = ClosedWindowStream(PowerStore(spark, output))
-        return sums(job.catch_up(feed("topic_messages", messages)).store.by_time)
+def test_with_a_grace_period_every_message_counts_however_it_is_batched(spark, tmp_path, odd_dir):
+    for batch in range(BATCHES):
+        add_file(tmp_path, "topic_messages", odd_tables()["topic_messages"][batch::BATCHES])
+    topic = FolderTopic(f"{tmp_path}/topic_messages.parquet", {"maxFilesPerTrigger": "1"})
+    job = PowerStream(PowerStore(spark, f"{tmp_path}/store"), grace_seconds=30)
+    job.catch_up(topic.subscribe(spark))
+    assert len(job.panes.commits()) == BATCHES
+    assert_matches_sql(job.store.by_time.read(), streams_sql.STREAM_SLIDING_WINDOW, odd_dir)
+
 
-    assert deliver(MESSAGES) == WINDOWS[:45]
-    assert deliver([message(7, 0.5, 1, 100.0), message(8, 60, 3, 1.0)]) == WINDOWS
+def test_the_live_job_counts_each_message_in_15_consecutive_windows(spark, output):
+    messages = frame(spark, [message(n, 0, n, 1.0) for n in range(4)], schemas.TOPIC_MESSAGES)
+    job = LiveStream(PowerStore(spark, output))
+    job.play(Replay.by_offset(messages, 1))
+    rows = sums(job.store.by_time)
+    firsts = {city_id: end for end, city_id, _ in reversed(rows)}
+    assert len(firsts) == 4 and len(set(firsts.values())) > 1
+    later = [timedelta(seconds=second) for second in range(15)]
+    assert rows == sorted((end + by, city, 1.0) for city, end in firsts.items() for by in later)
 
 
 def test_the_live_job_stamps_on_receipt_and_drains_an_idle_topic(spark, feed, output):
