@@ -57,7 +57,10 @@ def only_objects(parsed: Column, text: Column, read: Callable[[Column], Column])
     """``parsed``, the STRING array that ``read`` finds in ``text``, with null for non-objects."""
     has_lookalike = text.contains('"{') | text.contains('"\\u007')
     marked = F.when(has_lookalike, read(_with_marked_strings(text))).otherwise(parsed)
-    return F.zip_with(parsed, marked, lambda value, mark: F.when(mark.startswith("{"), value))
+    objects = F.zip_with(parsed, marked, lambda value, mark: F.when(mark.startswith("{"), value))
+    # Unless the text has that word itself, it is Spark's spelling of an overlarge number.
+    restored = F.transform(objects, lambda at: F.regexp_replace(at, '"(-?)Infinity"', r"$1\1e999"))
+    return F.when(text.contains("Infinity"), objects).otherwise(restored)
 
 
 def json_attributes() -> list[Column]:

@@ -39,7 +39,8 @@ def number_snapshots(rows: DataFrame, asked: DataFrame) -> DataFrame:
     columns = ["city_id", *ATTRIBUTES, "power"]
     with cached(rows.select(F.unix_millis("timewindow").alias("timestamp_ms"), *columns)) as found:
         numbered = Ordering.of(found, ["timestamp_ms"], ["city_id"]).numbered(found, "position")
-        missed = asked.join(found.select("timestamp_ms").distinct(), "timestamp_ms", "left_anti")
+        sizes = found.unionByName(asked, True).groupBy("timestamp_ms").agg(F.count("city_id"))
+        missed = sizes.where(sizes[1] == 0).select("timestamp_ms")
         answers = numbered.unionByName(missed, allowMissingColumns=True)
         return materialize(answers.select("timestamp_ms", _position(F.col("position")), *columns))
 
