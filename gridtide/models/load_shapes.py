@@ -100,7 +100,7 @@ def _seeds(shapes: DataFrame, size: tuple[int, int, int]) -> tuple[np.ndarray, n
 def _step(
     shapes: DataFrame, centres: np.ndarray, anchors: list[int]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One step of Lloyd's algorithm: each start's means, cluster sizes and total squared distance."""
+    """A step of Lloyd's algorithm: each start's means, cluster sizes and total distance."""
     share = F.col("share")
     totals = (
         _assign(shapes, centres, anchors)

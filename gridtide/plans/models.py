@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridtide.models.fault_findings import learn_findings
 from gridtide.models.forecast import backtest_forecast
 from gridtide.models.load_shapes import shape_clusters
 from gridtide.models.meter_faults import fault_scores
@@ -32,6 +33,12 @@ def load_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return shape_clusters(read_usable_readings(spark, data_dir))
 
 
+def meter_fault_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an inspector would find in each audited minute, learned from the inspectors' reports."""
+    names = ("audited_readings", "meter_inspections")
+    return learn_findings(*(read_table(spark, data_dir, name) for name in names))
+
+
 def meter_fault_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each minute or silence of a city points to a faulty meter, and by what."""
     deliveries = read_table(spark, data_dir, "meter_readings")

@@ -9,7 +9,6 @@ DOUBLE = T.DoubleType()
 STRING = T.StringType()
 BINARY = T.BinaryType()
 TIMESTAMP = T.TimestampType()
-VARIANT = T.VariantType()
 
 
 def record(**fields: T.DataType) -> T.StructType:
@@ -27,6 +26,7 @@ CITY_FILE_LINES = record(line_no=LONG, line=STRING)
 METER_READINGS = record(
     seq=LONG, ts=TIMESTAMP, city_id=LONG, power_diff=DOUBLE, arrived_at=TIMESTAMP
 )
+METER_INSPECTIONS = record(inspection_id=LONG, city_id=LONG, minute_start=TIMESTAMP, finding=STRING)
 TOPIC_MESSAGES = record(msg_offset=LONG, msg_time=TIMESTAMP, msg_key=BINARY, msg_value=BINARY)
 
 # One city's power in kW over the window that ends at ``timewindow``, in the store's two layouts.

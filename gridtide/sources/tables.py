@@ -10,6 +10,8 @@ TABLE_SCHEMAS = {
     "cities": schemas.CITIES,
     "city_file_lines": schemas.CITY_FILE_LINES,
     "meter_readings": schemas.METER_READINGS,
+    "audited_readings": schemas.METER_READINGS,
+    "meter_inspections": schemas.METER_INSPECTIONS,
     "topic_messages": schemas.TOPIC_MESSAGES,
     "window_writes": schemas.WINDOW_WRITES,
     "pointer_writes": schemas.POINTER_WRITES,

@@ -1,7 +1,7 @@
 """The models against direct NumPy versions, held-out periods and planted faults."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridtide import schemas
+from gridtide.models.fault_findings import FAULTS, learn_findings
 from gridtide.models.forecast import backtest_forecast
 from gridtide.models.load_shapes import shape_clusters
 from gridtide.models.meter_faults import fault_scores
 from gridtide.models.regions import power_centres
 from gridtide.models.size_law import expected_power
 from gridtide.plans import models, models_sql
-from gridtide.sources.tables import read_usable_readings
+from gridtide.sources.tables import read_table, read_usable_readings
 from tests.support import assert_matches_sql, assert_same_rows, at, frame, sql_tuples, tuples
 
 
@@ -169,6 +170,28 @@ def test_planted_faults_are_flagged_and_changes_in_demand_are_not(spark):
     assert tuples(silences) == [(5, at(1200), at(1560)), (never_reporting, at(0), at(1800))]
 
 
+def test_findings_carry_over_to_cities_that_were_never_inspected(spark, sample_dir):
+    reports, unseen = read_table(spark, sample_dir, "meter_inspections"), F.hash("city_id") % 3 == 0
+    readings = read_table(spark, sample_dir, "audited_readings")
+    last_word = {row[1:3]: row[3] for row in tuples(reports.where(unseen))}
+    outcomes = Counter(
+        (last_word[row[:2]] in FAULTS, row[4] > 0.5)
+        for row in tuples(learn_findings(readings, reports.where(~unseen)))
+        if last_word.get(row[:2])
+    )
+    assert outcomes[True, True] > 2 * max(outcomes[True, False], outcomes[False, True])
+
+
+@pytest.mark.parametrize(
+    ("findings", "expected"), [([None], "normal"), (["drift", "stuck"], "stuck")]
+)
+def test_only_the_last_report_on_a_minute_teaches(spark, findings, expected):
+    readings = readings_of(spark, [(0, 1, None), (1, 1, float("inf")), (2, None, 1.0)])
+    reports = [(number, 1, at(0), finding) for number, finding in enumerate(findings)]
+    found = learn_findings(readings, frame(spark, reports, schemas.METER_INSPECTIONS))
+    assert tuples(found) == [(1, at(0), findings[-1], expected, float(expected in FAULTS))]
+
+
 def test_fault_scores_are_finite_and_grow_with_the_minutes_heard(spark, data_dir):
     rows = tuples(models.meter_fault_scores(spark, data_dir))
     heard, cities = sum(row[3] > 0 for row in rows), len({row[0] for row in rows})
