@@ -28,8 +28,8 @@ def repair_feed(deliveries: DataFrame, folder: str, period_seconds: int = 15 * M
     readings = publish(repaired, f"{folder}/readings")
 
     kinds = {name: F.col("kind") == name for name in ("measured", "estimated", "unresolved")}
-    by_period = readings.groupBy("city_id", period_start("ts", period_seconds).alias("period_start"))
-    periods = by_period.agg(
+    period = period_start("ts", period_seconds).alias("period_start")
+    periods = readings.groupBy("city_id", period).agg(
         *(F.count_if(is_kind).alias(name) for name, is_kind in kinds.items()),
         finite_sum(F.when(kinds["measured"], F.col("power_diff"))).alias("measured_power"),
         finite_sum(F.when(kinds["estimated"], F.col("power_diff"))).alias("estimated_power"),

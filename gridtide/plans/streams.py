@@ -37,7 +37,7 @@ def power_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def power_stream_polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a poll every five minutes finds in the store while the main job works through the topic."""
+    """What a poll every five minutes finds in the store while the main job is running."""
     return replay_with_polls(read_table(spark, data_dir, "topic_messages"), scratch_folder(spark))
 
 
@@ -52,7 +52,7 @@ def power_stream_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_consumer_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the topic in four batches with a stop after two; gives each message's batch and lag."""
+    """Archive the topic in four batches with a stop after two; gives each message's batch."""
     messages = read_table(spark, data_dir, "topic_messages")
     quarter, folder = max(-(-messages.count() // 4), 1), scratch_folder(spark)
     ConsumerGroup(spark, folder, "archiver").consume(messages, quarter, max_batches=2)

@@ -192,7 +192,8 @@ class Table:
     def scan(self, commits: Sequence[Commit]) -> DataFrame:
         """Every row that those commits hold, with the number of the ``commit`` that wrote it."""
         extras = record(deleted=BOOLEAN, origin=LONG, commit=STRING)
-        schema = StructType([*self.schema, *extras, *record(**dict.fromkeys(self.partitions, LONG))])
+        folders = record(**dict.fromkeys(self.partitions, LONG))
+        schema = StructType([*self.schema, *extras, *folders])
         if commits:
             reader = self.spark.read.schema(schema).option("basePath", self.path)
             rows = reader.load([f"{self.path}/{c.folder}" for c in commits], self.file_format)
@@ -226,7 +227,7 @@ class Table:
         return [f"{self.path}/{c.folder}" for c in self._all_commits() if c not in current]
 
     def purge(self, retained: Span | None = None) -> None:
-        """Delete the commits of this application that are replaced or wholly outside ``retained``."""
+        """Delete this application's commits that are replaced or wholly outside ``retained``."""
         if own := _OWN_COMMITS.get(self.path):
             for commit in set(own) - set(self.commits(retained)):
                 own.pop(commit).remove()
@@ -342,5 +343,6 @@ def overlaps(spans: Sequence[Span]) -> list[Span]:
 
 def _in_any(spans: Sequence[Span], time: str) -> Column:
     """Halving keeps the expression shallow, however many spans there are."""
-    half = len(spans) // 2
-    return _in_any(spans[:half], time) | _in_any(spans[half:], time) if half else spans[0].holds(time)
+    if half := len(spans) // 2:
+        return _in_any(spans[:half], time) | _in_any(spans[half:], time)
+    return spans[0].holds(time)

@@ -104,7 +104,7 @@ class SilenceAlerts(StreamJob):
                 raised = new.subtract(old).unionByName(
                     unheard.select("city_id", F.col("last_ts").alias("last_seen")), True
                 )
-                # Alerts go first: once the spells are written, a replay could not tell what changed.
+                # Alerts go first: after the spells, a replay could not tell what had changed.
                 self.alerts.append(raised, label, removing=old.subtract(new))
                 self.spells.append(after.subtract(before), label, removing=before.subtract(after))
 

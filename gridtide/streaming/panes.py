@@ -45,6 +45,6 @@ def panes_around(
         nearby = F.explode(F.sequence(stretch - 1, stretch + 1))
         touched = fresh.select("city_id", nearby.alias("stretch")).distinct()
         near = near.where(~wanted.holds(table.time)) if wanted else near
-        near = near.withColumn("stretch", stretch).join(touched, ["city_id", "stretch"], "left_semi")
+        near = near.withColumn("stretch", stretch).join(touched, ["city_id", "stretch"], "semi")
         panes = panes.unionByName(marked(near, False))
     return panes

@@ -20,6 +20,7 @@ from gridtide.streaming.panes import panes_around
 EARLIEST = record(msg_time=TIMESTAMP, msg_offset=LONG, **ATTRIBUTE_TYPES)
 _PANES = record(city_id=LONG, pane_start=TIMESTAMP, power=DOUBLE, earliest=EARLIEST)
 _TOTALS = record(city_id=LONG, expired_power=DOUBLE)
+_ACCOUNTS = "city_id by_time_rows by_city_rows oldest_window retained_power expired_power".split()
 
 # Expiry rewrites the retained rows, so it waits until this share of the time to live is overdue.
 _EXPIRY_SLACK = 0.25
@@ -89,19 +90,19 @@ class PowerStream(StreamJob):
             self._write(until, f"closing-{self.panes.commits()[-1].number}-{until}")
 
     def accounts(self) -> DataFrame:
-        """Per city with any message: what each layout still holds, and the power that has expired."""
+        """Per city with any message: what each layout still holds, and its expired power."""
         by_time = self.store.by_time.read().groupBy("city_id")
         retained = by_time.agg(
             F.count("*").alias("by_time_rows"),
             F.min("timewindow").alias("oldest_window"),
             F.sum("power").alias("retained_power"),
         )
-        by_city = self.store.by_city.read().groupBy("city_id").agg(F.count("*").alias("by_city_rows"))
+        by_city = self.store.by_city.read().groupBy("city_id")
         return (
             self._plus_expired(self.panes.read())
             .join(retained, "city_id", "left")
-            .join(by_city, "city_id", "left")
-            .select("city_id", "by_time_rows", "by_city_rows", *retained.columns[2:], "expired_power")
+            .join(by_city.agg(F.count("*").alias("by_city_rows")), "city_id", "left")
+            .select(_ACCOUNTS)
             .fillna(0)
         )
 
@@ -165,7 +166,7 @@ class PowerStream(StreamJob):
                 table.compact(retained)
 
     def _plus_expired(self, panes: DataFrame) -> DataFrame:
-        """The totals of the dropped panes, plus these panes once for each window that has expired."""
+        """The totals of the dropped panes, plus these panes once for each expired window."""
         behind = self._last_expired() + 1 - self.window.pane("pane_start")
         times = F.least(F.greatest(behind, F.lit(0)), F.lit(self.window.panes))
         more = panes.select("city_id", (F.col("power") * times).alias("expired_power"))

@@ -36,7 +36,8 @@ def written(spark, path, *columns):
 
 
 def documents(path):
-    lines = [line for file in Path(path).glob("*/*.json") for line in file.read_bytes().splitlines()]
+    files = Path(path).glob("*/*.json")
+    lines = [line for file in files for line in file.read_bytes().splitlines()]
     return [json.loads(line) for line in sorted(lines)]
 
 

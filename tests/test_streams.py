@@ -115,7 +115,8 @@ def test_the_main_job_keeps_its_store_to_the_time_to_live(spark, rough_ride, out
 
 def test_windows_expire_while_the_job_runs(spark, output):
     messages = frame(spark, [message(n, 100 * n, 1, 1.0) for n in range(4)], schemas.TOPIC_MESSAGES)
-    job, replay = PowerStream(PowerStore(spark, output), ttl_seconds=150), Replay.by_offset(messages, 1)
+    job = PowerStream(PowerStore(spark, output), ttl_seconds=150)
+    replay = Replay.by_offset(messages, 1)
     with job.running(replay.stream) as query:
         while replay.waiting:
             replay.deliver(query)
