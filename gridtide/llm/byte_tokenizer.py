@@ -1,4 +1,4 @@
-"""The ids that the ``tokenizers`` package gives with a byte-level BPE file, word by distinct word."""
+"""The ids that the ``tokenizers`` package gives with a byte-level BPE file, a word at a time."""
 
 import functools
 import re

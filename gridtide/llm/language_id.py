@@ -1,4 +1,4 @@
-"""Language identification by compression: a text shrinks most with its own language's dictionary."""
+"""Language identification by compression: a text shrinks most with its language's dictionary."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass

@@ -14,7 +14,7 @@ _GRAM_BYTES = (4, 5, 6, 7)
 _WORD_MARK = np.uint64(1 << 63)
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 
-# One text counts for a feature this often at most, so that no single text can put it in the lexicon.
+# One text counts for a feature this often at most, so that it cannot get it selected alone.
 _MAX_COUNT_PER_TEXT = 3
 
 
@@ -24,7 +24,7 @@ class Words(NamedTuple):
     Attributes:
         texts: Each text as a list of numbers of distinct words.
         features: The keys of the distinct words and of their n-grams. Those of whole words are
-            hashes with the top bit set; an n-gram's key is its bytes, with a space for a word's end.
+            hashes with the top bit set; an n-gram's key is its bytes, with spaces as word ends.
         owners: The distinct word that each feature belongs to.
         distinct: How many distinct words there are.
     """
@@ -84,7 +84,8 @@ class Lexicon:
     ) -> "Lexicon":
         """The features whose excess in the positive class is least likely by chance (a G-test)."""
         share = (positive.sum() + 1) / (positive.sum() + negative.sum() + 2)
-        hits, misses = positive.to_numpy(), negative.reindex(positive.index, fill_value=0).to_numpy()
+        hits = positive.to_numpy()
+        misses = negative.reindex(positive.index, fill_value=0).to_numpy()
         rate = hits / (hits + misses)
         statistic = 2 * hits * np.log(rate / share)
         statistic += 2 * misses * np.log(np.maximum(1 - rate, 1e-12) / (1 - share))

@@ -47,7 +47,8 @@ def to_roots(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 def _local_roots(a: np.ndarray, b: np.ndarray, seed: int) -> pa.Table:
     """Hook each tree under its lowest neighbour and flatten, until no edge joins two trees."""
     ends = np.concatenate([a, b])
-    ranks, firsts, numbers = np.unique(mix(mix(ends) + seed), return_index=True, return_inverse=True)
+    hashes = mix(mix(ends) + seed)
+    ranks, firsts, numbers = np.unique(hashes, return_index=True, return_inverse=True)
     roots, pairs = np.arange(len(ranks)), numbers.reshape(2, -1)
     while pairs.size:
         np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))

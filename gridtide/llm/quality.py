@@ -95,9 +95,10 @@ def judge_quality(
     measured = materialize(measured if keep_text else measured.drop("text"))
     words = F.col("n_words")
     failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
+    good = fit_label_model(measured).probability_good(F.col("votes"))
     return measured.withColumns(
-        {"p_good": fit_label_model(measured).probability_good(F.col("votes")), "base_failed": failed}
-    ).withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= threshold))
+        {"p_good": good, "base_failed": failed, "kept": ~failed & (good >= threshold)}
+    )
 
 
 def fit_label_model(voted: DataFrame) -> LabelModel:

@@ -25,7 +25,8 @@ WITH split AS (
     FROM documents),
 windows AS (
     SELECT doc_id, unnest(range(1, len(words) - 6)) AS first,
-           unnest([array_to_string(words[n:n + 7], ' ') FOR n IN range(1, len(words) - 6)]) AS phrase
+           unnest([array_to_string(words[n:n + 7], ' ') FOR n IN range(1, len(words) - 6)])
+               AS phrase
     FROM split),
 repeats AS (
     SELECT doc_id, count(DISTINCT word) AS n_repeat_words
@@ -70,7 +71,8 @@ WITH vectors AS (
 scores AS (
     SELECT q.vec_id AS query_id, v.vec_id, list_dot_product(q.steps, v.steps)::BIGINT AS score
     FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id WHERE q.vec_id % 50 = 0)
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
        vec_id, score
 FROM scores QUALIFY rank <= 5
 """

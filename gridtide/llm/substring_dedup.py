@@ -108,7 +108,7 @@ class _RepeatFinder:
         return placed.select("key", *((F.col("at") + F.col(n)).alias(n) for n in ("start", "end")))
 
     def _segments_in_doubt(self, texts: DataFrame, anchor_length: int) -> DataFrame:
-        """Every segment whose anchor occurs twice: its bytes, their digest, and where it is from."""
+        """Every segment whose anchor occurs twice: its bytes, their digest, and its origin."""
         work, window = self._work, self._window
         outline = portion_udf(
             lambda contents: _outline(Ragged.of_bytes(contents), window, anchor_length),

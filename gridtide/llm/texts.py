@@ -42,7 +42,7 @@ def portions_of(column: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]
 def whole_groups(
     batches: Iterator[pa.RecordBatch], key: str, content: str, limit: int
 ) -> Iterator[pa.Table]:
-    """Regroup rows sorted by ``key`` into whole groups, about ``limit`` bytes of ``content`` each."""
+    """Regroup rows sorted by ``key`` into whole groups, about ``limit`` bytes at a time."""
     unfinished = []
     for batch in filter(len, batches):
         rows = pa.concat_tables([*unfinished, pa.table(batch)])

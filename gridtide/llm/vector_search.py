@@ -32,7 +32,7 @@ _HITS = "query_id long, query_key long, vec_id long, score long, vectors_read lo
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A table with the ``block`` number and ``location`` of each file, and how many blocks exist."""
+    """A table with the ``block`` number and ``location`` of each file, and the number of blocks."""
 
     files: DataFrame
     blocks: int

@@ -5,6 +5,7 @@ import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
 
@@ -39,6 +40,8 @@ def write(folder, name, rows, schema):
 
 
 def vocabulary_file(name):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name the folder of the vocabulary files")
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 

@@ -74,7 +74,8 @@ def test_linked_sets_share_their_quota_of_signatures(threshold):
 def test_a_region_is_joined_exactly(monkeypatch, threshold, pivots):
     monkeypatch.setattr(voronoi, "PIVOTS", pivots)
     texts = drifting_texts(2, 12, 70)
-    found = voronoi.join_region(shingle_sets(pa.array(texts), 1), np.ones(len(texts), bool), threshold)
+    sets = shingle_sets(pa.array(texts), 1)
+    found = voronoi.join_region(sets, np.ones(len(texts), bool), threshold)
     assert found.tolist() == components(texts, 1, threshold)
 
 
@@ -105,10 +106,10 @@ def test_regions_too_large_for_a_task_are_split_or_tiled(spark):
 
 
 def test_one_of_each_group_stays_whatever_the_ids(spark):
-    rows = [(2, "a b"), (2, "a b"), (3, "A  b"), (None, "a b"), (2, "c"), (None, "d"), (7, None), (8, "")]
+    expected = [(2, "a b"), (2, "c"), (None, "d"), (7, None), (8, "")]
+    rows = [*expected, (2, "a b"), (3, "A  b"), (None, "a b")]
     docs = table(spark, rows).withColumn("group", F.lit("mine"))
     kept = one_per_group(docs, similarity_groups(docs))
-    expected = [(2, "a b"), (2, "c"), (None, "d"), (7, None), (8, "")]
     assert in_order(kept.collect()) == in_order((*row, "mine") for row in expected)
 
 

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -68,8 +69,8 @@ def test_documents_come_back_whole_from_gapless_sequences(spark, tokenizer):
     expected = []
     for doc_id, text in rows:
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
-        ends = range(len(ids), 0, -64)[::-1]
-        expected += [(doc_id, n, max(e - 64, 0), ids[max(e - 64, 0) : e]) for n, e in enumerate(ends)]
+        cuts = pairwise([0, *reversed(range(len(ids), 0, -64))])
+        expected += [(doc_id, n, start, ids[start:end]) for n, (start, end) in enumerate(cuts)]
 
     docs = table(spark, rows).withColumn("length", F.lit("mine"))
     pieces = cut_into_pieces(docs, vocabulary_file("byte_bpe_50k.json"), capacity=64)
@@ -92,6 +93,6 @@ def test_an_empty_table_and_unfit_input(spark):
     nothing = cut_into_pieces(table(spark, []), vocabulary_file("byte_bpe_50k.json"))
     assert pack_pieces(nothing).collect() == []
     with pytest.raises(ValueError, match="2 pieces"):
-        pack_pieces(spark.sql("SELECT 1 AS doc_id, 0 AS piece, explode(array(9, NULL)) AS length"), 8)
+        pack_pieces(spark.sql("SELECT 1 doc_id, 0 piece, explode(array(9, NULL)) length"), 8)
     with pytest.raises(ValueError, match="byte-level"):
         cut_into_pieces(table(spark, []), vocabulary_file("word_bpe_49k.json"))

@@ -77,7 +77,8 @@ def test_a_passage_in_most_documents_is_split_by_longer_anchors(spark):
     def noise():
         return "".join(rng.choices("abc", k=rng.randrange(40)))
 
-    rows = [(n, f"{noise()}{'a passage that all have'[: rng.randrange(8, 24)]}{noise()}") for n in range(150)]
+    passage = "a passage that all have"
+    rows = [(n, noise() + passage[: rng.randrange(8, 24)] + noise()) for n in range(150)]
     assert_exact(spark, rows, 20, max_anchor_bytes=100)
 
 
