@@ -5,13 +5,11 @@ All of it lies under ``spark.checkpoint.dir``, and so outlives any executor.
 
 import functools
 import io
-import mmap
-import shutil
-import tempfile
 import uuid
 import zipfile
 from importlib import resources
 from importlib.resources.abc import Traversable
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -88,21 +86,19 @@ def save_arrays(folder: str, **arrays: np.ndarray) -> str:
 
 
 def map_arrays(location: str) -> dict[str, np.ndarray]:
-    """The arrays of :func:`save_arrays`, memory-mapped, so that only the pages in use are read."""
-    record = pa.ipc.open_file(_mapped(location)).get_batch(0)
+    """The arrays of :func:`save_arrays`, memory-mapped, so that only the pages in use are read.
+
+    That takes a mounted file system. From any other, the one file is read into memory.
+    """
+    system, path = fs.FileSystem.from_uri(location)
+    with pa.memory_map(path) if is_mounted(location) else system.open_input_file(path) as file:
+        record = pa.ipc.open_file(file).get_batch(0)
     return {name: record[name].values.to_numpy() for name in record.schema.names}
 
 
-def _mapped(location: str) -> pa.Buffer:
-    system, path = fs.FileSystem.from_uri(location)
-    if isinstance(system, fs.LocalFileSystem):
-        with pa.memory_map(path) as file:
-            return file.read_buffer()
-    # Only mounted files can be mapped. This copy has no name, and goes with its last reader.
-    with system.open_input_stream(path) as remote, tempfile.TemporaryFile() as copy:
-        shutil.copyfileobj(remote, copy)
-        copy.flush()
-        return pa.py_buffer(mmap.mmap(copy.fileno(), 0, access=mmap.ACCESS_READ))
+def is_mounted(location: str) -> bool:
+    """Whether the operating system can open a location by itself."""
+    return urlparse(location).scheme in ("", "file")
 
 
 def ship_library(spark: SparkSession) -> None:

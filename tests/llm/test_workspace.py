@@ -1,9 +1,7 @@
 import os
-from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import numpy as np
-from pyarrow import fs
 
 from gridtide.llm import workspace
 from gridtide.llm.workspace import Workspace, map_arrays, save_arrays
@@ -17,12 +15,9 @@ def test_tables_go_with_their_block_and_results_stay(spark):
     assert result.count() == 5
 
 
-def test_arrays_are_mapped_in_place_or_from_a_copy(tmp_path, monkeypatch):
+def test_arrays_are_mapped_or_else_read(tmp_path, monkeypatch):
     location = save_arrays(str(tmp_path), numbers=np.arange(9, dtype=np.uint16))
     mounted = map_arrays(location)["numbers"]
-
-    unmounted = fs.SubTreeFileSystem("/", fs.LocalFileSystem())
-    resolver = SimpleNamespace(from_uri=lambda uri: (unmounted, uri))
-    monkeypatch.setattr(workspace.fs, "FileSystem", resolver)
+    monkeypatch.setattr(workspace, "is_mounted", lambda location: False)
     for numbers in (mounted, map_arrays(location)["numbers"]):
         assert numbers.tolist() == list(range(9)) and not numbers.flags.owndata
