@@ -123,7 +123,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``limit`` rows of each group, with their position from 1 in the column ``name``.
 
-    Spark applies the limit inside every input partition too, so only candidates are shuffled.
+    Spark applies a limit of up to 1,000 inside every input partition too, so that only candidates
+    are shuffled.
     """
     if limit < 1:
         raise ValueError(f"The limit must be at least 1, not {limit}")
