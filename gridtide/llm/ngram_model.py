@@ -12,6 +12,7 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # that follow it, and how many of those are 1, 2, and 3 or more.
 _LOWER_ORDER_COUNTS = 5
 
-_PACKETS = "shard long, packet binary"
+_PACKETS = "shard int, packet binary"
 _SAVED = f"{_PACKETS}, location string, summary array<long>"
 
 
@@ -81,7 +82,8 @@ def fit_ngram_model(
             words = vocabulary.table()
             for portion in portions:
                 ids, places = _padded(_look_up(portion, words)[0], order)
-                yield Tally(_ngrams(ids, places, order), np.ones((1, len(places)), np.uint8))
+                ngrams = np.stack([ids[places - back] for back in reversed(range(order))])
+                yield Tally(ngrams, np.ones((1, len(places)), np.uint8))
 
         packets, read_from = _tallied(texts, longest_ngrams, sharding), []
         locations, discounts = [], []
@@ -142,23 +144,24 @@ class _Scorer:
         """From the uniform distribution upwards, each order refines the one below."""
         model = self.model
         ids, places = _padded(tokens, len(model.locations))
-        probabilities = np.full(len(places), 1 / (model.vocabulary.size + 1))
-        contexts = model.empty_context[:, None]
+        probabilities = np.full(len(ids), 1 / (model.vocabulary.size + 1))
+        contexts = np.broadcast_to(model.empty_context[:, None], (4, len(ids)))
         for length, discounts in enumerate(model.discounts, 1):
             found = self._counts(ids, length)
-            counts, totals = found[0, places], contexts[0]
-            kept = counts - np.append(0, discounts)[np.minimum(counts, 3)]
-            mass = kept + discounts @ contexts[1:] * probabilities
-            np.divide(mass, totals, out=probabilities, where=totals > 0)
-            contexts = found[1:, places - 1]
-        return probabilities
+            counts, (totals, *followers) = found[0], contexts
+            lower = probabilities[length - 1 :]
+            kept = counts - np.append(0, discounts).take(counts, mode="clip")
+            freed = sum(discount * number for discount, number in zip(discounts, followers))
+            lower[:] = (kept + (freed + (totals == 0)) * lower) / np.maximum(totals, 1)
+            contexts = found[1:, :-1]
+        return probabilities[places]
 
     def _counts(self, ids: np.ndarray, length: int) -> np.ndarray:
-        """The counts of the n-gram that ends at each position."""
+        """The counts of every run of ``length`` ids."""
         if length == 1:
             numbers, distinct = pd.factorize(ids)
-            return self.tables[1].find(distinct[None])[0][:, numbers]
-        return self.tables[length].find(_ngrams(ids, np.arange(len(ids)), length))[0]
+            return self.tables[1].find(distinct[None])[0].take(numbers, axis=1)
+        return self.tables[length].find(sliding_window_view(ids, length).T)[0]
 
 
 def _count_words(
@@ -194,7 +197,7 @@ def _tallied(
         portions = (text[rows] for text in columns for rows in portions_of(text, _COUNTED_AT_ONCE))
         for tally in count(portions):
             shards, packets = zip(*tally.summed().packets(sharding))
-            yield pa.record_batch({"shard": shards, "packet": packets})
+            yield pa.record_batch({"shard": pa.array(shards, pa.int32()), "packet": packets})
 
     return texts.mapInArrow(pack, _PACKETS)
 
@@ -208,11 +211,13 @@ def _saved(
 ) -> DataFrame:
     """Sum and save each shard. Gives a row with its location and summary, and derived packets."""
 
-    def save(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def save(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         def rows(shards, packets=(None,), location=None, summary=None) -> pa.RecordBatch:
             return pa.record_batch(
                 {
-                    "shard": pa.array(shards, pa.int64()),
+                    "shard": pa.array(shards, pa.int32()),
                     "packet": pa.array(packets, pa.binary()),
                     "location": pa.array([location] * len(shards), pa.string()),
                     "summary": pa.array([summary] * len(shards), pa.list_(pa.int64())),
@@ -225,12 +230,12 @@ def _saved(
         for derived in derive(tally):
             yield rows(*zip(*derived.summed().packets(sharding)))
 
-    dealt = packets.select("shard", "packet").repartition(sharding.shards, "shard")
+    dealt = packets.select("shard", "packet").repartitionById(sharding.shards, "shard")
     return dealt.groupBy("shard").applyInArrow(save, _SAVED)
 
 
 def _shorter_ngrams(tally: Tally) -> Iterator[Tally]:
-    """What the n-grams add to the order below: one to their ending, and their count to their start."""
+    """What n-grams add to the order below: one to their ending, and their count to their start."""
     if len(tally.words) > 1:
         seen = np.flatnonzero(tally.counts[0])
         words, counts = tally.words.take(seen, axis=1), tally.counts[0, seen]
@@ -280,7 +285,3 @@ def _padded(tokens: Ragged, order: int) -> tuple[np.ndarray, np.ndarray]:
     ids = np.full(places[-1] + 1, _BEGIN, np.uint64)
     ids[places] = tokens.values
     return ids, places
-
-
-def _ngrams(ids: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
-    return np.stack([ids[ends - back] for back in reversed(range(length))])

@@ -9,11 +9,12 @@ import numpy as np
 import pandas as pd
 import zstandard
 
-from gridtide.llm.arrays import hash_rows, mix, run_offsets
-from gridtide.llm.workspace import map_arrays, save_arrays
+from gridtide.llm.arrays import hash_rows, mix, offsets_of, run_offsets
+from gridtide.llm.workspace import is_mounted, map_arrays, save_arrays
 
 _MERGED_AT_ONCE = 2**20
 _OPEN_FILES = 2048
+_HASHES_PER_DIRECTORY_ENTRY = 8
 
 
 @dataclass(frozen=True)
@@ -31,11 +32,41 @@ class Sharding:
     def of(self, words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         anchors = _anchors(words)
         spread = np.where(np.isin(anchors, self.hot), hashes, mix(anchors))
-        return spread % np.uint64(self.shards)
+        return spread.astype(np.uint32) * np.uint64(self.shards) >> np.uint64(32)
+
+
+class SortedHashes(NamedTuple):
+    """Ascending hashes in under five bytes each, with a false match about once in a billion.
+
+    Attributes:
+        directory: Where the hashes with each value of the leading bits begin.
+        remainders: The 32 bits of each hash that follow those.
+    """
+
+    directory: np.ndarray
+    remainders: np.ndarray
+
+    @classmethod
+    def of(cls, hashes: np.ndarray) -> "SortedHashes":
+        bits = (len(hashes) // _HASHES_PER_DIRECTORY_ENTRY).bit_length()
+        leading, remainders = _split_hashes(hashes, bits)
+        return cls(_narrowed(offsets_of(np.bincount(leading, minlength=2**bits))), remainders)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are present, and their places: a binary search for all at once."""
+        leading, wanted = _split_hashes(hashes, (len(self.directory) - 2).bit_length())
+        places, lasts = self.directory[leading].astype(np.int64), self.directory[leading + 1]
+        lasts = lasts.astype(np.int64) - 1
+        occupied = places <= lasts
+        for bit in reversed(range(int((lasts - places).max()).bit_length())):
+            further = np.minimum(places + (1 << bit), lasts)
+            places += (further - places) * (self.remainders.take(further) <= wanted)
+        present = np.flatnonzero(occupied & (self.remainders.take(places, mode="clip") == wanted))
+        return present, places[present]
 
 
 class Tally(NamedTuple):
-    """N-grams and their counts. Both arrays have a column per n-gram, and a row per word or count."""
+    """N-grams and their counts. Both have a column per n-gram, and a row per word or count."""
 
     words: np.ndarray
     counts: np.ndarray
@@ -84,11 +115,12 @@ class Tally(NamedTuple):
         return cls(words.view(f"<u{word_size}").T, counts.view(f"<u{count_size}").T)
 
     def save(self, folder: str) -> str:
-        """Write a summed tally as one shard. Few counts differ, so each is stored as a short code."""
+        """Write a summed tally as one shard. Few counts differ, so each becomes a short code."""
         codes, distinct = pd.factorize(hash_rows(self.counts))
         book = np.empty((len(self.counts), len(distinct)), np.int64)
         book[:, codes] = self.counts
-        return save_arrays(folder, hashes=hash_rows(self.words), codes=_narrowed(codes), book=book)
+        hashes = SortedHashes.of(hash_rows(self.words))
+        return save_arrays(folder, **hashes._asdict(), codes=_narrowed(codes), book=book.T)
 
 
 class CountTable:
@@ -96,7 +128,9 @@ class CountTable:
 
     def __init__(self, locations: Mapping[int, str], sharding: Sharding, width: int):
         self._locations, self._sharding, self._width = locations, sharding, width
-        self._open = functools.lru_cache(_OPEN_FILES)(map_arrays)
+        # An open shard costs no memory only if it is mapped.
+        mapped = all(map(is_mounted, locations.values()))
+        self._open = functools.lru_cache(_OPEN_FILES if mapped else 1)(map_arrays)
 
     def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The counts of each n-gram and its number in the table; zeros and -1 if it is absent."""
@@ -106,16 +140,18 @@ class CountTable:
         hashes, shards = hashes[order], shards[order]
         counts = np.zeros((len(hashes), self._width), np.int64)
         numbers = np.full(len(hashes), -1)
-        bounds = run_offsets(shards)
+        bounds = run_offsets(shards).tolist()
         for shard, first, end in zip(shards[bounds[:-1]].tolist(), bounds, bounds[1:]):
             if shard in self._locations:
-                file, wanted = self._open(self._locations[shard]), hashes[first:end]
-                places = np.searchsorted(file["hashes"], wanted)
-                present = np.flatnonzero(file["hashes"].take(places, mode="clip") == wanted)
-                rows, places = order[first + present], places[present]
-                counts[rows] = file["book"].reshape(self._width, -1).T[file["codes"][places]]
-                numbers[rows] = number_in_table(places, shard, self._sharding)
-        return counts.T, numbers
+                file = self._open(self._locations[shard])
+                stored = SortedHashes(file["directory"], file["remainders"])
+                present, places = stored.find(hashes[first:end])
+                book = file["book"].reshape(-1, self._width)
+                counts[first + present] = book.take(file["codes"].take(places), axis=0)
+                numbers[first + present] = number_in_table(places, shard, self._sharding)
+        back = np.empty_like(order)
+        back[order] = np.arange(len(order))
+        return counts.take(back, axis=0).T, numbers.take(back)
 
 
 def number_in_table(places: np.ndarray, shard: int, sharding: Sharding) -> np.ndarray:
@@ -123,6 +159,11 @@ def number_in_table(places: np.ndarray, shard: int, sharding: Sharding) -> np.nd
     return places * sharding.shards + shard
 
 
+def _split_hashes(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    kept = hashes >> np.uint64(32 - bits)
+    return (kept >> np.uint64(32)).view(np.int64), kept.astype(np.uint32)
+
+
 def _anchors(words: np.ndarray) -> np.ndarray:
     return words[max(len(words) - 2, 0)]
 
