@@ -27,6 +27,11 @@ def constant(value: list, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), schema)
 
 
+def row_in_task() -> Column:
+    """A row's index among the rows of its task: the low bits of a monotonically increasing id."""
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+
+
 def index_of_least(values: Column) -> Column:
     """The index, from 0, of an array's least value; the first of them on ties."""
     indexed = F.transform(values, lambda value, index: F.struct(value, index.alias("index")))

@@ -28,12 +28,13 @@ class ReadService:
 
     def most_recent_timestamp(self) -> DataFrame:
         """The pointer in epoch milliseconds, or 0."""
-        document = self._pointer().toDF("timestamp")
+        one_row = self.log.writes.sparkSession.range(1, numPartitions=1)
+        document = one_row.select(self.log.pointer_ms.alias("timestamp"))
         return self._write(document, "most_recent_timestamp").toDF("timestamp_ms")
 
     def recent(self) -> DataFrame:
         """The cities of the window that the pointer names."""
-        rows = answers.number_snapshots(self.log.latest_snapshot(), self._pointer())
+        rows = answers.recent_answer(self.log)
         publish_pieces(snapshot_pieces(rows), f"{self.folder}/recent")
         return rows
 
@@ -94,10 +95,6 @@ class ReadService:
         self._write(history_documents(histories), "histories")
         return histories
 
-    def _pointer(self) -> DataFrame:
-        one_row = self.log.writes.sparkSession.range(1, numPartitions=1)
-        return one_row.select(self.log.pointer_ms.alias("timestamp_ms"))
-
     def _set_aside(self, routed: DataFrame) -> None:
         publish(routes.rejected_requests(routed), f"{self.folder}/rejected_requests")
 

@@ -6,13 +6,15 @@ too large for that into consecutive slices, and starts each slice from the total
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from gridtide.functions.columns import as_column
+from gridtide.functions.columns import as_column, constant, row_in_task
 from gridtide.operators.sizing import SAMPLED_ROWS_PER_SHARE, share_sample
+from gridtide.scratch import materialize
 
 # An aggregate that can be applied to its own results (sum, min, max, bit_xor), and its input.
 Fold = tuple[Callable[[Column], Column], Column | str]
@@ -114,6 +116,20 @@ class Ordering:
         )
 
 
+def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
+    """Add each row's ``position`` in the whole table, from 1. Also returns the number of rows.
+
+    The rows are sorted and stored once, each with its place in its range; only the sizes of the
+    ranges are then needed.
+    """
+    places = {"_range": F.spark_partition_id(), "position": row_in_task() + 1}
+    ranged = materialize(rows.orderBy(*order).withColumns(places))
+    sizes = dict(ranged.groupBy("_range").count().collect())
+    starts = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))]
+    position = F.col("position") + constant(starts, "array<bigint>")[F.col("_range")]
+    return ranged.withColumn("position", position).drop("_range"), starts[-1]
+
+
 def top_per_group(
     rows: DataFrame,
     keys: Sequence[str],

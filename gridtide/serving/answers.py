@@ -10,17 +10,31 @@ from pyspark.sql import functions as F
 
 from gridtide.functions.numbers import finite_or_null, finite_sum
 from gridtide.operators.joins import join_lookup
-from gridtide.operators.ordered import Ordering
+from gridtide.operators.ordered import Ordering, number_rows
 from gridtide.operators.sizing import spread
 from gridtide.schemas import ATTRIBUTES
 from gridtide.scratch import cached, materialize
 from gridtide.serving.write_log import WriteLog
 
+_ENTRY = ["city_id", *ATTRIBUTES, "power"]
+
 
 def snapshot_answers(log: WriteLog, asked: DataFrame) -> DataFrame:
     """For each distinct ``timestamp_ms``, the rows of exactly that window by ascending city id."""
     asked = materialize(asked.select("timestamp_ms").distinct())
-    return number_snapshots(requested_windows(log, asked), asked)
+    with cached(requested_windows(log, asked).select("timestamp_ms", *_ENTRY)) as found:
+        numbered = Ordering.of(found, ["timestamp_ms"], ["city_id"]).numbered(found, "position")
+        missed = asked.join(found.select("timestamp_ms").distinct(), "timestamp_ms", "left_anti")
+        answers = numbered.unionByName(missed, allowMissingColumns=True)
+        return materialize(answers.select("timestamp_ms", _position(F.col("position")), *_ENTRY))
+
+
+def recent_answer(log: WriteLog) -> DataFrame:
+    """Like :func:`snapshot_answers` for the one window that the pointer names, without any join."""
+    rows, count = number_rows(log.latest_snapshot().select(_ENTRY), ["city_id"])
+    if not count:
+        rows = rows.agg(*(F.first(name).alias(name) for name in rows.columns))
+    return rows.select(log.pointer_ms.alias("timestamp_ms"), _position(F.col("position")), *_ENTRY)
 
 
 def requested_windows(log: WriteLog, asked: DataFrame) -> DataFrame:
@@ -34,17 +48,6 @@ def requested_cities(log: WriteLog, asked: DataFrame) -> DataFrame:
     return log.live_rows(join_lookup(log.writes, asked, ["city_id"], "inner"))
 
 
-def number_snapshots(rows: DataFrame, asked: DataFrame) -> DataFrame:
-    """Number the rows of the windows asked for, and echo each ``timestamp_ms`` that has none."""
-    columns = ["city_id", *ATTRIBUTES, "power"]
-    with cached(rows.select(F.unix_millis("timewindow").alias("timestamp_ms"), *columns)) as found:
-        numbered = Ordering.of(found, ["timestamp_ms"], ["city_id"]).numbered(found, "position")
-        sizes = found.unionByName(asked, True).groupBy("timestamp_ms").agg(F.count("city_id"))
-        missed = sizes.where(sizes[1] == 0).select("timestamp_ms")
-        answers = numbered.unionByName(missed, allowMissingColumns=True)
-        return materialize(answers.select("timestamp_ms", _position(F.col("position")), *columns))
-
-
 def history_answers(log: WriteLog, asked: DataFrame) -> DataFrame:
     """For each distinct ``city_id`` and ``row_limit``: its newest ``points``, newest first.
 

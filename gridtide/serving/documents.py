@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtide.functions.columns import row_in_task
 from gridtide.functions.numbers import finite_or_null
 from gridtide.functions.strict_json import json_attributes
 from gridtide.operators.ordered import top_per_group
@@ -18,9 +19,6 @@ from gridtide.operators.versions import latest_by_key
 from gridtide.serving.write_log import stored_rows
 from gridtide.sources.requests import BY_CITY, HISTORY_LENGTH
 
-# The low bits of a monotonically increasing id count the rows of its task.
-_ROW_IN_TASK = 2**33 - 1
-
 
 def city_record() -> Column:
     """``CITY``, from a row's id and attributes."""
@@ -51,8 +49,7 @@ def snapshot_pieces(answers: DataFrame) -> DataFrame:
     own = F.when(position == 0, F.concat(head, F.lit("]}"))).otherwise(entry)
     tail = F.when(position == 1, "]}")
     pieces = F.stack(F.lit(2), position, own, F.lit(None), tail).alias("place", "text")
-    follows_another = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) > 0
-    line_break = F.when(follows_another & (F.col("place") <= 1), "\n")
+    line_break = F.when((row_in_task() > 0) & (F.col("place") <= 1), "\n")
     return (
         answers.select("timestamp_ms", pieces)
         .dropna(subset="text")

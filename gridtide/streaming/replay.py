@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridtide.files import OwnFolder, list_names, make_folder, scratch_folder, write_files
 from gridtide.functions.numbers import floor_div
-from gridtide.operators.ordered import Ordering
+from gridtide.operators.ordered import number_rows
 from gridtide.schemas import TOPIC_MESSAGES
 from gridtide.sources.tables import stream_files
 
@@ -36,7 +36,7 @@ class Replay:
     @classmethod
     def by_offset(cls, messages: DataFrame, size: int, **options: str) -> "Replay":
         """Instalments of ``size`` messages each, in order of offset."""
-        numbered = Ordering.of(messages, [], ["msg_offset"]).numbered(messages, "position")
+        numbered, _ = number_rows(messages, ["msg_offset"])
         return cls(numbered, floor_div(F.col("position") - 1, size), **options)
 
     @classmethod

@@ -13,7 +13,7 @@ from gridtide import schemas
 from gridtide.analytics.windows import city_windows
 from gridtide.operators.components import connected_components
 from gridtide.operators.joins import join_as_of, join_lookup
-from gridtide.operators.ordered import Ordering, top_per_group
+from gridtide.operators.ordered import Ordering, number_rows, top_per_group
 from gridtide.operators.proximity import find_contacts
 from gridtide.operators.sampling import pick_by_weight, weight_intervals
 from gridtide.operators.sliding import SlidingWindow
@@ -180,3 +180,11 @@ def test_contacts_equal_brute_force_without_listing_a_crowds_pairs(spark, radii)
     assert set(pairs) <= {(a[0], b[0]) for a, b in touching}
     assert contacts.reaches.where("holds_self").count() == len(circles)
     assert contacts.reaches.count() < len(touching) / 4
+
+
+def test_rows_are_numbered_across_ranges(spark):
+    shuffled = spark.range(500).selectExpr("id * 7919 % 500 AS value")
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        numbered, count = number_rows(shuffled, ["value"])
+    assert count == 500 and len(numbered.inputFiles()) > 1
+    assert tuples(numbered) == [(value, value + 1) for value in range(500)]
