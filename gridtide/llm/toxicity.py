@@ -18,7 +18,6 @@ from gridtide.llm.arrays import Ragged, hash_rows, offsets_of, ranges
 from gridtide.llm.lexicon import Lexicon, Words
 from gridtide.llm.recurrent import Adam, AttentiveGru, sigmoid
 from gridtide.llm.texts import portion_udf, portions_of, word_hashes
-from gridtide.operators.ordered import top_per_group
 
 WINDOW_WORDS, STRIDE_WORDS = 128, 96
 TOXIC_FROM = 0.7
@@ -104,13 +103,11 @@ def fit_toxicity_model(
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
     )
-    by_hash = [F.xxhash64("doc_id"), "doc_id"]
-    chosen = top_per_group(verdicts, ["toxic"], by_hash, examples_per_class).drop("position")
+    chosen = _drawn(verdicts, "doc_id", examples_per_class)
     texts = docs.select("doc_id", "text").where(F.octet_length("text") <= max_example_bytes)
     # The limit applies once more, because any number of rows may share a chosen id.
     examples = texts.join(F.broadcast(chosen), "doc_id").select("toxic", "text").distinct()
-    sample = top_per_group(examples, ["toxic"], [F.xxhash64("text")], examples_per_class).toArrow()
-    sample = sample.sort_by([("position", "ascending"), ("toxic", "ascending")])
+    sample = _drawn(examples, "text", examples_per_class).toArrow().sort_by("draw")
     return train(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), steps)
 
 
@@ -187,6 +184,13 @@ class _Windows:
         return self.words[order[self.offsets[1:] - 1]]
 
 
+def _drawn(rows: DataFrame, by: str, count: int) -> DataFrame:
+    """Of each class, the rows with the lowest ``draw``, which is a hash of one column."""
+    rows = rows.withColumn("draw", F.xxhash64(by, "toxic"))
+    clean, toxic = (rows.where(F.col("toxic") == n).orderBy("draw").limit(count) for n in (0, 1))
+    return clean.union(toxic)
+
+
 def _total_counts(parts: list[Words]) -> pd.Series:
     counts = [part.feature_counts() for part in parts]
     nothing = pd.Series([], np.array([], np.uint64), float)
