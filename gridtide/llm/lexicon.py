@@ -48,7 +48,7 @@ class Words(NamedTuple):
         spaced = np.full(places[-1] + 1, 0x20, np.uint8)
         spaced[ranges(places[:-1] + 1, sizes)] = content.values[ranges(starts, sizes)]
         ahead = eight_bytes(spaced)
-        features, owners = [hashes | _WORD_MARK], [np.arange(len(hashes))]
+        features, owners = [hashes | _WORD_MARK], [np.arange(len(hashes), dtype=np.int32)]
         for length in _GRAM_BYTES:
             counts = np.maximum(sizes + 3 - length, 0)
             features.append(ahead[ranges(places[:-1], counts)] & np.uint64(256**length - 1))

@@ -6,6 +6,7 @@ abuse is not diluted by a long text around it. Labels belong to whole texts, so
 the window that currently scores highest in each (multiple-instance learning).
 """
 
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,7 @@ from gridtide.llm.arrays import Ragged, hash_rows, offsets_of, ranges
 from gridtide.llm.lexicon import Lexicon, Words
 from gridtide.llm.recurrent import Adam, AttentiveGru, sigmoid
 from gridtide.llm.texts import portion_udf, portions_of, word_hashes
+from gridtide.llm.workspace import ship_library
 
 WINDOW_WORDS, STRIDE_WORDS = 128, 96
 TOXIC_FROM = 0.7
@@ -94,7 +96,7 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the ``text`` of the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
-    Training takes at most ``examples_per_class`` documents of each class, chosen by hash, and of
+    One task trains on at most ``examples_per_class`` documents per class, chosen by hash, and of
     those the ones within ``max_example_bytes``. Null labels and texts do not count, and a document
     with both labels is toxic. With no example at all, every score is 0.5.
     """
@@ -107,8 +109,18 @@ def fit_toxicity_model(
     texts = docs.select("doc_id", "text").where(F.octet_length("text") <= max_example_bytes)
     # The limit applies once more, because any number of rows may share a chosen id.
     examples = texts.join(F.broadcast(chosen), "doc_id").select("toxic", "text").distinct()
-    sample = _drawn(examples, "text", examples_per_class).toArrow().sort_by("draw")
-    return train(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), steps)
+    sample = _drawn(examples, "text", examples_per_class)
+
+    def fit(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("draw")
+        model = train(rows["text"].combine_chunks(), rows["toxic"].to_numpy(), steps)
+        return pa.table({"model": [pickle.dumps(model)]})
+
+    ship_library(docs.sparkSession)
+    fitted = sample.groupBy().applyInArrow(fit, "model binary").first()
+    if fitted is None:
+        return train(pa.array([], pa.string()), np.empty(0), steps)
+    return pickle.loads(fitted.model)
 
 
 def train(texts: pa.Array, labels: np.ndarray, steps: int) -> ToxicityModel:
