@@ -24,7 +24,7 @@ from gridtide.llm.arrays import Ragged, offsets_of, run_offsets, struct_of
 from gridtide.llm.linkage import find_roots, to_roots
 from gridtide.llm.shingles import part_signatures, shingle_sets
 from gridtide.llm.texts import fresh_name, portion_udf, whole_groups
-from gridtide.llm.workspace import Workspace
+from gridtide.llm.workspace import Workspace, keep
 from gridtide.operators.ordered import top_per_group
 
 _JOINED_AT_ONCE = 8 * 2**20
@@ -55,33 +55,24 @@ def similarity_groups(
         join = _MetricJoin(work, shingle_words, Fraction(threshold).limit_denominator())
         rows, nodes = join.nodes(docs)
         islands = join.islands(nodes)
+        work.release(nodes)
         sets = join.sets(docs, rows, islands)
         members = sets.select("region", "node", "size", F.lit(True).alias("resident"))
         roots = find_roots(join.links(members, sets.drop("region", "size"), region_shingles), work)
 
         grouped = work.table(to_roots(rows, "node", roots).withColumnRenamed("node", "group"))
         names = work.table(grouped.groupBy("group").agg(F.min("doc_id").alias("component_id")))
-        named = grouped.join(names, "group")
-        return work.result(named.select("doc_id", "text_hash", "n_shingles", "component_id", "group"))
+        columns = "doc_id", "text_hash", "n_shingles", "component_id", "group"
+        return keep(grouped.join(names, "group").select(*columns))
 
 
 def one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Keep of each of the :func:`similarity_groups` the document with the least id, exactly once."""
-    identity = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
-    key, copies = fresh_name(), fresh_name()
-    firsts = (
-        groups.groupBy("group", "doc_id", "text_hash")
-        .count()
-        .groupBy("group")
-        .agg(F.min_by(F.struct("doc_id", "text_hash", "count"), identity).alias("first"))
-        .select(F.struct("first.doc_id", "first.text_hash").alias(key), F.col("first.count").alias(copies))
-    )
-    work = Workspace(docs.sparkSession)
+    """Of each of the :func:`similarity_groups`, the document with the least id, exactly once."""
+    key, identity = fresh_name(), F.struct("doc_id", "text_hash")
+    first = F.min_by(identity, F.struct(F.col("doc_id").isNull(), identity))
+    firsts = groups.groupBy("group").agg(first.alias(key))
     keyed = docs.withColumn(key, F.struct("doc_id", _text_hash()))
-    kept = work.result(keyed.join(work.result(firsts), key))
-    # Rows that agree in id and text are rare, so only they pay for a second shuffle.
-    single = F.col(copies) == 1
-    return kept.where(single).unionByName(kept.where(~single).dropDuplicates([key])).drop(key, copies)
+    return keyed.dropDuplicates([key]).join(firsts.hint("merge"), key, "semi").drop(key)
 
 
 class _MetricJoin:
@@ -89,9 +80,9 @@ class _MetricJoin:
         self._work, self._shingle_words, self._threshold = work, shingle_words, threshold
 
     def nodes(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Every document with its ``node``, and every node that has shingles with its signatures."""
+        """Every document with its ``node``, and every node with its signatures."""
         work, width, threshold = self._work, self._shingle_words, self._threshold
-        profile = portion_udf(lambda texts: _profiles(shingle_sets(texts, width), threshold), _PROFILE)
+        profile = portion_udf(lambda texts: _profiles(texts, width, threshold), _PROFILE)
         profiles = work.table(
             docs.select("doc_id", _text_hash(), profile("text").alias("profile")).select(
                 "doc_id", "text_hash", "profile.*", F.monotonically_increasing_id().alias("row")
@@ -103,14 +94,16 @@ class _MetricJoin:
             "doc_id", "text_hash", "n_shingles", "row", F.coalesce("node", "row").alias("node")
         )
         nodes = worded.withColumnRenamed("row", "node").join(firsts, "node", "semi")
-        return work.table(rows), work.table(nodes.select("node", "quota", "signatures"))
+        rows, nodes = work.table(rows), work.table(nodes.select("node", "quota", "signatures"))
+        work.release(profiles, firsts)
+        return rows, nodes
 
     def islands(self, nodes: DataFrame) -> DataFrame:
         """The nodes that may have a link, with a ``root`` that both ends of any link share."""
         work = self._work
         signed = nodes.select("node", "quota", F.explode("signatures").alias("signature"))
-        hubs = signed.groupBy("signature").agg(F.min("node").alias("b"), F.count("*").alias("count"))
-        hubs = work.table(hubs.where(F.col("count") > 1).drop("count"))
+        hubs = signed.groupBy("signature").agg(F.min("node").alias("b"), F.count("*").alias("uses"))
+        hubs = work.table(hubs.where(F.col("uses") > 1).drop("uses"))
         edges = (
             signed.join(hubs, "signature")
             .groupBy("node", "quota")
@@ -230,7 +223,8 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return frames[0].unionByName(_union(frames[1:])) if frames[1:] else frames[0]
 
 
-def _profiles(sets: Ragged, threshold: Fraction) -> pa.StructArray:
+def _profiles(texts: pa.Array, shingle_words: int, threshold: Fraction) -> pa.StructArray:
+    sets = shingle_sets(texts, shingle_words)
     signatures, quotas = part_signatures(sets, threshold)
     each = np.split(sets.values.view(np.uint8), 8 * sets.offsets[1:-1])
     return struct_of(
@@ -263,7 +257,9 @@ def _placed(chunk: pa.Table, drawn: pa.Table, threshold: Fraction) -> pa.Table:
     )
 
 
-def _join_regions(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
+def _join_regions(
+    batches: Iterator[pa.RecordBatch], threshold: Fraction
+) -> Iterator[pa.RecordBatch]:
     for rows in whole_groups(batches, "region", "shingles", _JOINED_AT_ONCE):
         sets = Ragged.of_bytes(rows["shingles"], np.uint64)
         nodes, resident = rows["node"].to_numpy(), rows["resident"].to_numpy()

@@ -16,7 +16,7 @@ from gridtide.llm.arrays import Ragged, offsets_of, ranges, struct_of
 from gridtide.llm.byte_tokenizer import encoder_of, read_tokenizer
 from gridtide.llm.length_patterns import Pattern, plan_packing
 from gridtide.llm.texts import fresh_name, portion_udf, with_fields
-from gridtide.llm.workspace import Workspace
+from gridtide.llm.workspace import keep, ship_library
 from gridtide.operators.ordered import Ordering
 
 SEQUENCE_TOKENS = 2048
@@ -51,7 +51,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     and input columns with the added names are replaced.
     """
     spark = pieces.sparkSession
-    pieces = Workspace(spark).result(pieces)
+    ship_library(spark)
+    pieces = keep(pieces)
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     histogram = np.zeros(capacity + 1, np.int64)
     for size, count in pieces.groupBy(length).count().collect():

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.functions.columns import let
-from gridtide.scratch import materialize
+from gridtide.llm.workspace import keep
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _REPEAT_WINDOW = 8
@@ -92,7 +92,7 @@ def judge_quality(
     rules = rules or default_rules()
     votes = F.struct(*(rule.alias(name) for name, rule in rules.items()))
     measured = measure_texts(docs).withColumn("votes", votes)
-    measured = materialize(measured if keep_text else measured.drop("text"))
+    measured = keep(measured if keep_text else measured.drop("text"))
     words = F.col("n_words")
     failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
     good = fit_label_model(measured).probability_good(F.col("votes"))

@@ -28,7 +28,7 @@ from gridtide.llm.arrays import (
 )
 from gridtide.llm.suffix_array import repeated_windows
 from gridtide.llm.texts import fresh_name, portion_udf, portions_of, whole_groups, with_fields
-from gridtide.llm.workspace import Workspace
+from gridtide.llm.workspace import Workspace, keep
 
 # Anchor lengths as shares of the window. Short anchors give few segments; longer ones split the
 # segments around a very common passage. The last, the window itself, always succeeds.
@@ -63,7 +63,7 @@ def remove_repeats(
         finder = _RepeatFinder(work, window, max_anchor_bytes)
         spans = finder.spans(texts.where(F.length("bytes") >= window), anchor_lengths)
         by_text = spans.groupBy(F.col("key").alias(key))
-        spans = work.result(by_text.agg(F.collect_set(F.struct("start", "end")).alias(found)))
+        spans = keep(by_text.agg(F.collect_set(F.struct("start", "end")).alias(found)))
 
     kind = "string" if as_text else "binary"
 

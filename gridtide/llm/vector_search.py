@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gridtide.files import scratch_folder
 from gridtide.llm.arrays import ranges
-from gridtide.llm.workspace import Workspace, map_arrays, save_arrays
+from gridtide.llm.workspace import keep, map_arrays, save_arrays, ship_library
 from gridtide.operators.ordered import top_per_group
 
 _CELLS_PER_AXIS = 64
@@ -46,6 +46,7 @@ def build_index(vectors: DataFrame, block_components: int = 2**20) -> VectorInde
     vector is padded with zeros, and other columns are ignored.
     """
     spark, rows = vectors.sparkSession, _usable(vectors)
+    ship_library(spark)
     components = rows.agg(F.sum(F.size("vector") + 1)).first()[0] or 0
     blocks = 1 + components // block_components
     folder = scratch_folder(spark)
@@ -58,7 +59,7 @@ def build_index(vectors: DataFrame, block_components: int = 2**20) -> VectorInde
 
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)))
     files = dealt.distinct().groupBy("block").applyInArrow(write, "block long, location string")
-    return VectorIndex(Workspace(spark).result(files), blocks)
+    return VectorIndex(keep(files), blocks)
 
 
 def search(
@@ -72,7 +73,7 @@ def search(
     Every batch of queries visits every file, and only a file's own best ``k`` are shuffled.
     """
     asked = _usable(queries).distinct().withColumn("query_key", F.xxhash64("vec_id", "vector"))
-    asked = Workspace(queries.sparkSession).result(asked)
+    asked = keep(asked)
     batches = 1 + asked.count() // queries_per_task
 
     def scan(batch: pa.Table, file: pa.Table) -> pa.Table:

@@ -17,6 +17,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.files import OwnFolder, scratch_folder, write_bytes, write_files
+from gridtide.scratch import materialize
 from gridtide.session import overridden
 
 _TABLE_SETTINGS = {
@@ -55,18 +56,18 @@ class Workspace:
         self._tables[table] = folder
         return table
 
-    def result(self, rows: DataFrame) -> DataFrame:
-        """Like :meth:`table`, but the table stays until the application ends."""
-        table = self.table(rows)
-        del self._tables[table]
-        return table
-
     def release(self, *tables: DataFrame) -> None:
         """Free the space of tables that will not be read again."""
         for table in tables:
             self._tables.pop(table).remove()
 
 
+def keep(rows: DataFrame) -> DataFrame:
+    """Like :meth:`Workspace.table`, for a result, which stays until the application ends."""
+    with overridden(rows.sparkSession, _TABLE_SETTINGS):
+        return materialize(rows)
+
+
 def save_arrays(folder: str, **arrays: np.ndarray) -> str:
     """Write flat arrays to a new file in a shared folder, and return its location.
 

@@ -4,13 +4,13 @@ from urllib.parse import urlparse
 import numpy as np
 
 from gridtide.llm import workspace
-from gridtide.llm.workspace import Workspace, map_arrays, save_arrays
+from gridtide.llm.workspace import Workspace, keep, map_arrays, save_arrays
 
 
 def test_tables_go_with_their_block_and_results_stay(spark):
     with Workspace(spark) as work:
         passing = work.table(spark.range(5))
-        result, files = work.result(passing), passing.inputFiles()
+        result, files = keep(passing), passing.inputFiles()
     assert files and not any(os.path.exists(urlparse(file).path) for file in files)
     assert result.count() == 5
 
