@@ -30,20 +30,27 @@ def shape_clusters(
     """
     shapes, dimensions = _shapes(readings, period_seconds, min_readings)
     centres, seeds = _seeds(shapes, (starts, min(clusters, shapes.count()), dimensions))
-    anchors, costs, settled = [], np.full(starts, np.inf), not centres.size
-    while not settled:
-        centres, sizes, lower = _step(shapes, centres, anchors)
-        settled = len(centres) == 1 and costs[0] - lower[0] <= _CONVERGED_GAIN * abs(lower[0])
-        kept = np.argsort(lower, kind="stable")[: max(2 * len(centres) // 3, 1)]
-        centres, seeds, costs = centres[kept], seeds[kept], lower[kept]
-        if settled and not sizes.all():
-            anchors, settled = seeds[0].tolist(), False
-    distance = F.greatest(F.col("distances")[F.col("cluster")], F.lit(0.0))
-    assigned = _assign(shapes, centres[:1], anchors)
-    means = _step(shapes, centres, anchors)[0] if centres.size else centres
-    return assigned.withColumn("distances", _distances(means)).select(
-        "city_id", "readings", "cluster", distance.alias("distance")
-    )
+    means, anchors = centres, []
+    if centres.size:
+        centres, anchors = _best_run(shapes, centres, seeds)
+        means, _, _ = _step(shapes, centres, anchors)
+    distance = F.greatest(_distances(means)[F.col("cluster")], F.lit(0.0)).alias("distance")
+    return _assign(shapes, centres, anchors).select("city_id", "readings", "cluster", distance)
+
+
+def _best_run(
+    shapes: DataFrame, centres: np.ndarray, seeds: np.ndarray
+) -> tuple[np.ndarray, list[int]]:
+    """The centres of the start that does best and, if a cluster ran empty, its seeds as anchors."""
+    anchors, cost = [], np.inf
+    while True:
+        centres, sizes, costs = _step(shapes, centres, anchors)
+        if len(centres) == 1 and cost - costs[0] <= _CONVERGED_GAIN * abs(costs[0]):
+            if sizes.all():
+                return centres, anchors
+            anchors = seeds[0].tolist()
+        kept = np.argsort(costs, kind="stable")[: max(2 * len(centres) // 3, 1)]
+        centres, seeds, cost = centres[kept], seeds[kept], costs.min()
 
 
 def _shapes(readings: DataFrame, period_seconds: int, min_readings: int) -> tuple[DataFrame, int]:

@@ -66,9 +66,10 @@ class PowerStore:
         return self._write(runs, lambda table: table.append_expanded(placed, unroll, label), label)
 
     def move_pointer(self, label: str = "") -> None:
-        """Point to the newest window that is stored. Call it when both layouts are written."""
-        if stored := self.by_city.span():
-            newest = F.timestamp_micros(F.lit(stored.last)).alias("timewindow")
+        """Point to the newest window that both layouts hold."""
+        stored = [table.span() for table in (self.by_time, self.by_city)]
+        if all(stored):
+            newest = F.timestamp_micros(F.lit(min(last for _, last in stored))).alias("timewindow")
             self.pointer.append(self.spark.range(1, numPartitions=1).select(newest), label)
 
     def newest_window(self) -> int | None:
