@@ -26,12 +26,14 @@ from gridtide.llm.texts import byte_strings, portion_udf
 _SPACE_MARK = "▁"
 _REMEMBERED_PAIRS = 2**18
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
+# Two bytes that UTF-8 never uses. A control id leaves the first, which ends a run of byte pieces.
+_BREAK, _STRAY = b"\xff", b"\xfe"
 
 
 class PieceCodec:
     """Column functions for a BPE model with byte fallback that leaves its input unnormalised.
 
-    Any other kind of model is refused. Both functions work on each row alone, on whole texts of
+    Any other kind of model is refused. The functions work on each row alone, on whole texts of
     any length, and touch no other column.
     """
 
@@ -138,22 +140,25 @@ class _Decoder:
     def __init__(self, content: bytes):
         model = sentencepiece.SentencePieceProcessor(model_proto=content)
         numbers = range(len(model))
-        inner = [_surface(model, n) for n in numbers]
+        self._visible = np.array([not model.is_control(n) for n in numbers])
+        inner = [
+            _surface(model, n).replace(_BREAK, _STRAY) if self._visible[n] else _BREAK
+            for n in numbers
+        ]
         # A text's first piece loses the space that encoding put before the text.
         opening = [inner[n].removeprefix(b" ") if _is_text(model, n) else inner[n] for n in numbers]
         self._surfaces = pa.array(inner + opening, pa.large_binary())
-        self._visible = np.array([bool(surface) for surface in inner])
+        self._control = model.bos_id()
 
     def decode(self, lists: pa.Array) -> pa.Array:
         lists = lists.fill_null([])
-        flat = lists.flatten()
-        ids = flat.fill_null(0).to_numpy()
+        ids = lists.flatten().fill_null(self._control).to_numpy().copy()
         if len(ids) and not 0 <= ids.min() <= ids.max() < len(self._visible):
             raise ValueError(f"Piece ids run from 0 to {len(self._visible) - 1}")
-        visible = np.flatnonzero(self._visible[ids] & np.asarray(flat.is_valid()))
-        offsets = lists.offsets.to_numpy()
-        ids, offsets = ids[visible], np.searchsorted(visible, offsets - offsets[0])
-        ids[offsets[:-1][np.diff(offsets) > 0]] += len(self._visible)
+        offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+        visible = np.flatnonzero(self._visible.take(ids))
+        firsts = np.searchsorted(visible, offsets)
+        ids[visible[firsts[:-1][np.diff(firsts) > 0]]] += len(self._visible)
         surfaces = Ragged.of_bytes(self._surfaces.take(ids))
         texts = byte_strings(Ragged(surfaces.values, surfaces.offsets[offsets]).to_binary())
         return pa.array(map(_repaired, texts), pa.string(), size=len(texts))
@@ -204,4 +209,5 @@ def _repaired(text: bytes) -> str:
     try:
         return text.decode()
     except UnicodeDecodeError:
-        return _STRAY_BYTE.sub("�", text.decode(errors="surrogateescape"))
+        runs = (run.decode(errors="surrogateescape") for run in text.split(_BREAK))
+        return _STRAY_BYTE.sub("�", "".join(runs))
