@@ -19,7 +19,7 @@ import sentencepiece
 from pyspark.sql import Column, SparkSession
 
 from gridtide.files import read_bytes
-from gridtide.llm.arrays import Ragged
+from gridtide.llm.arrays import Ragged, struct_of
 from gridtide.llm.chunk_encoder import TOKEN_TYPE, ChunkEncoder
 from gridtide.llm.texts import byte_strings, portion_udf
 
@@ -58,6 +58,19 @@ class PieceCodec:
         model = self._model
         return portion_udf(lambda lists: _decoder(model.value).decode(lists), "string")(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and of what they are ``decoded`` to.
+
+        Unlike :meth:`encode` followed by :meth:`decode`, it takes only one Python worker per task.
+        """
+        model = self._model
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = _encoder(model.value).encode(texts)
+            return struct_of(ids=ids, decoded=_decoder(model.value).decode(ids))
+
+        return portion_udf(both, "struct<ids: array<int>, decoded: string>")(text)
+
 
 class BacktrackingEncoder:
     """Splits a text into the pieces that best-score-first merging would give."""

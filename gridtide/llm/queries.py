@@ -130,7 +130,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     Components are rounded down to multiples of 1/256 first, so that scores are exact integers.
     """
     embeddings = spark.read.parquet(table_path(data_dir, "embeddings"))
-    steps = F.transform("embedding", lambda x: F.when(is_finite(x), F.floor(256 * x.cast("double"))))
+    components = F.col("embedding").cast("array<double>")
+    steps = F.transform(components, lambda x: F.when(is_finite(x), F.floor(256 * x)))
     vectors = embeddings.select("vec_id", steps.alias("vector"))
     hits = search(build_index(vectors), vectors.where(F.col("vec_id") % 50 == 0), k=5)
     return hits.drop("vectors_read")
@@ -139,12 +140,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's SentencePiece ids, and of the text that they decode to."""
     codec = PieceCodec(spark, vocabulary_path("piece_bpe_32k.model"))
-    encoded = _documents(spark, data_dir).select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    coded = _documents(spark, data_dir).select("doc_id", codec.round_trip("text").alias("coded"))
+    ids = F.col("coded.ids")
+    return coded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
