@@ -125,8 +125,10 @@ class _MetricJoin:
             F.col("n_shingles").alias("size"),
         )
         texts = docs.select(F.struct("doc_id", _text_hash()).alias("key"), "text")
-        found = texts.join(self._work.table(wanted), "key").drop("key").distinct()
-        return self._work.table(found.withColumn("shingles", shingles("text")).drop("text"))
+        # The nodes grow with the corpus, so no join with them may rest on a broadcast.
+        found = texts.hint("merge").join(self._work.table(wanted), "key").drop("key").distinct()
+        sets = self._work.table(found.withColumn("shingles", shingles("text")).drop("text"))
+        return sets.hint("merge")
 
     def links(self, members: DataFrame, sets: DataFrame, capacity: int) -> DataFrame:
         """Links ``a``–``b`` that connect whatever is connected within each region.
