@@ -11,13 +11,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gridtide.files import scratch_folder
 from gridtide.llm.arrays import ranges
 from gridtide.llm.workspace import keep, map_arrays, save_arrays, ship_library
 from gridtide.operators.ordered import top_per_group
+from gridtide.operators.sizing import share_count
 
 _CELLS_PER_AXIS = 64
 _BOUNDS_AT_ONCE = 2**21
@@ -86,9 +87,14 @@ def search(
     def each(count: int):
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
 
+    # A visit is little data and much work, so Spark must not size these tasks by their bytes.
+    def by_visit(rows: DataFrame) -> GroupedData:
+        tasks = min(batches * index.blocks, share_count(rows))
+        return rows.repartition(tasks, "batch", "block").groupBy("batch", "block")
+
     asked = asked.withColumn("batch", F.pmod("query_key", F.lit(batches)))
-    visits = asked.withColumn("block", each(index.blocks)).groupBy("batch", "block")
-    files = index.files.withColumn("batch", each(batches)).groupBy("batch", "block")
+    visits = by_visit(asked.withColumn("block", each(index.blocks)))
+    files = by_visit(index.files.withColumn("batch", each(batches)))
     hits = visits.cogroup(files).applyInArrow(scan, _HITS)
     best = top_per_group(hits, ["query_id", "query_key"], [F.desc("score"), "vec_id"], k, "rank")
     return best.select("query_id", "rank", "vec_id", "score", "vectors_read")
