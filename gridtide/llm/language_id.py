@@ -28,6 +28,8 @@ _COMPRESSION = {
 }
 # A lead of this many compressed bytes makes one language e times as likely as another.
 _BYTES_PER_NAT = 2
+# Examples are drawn from this many parts of a language, so that no task gets all its candidates.
+_MAX_STRATA = 64
 
 
 @dataclass(frozen=True)
@@ -58,10 +60,13 @@ def fit_language_model(
     start = F.greatest((F.length("text") - excerpt_chars) / 2, F.lit(0)).cast("int") + 1
     excerpt = F.substr("text", start, F.lit(excerpt_chars)).cast("binary")
     excerpts = usable.select("lang", excerpt.alias("excerpt")).distinct()
-    order = [F.xxhash64("excerpt"), "excerpt"]
+    strata = min(examples_per_language, _MAX_STRATA)
+    draw = F.xxhash64("excerpt")
+    excerpts = excerpts.withColumns({"draw": draw, "stratum": F.pmod(draw, F.lit(strata))})
+    chosen = top_per_group(excerpts, ["lang", "stratum"], ["draw"], examples_per_language // strata)
     samples = {language: [] for language in languages}
-    for row in top_per_group(excerpts, ["lang"], order, examples_per_language).collect():
-        samples[row.lang].append((row.position, _folded(row.excerpt)))
+    for row in chosen.collect():
+        samples[row.lang].append((row.draw, _folded(row.excerpt)))
     return LanguageModel(
         {name: b" ".join(text for _, text in sorted(found)) for name, found in samples.items()}
     )
