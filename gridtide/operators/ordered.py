@@ -51,16 +51,17 @@ class Ordering:
         steps = (column.alias(f"order_{index}") for index, column in enumerate(order))
         place = F.struct(_group(keys).alias("group"), *steps)
         places = rows.select(place.alias("place"))
-        sample = share_sample(places).agg(F.sort_array(F.collect_list("place")).alias("sample"))
-        found = (
-            sample.select(F.filter("sample", _ends_a_share).alias("cuts"))
-            .select(
-                F.array_distinct("cuts.group").alias("hot_groups"),
-                F.to_json("cuts").alias("cuts"),
-                F.size("cuts").alias("cut_count"),
+        with share_sample(places) as sample:
+            found = (
+                sample.agg(F.sort_array(F.collect_list("place")).alias("sample"))
+                .select(F.filter("sample", _ends_a_share).alias("cuts"))
+                .select(
+                    F.array_distinct("cuts.group").alias("hot_groups"),
+                    F.to_json("cuts").alias("cuts"),
+                    F.size("cuts").alias("cut_count"),
+                )
+                .first()
             )
-            .first()
-        )
         kind = places.schema["place"].dataType.simpleString()
         cuts = F.from_json(F.lit(found.cuts), f"array<{kind}>")
         return cls(keys, order, place.cast(kind), found.hot_groups, cuts, found.cut_count)

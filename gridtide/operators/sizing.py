@@ -1,11 +1,18 @@
 """How large a frame is and how widely its work can be spread."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtide.functions.columns import row_in_task
+from gridtide.scratch import cached
+
 _MAX_SHARES = 4096
 _SHARES_PER_TASK = 4
 _SMALL_INPUT_BYTES_PER_CORE = 32 * 2**20
+_SURE_CANDIDATES_PER_TASK = 1024
 
 SAMPLED_ROWS_PER_SHARE = 32
 
@@ -38,10 +45,20 @@ def hot_values(rows: DataFrame, key: Column) -> list[int]:
     return [value for value, count in counts if count > max(total / shares, SAMPLED_ROWS_PER_SHARE)]
 
 
-def share_sample(rows: DataFrame) -> DataFrame:
-    """About ``SAMPLED_ROWS_PER_SHARE`` rows per share, to steer partitioning but never results."""
+@contextmanager
+def share_sample(rows: DataFrame) -> Iterator[DataFrame]:
+    """Up to ``SAMPLED_ROWS_PER_SHARE`` rows per share, to steer partitioning but never results.
+
+    The input is read once. Each task keeps its n-th row as a candidate with a chance that falls
+    as 1/n. The few candidates tell how many rows there are, and include an even sample of them.
+    """
     wanted = share_count(rows) * SAMPLED_ROWS_PER_SHARE
-    return rows.sample(fraction=wanted / max(rows.count(), wanted), seed=0)
+    stands_for = F.greatest((row_in_task() + 1) / _SURE_CANDIDATES_PER_TASK, F.lit(1))
+    drawn = rows.withColumns({"_draw": F.rand(seed=0), "_weight": stands_for})
+    with cached(drawn.where(F.col("_draw") * F.col("_weight") < 1)) as candidates:
+        total, heaviest = candidates.agg(F.sum("_weight"), F.max("_weight")).first()
+        fraction = min(wanted / total, 1 / heaviest) if total else 1
+        yield candidates.where(F.col("_draw") < fraction).drop("_draw", "_weight")
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from gridtide.operators.joins import join_as_of, join_lookup
 from gridtide.operators.ordered import Ordering, number_rows, top_per_group
 from gridtide.operators.proximity import find_contacts
 from gridtide.operators.sampling import pick_by_weight, weight_intervals
+from gridtide.operators.sizing import share_sample
 from gridtide.operators.sliding import SlidingWindow
 from gridtide.operators.versions import latest_by_key
 from gridtide.schemas import DOUBLE, LONG, record
@@ -88,6 +89,27 @@ def test_sliced_aggregates_equal_plain_window_functions(skewed, keys):
     assert tuples(sliced) == tuples(plain)
 
 
+def test_cuts_are_chosen_in_one_pass(spark, skewed):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    assert Ordering.of(skewed.mapInArrow(counted, skewed.schema), ["key"], ["id"]).hot_groups
+    assert rows_read.value == 20_000
+
+
+def test_a_sample_favours_neither_early_rows_nor_short_tasks(spark):
+    rows = spark.range(0, 100_000, 1, 1).union(spark.range(100_000, 200_000, 1, 20))
+    with share_sample(rows) as sample:
+        quarters = Counter(number // 50_000 for (number,) in tuples(sample))
+    assert quarters == pytest.approx(dict.fromkeys(range(4), 256), rel=0.25)
+    with share_sample(rows.limit(0)) as sample:
+        assert sample.collect() == []
+
+
 def test_cuts_from_other_rows_do_not_change_results(skewed):
     stand_in = skewed.where("id > 15000").withColumn("key", F.col("key") % 3)
     numbered = Ordering.of(stand_in, ["key"], ["id"]).numbered(skewed, "position")
