@@ -1,14 +1,17 @@
 """Publishing meter readings to the topic."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.operators.sizing import spread
+from gridtide.operators.sizing import fits_broadcast, spread
 from gridtide.scratch import cached
+from gridtide.session import side_by_side
 from gridtide.sources.messages import encode_readings
 from gridtide.sources.readings import rejected_readings, vet_readings
 from gridtide.sources.topics import Topic
-from gridtide.storage.table import Table
+from gridtide.storage.table import WRITE_SETTINGS, Table
 from gridtide.streaming.job import StreamJob
 
 
@@ -20,10 +23,17 @@ def publish_readings(
     The others go to ``quarantine_path`` with a reason. Messages have no keys, so a second call
     sends them again, unless it has the same ``label`` and the topic is a folder.
     """
-    with cached(vet_readings(spread(readings), cities, clock="arrived_at")) as vetted:
+    spark = readings.sparkSession
+    # Behind a broadcast join, a second scan costs less than holding every reading with its city.
+    shared = nullcontext if fits_broadcast(cities) else cached
+    with shared(vet_readings(spread(readings), cities, clock="arrived_at")) as vetted:
         rejected = rejected_readings(vetted)
-        Table(readings.sparkSession, quarantine_path, rejected.schema).append(rejected, label)
-        topic.publish(encode_readings(vetted.where(F.col("reason").isNull())), label)
+        side_by_side(
+            spark,
+            WRITE_SETTINGS,
+            lambda: Table(spark, quarantine_path, rejected.schema).append(rejected, label),
+            lambda: topic.publish(encode_readings(vetted.where(F.col("reason").isNull())), label),
+        )
 
 
 class ReadingsProducer(StreamJob):

@@ -35,8 +35,10 @@ class FolderTopic:
     def publish(self, messages: DataFrame, label: str = "") -> None:
         """Append messages under offsets that are higher than all before, with gaps."""
         table = self._table(messages.sparkSession)
-        newest = table.scan(table.commits()[-1:])
-        last_offset = newest.agg(F.coalesce(F.max("msg_offset"), F.lit(-1))).first()[0]
+        last_offset = -1
+        if newest := table.commits()[-1:]:
+            highest = F.coalesce(F.max("msg_offset"), F.lit(last_offset))
+            last_offset = table.scan(newest).agg(highest).first()[0]
         offsets = F.monotonically_increasing_id() + last_offset + 1
         table.append(messages.withColumn("msg_offset", offsets), label)
 

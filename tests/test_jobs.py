@@ -86,6 +86,12 @@ def test_publishing_joins_once_for_both_outputs(spark, tmp_path, readings, citie
     assert len(above_the_cache) == 2 and "Join" not in "".join(above_the_cache)
 
 
+def test_publishing_holds_nothing_behind_a_broadcast(tmp_path, readings, cities, written_plans):
+    publish_readings(readings, cities, FolderTopic(f"{tmp_path}/topic"), f"{tmp_path}/aside")
+    assert ["BroadcastHashJoin" in plan for plan in written_plans] == [True, True]
+    assert "InMemoryRelation" not in "".join(written_plans)
+
+
 def test_rejected_messages_keep_their_bytes(spark, tmp_path):
     # The broken payload is made up for the test.
     messages = frame(spark, [*MESSAGES, (9, at(0), None, b"\xff{")], schemas.TOPIC_MESSAGES)
