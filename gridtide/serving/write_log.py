@@ -67,8 +67,8 @@ class WriteLog:
         if self.pointers is None:
             raise ValueError("This log was opened without its pointer writes")
         named = F.when(self.unexpired, F.unix_micros("timewindow"))
-        micros = self.pointers.agg(F.max_by(named, "pointer_id")).first()[0]
-        return F.timestamp_micros(F.lit(micros).cast("long"))
+        last = self.pointers.orderBy(F.desc("pointer_id")).select(named).first()
+        return F.timestamp_micros(F.lit(last[0] if last else None).cast("long"))
 
     @property
     def pointer_ms(self) -> Column:
