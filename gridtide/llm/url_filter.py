@@ -72,20 +72,27 @@ def labelled_by_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
 
 
 def fit_url_model(
-    labelled: DataFrame, max_examples: int = 10_000, buckets: int = 2**14, penalty: float = 1e-5
+    labelled: DataFrame,
+    max_examples: int = 10_000,
+    buckets: int = 2**14,
+    penalty: float = 1e-5,
+    max_example_chars: int = 512,
 ) -> UrlModel:
     """Learn from a table of ``url`` and the boolean ``blocked``.
 
-    At most ``max_examples`` distinct rows, chosen by hash, reach the solver; rows with a null do
-    not count. ``penalty`` is the strength of the L2 term. With no example, every score is 0.5.
+    At most ``max_examples`` distinct rows reach the solver, chosen by hash among those whose host
+    and path are within ``max_example_chars``; together the two bound its memory. Rows with a null
+    do not count. ``penalty`` is the strength of the L2 term. With no example, every score is 0.5.
     """
+    host, path = _parts(F.col("url")).values()
     examples = (
         labelled.select("url", "blocked")
         .dropna()
+        .where(F.length(host) + F.length(path) <= max_example_chars)
         .distinct()
         .orderBy(F.xxhash64("url"), "url", "blocked")
         .limit(max_examples)
-        .select("blocked", _buckets(*_parts(F.col("url")).values(), buckets).alias("buckets"))
+        .select("blocked", _buckets(host, path, buckets).alias("buckets"))
         .collect()
     )
     if not examples:

@@ -53,6 +53,14 @@ def test_the_model_judges_hosts_that_it_has_never_seen(spark):
     assert all((row.verdict == "block") == row.blocked for row in judged)
 
 
+def test_overlong_paths_are_scored_but_not_learned_from(spark):
+    usable = [("http://a.net/wiki", False), ("http://a.net/pills?" + "q" * 9000, True)]
+    overlong = ("http://a.net/" + "x" * 600 + "/pills" * 5000, False)
+    model = fit_url_model(table(spark, [*usable, overlong], LABELLED))
+    assert (model.weights == fit_url_model(table(spark, usable, LABELLED)).weights).all()
+    assert filter_urls(table(spark, [overlong], LABELLED), [], model).first().verdict == "block"
+
+
 def test_rules_label_only_the_urls_that_they_decide(spark):
     pages = urls(spark, ["http://a.com/de/", "http://a.com/fr/", "http://a.com/en/", None])
     labelled = labelled_by_rules(pages, URL_RULES)
