@@ -5,13 +5,14 @@ cells alone bound every score from both sides. Exact vectors are then read from
 file, best bound first, until no unread vector can enter the result.
 """
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gridtide.files import scratch_folder
@@ -64,38 +65,41 @@ def build_index(vectors: DataFrame, block_components: int = 2**20) -> VectorInde
 
 
 def search(
-    index: VectorIndex, queries: DataFrame, k: int, queries_per_task: int = 512
+    index: VectorIndex,
+    queries: DataFrame,
+    k: int,
+    queries_per_task: int = 512,
+    files_per_task: int = 1024,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Queries are rows of ``vec_id`` and ``vector``, under the rules of :func:`build_index`. A query
     skips the rows with its own id, ties go to the smaller id, and with fewer than ``k`` candidates
-    all are returned. ``vectors_read`` tells how many exact vectors were read in the hit's file.
-    Every batch of queries visits every file, and only a file's own best ``k`` are shuffled.
+    all are returned. Every batch of queries visits every shelf of up to ``files_per_task`` files,
+    so a query and its hits are shuffled once per shelf; neither size has an effect on the hits.
+    ``vectors_read`` tells how many exact vectors were read on the hit's shelf.
     """
     asked = _usable(queries).distinct().withColumn("query_key", F.xxhash64("vec_id", "vector"))
     asked = keep(asked)
-    batches = 1 + asked.count() // queries_per_task
+    batches, tasks = 1 + asked.count() // queries_per_task, share_count(asked)
+    # Shelves are made smaller only as far as the batches alone would leave tasks idle.
+    shelves = max(math.ceil(index.blocks / files_per_task), min(index.blocks, tasks // batches))
 
-    def scan(batch: pa.Table, file: pa.Table) -> pa.Table:
-        hits = [np.empty((0, 5), np.int64)]
-        if len(batch) and len(file):
-            hits += _scan_file(map_arrays(file["location"][0].as_py()), batch, k)
-        names = [field.split()[0] for field in _HITS.split(", ")]
-        return pa.table(list(np.concatenate(hits).T), names)
+    def visit(batch: pa.Table, shelf: pa.Table) -> pa.Table:
+        return _search_shelf(batch, shelf.sort_by("block")["location"].to_pylist(), k)
 
-    def each(count: int):
+    def each(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
 
     # A visit is little data and much work, so Spark must not size these tasks by their bytes.
-    def by_visit(rows: DataFrame) -> GroupedData:
-        tasks = min(batches * index.blocks, share_count(rows))
-        return rows.repartition(tasks, "batch", "block").groupBy("batch", "block")
-
-    asked = asked.withColumn("batch", F.pmod("query_key", F.lit(batches)))
-    visits = by_visit(asked.withColumn("block", each(index.blocks)))
-    files = by_visit(index.files.withColumn("batch", each(batches)))
-    hits = visits.cogroup(files).applyInArrow(scan, _HITS)
+    def by_visit(rows: DataFrame, batch: Column, shelf: Column) -> GroupedData:
+        keys = {"batch": batch, "shelf": shelf}
+        dealt = rows.select("*", *(key.alias(name) for name, key in keys.items()))
+        return dealt.repartition(min(batches * shelves, tasks), *keys).groupBy(*keys)
+
+    visitors = by_visit(asked, F.pmod("query_key", F.lit(batches)), each(shelves))
+    files = by_visit(index.files, each(batches), F.col("block") % shelves)
+    hits = visitors.cogroup(files).applyInArrow(visit, _HITS)
     best = top_per_group(hits, ["query_id", "query_key"], [F.desc("score"), "vec_id"], k, "rank")
     return best.select("query_id", "rank", "vec_id", "score", "vectors_read")
 
@@ -110,10 +114,67 @@ def approximate(vectors: np.ndarray) -> dict[str, np.ndarray]:
     lows = ordered[marks].T
     highs = np.maximum(lows, np.column_stack([lows[:, 1:] - 1, ordered[-1]]))
     cells = [np.searchsorted(low, axis, "right") - 1 for low, axis in zip(lows, vectors.T)]
-    return {"vectors": vectors, "cells": np.array(cells, np.uint8), "lows": lows, "highs": highs}
-
-
-def _scan_file(file: dict[str, np.ndarray], batch: pa.Table, k: int) -> Iterator[np.ndarray]:
+    exact = vectors.astype(np.min_scalar_type(-np.abs(vectors).max() - 1))
+    return {"vectors": exact, "cells": np.array(cells, np.uint8), "lows": lows, "highs": highs}
+
+
+class _ReadingOrder(NamedTuple):
+    """Rows of a file, and the highest score that each could have."""
+
+    rows: np.ndarray
+    ceilings: np.ndarray
+
+
+class _Leaders:
+    """One query's best ``k`` so far, which spare it most exact reads in the files that follow."""
+
+    def __init__(self, k: int):
+        self._k = k
+        self.ids = self.scores = np.empty(0, np.int64)
+        self.read = 0
+
+    def reading_order(self, middles: np.ndarray, doubts: np.ndarray) -> _ReadingOrder:
+        """The rows whose bounds still allow a place, by falling ceiling and then by id."""
+        k, ceilings = self._k, np.floor(middles + doubts)
+        full = len(self.ids) == k
+        rows = np.flatnonzero(ceilings >= self.scores[-1] if full else ceilings > -np.inf)
+        if len(rows) > k:
+            assured = np.partition(middles[rows] - doubts[rows], -k)[-k]
+            rows = rows[ceilings[rows] >= assured]
+        rows = rows[np.argsort(-ceilings[rows], kind="stable")]
+        return _ReadingOrder(rows, ceilings[rows])
+
+    def read_until_certain(
+        self, ids: np.ndarray, vectors: np.ndarray, query: np.ndarray, order: _ReadingOrder
+    ) -> None:
+        done = 0
+        while done < len(order.rows) and self._admits(order.ceilings[done], ids[order.rows[done]]):
+            rows = order.rows[done : done + max(_READS_AT_ONCE, done // 2)]
+            done += len(rows)
+            rivals = np.append(self.ids, ids[rows])
+            scores = np.append(self.scores, vectors[rows] @ query)
+            kept = np.lexsort((rivals, -scores))[: self._k]
+            self.ids, self.scores = rivals[kept], scores[kept]
+        self.read += done
+
+    def _admits(self, score: float, vec_id: int) -> bool:
+        if len(self.ids) < self._k:
+            return True
+        return score > self.scores[-1] or (score == self.scores[-1] and vec_id < self.ids[-1])
+
+
+def _search_shelf(batch: pa.Table, locations: list[str], k: int) -> pa.Table:
+    leaders = [_Leaders(k) for _ in range(len(batch))]
+    for location in locations if leaders else ():
+        _scan_file(map_arrays(location), batch, leaders)
+
+    hits = [np.empty((0, 5), np.int64)]
+    for *query, best in zip(batch["vec_id"].to_numpy(), batch["query_key"].to_numpy(), leaders):
+        hits.append(np.column_stack(np.broadcast_arrays(*query, best.ids, best.scores, best.read)))
+    return pa.table(list(np.concatenate(hits).T), [field.split()[0] for field in _HITS.split(", ")])
+
+
+def _scan_file(file: dict[str, np.ndarray], batch: pa.Table, leaders: list[_Leaders]) -> None:
     ids = file["ids"]
     vectors, cells = file["vectors"].reshape(len(ids), -1), file["cells"].reshape(-1, len(ids))
     lows, highs = (
@@ -124,40 +185,14 @@ def _scan_file(file: dict[str, np.ndarray], batch: pa.Table, k: int) -> Iterator
     reaches = (highs - lows) / 2 + _SLACK * (np.abs(lows) + np.abs(highs))
 
     queries = _matrix(batch["vector"], len(cells))[:, : len(cells)]
-    query_ids, query_keys = batch["vec_id"].to_numpy(), batch["query_key"].to_numpy()
+    query_ids = batch["vec_id"].to_numpy()
     step = 1 + _BOUNDS_AT_ONCE // len(ids)
     for first in range(0, len(queries), step):
         some = queries[first : first + step]
-        for row, (middle, doubt) in enumerate(zip(some @ centres, np.abs(some) @ reaches), first):
-            middle[ids == query_ids[row]] = -np.inf
-            order, ceilings = _reading_order(middle - doubt, np.floor(middle + doubt), k)
-            best, scores, read = _read_until_certain(vectors, queries[row], order, ceilings, k)
-            fields = query_ids[row], query_keys[row], ids[best], scores, read
-            yield np.column_stack(np.broadcast_arrays(*fields))
-
-
-def _reading_order(floors: np.ndarray, ceilings: np.ndarray, k: int):
-    """The vectors that could still beat the ``k`` best floors, by falling ceiling and then id."""
-    assured = np.partition(floors, -k)[-k] if len(floors) > k else -np.inf
-    possible = np.flatnonzero((ceilings >= assured) & (ceilings > -np.inf))
-    order = possible[np.argsort(-ceilings[possible], kind="stable")]
-    return order, ceilings[order]
-
-
-def _read_until_certain(
-    vectors: np.ndarray, query: np.ndarray, order: np.ndarray, ceilings: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, int]:
-    best, scores, read = order[:0], query[:0], 0
-    # Rows are in order of id, so a later row cannot displace an earlier one by a mere tie.
-    while read < len(order) and (
-        len(best) < k or (ceilings[read], -order[read]) > (scores[-1], -best[-1])
-    ):
-        rows = order[read : read + max(_READS_AT_ONCE, read // 2)]
-        read += len(rows)
-        best, scores = np.append(best, rows), np.append(scores, vectors[rows] @ query)
-        kept = np.lexsort((best, -scores))[:k]
-        best, scores = best[kept], scores[kept]
-    return best, scores, read
+        for row, (middles, doubts) in enumerate(zip(some @ centres, np.abs(some) @ reaches), first):
+            middles[ids == query_ids[row]] = -np.inf
+            order = leaders[row].reading_order(middles, doubts)
+            leaders[row].read_until_certain(ids, vectors, queries[row], order)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from gridtide.llm.vector_search import build_index, search
+from gridtide.session import overridden
 from tests.llm.corpus import table
 
 VECTORS = {"vec_id": pa.int64(), "vector": pa.list_(pa.int64())}
@@ -47,3 +49,23 @@ def test_fewer_candidates_than_wanted_and_none(spark):
     assert hits(search(build_index(pair), pair, 5)) == [(1, 1, 2, -6), (2, 1, 1, -6)]
     assert hits(search(build_index(pair), nothing, 5)) == []
     assert hits(search(build_index(nothing), pair, 5)) == []
+
+
+@pytest.mark.parametrize("spread", [1, 40_000], ids=["many ties", "wide components"])
+def test_leaders_carry_over_from_file_to_file(spark, spread):
+    vectors = np.random.default_rng(2).integers(-spread, spread + 1, (1500, 6))
+    ids = np.arange(len(vectors))
+    rows = spark.createDataFrame(pa.table({"vec_id": ids, "vector": vectors.tolist()}))
+    index, queries = build_index(rows, block_components=700), rows.where("vec_id < 30")
+    expected = []
+    for query in range(30):
+        scores = vectors @ vectors[query]
+        others = [n for n in np.lexsort((ids, -scores)).tolist() if n != query]
+        expected += [(query, rank, n, int(scores[n])) for rank, n in enumerate(others[:3], 1)]
+
+    with overridden(spark, {"spark.sql.shuffle.partitions": "1"}):
+        for files_per_task in (1, 5, index.blocks):
+            hits = search(index, queries, 3, 8, files_per_task).collect()
+            assert sorted(hit[:4] for hit in hits) == expected
+    # Each file searched by itself would cost three reads at the least.
+    assert spread == 1 or max(hit.vectors_read for hit in hits) < 3 * index.blocks
