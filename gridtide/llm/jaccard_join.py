@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from gridtide.llm import voronoi
 from gridtide.llm.arrays import Ragged, offsets_of, run_offsets, struct_of
+from gridtide.llm.link_counts import with_link_counts
 from gridtide.llm.linkage import find_roots, to_roots
 from gridtide.llm.shingles import part_signatures, shingle_sets
 from gridtide.llm.texts import fresh_name, portion_udf, whole_groups
@@ -37,7 +38,11 @@ _PLACED = (
 
 
 def similarity_groups(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, region_shingles: int = 2**21
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    region_shingles: int = 2**21,
+    count_links: bool = False,
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``text_hash``, ``n_shingles`` and ``component_id``.
 
@@ -48,11 +53,15 @@ def similarity_groups(
     other but never names a group; ``group`` tells groups apart whatever their ids. An empty table
     gives an empty result, and other columns are ignored. ``region_shingles`` bounds what a task
     holds at once, and has no effect on the result.
+
+    ``count_links`` adds ``n_links``, the exact number of other rows that each row links to. Unlike
+    the groups, that can take time in the square of a group's different texts.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("The threshold must be in (0, 1], and a shingle needs a word")
+    ratio = Fraction(threshold).limit_denominator()
     with Workspace(docs.sparkSession) as work:
-        join = _MetricJoin(work, shingle_words, Fraction(threshold).limit_denominator())
+        join = _MetricJoin(work, shingle_words, ratio)
         rows, nodes = join.nodes(docs)
         islands = join.islands(nodes)
         work.release(nodes)
@@ -60,9 +69,12 @@ def similarity_groups(
         members = sets.select("region", "node", "size", F.lit(True).alias("resident"))
         roots = find_roots(join.links(members, sets.drop("region", "size"), region_shingles), work)
 
+        columns = ["doc_id", "text_hash", "n_shingles", "component_id", "group"]
+        if count_links:
+            rows = with_link_counts(rows, sets.join(roots, "node"), work, ratio, region_shingles)
+            columns.append("n_links")
         grouped = work.table(to_roots(rows, "node", roots).withColumnRenamed("node", "group"))
         names = work.table(grouped.groupBy("group").agg(F.min("doc_id").alias("component_id")))
-        columns = "doc_id", "text_hash", "n_shingles", "component_id", "group"
         return keep(grouped.join(names, "group").select(*columns))
 
 
