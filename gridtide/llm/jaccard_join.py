@@ -7,7 +7,8 @@
 4. Each task joins its regions, by the same recursion, and reports links that span each component.
 
 A group of copies costs time in proportion to its size: pairs are never listed, and two sets that
-are already connected are not compared.
+are already connected are not compared. Steps 2 and 4 shuffle their rows a part at a time, and free
+each part's space before the next.
 """
 
 from collections.abc import Iterator
@@ -27,8 +28,13 @@ from gridtide.llm.shingles import part_signatures, shingle_sets
 from gridtide.llm.texts import fresh_name, portion_udf, whole_groups
 from gridtide.llm.workspace import Workspace, keep
 from gridtide.operators.ordered import top_per_group
+from gridtide.operators.sizing import estimated_bytes
 
 _JOINED_AT_ONCE = 8 * 2**20
+# Shuffled one to a row, signatures take more space than the texts, so they are matched in passes.
+_SIGNATURE_BYTES_PER_PASS = 64 * 2**20
+_MAX_SIGNATURE_PASSES = 4
+_MIN_WAVE_SHINGLES = 2**24
 
 _PROFILE = "struct<n_shingles: long, fingerprint: binary, quota: long, signatures: array<long>>"
 _PLACED = (
@@ -62,9 +68,10 @@ def similarity_groups(
     ratio = Fraction(threshold).limit_denominator()
     with Workspace(docs.sparkSession) as work:
         join = _MetricJoin(work, shingle_words, ratio)
-        rows, nodes = join.nodes(docs)
-        islands = join.islands(nodes)
-        work.release(nodes)
+        profiles = join.profiles(docs)
+        rows, nodes = join.nodes(profiles)
+        islands = join.islands(profiles, nodes)
+        work.release(profiles, nodes)
         sets = join.sets(docs, rows, islands)
         members = sets.select("region", "node", "size", F.lit(True).alias("resident"))
         roots = find_roots(join.links(members, sets.drop("region", "size"), region_shingles), work)
@@ -83,7 +90,8 @@ def one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     key, identity = fresh_name(), F.struct("doc_id", "text_hash")
     first = F.min_by(identity, F.struct(F.col("doc_id").isNull(), identity))
     firsts = groups.groupBy("group").agg(first.alias(key))
-    keyed = docs.withColumn(key, F.struct("doc_id", _text_hash()))
+    # With keys of exactly one type, the texts are shuffled once for both of the last two steps.
+    keyed = docs.withColumn(key, F.struct("doc_id", _text_hash()).cast(firsts.schema[key].dataType))
     return keyed.dropDuplicates([key]).join(firsts.hint("merge"), key, "semi").drop(key)
 
 
@@ -91,39 +99,40 @@ class _MetricJoin:
     def __init__(self, work: Workspace, shingle_words: int, threshold: Fraction):
         self._work, self._shingle_words, self._threshold = work, shingle_words, threshold
 
-    def nodes(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Every document with its ``node``, and every node with its signatures."""
-        work, width, threshold = self._work, self._shingle_words, self._threshold
+    def profiles(self, docs: DataFrame) -> DataFrame:
+        """Every document with a unique ``row``, and its set's size, fingerprint and signatures."""
+        width, threshold = self._shingle_words, self._threshold
         profile = portion_udf(lambda texts: _profiles(texts, width, threshold), _PROFILE)
-        profiles = work.table(
+        return self._work.table(
             docs.select("doc_id", _text_hash(), profile("text").alias("profile")).select(
                 "doc_id", "text_hash", "profile.*", F.monotonically_increasing_id().alias("row")
             )
         )
-        worded = profiles.where(F.col("n_shingles") > 0)
-        firsts = work.table(worded.groupBy("fingerprint").agg(F.min("row").alias("node")))
-        rows = profiles.join(firsts, "fingerprint", "left").select(
+
+    def nodes(self, profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Every document with its ``node``, and every node with its ``quota`` of signatures."""
+        equals = profiles.where(F.col("n_shingles") > 0).groupBy("fingerprint")
+        nodes = self._work.table(
+            equals.agg(F.min("row").alias("node"), F.min("quota").alias("quota"))
+        )
+        rows = profiles.join(nodes, "fingerprint", "left").select(
             "doc_id", "text_hash", "n_shingles", "row", F.coalesce("node", "row").alias("node")
         )
-        nodes = worded.withColumnRenamed("row", "node").join(firsts, "node", "semi")
-        rows, nodes = work.table(rows), work.table(nodes.select("node", "quota", "signatures"))
-        work.release(profiles, firsts)
-        return rows, nodes
+        return self._work.table(rows), nodes
 
-    def islands(self, nodes: DataFrame) -> DataFrame:
+    def islands(self, profiles: DataFrame, nodes: DataFrame) -> DataFrame:
         """The nodes that may have a link, with a ``root`` that both ends of any link share."""
-        work = self._work
-        signed = nodes.select("node", "quota", F.explode("signatures").alias("signature"))
-        hubs = signed.groupBy("signature").agg(F.min("node").alias("b"), F.count("*").alias("uses"))
-        hubs = work.table(hubs.where(F.col("uses") > 1).drop("uses"))
+        size = estimated_bytes(profiles)
+        passes = min(1 + size // _SIGNATURE_BYTES_PER_PASS, _MAX_SIGNATURE_PASSES)
         edges = (
-            signed.join(hubs, "signature")
-            .groupBy("node", "quota")
-            .agg(F.count("*").alias("shared"), F.collect_set("b").alias("hubs"))
+            _union([self._matches(profiles, nodes, turn, passes) for turn in range(passes)])
+            .groupBy("node")
+            .agg(F.sum("shared").alias("shared"), F.flatten(F.collect_list("hubs")).alias("hubs"))
+            .join(nodes, "node")
             .where(F.col("shared") >= F.col("quota"))
-            .select(F.col("node").alias("a"), F.explode("hubs").alias("b"))
+            .select(F.col("node").alias("a"), F.explode(F.array_distinct("hubs")).alias("b"))
         )
-        return find_roots(edges, work)
+        return find_roots(edges, self._work)
 
     def sets(self, docs: DataFrame, rows: DataFrame, islands: DataFrame) -> DataFrame:
         """The ``shingles`` of the nodes on islands. Each island is a first ``region``."""
@@ -147,7 +156,7 @@ class _MetricJoin:
 
         ``members`` has ``region``, ``node``, its ``size``, and whether it is a ``resident``.
         """
-        work, threshold = self._work, self._threshold
+        work, load = self._work, max(_load(members), _MIN_WAVE_SHINGLES)
         links, ready = [], []
         while True:
             loads = members.groupBy("region").agg(F.sum("size").alias("load"))
@@ -159,12 +168,39 @@ class _MetricJoin:
             links.append(placed.select(F.col("node").alias("a"), F.col("hub").alias("b")))
             members, tiled = self._divide(placed, capacity)
             ready.append(tiled)
+        return _union([*self._join_in_waves(work.table(_union(ready)), sets, load), *links])
 
-        regions = _union(ready).join(sets, "node").repartition("region")
-        found = regions.sortWithinPartitions("region", "node").mapInArrow(
-            lambda batches: _join_regions(batches, threshold), "a long, b long"
+    def _matches(self, profiles: DataFrame, nodes: DataFrame, turn: int, passes: int) -> DataFrame:
+        """Per node, how many signatures of one pass are ``shared``, and their first holders."""
+        work = self._work
+        due = F.filter("signatures", lambda signature: F.pmod(signature, F.lit(passes)) == turn)
+        part = profiles.select(F.col("row").alias("node"), due.alias("signatures"))
+        part = work.table(part.join(nodes.hint("merge"), "node", "semi"))
+        signed = part.select("node", F.explode("signatures").alias("signature"))
+        hubs = signed.groupBy("signature").agg(F.min("node").alias("b"), F.count("*").alias("uses"))
+        hubs = work.table(hubs.where(F.col("uses") > 1).drop("uses"))
+        matches = work.table(
+            signed.join(hubs, "signature")
+            .groupBy("node")
+            .agg(F.count("*").alias("shared"), F.collect_set("b").alias("hubs"))
         )
-        return _union([found, *links])
+        work.release(part, hubs)
+        return matches
+
+    def _join_in_waves(self, members: DataFrame, sets: DataFrame, load: int) -> Iterator[DataFrame]:
+        """The links within regions, from about ``load`` shingles at a time.
+
+        Tiles copy a set once for every chunk of its region, so all of them together would take
+        space in the square of that region's size.
+        """
+        threshold, waves = self._threshold, max(round(_load(members) / load), 1)
+        for wave in range(waves):
+            due = members.where(F.pmod(F.xxhash64("region"), F.lit(waves)) == wave)
+            regions = due.join(sets, "node").repartition("region")
+            found = regions.sortWithinPartitions("region", "node").mapInArrow(
+                lambda batches: _join_regions(batches, threshold), "a long, b long"
+            )
+            yield self._work.table(found.where(F.col("a") != F.col("b")))
 
     def _place(self, members: DataFrame, capacity: int) -> DataFrame:
         """Draw pivots for each region, and measure all its members against them, in chunks."""
@@ -173,12 +209,13 @@ class _MetricJoin:
         pivots = top_per_group(members, ["region"], [F.xxhash64("region", "node")], voronoi.PIVOTS)
         pivots = pivots.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
         chunks = members.withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks"))
-        pairs = chunks.groupBy("region", "chunk").cogroup(
-            self._work.table(pivots).groupBy("region", "chunk")
-        )
-        return self._work.table(
+        pivots = self._work.table(pivots)
+        pairs = chunks.groupBy("region", "chunk").cogroup(pivots.groupBy("region", "chunk"))
+        placed = self._work.table(
             pairs.applyInArrow(lambda chunk, drawn: _placed(chunk, drawn, threshold), _PLACED)
         )
+        self._work.release(members, pivots)
+        return placed
 
     def _divide(self, placed: DataFrame, capacity: int) -> tuple[DataFrame, DataFrame]:
         """The members of the cells where a split saves work, and of tiles where it does not.
@@ -233,8 +270,13 @@ def _chunks(load: Column | str, capacity: int) -> Column:
     return F.ceil(F.try_divide(load, F.lit(capacity / 2)))
 
 
+def _load(members: DataFrame) -> int:
+    return members.agg(F.sum("size")).first()[0] or 0
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
-    return frames[0].unionByName(_union(frames[1:])) if frames[1:] else frames[0]
+    half = len(frames) // 2
+    return _union(frames[:half]).unionByName(_union(frames[half:])) if half else frames[0]
 
 
 def _profiles(texts: pa.Array, shingle_words: int, threshold: Fraction) -> pa.StructArray:

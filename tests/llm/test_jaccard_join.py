@@ -1,4 +1,5 @@
 import random
+import re
 from fractions import Fraction
 from itertools import combinations
 
@@ -7,12 +8,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gridtide.llm import voronoi
+from gridtide.llm import jaccard_join, voronoi
 from gridtide.llm.jaccard_join import one_per_group, similarity_groups
 from gridtide.llm.linkage import find_roots
 from gridtide.llm.shingles import part_signatures, shingle_sets
 from gridtide.llm.workspace import Workspace
 from tests.llm.corpus import ODD_TEXTS, in_order, split_words, table
+from tests.support import physical_plan
 
 THRESHOLDS = [Fraction(9, 10), Fraction(4, 5), Fraction(1, 2), Fraction(1)]
 
@@ -105,6 +107,24 @@ def test_regions_too_large_for_a_task_are_split_or_tiled(spark):
     assert found == components(texts, 1, Fraction(9, 10))
 
 
+def test_signatures_and_tiles_are_shuffled_a_part_at_a_time(spark, monkeypatch, written_plans):
+    monkeypatch.setattr(jaccard_join, "_SIGNATURE_BYTES_PER_PASS", 1)
+    monkeypatch.setattr(jaccard_join, "_MIN_WAVE_SHINGLES", 1)
+    form, firsts = " ".join(f"f{n}" for n in range(40)), [n - n % 2 for n in range(80)]
+    texts = [f"{form} a{n // 2} b{n // 2} c{n // 2} d{n // 2} e{n}" for n in range(80)]
+    groups = similarity_groups(table(spark, enumerate(texts)), 1, 0.9, region_shingles=2400)
+    assert [row.component_id for row in sorted(groups.collect())] == firsts
+    assert sum("explode(signatures" in plan and "Join" in plan for plan in written_plans) == 4
+    # The one island has three loose chunks and a core, so tiles hold each set four times.
+    assert sum("MapInArrow" in plan for plan in written_plans) == 4
+
+
+def test_texts_are_shuffled_once_to_keep_one_of_each_group(spark):
+    docs = table(spark, [(1, "a b"), (2, "a b")])
+    plan = physical_plan(one_per_group(docs, similarity_groups(docs)))
+    assert len(re.findall(r"Exchange\nInput .*\nArguments: hashpartitioning\((?!group)", plan)) == 2
+
+
 def test_one_of_each_group_stays_whatever_the_ids(spark):
     expected = [(2, "a b"), (2, "c"), (None, "d"), (7, None), (8, "")]
     rows = [*expected, (2, "a b"), (3, "A  b"), (None, "a b")]
