@@ -6,11 +6,17 @@ from pyspark.sql import functions as F
 from gridtide.jobs.master import load_cities
 from gridtide.jobs.producer import publish_readings
 from gridtide.operators.ordered import top_per_group
+from gridtide.scratch import materialize
+from gridtide.session import overridden
 from gridtide.sources.requests import HISTORY_LENGTH
 from gridtide.sources.topics import FolderTopic
 from gridtide.storage.store import RETENTION_SECONDS, PowerStore
+from gridtide.storage.table import ROW_GROUP_BYTES
 from gridtide.streaming.power import PowerStream
 
+# Tasks that sort what they read get little at a time: the rows unpack to many times their size.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": str(ROW_GROUP_BYTES)}
+
 
 def run_system(
     lines: DataFrame,
@@ -27,11 +33,13 @@ def run_system(
     store, topic = PowerStore(spark, f"{folder}/store"), FolderTopic(f"{folder}/topic")
 
     load_cities(lines, store)
-    quarantine = store.quarantine_path("readings")
-    publish_readings(readings, store.cities.read(), topic, quarantine, label="all-readings")
-    PowerStream(store).catch_up(topic.subscribe(spark))
+    cities, quarantine = store.cities.read(), store.quarantine_path("readings")
+    with overridden(spark, _SMALL_SPLITS):
+        publish_readings(readings, cities, topic, quarantine, label="all-readings", by_city=True)
+        PowerStream(store).catch_up(topic.subscribe(spark))
     store.expire(ttl_seconds)
 
     series = store.by_city.read()
     newest = top_per_group(series, ["city_id"], [F.desc("timewindow")], history_length)
-    return newest.select("city_id", "position", "timewindow", "name", "power")
+    with overridden(spark, _SMALL_SPLITS):
+        return materialize(newest.select("city_id", "position", "timewindow", "name", "power"))

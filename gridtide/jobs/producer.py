@@ -16,23 +16,31 @@ from gridtide.streaming.job import StreamJob
 
 
 def publish_readings(
-    readings: DataFrame, cities: DataFrame, topic: Topic, quarantine_path: str, label: str = ""
+    readings: DataFrame,
+    cities: DataFrame,
+    topic: Topic,
+    quarantine_path: str,
+    label: str = "",
+    by_city: bool = False,
 ) -> None:
     """Send each reading with a known city and a finite value as one message with its attributes.
 
     The others go to ``quarantine_path`` with a reason. Messages have no keys, so a second call
-    sends them again, unless it has the same ``label`` and the topic is a folder.
+    sends them again, unless it has the same ``label`` and the topic is a folder. With ``by_city``
+    each task sends a city's messages in a row, which lets the topic compress their attributes.
     """
     spark = readings.sparkSession
     # Behind a broadcast join, a second scan costs less than holding every reading with its city.
     shared = nullcontext if fits_broadcast(cities) else cached
     with shared(vet_readings(spread(readings), cities, clock="arrived_at")) as vetted:
-        rejected = rejected_readings(vetted)
+        accepted, rejected = vetted.where(F.col("reason").isNull()), rejected_readings(vetted)
+        if by_city:
+            accepted = accepted.sortWithinPartitions("city_id", "arrived_at")
         side_by_side(
             spark,
             WRITE_SETTINGS,
             lambda: Table(spark, quarantine_path, rejected.schema).append(rejected, label),
-            lambda: topic.publish(encode_readings(vetted.where(F.col("reason").isNull())), label),
+            lambda: topic.publish(encode_readings(accepted), label),
         )
 
 

@@ -83,10 +83,11 @@ def window_runs(
     return runs.where(F.col("occupied") & has_windows).drop("occupied")
 
 
-def each_window(runs: DataFrame, window: SlidingWindow) -> DataFrame:
+def each_window(runs: DataFrame, window: SlidingWindow, backwards: bool = False) -> DataFrame:
     """Unroll runs into one row per window, named by its end in ``timewindow``."""
-    others = runs.drop("first_window", "last_window").columns
-    numbered = runs.withColumn("number", F.explode(F.sequence("first_window", "last_window")))
+    ends = ("last_window", "first_window") if backwards else ("first_window", "last_window")
+    others = runs.drop(*ends).columns
+    numbered = runs.withColumn("number", F.explode(F.sequence(*ends)))
     return numbered.select(window.end(F.col("number")).alias("timewindow"), *others)
 
 

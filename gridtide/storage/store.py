@@ -12,9 +12,9 @@ from gridtide.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE, epoch_micr
 from gridtide.operators.joins import join_lookup
 from gridtide.operators.sliding import SlidingWindow, each_window
 from gridtide.operators.versions import latest_by_key
-from gridtide.scratch import materialize
-from gridtide.session import side_by_side
-from gridtide.storage.table import WRITE_SETTINGS, Commit, Span, Table
+from gridtide.scratch import cached, materialize
+from gridtide.session import overridden, side_by_side
+from gridtide.storage.table import WRITE_SETTINGS, Commit, Span, Table, gathered
 
 # How long window rows and the pointer live.
 RETENTION_SECONDS = 3600
@@ -57,13 +57,22 @@ class PowerStore:
         return self._write(rows, lambda table: table.append(rows, label), label)
 
     def write_runs(self, runs: DataFrame, window: SlidingWindow, label: str = "") -> Commit | None:
-        """Like :meth:`write_windows` for runs of equal windows, unrolled after the shuffle."""
-        placed = runs.withColumn("timewindow", window.end(F.col("first_window")))
+        """Like :meth:`write_windows` for runs of equal windows.
 
-        def unroll(rows: DataFrame) -> DataFrame:
-            return each_window(rows.drop("timewindow"), window)
+        The runs are shuffled once for both layouts, and sorted by their first window. Only then
+        are they unrolled, straight into the files.
+        """
+        start = window.end(F.col("first_window"))
+        runs = runs.select(*schemas.CITIES.names, "first_window", "last_window", "power")
+        runs = gathered(runs, _hour_and_bucket(start))
+
+        def upsert(table: Table) -> Commit | None:
+            ordered = runs.withColumn("timewindow", start).sortWithinPartitions(*table.order)
+            rows = each_window(ordered.drop("timewindow"), window, backwards=table is self.by_city)
+            return table.append_arranged(rows, label)
 
-        return self._write(runs, lambda table: table.append_expanded(placed, unroll, label), label)
+        with overridden(runs.sparkSession, WRITE_SETTINGS), cached(runs):
+            return self._write(runs, upsert, label)
 
     def move_pointer(self, label: str = "") -> None:
         """Point to the newest window that both layouts hold."""
@@ -129,7 +138,10 @@ class PowerStore:
 
 
 def by_time_table(spark: SparkSession, path: str, schema: StructType = schemas.BY_TIME) -> Table:
-    """Window rows partitioned by hour and sorted by window."""
+    """Window rows partitioned by hour and sorted by minute.
+
+    Within a minute a city's windows lie side by side, so that its attributes are stored once.
+    """
     return Table(
         spark,
         path,
@@ -137,8 +149,8 @@ def by_time_table(spark: SparkSession, path: str, schema: StructType = schemas.B
         keys=schemas.WINDOW_KEY,
         time="timewindow",
         partitions={"window_hour": period_number("timewindow", HOUR)},
-        order=["timewindow"],
-        together=[period_number("timewindow", MINUTE)],
+        order=[period_number("timewindow", MINUTE), "city_id", "timewindow"],
+        together=_hour_and_bucket(F.col("timewindow")),
     )
 
 
@@ -167,5 +179,10 @@ def retained_span(as_of_micros: int, ttl_seconds: int = RETENTION_SECONDS) -> Sp
     return Span(first=as_of_micros + 1).widened(before=ttl_seconds)
 
 
+def _hour_and_bucket(timewindow: Column) -> list[Column]:
+    """Rows that agree in these belong in one folder of each layout."""
+    return [period_number(timewindow, HOUR), _city_bucket(F.col("city_id"))]
+
+
 def _city_bucket(city_id: Column) -> Column:
     return F.pmod(F.xxhash64(city_id), F.lit(_CITY_BUCKETS))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridtide.files import FILE_SETTINGS, OwnFolder, list_names, make_folder, write_files
-from gridtide.functions.clock import MICROS_PER_SECOND
+from gridtide.functions.clock import MICROS_PER_SECOND, MINUTE, period_number
+from gridtide.operators.sizing import estimated_bytes
 from gridtide.operators.versions import latest_by_key
 from gridtide.schemas import BOOLEAN, LONG, STRING, record
 from gridtide.session import overridden
@@ -25,20 +26,27 @@ _COMMIT_FOLDER = re.compile(
     rf"commit=(\d+)_(append|replace|merge\d+)_({_LABEL})(?:_(-?\d+)_(-?\d+))?"
 )
 
+# The least that a reading task can be given. It can hold millions of similar rows.
+ROW_GROUP_BYTES = 8 * 2**20
+
 WRITE_SETTINGS = {
     **FILE_SETTINGS,
     # Spark sizes tasks by their shuffled bytes, which understate the work of sorting and encoding.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.block.size": str(ROW_GROUP_BYTES),
 }
 
 # This many commits of one generation are merged into one of the next.
 COMMITS_PER_MERGE = 16
 
+# From this size on, commits gain nothing from being shuffled into common files.
+_LARGE_COMMIT_BYTES = 8 * 2**20
+
 # The commit folders that this application made, by table. No others are ever deleted.
 _OWN_COMMITS: dict[str, dict["Commit", OwnFolder]] = {}
 
-Expansion = Callable[[DataFrame], DataFrame]
-
 
 class Span(NamedTuple):
     """A stretch of time in epoch microseconds, both ends included."""
@@ -132,22 +140,15 @@ class Table:
             gone = removing.select(self.schema.names).join(rows, list(self.keys), "left_anti")
             gone = gone.withColumn("deleted", F.lit(True))
             rows = rows.unionByName(gone, allowMissingColumns=True)
-        return self._commit(rows, "append", label)
-
-    def append_expanded(
-        self, compact: DataFrame, expand: Expansion, label: str = ""
-    ) -> Commit | None:
-        """Upsert ``expand(compact)``, shuffling only the compact rows.
+        return self._commit(self._arranged(rows), "append", label)
 
-        Each compact row has the keys of one of the neighbouring rows that it stands for.
-        """
-        return self._commit(
-            compact, "append", label, lambda rows: expand(rows).select(self.schema.names)
-        )
+    def append_arranged(self, rows: DataFrame, label: str = "") -> Commit | None:
+        """Upsert rows that the caller has already :func:`gathered` and sorted."""
+        return self._commit(rows.select(self.schema.names), "append", label)
 
     def replace(self, rows: DataFrame, label: str = "") -> Commit:
         """Make ``rows`` the whole content. Earlier commits stay on disk but are no longer read."""
-        return self._commit(rows.select(self.schema.names), "replace", label)
+        return self._commit(self._arranged(rows.select(self.schema.names)), "replace", label)
 
     def mark(self, span: Span) -> None:
         """Replace the content with no rows but a span, which records progress without a job."""
@@ -204,8 +205,18 @@ class Table:
         return rows.withColumn("commit", F.coalesce("origin", number)).drop("origin")
 
     def compact(self, retained: Span | None = None) -> None:
-        """Rewrite the table as one commit, with only its ``retained`` rows."""
-        self._commit(self.versions(retained).withColumnRenamed("commit", "origin"), "replace", "")
+        """Rewrite the table as one commit, with only its ``retained`` rows.
+
+        Large commits are copied in the order that they have, except where they overlap in time.
+        """
+        commits = self.commits(retained)
+        rows = self.versions(retained).withColumnRenamed("commit", "origin")
+        large = estimated_bytes(self.scan(commits)) > len(commits) * _LARGE_COMMIT_BYTES
+        if not (large and self.time and self.together):
+            rows = self._arranged(rows)
+        elif (contested := self._contested(commits)) is not None:
+            rows = rows.where(~contested).unionByName(self._arranged(rows.where(contested)))
+        self._commit(rows, "replace", "")
 
     def merge_recent(self) -> None:
         """Merge the newest commits once there are enough of one generation.
@@ -218,7 +229,7 @@ class Table:
             return
         rows = self._newest_versions(self.scan(recent), recent) if self.keys else self.scan(recent)
         rows = rows.select(*self.schema.names, "deleted", F.col("commit").alias("origin"))
-        self._commit(rows, f"merge{recent[0].since}", "")
+        self._commit(self._arranged(rows), f"merge{recent[0].since}", "")
         self.merge_recent()
 
     def replaced_folders(self) -> list[str]:
@@ -244,20 +255,25 @@ class Table:
             return rows
         if self.time is None:
             return latest_by_key(rows, self.keys, "commit")
-        # A key can occur twice only where commits overlap in time. Other rows need no shuffle.
-        shared = overlaps([commit.span for commit in commits if commit.span])
-        if not shared:
+        if (contested := self._contested(commits)) is None:
             return rows
-        contested = _in_any(shared, self.time)
-        newest = latest_by_key(rows.where(contested), self.keys, "commit")
+        rivals, keys = rows.where(contested), self.keys
+        if self.together and self.time in keys:
+            # Neighbouring rows are much alike, and compress well if they travel and sort together.
+            neighbours = [*(key for key in keys if key != self.time), "_minute"]
+            rivals = rivals.withColumn("_minute", period_number(self.time, MINUTE))
+            rivals, keys = rivals.repartition(*neighbours), [*neighbours, self.time]
+        newest = latest_by_key(rivals, keys, "commit").drop("_minute")
         return rows.where(~contested).unionByName(newest)
 
-    def _commit(
-        self, rows: DataFrame, mode: str, label: str, expand: Expansion | None = None
-    ) -> Commit | None:
-        return self._add(
-            mode, label, lambda staging: self._write_files(self._arranged(rows, expand), staging)
-        )
+    def _contested(self, commits: Sequence[Commit]) -> Column | None:
+        """A key can occur twice only where commits overlap in time. Other rows need no shuffle."""
+        shared = overlaps([commit.span for commit in commits if commit.span])
+        return _in_any(shared, self.time) if shared else None
+
+    def _commit(self, rows: DataFrame, mode: str, label: str) -> Commit | None:
+        placed = rows.withColumns(dict(self.partitions))
+        return self._add(mode, label, lambda staging: self._write_files(placed, staging))
 
     def _add(
         self, mode: str, label: str, fill: Callable[[OwnFolder], tuple[int, Span | None]]
@@ -278,15 +294,10 @@ class Table:
         staging.rename(f"{self.path}/{commit.folder}")
         return commit
 
-    def _arranged(self, rows: DataFrame, expand: Expansion | None) -> DataFrame:
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         if self.together:
-            grouped = rows.withColumn("_group", F.struct(*self.together))
-            rows = grouped.hint("rebalance", "_group").drop("_group")
-        if expand:
-            rows = expand(rows)
-        if self.order:
-            rows = rows.sortWithinPartitions(*self.order)
-        return rows.withColumns(dict(self.partitions))
+            rows = gathered(rows, self.together)
+        return rows.sortWithinPartitions(*self.order) if self.order else rows
 
     def _write_files(self, rows: DataFrame, folder: OwnFolder) -> tuple[int, Span | None]:
         seen = Observation()
@@ -315,6 +326,11 @@ class _PiecedDocuments(Table):
         return 0, None
 
 
+def gathered(rows: DataFrame, together: Sequence[Column]) -> DataFrame:
+    """Shuffle rows that agree in ``together`` to one task, or to several if they are many."""
+    return rows.withColumn("_group", F.hash(*together)).hint("rebalance", "_group").drop("_group")
+
+
 def publish(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Make ``rows`` the whole content of the table at ``path``, and read them back."""
     table = Table(rows.sparkSession, path, rows.schema, file_format=file_format)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gridtide.functions.clock import MICROS_PER_SECOND, period_start
 from gridtide.operators.sliding import POWER_WINDOW, SlidingWindow, window_runs
 from gridtide.schemas import ATTRIBUTE_TYPES, DOUBLE, LONG, POINTER, TIMESTAMP, record
-from gridtide.scratch import cached
 from gridtide.session import side_by_side
 from gridtide.sources.messages import REJECTED_MESSAGES, split_messages
 from gridtide.storage.store import PowerStore, retained_span
@@ -132,8 +131,8 @@ class PowerStream(StreamJob):
             "power",
             *(f"earliest.{name}" for name in ATTRIBUTE_TYPES),
         )
-        with cached(due.where(F.col("first_window") <= F.col("last_window"))) as changed:
-            self.store.write_runs(changed, window, label)
+        changed = due.where(F.col("first_window") <= F.col("last_window"))
+        self.store.write_runs(changed, window, label)
         if until > was_closed:
             self.closed.mark(Span(until, until))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gridtide import schemas
 from gridtide.files import scratch_folder
 from gridtide.functions.clock import epoch_micros
+from gridtide.operators.sliding import POWER_WINDOW
 from gridtide.schemas import LONG, STRING, TIMESTAMP, record
 from gridtide.serving.answers import history_answers
 from gridtide.serving.lookups import StoreReader
@@ -19,7 +20,7 @@ from gridtide.serving.write_log import WriteLog
 from gridtide.storage import table as tables
 from gridtide.storage.store import PowerStore
 from gridtide.storage.table import Span, Table, overlaps
-from tests.example import ALTHEIM, WINDOWS, window_row
+from tests.example import ALTHEIM, CITIES, WINDOWS, window_row
 from tests.support import at, document, frame, millis, physical_plan, tuples
 
 NOTES = record(time=TIMESTAMP, id=LONG, text=STRING)
@@ -226,3 +227,40 @@ def test_expiring_compacts_both_layouts_and_keeps_the_pointer(spark, tmp_path):
         assert len(table.commits()) == 1
         assert tuples(table.read().select("timewindow", "city_id", "power")) == expected
     assert tuples(WriteLog.from_store(store).latest_snapshot().select("timewindow")) == [(at(55),)]
+
+
+def test_runs_are_sorted_before_they_are_unrolled_and_stay_whole(spark, tmp_path, written_plans):
+    runs = spark.range(8).selectExpr(
+        "id % 2 + 1 AS city_id",
+        "id div 2 * 10 AS first_window",
+        "first_window + 9 AS last_window",
+        "double(id) AS power",
+    )
+    runs = runs.join(frame(spark, CITIES, schemas.CITIES), "city_id")
+    PowerStore(spark, str(tmp_path)).write_runs(runs, POWER_WINDOW)
+
+    unrolling = [plan for plan in written_plans if "Generate" in plan]
+    assert [plan.index("Generate") < plan.index("Sort") for plan in unrolling] == [True, True]
+    (by_time,) = tmp_path.glob("by_time/*/*/*.parquet")
+    assert pq.ParquetFile(by_time).read()["city_id"].to_pylist() == [1] * 40 + [2] * 40
+    for file in tmp_path.glob("by_city/*/*/*.parquet"):
+        rows = pq.ParquetFile(file).read()
+        assert rows == rows.sort_by([("city_id", "ascending"), ("timewindow", "descending")])
+
+
+def test_large_commits_are_shuffled_only_where_they_overlap(
+    spark, tmp_path, monkeypatch, written_plans
+):
+    monkeypatch.setattr(tables, "_LARGE_COMMIT_BYTES", 0)
+    store = PowerStore(spark, str(tmp_path))
+    write(store, WINDOWS[:-5])
+    write(store, WINDOWS[-5:])
+    written_plans.clear()
+    store.expire(as_of=at(3630))
+    assert len(written_plans) == 3 and not re.search("Exchange|Sort", "".join(written_plans))
+
+    write(store, [(at(41), 2, 99.0)])
+    store.expire(as_of=at(3630))
+    expected = [(at(41), 2, 99.0), *WINDOWS[-14:]]
+    for table in (store.by_time, store.by_city):
+        assert tuples(table.read().select("timewindow", "city_id", "power")) == expected
