@@ -31,8 +31,7 @@ def backfill(
     publish(rejected, store.quarantine_path("backfill"))
 
     before = store.by_time.read()
-    with cached(power_runs(usable(readings), window).join(cities, "city_id")) as runs:
-        commit = store.write_runs(runs, window)
+    commit = store.write_runs(power_runs(usable(readings), window).join(cities, "city_id"), window)
     if commit is None:
         return before.withColumn("action", F.lit("kept"))
     written = store.by_time.scan([commit]).select(BY_TIME.names)
@@ -43,8 +42,11 @@ def backfill(
 def _merge_report(before: DataFrame, written: DataFrame, contested: Column) -> DataFrame:
     """Only the ``contested`` time, in which both sides have rows, needs to be joined."""
     key = list(WINDOW_KEY)
-    stored_keys = before.where(contested).select(*key, F.lit("replaced").alias("action"))
-    kept = before.join(written.where(contested), key, "left_anti")
+    # The files are so much smaller than their rows that Spark would broadcast millions of keys.
+    stored = before.where(contested).hint("merge")
+    stored_keys = stored.select(*key, F.lit("replaced").alias("action"))
+    kept = stored.join(written.where(contested), key, "left_anti")
+    kept = kept.unionByName(before.where(~contested.eqNullSafe(True)))
     return (
         written.where(contested)
         .join(stored_keys, key, "left")

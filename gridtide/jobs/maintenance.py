@@ -24,7 +24,7 @@ def merge_writes(writes: DataFrame, table: Table) -> None:
 
     Only rows with a higher ``write_id`` than the stored one are written.
     """
-    stored = table.read().select(*WINDOW_KEY, F.col("write_id").alias("stored_id"))
+    stored = table.read().select(*WINDOW_KEY, F.col("write_id").alias("stored_id")).hint("merge")
     newer = F.col("stored_id").isNull() | (F.col("write_id") > F.col("stored_id"))
     table.append(stored_rows(writes).join(stored, list(WINDOW_KEY), "left").where(newer))
 

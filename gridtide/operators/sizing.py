@@ -13,6 +13,9 @@ _MAX_SHARES = 4096
 _SHARES_PER_TASK = 4
 _SMALL_INPUT_BYTES_PER_CORE = 32 * 2**20
 _SURE_CANDIDATES_PER_TASK = 1024
+_INPUT_BYTES_PER_SORT = 8 * 2**20
+# An estimate beyond this means that the optimizer does not know the size.
+_UNKNOWN_BYTES = 2**55
 
 SAMPLED_ROWS_PER_SHARE = 32
 
@@ -67,3 +70,13 @@ def spread(rows: DataFrame) -> DataFrame:
     if rows.isStreaming or estimated_bytes(rows) > cores * _SMALL_INPUT_BYTES_PER_CORE:
         return rows
     return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+
+
+def shuffled_for_sorting(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by keys to more tasks the larger the input is, so that each sorts in memory."""
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    tasks = size // _INPUT_BYTES_PER_SORT
+    if tasks <= spark.sparkContext.defaultParallelism or size > _UNKNOWN_BYTES:
+        return rows.repartition(*keys)
+    most = max(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_SHARES)
+    return rows.repartition(min(tasks, most), *keys)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridtide.functions.clock import MICROS_PER_SECOND, period_number
 from gridtide.functions.numbers import floor_div
+from gridtide.operators.sizing import shuffled_for_sorting
 
 # Time is cut into blocks of this many window lengths. No task sees more of a key than one block.
 _LENGTHS_PER_BLOCK = 64
@@ -63,8 +64,9 @@ def window_runs(
     block_size = window.panes * _LENGTHS_PER_BLOCK
     pane, enters, edge = F.col("pane"), F.col("enters"), F.col("edge")
     values = [name for name in panes.columns if name not in (*keys, "pane")]
+    blocks = in_blocks(panes, pane, pane + window.panes - 1, block_size)
     edges = (
-        in_blocks(panes, pane, pane + window.panes - 1, block_size)
+        shuffled_for_sorting(blocks, *keys, "block")
         .withColumn("enters", F.explode(F.lit([True, False])))
         .withColumn("edge", F.when(enters, pane).otherwise(pane + window.panes))
         .withColumns({name: F.when(enters, F.col(name)) for name in values})

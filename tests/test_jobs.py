@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridtide import schemas
+from gridtide.analytics.windows import power_runs
 from gridtide.jobs.backfill import backfill
 from gridtide.jobs.decoder import decode_topic
 from gridtide.jobs.documents import unnest_snapshots
@@ -15,13 +16,14 @@ from gridtide.jobs.master import load_cities
 from gridtide.jobs.producer import publish_readings
 from gridtide.jobs.read_service import ReadService
 from gridtide.jobs.repair import repair_feed
+from gridtide.operators import sizing
 from gridtide.serving.answers import requested_cities, requested_windows
 from gridtide.serving.write_log import WriteLog
 from gridtide.session import overridden
 from gridtide.sources.topics import FolderTopic
 from gridtide.storage.store import PowerStore
 from tests.example import ALTHEIM, CITIES, CITY_FILE, MESSAGES, READINGS, WINDOWS, window_row
-from tests.support import at, frame, millis, tuples
+from tests.support import at, frame, millis, physical_plan, tuples
 
 FLAWED_READINGS = [
     (10, None, 1, 1.0, at(0)),
@@ -131,6 +133,19 @@ def test_a_second_backfill_leaves_the_same_rows_and_pointer(spark, tmp_path, rea
     assert reasons == {"no_time", "no_city", "bad_power", "unknown_city"}
 
 
+def test_panes_are_shuffled_once_each_and_to_more_tasks_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "_INPUT_BYTES_PER_SORT", 1000)
+
+    def runs(count):
+        columns = "id AS city_id", "timestamp_seconds(id) AS ts", "double(id) AS power_diff"
+        return power_runs(spark.range(count).selectExpr(*columns))
+
+    count = 50 * spark.sparkContext.defaultParallelism
+    assert runs(4 * count).rdd.getNumPartitions() >= 4 * runs(count).rdd.getNumPartitions()
+    plan = physical_plan(runs(count))
+    assert plan.index("Generate") < plan.index("Exchange")
+
+
 def test_a_lost_value_is_the_mean_of_its_measured_neighbours(spark, tmp_path):
     values = [(1, None), (1, 2.0), (1, float("nan")), (1, None), (1, 6.0), (2, None)]
     rows = [(seq, at(seq), *value, at(seq)) for seq, value in enumerate(values)]
