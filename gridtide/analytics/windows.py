@@ -56,9 +56,10 @@ def top_cities(
     readings: DataFrame, cities: DataFrame, count: int = 10, window: SlidingWindow = POWER_WINDOW
 ) -> DataFrame:
     """The cities using the most power in each window, ties to the smaller id."""
-    leaders = top_per_group(
-        city_windows(readings, window), ["timewindow"], [F.desc("power"), "city_id"], count
-    )
+    runs, order = power_runs(readings, window), [F.desc("power"), "city_id"]
+    # A run that ``count`` others beat over exactly its own windows leads in none of them.
+    contenders = top_per_group(runs, ["first_window", "last_window"], order, count).drop("position")
+    leaders = top_per_group(each_window(contenders, window), ["timewindow"], order, count)
     named = leaders.join(cities.select("city_id", "name"), "city_id", "left")
     return named.select("timewindow", "position", "city_id", "name", "power")
 

@@ -10,20 +10,20 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gridtide import schemas
-from gridtide.analytics.windows import city_windows
+from gridtide.analytics.windows import city_windows, top_cities
 from gridtide.operators.components import connected_components
 from gridtide.operators.joins import join_as_of, join_lookup
 from gridtide.operators.ordered import Ordering, number_rows, top_per_group
 from gridtide.operators.proximity import find_contacts
 from gridtide.operators.sampling import pick_by_weight, weight_intervals
 from gridtide.operators.sizing import share_sample
-from gridtide.operators.sliding import SlidingWindow
+from gridtide.operators.sliding import SlidingWindow, each_window
 from gridtide.operators.versions import latest_by_key
 from gridtide.schemas import DOUBLE, LONG, record
 from gridtide.session import overridden
 from gridtide.sources.tables import read_usable_readings
 from tests.example import CITIES, READINGS, WINDOWS
-from tests.support import frame, physical_plan, tuples
+from tests.support import at, frame, physical_plan, tuples
 
 WITHOUT_RUNTIME_HELP = {
     "spark.sql.adaptive.enabled": "false",
@@ -210,3 +210,24 @@ def test_rows_are_numbered_across_ranges(spark):
         numbered, count = number_rows(shuffled, ["value"])
     assert count == 500 and len(numbered.inputFiles()) > 1
     assert tuples(numbered) == [(value, value + 1) for value in range(500)]
+
+
+def test_only_runs_that_can_lead_are_unrolled_for_ranking(spark, monkeypatch):
+    unrolled = []
+
+    def counted(runs, window):
+        unrolled.append(runs.count())
+        return each_window(runs, window)
+
+    monkeypatch.setattr("gridtide.analytics.windows.each_window", counted)
+    rows = [(n, at(n % 2 * 5), n, float(n // 4), at(0)) for n in range(200)]
+    readings = frame(spark, rows, schemas.METER_READINGS)
+    leaders = top_cities(readings, frame(spark, CITIES, schemas.CITIES), count=3)
+    stretches = [(1, 5, (196, 198, 192)), (6, 15, (196, 197, 198)), (16, 20, (197, 199, 193))]
+    assert tuples(leaders.select("timewindow", "position", "city_id")) == [
+        (at(end), position, city_id)
+        for first, last, city_ids in stretches
+        for end in range(first, last + 1)
+        for position, city_id in enumerate(city_ids, start=1)
+    ]
+    assert unrolled == [6]
