@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from gridtide import schemas
 from gridtide.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE, epoch_micros, period_number
 from gridtide.operators.joins import join_lookup
+from gridtide.operators.sizing import fits_broadcast
 from gridtide.operators.sliding import SlidingWindow, each_window
 from gridtide.operators.versions import latest_by_key
 from gridtide.scratch import cached, materialize
@@ -170,8 +171,14 @@ def by_city_table(spark: SparkSession, path: str) -> Table:
 
 def with_city_attributes(rows: DataFrame, source: DataFrame, *version: str) -> DataFrame:
     """Show on every row of a city the attributes of its highest version in ``source``."""
-    current = latest_by_key(source, ["city_id"], *version).select(schemas.CITIES.names)
-    return join_lookup(rows.drop(*schemas.ATTRIBUTES), materialize(current), ["city_id"])
+    leading, *others = version
+    # With the name among its keys, the aggregate holds only numbers, and so needs no sort.
+    numbers = [F.max_by(name, leading).alias(name) for name in schemas.ATTRIBUTES if name != "name"]
+    newest = source.groupBy("city_id", "name", *others).agg(F.max(leading).alias(leading), *numbers)
+    current = materialize(latest_by_key(newest, ["city_id"], *version).select(schemas.CITIES.names))
+    if not fits_broadcast(current):
+        current = current.hint("shuffle_hash")
+    return join_lookup(rows.drop(*schemas.ATTRIBUTES), current, ["city_id"])
 
 
 def retained_span(as_of_micros: int, ttl_seconds: int = RETENTION_SECONDS) -> Span:

@@ -17,6 +17,7 @@ from gridtide.schemas import LONG, STRING, TIMESTAMP, record
 from gridtide.serving.answers import history_answers
 from gridtide.serving.lookups import StoreReader
 from gridtide.serving.write_log import WriteLog
+from gridtide.session import overridden
 from gridtide.storage import table as tables
 from gridtide.storage.store import PowerStore
 from gridtide.storage.table import Span, Table, overlaps
@@ -264,3 +265,13 @@ def test_large_commits_are_shuffled_only_where_they_overlap(
     expected = [(at(41), 2, 99.0), *WINDOWS[-14:]]
     for table in (store.by_time, store.by_city):
         assert tuples(table.read().select("timewindow", "city_id", "power")) == expected
+
+
+def test_all_series_get_their_attributes_without_sorting_the_windows(spark, store, written_plans):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        series = store.all_series()
+        assert "Sort" not in physical_plan(series)
+        assert set(tuples(series.select("city_id", "name"))) == {(1, "Altheim"), (2, "Neustadt")}
+    (plan,) = written_plans
+    steps = plan.partition("\n\n")[0]
+    assert "Sort" not in steps[steps.index("HashAggregate") :]
