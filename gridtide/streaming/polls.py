@@ -7,9 +7,10 @@ from gridtide.functions.clock import MICROS_PER_SECOND, MINUTE, period_number
 from gridtide.operators.joins import join_lookup
 from gridtide.operators.ordered import top_per_group
 from gridtide.schemas import DOUBLE, LONG, TIMESTAMP, record
+from gridtide.scratch import materialize
 from gridtide.sources.requests import HISTORY_LENGTH
 from gridtide.storage.store import PowerStore
-from gridtide.storage.table import Table
+from gridtide.storage.table import Span, Table
 from gridtide.streaming.power import PowerStream
 from gridtide.streaming.replay import Replay
 
@@ -22,6 +23,9 @@ _POLLS = record(
     history_power=DOUBLE,
 )
 
+# Busy cities have their whole history within this many seconds per entry before the pointer.
+_RECENT_SECONDS_PER_ENTRY = 2
+
 
 def replay_with_polls(
     messages: DataFrame, folder: str, poll_seconds: int = 5 * MINUTE
@@ -49,11 +53,18 @@ def replay_with_polls(
 
 def poll(store: PowerStore, history_length: int = HISTORY_LENGTH) -> DataFrame:
     """The cities of the window that the pointer names, each with a summary of its history."""
-    snapshot = store.snapshot(store.newest_window()).select("city_id", "timewindow", "power")
-    series = join_lookup(store.by_city.read(), snapshot.select("city_id"), ["city_id"], "left_semi")
+    newest = store.newest_window()
+    recent = Span(first=newest).widened(before=history_length * _RECENT_SECONDS_PER_ENTRY)
+    counts = store.by_city.read(recent).groupBy("city_id").count()
+    snapshot = store.snapshot(newest).select("city_id", "timewindow", "power")
+    # Stored, the snapshot counts at its own size in the join, and not at that of its commit.
+    snapshot = materialize(snapshot.join(counts, "city_id", "left").fillna({"count": 0}))
+    series = join_lookup(
+        store.by_city.read(), snapshot.select("city_id", "count"), ["city_id"], "inner"
+    ).where((F.col("count") < history_length) | recent.holds("timewindow"))
     histories = (
         top_per_group(series, ["city_id"], [F.desc("timewindow")], history_length)
         .groupBy("city_id")
         .agg(F.count("*").alias("history_entries"), F.sum("power").alias("history_power"))
     )
-    return snapshot.join(histories, "city_id")
+    return snapshot.drop("count").join(histories, "city_id")

@@ -10,13 +10,14 @@ from pyspark.errors import StreamingQueryException
 from gridtide import schemas
 from gridtide.files import OwnFolder
 from gridtide.jobs.producer import ReadingsProducer
+from gridtide.operators.ordered import top_per_group
 from gridtide.operators.sliding import SlidingWindow
 from gridtide.plans import streams_sql
 from gridtide.serving.lookups import StoreReader
 from gridtide.sources.tables import read_table, stream_table
 from gridtide.sources.topics import FolderTopic
 from gridtide.storage.store import PowerStore
-from gridtide.streaming import drill
+from gridtide.streaming import drill, polls
 from gridtide.streaming.activity import ActivitySessions, SilenceAlerts
 from gridtide.streaming.commits import CommittedWindows
 from gridtide.streaming.consumer import ConsumerGroup
@@ -27,7 +28,7 @@ from gridtide.streaming.live import LiveStream
 from gridtide.streaming.power import PowerStream
 from gridtide.streaming.readings import CityTotals, EnrichedReadings, FirstDeliveries
 from gridtide.streaming.replay import Replay
-from tests.example import CITIES, MESSAGES, READINGS, WINDOWS, message
+from tests.example import CITIES, MESSAGES, READINGS, WINDOWS, message, window_row
 from tests.odd_tables import odd_tables
 from tests.support import add_file, assert_matches_sql, at, document, frame, millis, tuples
 
@@ -234,6 +235,23 @@ def test_a_running_job_shows_full_sums_and_writes_each_window_once(spark, feed,
     assert by_time.scan(by_time.commits()).count() == by_time.read().count() == 20
 
 
+def test_a_poll_ranks_old_windows_only_for_cities_that_need_them(spark, output, monkeypatch):
+    ranked = []
+
+    def counted(rows, *arguments):
+        ranked.append(rows.count())
+        return top_per_group(rows, *arguments)
+
+    monkeypatch.setattr(polls, "top_per_group", counted)
+    ends = {1: range(1, 501), 2: (1, 2, 3, 500), 3: (7,)}
+    rows = [window_row(at(end), city, float(end)) for city in ends for end in ends[city]]
+    store = PowerStore(spark, output)
+    store.write_windows(frame(spark, rows, schemas.BY_TIME))
+    answer = tuples(polls.poll(store, history_length=3))
+    assert answer == [(1, at(500), 500.0, 3, 1497.0), (2, at(500), 500.0, 3, 505.0)]
+    assert ranked == [7 + 4]
+
+
 def test_two_producers_do_not_mistake_each_others_batches_for_replays(spark, feed, output):
     topic, cities = FolderTopic(f"{output}/topic"), frame(spark, CITIES, schemas.CITIES)
     readings = feed("meter_readings", READINGS)
